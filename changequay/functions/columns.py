@@ -41,6 +41,15 @@ def struct_type(columns: ColumnTypes) -> T.StructType:
     return T.StructType([T.StructField(name, SCALAR_TYPES[kind]) for name, kind in columns.items()])
 
 
+def computed_once(value: Column) -> Column:
+    """A costly ``value`` to add with ``withColumn``, wrapped in a generator of one element.
+
+    Catalyst copies a plain column's expression into every later filter, which would parse each message
+    once per predicate. It does not move filters through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def literal(value: object, sql_type: str) -> Column:
     """Nested lists and dicts as one constant, however many entries they have."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changequay.functions.columns import computed_once
+
 _ERROR = "__parse_error"
-_FRAME = "__frame"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 
@@ -25,27 +26,25 @@ def read_keys(text: Column, schema: T.DataType | str) -> Column:
 def with_json_object(rows: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
     """Add the struct ``name``: the keys in ``schema``, or null unless ``text`` is exactly one JSON object.
 
-    Each result passes through a one-element generator. Without it, Catalyst would copy the parse
-    into every later filter, and each message would be parsed once per predicate.
+    Spark ignores whatever follows a top-level object, so the text is parsed as the content of an array
+    that must have one element.
     """
-    frame = F.col(_FRAME)
+    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
+
+    def parse(keys: T.StructType) -> Column:
+        frame = T.StructType().add("objects", T.ArrayType(keys)).add("closed", "boolean").add(_ERROR, "string")
+        return read_keys(framed, frame)
+
     # A value of the wrong type is reported like bad syntax; a parse that reads no key tells them apart.
-    syntax_is_sound = _parse_framed(text, T.StructType())[_ERROR].isNull()
-    is_whole = frame["closed"] & (F.size(frame["objects"]) == 1)
-    is_object = F.when(is_whole, F.when(frame[_ERROR].isNull(), True).otherwise(syntax_is_sound))
+    is_sound = F.when(F.isnull(f"__frame.{_ERROR}"), True).otherwise(F.isnull(parse(T.StructType())[_ERROR]))
+    is_object = F.when(F.expr("__frame.closed AND size(__frame.objects) = 1"), is_sound)
     return (
-        rows.withColumn(_FRAME, F.explode(F.array(_parse_framed(text, schema))))
-        .withColumn(name, F.explode(F.array(F.when(is_object, frame["objects"][0]))))
-        .drop(_FRAME)
+        rows.withColumn("__frame", computed_once(parse(schema)))
+        .withColumn(name, computed_once(F.when(is_object, F.expr("__frame.objects[0]"))))
+        .drop("__frame")
     )
 
 
-def _parse_framed(text: Column, schema: T.StructType) -> Column:
-    """Parse the text as the content of an array, because Spark ignores whatever follows a top-level object."""
-    frame = T.StructType().add("objects", T.ArrayType(schema)).add("closed", "boolean").add(_ERROR, "string")
-    return read_keys(F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')), frame)
-
-
 def top_level_values(text: Column) -> Column:
     """Every top-level key of a JSON object with its value as a variant. Keys keep their case."""
     return read_keys(text, "map<string,variant>")

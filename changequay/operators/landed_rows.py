@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.functions.columns import ColumnTypes, column, literal
+from changequay.functions.columns import ColumnTypes, column, computed_once, literal
 from changequay.functions.csv_fields import field_fits, field_text, split_line, typed_text
 from changequay.functions.text import as_plain_csv_keeps
 from changequay.model import CORRUPT_RECORD, DATE, OP, SOURCE_MS, TABLE
@@ -27,8 +27,8 @@ def is_data_line() -> Column:
 
 
 def split_data_lines(lines: DataFrame) -> DataFrame:
-    """The data lines, each with its ``fields``. The generator keeps later filters from splitting again."""
-    return lines.where(is_data_line()).withColumn("fields", F.explode(F.array(split_line(F.col("line_text")))))
+    """The data lines, each with its ``fields``."""
+    return lines.where(is_data_line()).withColumn("fields", computed_once(split_line(F.col("line_text"))))
 
 
 def matches_header() -> Column:

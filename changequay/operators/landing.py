@@ -35,6 +35,8 @@ RESCUED = "__rescued"
 QUARANTINE_SCHEMA = T.StructType([*RECORD_SCHEMA, T.StructField("reason", T.StringType())])
 
 _SOURCE_KEYS = dict(zip(SOURCE_LEVELS, ("__name", "__source_schema")))
+# Creating a folder and a file costs more than filling a small one, so even little data uses all cores.
+_MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 logger = logging.getLogger(__name__)
 
@@ -109,7 +111,7 @@ def land_batch(
             messages = decode_value(filter_table(landable, table))
             return _write_table(_table_rows(messages, table, keys[table], options), table, output, options)
 
-        with session_settings(spark, _name_settings(keys.values(), options)):
+        with session_settings(spark, _MANY_SMALL_FOLDERS | _name_settings(keys.values(), options)):
             # Writes under one root share a temporary folder, so those that sort by source take turns.
             written = run_concurrently(spark, land_table, keys, at_once=1 if options.by_source else 8)
         if quarantine:

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changequay.functions.columns import ColumnTypes, require_column, struct_type
+from changequay.functions.columns import ColumnTypes, quoted, require_column, struct_type
 from changequay.functions.json_values import with_json_object
 from changequay.functions.text import decode_utf8
 from changequay.functions.times import utc_date
@@ -25,7 +25,7 @@ _MAX_PREFILTERED_TABLES = 2
 
 def message_text() -> Column:
     """A record's value as text for the JSON parser, which replaces invalid UTF-8 by itself."""
-    return F.col("value").cast("string")
+    return F.expr("string(value)")
 
 
 def arrival_ms() -> Column:
@@ -84,10 +84,9 @@ def with_keys(records: DataFrame, keys: ColumnTypes, is_object: str | None = Non
     ``is_object`` names an optional column that tells whether the message was one.
     """
     require_column(records, "value", "binary", "string")
-    parsed = F.col(_OBJECT)
-    added = {key: parsed[key] for key in keys}
+    added = {key: F.expr(f"{_OBJECT}.{quoted(key)}") for key in keys}
     if is_object is not None:
-        added[is_object] = parsed.isNotNull()
+        added[is_object] = F.isnotnull(_OBJECT)
     return with_json_object(records, message_text(), struct_type(keys), _OBJECT).withColumns(added).drop(_OBJECT)
 
 

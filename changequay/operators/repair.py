@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changequay.functions.columns import computed_once
 from changequay.functions.json_values import json_type, top_level_values, with_json_value
 from changequay.functions.times import date_literal, local_date
 from changequay.model import MAX_EPOCH_MS, SOURCE_MS, TABLE
@@ -41,7 +42,7 @@ def repair_source_times(rejected: DataFrame) -> DataFrame:
     return (
         rejected.withColumn("__sent", top_level_values(message_text())[SOURCE_MS])
         .withColumn("__kind", json_type(sent, message_text(), F.lit(SOURCE_MS)))
-        .withColumn("__repaired", F.explode(F.array(F.coalesce(*outcomes))))
+        .withColumn("__repaired", computed_once(F.coalesce(*outcomes)))
         .withColumn("value", with_json_value(message_text(), SOURCE_MS, repaired["ms"]).cast("binary"))
         .select(*rejected.columns, repaired["rule"].alias("repair"))
     )

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changequay.functions.columns import computed_once
 from changequay.functions.json_values import json_type, top_level_values
 from changequay.functions.text import decode_utf8
 from changequay.model import TABLE, TABLE_KEY
@@ -45,7 +46,7 @@ def payload_shapes(records: DataFrame) -> DataFrame:
             F.concat_ws(":", json_type(entry["value"], message_text(), entry["key"]), entry["key"]),
         ),
     )
-    shaped = objects.withColumn("shape", F.explode(F.array(F.sort_array(F.flatten(features)))))
+    shaped = objects.withColumn("shape", computed_once(F.sort_array(F.flatten(features))))
     return shaped.where(F.size("shape") > 0).drop("value", "is_object")
 
 

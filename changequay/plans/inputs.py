@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from changequay.execution import collect_bounded, spread
 from changequay.sources.file_log import read_log, stream_log
 from changequay.sources.registry import DeclaredSchema, declared_schemas, registered_tables
+from changequay.streaming.replay import stream_in_batches
 
 FIRST_DAY = date(2025, 3, 3)
 """The day on which the extracts were taken and the log begins."""
 LAST_DAY = date(2025, 3, 30)
+N_BATCHES = 4
 
 _EXTRACTS = {"accounts": "account_extract", "shipments": "shipment_extract", "devices": "device_extract"}
 
@@ -53,6 +55,10 @@ class Inputs:
         """The log, or one topic of it, as a stream."""
         return stream_log(self.spark, self.path("change_log"), topic)
 
+    def batches(self, n_batches: int = N_BATCHES) -> DataFrame:
+        """The log as a stream of several batches."""
+        return stream_in_batches(self.spark, self.path("change_log"), n_batches)
+
     def topics(self) -> list[str]:
         """The topics in the log."""
         return sorted(row.topic for row in collect_bounded(self.log().select("topic").distinct(), "topics"))

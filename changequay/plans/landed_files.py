@@ -22,7 +22,7 @@ from changequay.plans.inputs import FIRST_DAY, Inputs
 from changequay.sources.landed import describe_lines, list_landed, scan_lines
 from changequay.sources.layout import LandedFiles
 from changequay.sources.line_files import remove_files, write_lines
-from changequay.streaming.landed_loader import load_new_files
+from changequay.streaming.landed_loader import loader_job
 from changequay.workspace import checkpoint, new_folder
 
 
@@ -179,6 +179,7 @@ def stream_new_landed_files(spark: SparkSession, data_dir: str, first_later_job:
     comes_first = F.substring_index("file_path", "/", 1) < first_later_job
     for run_no, delivery in enumerate((archive.where(comes_first), archive.where(~comes_first)), start=1):
         write_lines(delivery, files.base)
-        loaded = load_new_files(spark, files, folder, run_no)
+        loader = loader_job(spark, files, folder, run_no)
+        loader.run()
     counts = F.count("*").alias("n_rows"), F.count_distinct("file_path").alias("n_files")
-    return loaded.groupBy("run_no", TABLE, DATE, named_field(OP)).agg(*counts)
+    return loader.read().groupBy("run_no", TABLE, DATE, named_field(OP)).agg(*counts)

@@ -15,7 +15,7 @@ from changequay.model import DATE, POSITION, SOURCE_MS, TABLE
 from changequay.operators.landing import LandingOptions, land_batch, read_quarantine
 from changequay.operators.messages import changes
 from changequay.operators.repair import backfill_tables, repair_source_times, replace_dates
-from changequay.plans.inputs import Inputs
+from changequay.plans.inputs import N_BATCHES, Inputs
 from changequay.plans.landing import CHANGE_COLUMNS, count_landed, land, landed_changes, new_job
 from changequay.sources.file_log import arrived_between, split_by_arrival
 from changequay.sources.landed import read_landed
@@ -54,11 +54,11 @@ def rerun_with_nothing_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(after_each_run).withColumn("n_added", F.col("n_rows") - before)
 
 
-def catch_up_in_bounded_batches(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
+def catch_up_in_bounded_batches(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Work off the log in limited batches, stopping after the second, and return accounts across their headers."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
     sink = csv_sink(folders, LandingOptions(inputs.registered()))
-    (backlog,) = replay([inputs.log()], n_batches)
+    backlog = inputs.batches(n_batches)
     run_job(backlog, folders.checkpoint, sink, max_batches=2)
     run_job(backlog, folders.checkpoint, sink)
     columns = {**CHANGE_COLUMNS, "balance": "double", **dict.fromkeys(("fax", "locale", "name", "tier"), "string")}

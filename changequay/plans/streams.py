@@ -1,14 +1,10 @@
-"""Streaming jobs over the stored log.
+"""Streaming jobs over the stored log, read in several batches.
 
-The log is replayed in two deliveries of two batches each. The job stops after the first delivery and
-resumes from its checkpoint, and its result is the same wherever batches and runs happen to end.
+Each result is the same wherever batches happen to end, and in whatever order records arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,99 +13,77 @@ from changequay.model import POSITION, TABLE
 from changequay.operators.messages import changes, value_bytes
 from changequay.operators.replicas import ForeignKey
 from changequay.operators.schema_audit import type_catalog
-from changequay.plans.inputs import Inputs
-from changequay.sources.file_log import split_by_arrival
+from changequay.plans.inputs import N_BATCHES, Inputs
 from changequay.streaming import derived, replication
-from changequay.streaming.replay import replay
-from changequay.streaming.state import append_output, maintain_aggregate
+from changequay.streaming.job import StreamJob
+from changequay.streaming.state import aggregate_job, append_job
 from changequay.workspace import new_folder
 
-_RESTART_ON = date(2025, 3, 17)
+
+def _run(job: StreamJob) -> DataFrame:
+    job.run()
+    return job.read()
 
 
-def _run_with_restart(inputs: Inputs, catch_up: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Call ``catch_up(stream, folder)`` after each delivery and return its last result."""
-    folder = new_folder(inputs.spark, "stream")
-    deliveries = split_by_arrival(inputs.log(), _RESTART_ON)
-    return [catch_up(stream, folder) for stream in replay(deliveries, n_batches=2)][-1]
+def _run_with_restart(job: StreamJob) -> DataFrame:
+    """Stop halfway through the log, then resume from the checkpoint."""
+    job.run(max_batches=N_BATCHES // 2)
+    return _run(job)
 
 
 def stream_upsert_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current rows of every registered table, and list them with their number of filled columns."""
     inputs = Inputs(spark, data_dir)
-    tables = inputs.registered()
-    rows = _run_with_restart(inputs, lambda stream, folder: replication.upsert_replicas(stream, tables, folder))
+    job = replication.replicas_job(inputs.batches(), inputs.registered(), new_folder(spark, "replicas"))
     filled = F.map_filter("payload", lambda _, value: ~F.is_variant_null(value))
-    return rows.withColumn("n_filled", F.size(filled)).drop("payload")
+    return _run_with_restart(job).withColumn("n_filled", F.size(filled)).drop("payload")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each registered change on to an output log once, and list what was passed on."""
     inputs = Inputs(spark, data_dir)
-    tables = inputs.registered()
-
-    def catch_up(stream: DataFrame, folder: str) -> DataFrame:
-        return append_output(derived.without_redeliveries(stream, tables), folder)
-
-    return _run_with_restart(inputs, catch_up).select(*derived.CHANGE_IDENTITY)
+    survivors = derived.without_redeliveries(inputs.batches(), inputs.registered())
+    return _run_with_restart(append_job(survivors, new_folder(spark, "deduplicated"))).select(*derived.CHANGE_IDENTITY)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes per table in one-hour windows that start every quarter hour; late changes correct their windows."""
     inputs = Inputs(spark, data_dir)
-    tables = inputs.registered()
-
-    def catch_up(stream: DataFrame, folder: str) -> DataFrame:
-        counts = derived.window_counts(stream, tables, length="1 hour", slide="15 minutes")
-        return maintain_aggregate(counts, derived.WINDOW_KEY, folder)
-
-    return _run_with_restart(inputs, catch_up)
+    counts = derived.window_counts(inputs.batches(), inputs.registered(), length="1 hour", slide="15 minutes")
+    return _run(aggregate_job(counts, derived.WINDOW_KEY, new_folder(spark, "window-counts")))
 
 
 def stream_change_bursts(spark: SparkSession, data_dir: str, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Each row's changes grouped into bursts, so that a downstream refresh runs once per burst."""
     inputs = Inputs(spark, data_dir)
-    tables = inputs.registered()
-
-    def catch_up(stream: DataFrame, folder: str) -> DataFrame:
-        return maintain_aggregate(derived.activity_slots(stream, tables, gap_ms), derived.SLOT_KEY, folder)
-
-    return derived.merge_bursts(_run_with_restart(inputs, catch_up), gap_ms)
+    slots = derived.activity_slots(inputs.batches(), inputs.registered(), gap_ms)
+    return derived.merge_bursts(_run(aggregate_job(slots, derived.SLOT_KEY, new_folder(spark, "activity"))), gap_ms)
 
 
 def stream_join_tables(spark: SparkSession, data_dir: str, within_ms: int = DAY_MS) -> DataFrame:
     """New shipments joined, as they arrive, with the payments made for them within a day."""
-
-    def catch_up(stream: DataFrame, folder: str) -> DataFrame:
-        pairs = derived.created_soon_after(stream, ForeignKey("payments", "shipment_id", "shipments"), within_ms)
-        matches = pairs.toDF("shipment_id", "booked_ms", "payment_id", "paid_ms")
-        return append_output(matches.withColumn("wait_ms", F.col("paid_ms") - F.col("booked_ms")), folder)
-
-    return _run_with_restart(Inputs(spark, data_dir), catch_up)
+    link = ForeignKey("payments", "shipment_id", "shipments")
+    pairs = derived.created_soon_after(Inputs(spark, data_dir).batches(), link, within_ms)
+    matches = pairs.toDF("shipment_id", "booked_ms", "payment_id", "paid_ms")
+    matches = matches.withColumn("wait_ms", F.col("paid_ms") - F.col("booked_ms"))
+    return _run(append_job(matches, new_folder(spark, "paid-shipments")))
 
 
 def stream_maintained_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and amount of live payments by currency and stage, kept current through updates and deletes."""
-
-    def catch_up(stream: DataFrame, folder: str) -> DataFrame:
-        return replication.maintain_totals(stream, "payments", ["currency", "stage"], "amount_cents", folder)
-
-    totals = _run_with_restart(Inputs(spark, data_dir), catch_up)
-    return totals.withColumnsRenamed({"n_rows": "n_payments", "total": "total_cents"})
+    records, folder = Inputs(spark, data_dir).batches(), new_folder(spark, "totals")
+    job = replication.totals_job(records, "payments", ["currency", "stage"], "amount_cents", folder)
+    return _run_with_restart(job).withColumnsRenamed({"n_rows": "n_payments", "total": "total_cents"})
 
 
 def stream_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog, kept across batches and runs, of every column and JSON type that each table has ever sent."""
-
-    def catch_up(stream: DataFrame, folder: str) -> DataFrame:
-        return maintain_aggregate(type_catalog(changes(stream)), [TABLE, "column_name", "json_type"], folder)
-
-    return _run_with_restart(Inputs(spark, data_dir), catch_up)
+    catalog = type_catalog(changes(Inputs(spark, data_dir).batches()))
+    return _run_with_restart(aggregate_job(catalog, [TABLE, "column_name", "json_type"], new_folder(spark, "catalog")))
 
 
 def stream_split_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the mixed feed into one log per registered table, and list the records found in those logs."""
     inputs = Inputs(spark, data_dir)
-    tables = inputs.registered()
-    logs = _run_with_restart(inputs, lambda stream, folder: replication.split_by_table(stream, tables, folder))
-    return logs.select("target_topic", *POSITION, value_bytes().alias("n_bytes"))
+    job = replication.split_job(inputs.batches(), inputs.registered(), new_folder(spark, "table-logs"))
+    return _run_with_restart(job).select("target_topic", *POSITION, value_bytes().alias("n_bytes"))

@@ -39,7 +39,7 @@ def read_landed(
     adds the ``header`` of each row's file.
     """
     levels = ["job_id", *files.outer_levels, TABLE, DATE, *(["header"] if with_header else [])]
-    first_lines = _splits(_text(spark, files).where(F.col("split") == 0))
+    first_lines = _splits(_text(spark, files).where(f"split = 0 AND contains(line_text, '{SOURCE_MS}')"))
     headers = _describe_files(
         first_lines.select("uri", files.relative_path(F.col("uri")).alias("file_path"), "header"), files.outer_levels
     )

@@ -1,21 +1,21 @@
-"""The run-once job: hand a stream's unread records to a sink, batch by batch, and stop."""
+"""The run-once job: hand a stream's unread rows to a sink, batch by batch, and stop."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from changequay.execution import session_settings
 from changequay.functions.columns import require_column
 
 Sink = Callable[[DataFrame, int], object]
 """Takes a batch and its id. If it raises, the batch stays unread and the next run gets it again."""
 
-
-class _BatchLimitReached(Exception):
-    """Ends a run between two batches."""
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_job(records: DataFrame, checkpoint: str, sink: Sink) -> StreamingQuery:
@@ -25,12 +25,7 @@ def start_job(records: DataFrame, checkpoint: str, sink: Sink) -> StreamingQuery
     done. Progress is recorded after each batch, and a later run may bring another sink.
     """
     require_column(records, "value", "binary", "string")
-    return (
-        records.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(records, checkpoint, sink, "append")
 
 
 def run_job(records: DataFrame, checkpoint: str, sink: Sink, max_batches: int | None = None) -> int:
@@ -38,6 +33,37 @@ def run_job(records: DataFrame, checkpoint: str, sink: Sink, max_batches: int |
 
     With ``max_batches`` the run stops after that many, and the next one continues from there.
     """
+    return _run(lambda counting_sink: start_job(records, checkpoint, counting_sink), sink, max_batches)
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A derived stream together with the sink that stores it. ``read`` returns what is stored so far."""
+
+    rows: DataFrame
+    checkpoint: str
+    sink: Sink
+    read: Callable[[], DataFrame]
+    output_mode: str = "append"
+
+    def run(self, max_batches: int | None = None) -> int:
+        """Catch up from the checkpoint, as ``run_job`` does."""
+        return _run(lambda sink: _start(self.rows, self.checkpoint, sink, self.output_mode), self.sink, max_batches)
+
+
+def _start(rows: DataFrame, checkpoint: str, sink: Sink, output_mode: str) -> StreamingQuery:
+    """Start with state in RocksDB unless the session says otherwise; the query keeps its own copy of the settings."""
+    spark = rows.sparkSession
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    with session_settings(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()}):
+        return writer.trigger(availableNow=True).start()
+
+
+def _run(start: Callable[[Sink], StreamingQuery], sink: Sink, max_batches: int | None) -> int:
     n_batches = 0
     stopped = False
 
@@ -46,12 +72,12 @@ def run_job(records: DataFrame, checkpoint: str, sink: Sink, max_batches: int |
         if n_batches == max_batches:
             # Stopping from outside could interrupt a write; refusing the next batch cannot.
             stopped = True
-            raise _BatchLimitReached(f"stopping as asked after {max_batches} batches")
+            raise InterruptedError(f"stopping as asked after {max_batches} batches")
         sink(batch, batch_id)
         n_batches += 1
 
     try:
-        start_job(records, checkpoint, counting_sink).awaitTermination()
+        start(counting_sink).awaitTermination()
     except StreamingQueryException:
         if not stopped:
             raise

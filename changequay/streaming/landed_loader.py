@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from changequay.operators.landed_rows import FOLDER_COLUMNS, matches_header, spl
 from changequay.sources.landed import number_lines, stream_text
 from changequay.sources.layout import LandedFiles
 from changequay.sources.parquet_folders import append_parquet, read_parquet
+from changequay.streaming.job import StreamJob
 from changequay.streaming.sinks import once_per_batch
 
 _LOADED_SCHEMA = (
@@ -17,8 +20,8 @@ _LOADED_SCHEMA = (
 )
 
 
-def load_new_files(spark: SparkSession, files: LandedFiles, folder: str, run_no: int) -> DataFrame:
-    """Append the rows of every landed file that no earlier run has loaded, exactly once; returns all loaded rows.
+def loader_job(spark: SparkSession, files: LandedFiles, folder: str, run_no: int) -> StreamJob:
+    """Append the rows of every landed file that no earlier run has loaded, exactly once, marked with ``run_no``.
 
     One output table serves all tables: a row keeps its header's ``names`` and its own ``fields``, to be
     read with ``named_field``. Lines that do not match their header are not loaded.
@@ -30,12 +33,5 @@ def load_new_files(spark: SparkSession, files: LandedFiles, folder: str, run_no:
         append_parquet(rows, path)
 
     output, checkpoint = f"{folder}/rows", f"{folder}/checkpoint"
-    (
-        stream_text(spark, files)
-        .writeStream.foreachBatch(once_per_batch(load, output, checkpoint))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return read_parquet(spark, output, _LOADED_SCHEMA)
+    read = partial(read_parquet, spark, output, _LOADED_SCHEMA)
+    return StreamJob(stream_text(spark, files), checkpoint, once_per_batch(load, output, checkpoint), read)

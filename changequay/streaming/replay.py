@@ -1,37 +1,39 @@
-"""Feeding stored records to streaming jobs, in deliveries and in batches of limited size."""
+"""Feeding stored records to streaming jobs, in deliveries or in batches of limited size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from changequay.model import POSITION
 from changequay.sources.file_log import append_records, read_log, stream_log
 from changequay.workspace import new_folder
 
 
-def replay(deliveries: Iterable[DataFrame], n_batches: int = 1) -> Iterator[DataFrame]:
+def replay(deliveries: Sequence[DataFrame]) -> Iterator[DataFrame]:
     """Append each delivery in turn to one new file log, and yield that log's stream after each.
 
-    A job that runs on each stream with one checkpoint sees a topic that grows between its runs. The
-    stream's batch limit is set so that a delivery makes at least ``n_batches``, given as many records.
+    A job that runs on each stream with one checkpoint sees a topic that grows between its runs.
     """
-    path, n_files = None, 0
+    spark = deliveries[0].sparkSession
+    path = new_folder(spark, "growing-log")
     for records in deliveries:
-        spark = records.sparkSession
-        path = path or new_folder(spark, "replayed-log")
-        if n_batches == 1:
-            append_records(records, path)
-            yield stream_log(spark, path)
-            continue
-        append_records(_in_arrival_order(records, n_batches), path)
-        n_before, n_files = n_files, len(read_log(spark, path).inputFiles())
-        yield stream_log(spark, path, max_files_per_batch=max(1, (n_files - n_before) // n_batches))
-
-
-def _in_arrival_order(records: DataFrame, n_batches: int) -> DataFrame:
-    """Equal slices of arrival time: enough to keep the cores busy in every batch, and no fewer than there were."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    per_batch = max(cores, -(-records.rdd.getNumPartitions() // n_batches))
-    return records.repartitionByRange(per_batch * n_batches, "kafka_ts", *POSITION)
+        append_records(records, path)
+        yield stream_log(spark, path)
+
+
+def stream_in_batches(spark: SparkSession, path: str, n_batches: int) -> DataFrame:
+    """A file log as a stream whose size limit makes ``n_batches`` or a few more, given as many records.
+
+    A batch is made of whole files, so a log kept in too few of them is first copied into smaller ones.
+    """
+    records = read_log(spark, path)
+    if len(records.inputFiles()) < n_batches:
+        n_slices = n_batches * spark.sparkContext.defaultParallelism
+        if records.rdd.getNumPartitions() < n_slices:
+            records = records.repartitionByRange(n_slices, "kafka_ts", *POSITION)
+        path = new_folder(spark, "sliced-log")
+        append_records(records, path)
+    n_files = len(read_log(spark, path).inputFiles())
+    return stream_log(spark, path, max_files_per_batch=max(1, n_files // n_batches))

@@ -1,20 +1,19 @@
 """Streaming jobs that keep copies: current rows, totals over them, and one log per table.
 
-Each takes a stream of records and a folder for its checkpoint and output, catches up, and returns
-what is stored. Call it again with the same folder to continue.
+Each takes a stream of records and a folder for its checkpoint and output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changequay.functions.grouping import sums
 from changequay.functions.json_values import top_level_values
-from changequay.model import OP, RECORD_SCHEMA, TABLE
+from changequay.model import OP, TABLE
 from changequay.operators.messages import is_delete, message_text
 from changequay.operators.routing import route_records
 from changequay.operators.schemas import is_payload
@@ -22,48 +21,48 @@ from changequay.operators.versions import ROW_KEY, VERSION_ORDER, last_versions,
 from changequay.sources.csv_folders import balance_files
 from changequay.sources.keyed_table import KeyedTable
 from changequay.sources.parquet_folders import append_parquet, read_parquet
-from changequay.streaming.job import run_job
+from changequay.streaming.job import StreamJob
 from changequay.streaming.sinks import once_per_batch
 
 
-def upsert_replicas(records: DataFrame, tables: Collection[str], folder: str) -> DataFrame:
+def replicas_job(records: DataFrame, tables: Collection[str], folder: str) -> StreamJob:
     """Keep the last version of every row of ``tables``, in one folder per table.
 
     The whole message is stored, so a table may change its columns freely. Deletes are stored too, or
-    an older version arriving late would revive the row. Returns the live rows, with the ``payload`` as
-    a map of variants.
+    an older version arriving late would revive the row. It reads back the live rows, with the
+    ``payload`` as a map of variants.
     """
+    sent = sent_versions(records, tables, keep_message=True)
+    replicas = KeyedTable(records.sparkSession, f"{folder}/rows", sent.schema, ROW_KEY, newest_first(), [TABLE])
 
-    def latest(batch: DataFrame) -> DataFrame:
-        return last_versions(sent_versions(batch, tables, keep_message=True))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        replicas.upsert(last_versions(batch), batch_id)
 
-    spark = records.sparkSession
-    replicas = KeyedTable(spark, f"{folder}/rows", latest(records).schema, ROW_KEY, newest_first(), [TABLE])
-    run_job(records, f"{folder}/checkpoint", lambda batch, batch_id: replicas.upsert(latest(batch), batch_id))
-    payload = F.map_filter(top_level_values(message_text()), lambda key, _: is_payload(key))
-    return replicas.read().where(~is_delete()).select(*ROW_KEY, OP, *VERSION_ORDER, payload.alias("payload"))
+    def read() -> DataFrame:
+        payload = F.map_filter(top_level_values(message_text()), lambda key, _: is_payload(key))
+        return replicas.read().where(~is_delete()).select(*ROW_KEY, OP, *VERSION_ORDER, payload.alias("payload"))
+
+    return StreamJob(sent, f"{folder}/checkpoint", upsert, read)
 
 
-def maintain_totals(records: DataFrame, table: str, by: Sequence[str], amount: str, folder: str) -> DataFrame:
+def totals_job(records: DataFrame, table: str, by: Sequence[str], amount: str, folder: str) -> StreamJob:
     """Keep ``n_rows`` and the ``total`` of an integer column over a table's live rows, grouped ``by`` text columns.
 
     Each batch looks up what its rows contributed so far, takes that back and adds their new values.
     It reads only what earlier batches stored, so a replay computes the same figures again.
     """
 
-    def latest(batch: DataFrame) -> DataFrame:
-        return last_versions(sent_versions(batch, [table], {**dict.fromkeys(by, "string"), amount: "long"}))
-
     def contributions(versions: DataFrame, sign: int) -> DataFrame:
         figures = F.lit(sign).cast("long").alias("n_rows"), (sign * F.col(amount)).alias("total")
         return versions.where(~is_delete()).select(F.struct(*by).alias("group"), *figures)
 
-    spark, no_rows = records.sparkSession, latest(records)
-    rows = KeyedTable(spark, f"{folder}/rows", no_rows.schema, ROW_KEY, newest_first())
-    totals = KeyedTable(spark, f"{folder}/totals", contributions(no_rows, 1).schema, ["group"])
+    spark = records.sparkSession
+    sent = sent_versions(records, [table], {**dict.fromkeys(by, "string"), amount: "long"})
+    rows = KeyedTable(spark, f"{folder}/rows", sent.schema, ROW_KEY, newest_first())
+    totals = KeyedTable(spark, f"{folder}/totals", contributions(sent, 1).schema, ["group"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows.upsert(latest(batch), batch_id)
+        rows.upsert(last_versions(batch), batch_id)
         arrived = rows.read_batch(batch_id)
         old = rows.read(before_batch=batch_id, only=arrived)
         new = last_versions(old.unionByName(arrived))
@@ -75,20 +74,22 @@ def maintain_totals(records: DataFrame, table: str, by: Sequence[str], amount: s
         finally:
             steps.unpersist()
 
-    run_job(records, f"{folder}/checkpoint", apply_batch)
-    return totals.read().where(F.col("n_rows") > 0).select("group.*", "n_rows", "total")
+    def read() -> DataFrame:
+        return totals.read().where(F.col("n_rows") > 0).select("group.*", "n_rows", "total")
+
+    return StreamJob(sent, f"{folder}/checkpoint", apply_batch, read)
 
 
-def split_by_table(records: DataFrame, tables: Collection[str], folder: str, prefix: str = "table_") -> DataFrame:
+def split_job(records: DataFrame, tables: Collection[str], folder: str, prefix: str = "table_") -> StreamJob:
     """Forward each table's records, tombstones included, exactly once to a file log of its own.
 
-    The logs are ``<folder>/logs/target_topic=<prefix><table>``. Returns all of them, with ``target_topic``.
+    The logs are ``<folder>/logs/target_topic=<prefix><table>``. They are read back as one table.
     """
+    routed = route_records(records, tables).withColumn("target_topic", F.concat(F.lit(prefix), TABLE)).drop(TABLE)
 
     def forward(batch: DataFrame, path: str) -> None:
-        routed = route_records(batch, tables).withColumn("target_topic", F.concat(F.lit(prefix), TABLE))
-        append_parquet(balance_files(routed.drop(TABLE), ["target_topic"]), path, ["target_topic"])
+        append_parquet(balance_files(batch, ["target_topic"]), path, ["target_topic"])
 
     logs, checkpoint = f"{folder}/logs", f"{folder}/checkpoint"
-    run_job(records, checkpoint, once_per_batch(forward, logs, checkpoint))
-    return read_parquet(records.sparkSession, logs, T.StructType([*RECORD_SCHEMA]).add("target_topic", "string"))
+    read = partial(read_parquet, records.sparkSession, logs, routed.schema)
+    return StreamJob(routed, checkpoint, once_per_batch(forward, logs, checkpoint), read)

@@ -1,45 +1,30 @@
-"""Running queries that keep state between batches.
+"""Storing the results of streams that keep state between batches.
 
 None of them sets a watermark: changes come weeks late and must still count. State therefore grows
-with the number of keys, and is kept in RocksDB rather than on the heap.
+with the number of keys, which is why jobs keep it in RocksDB rather than on the heap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from changequay.execution import session_settings
 from changequay.sources.keyed_table import KeyedTable
-from changequay.sources.parquet_folders import read_parquet
+from changequay.sources.parquet_folders import append_parquet, read_parquet
+from changequay.streaming.job import StreamJob
+from changequay.streaming.sinks import once_per_batch
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Catch a streaming aggregation up, storing the groups that each batch changes; returns the stored table."""
+def aggregate_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
+    """Keep a streaming aggregation current in ``<folder>/table``, writing only the groups that a batch changes."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
-    _run(aggregate, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
-    return table.read()
-
-
-def append_output(rows: DataFrame, folder: str) -> DataFrame:
-    """Catch a stream up, appending each row exactly once to ``<folder>/output``; returns all that is there."""
-    _run(rows, rows.writeStream.format("parquet").option("path", f"{folder}/output"), folder)
-    return read_parquet(rows.sparkSession, f"{folder}/output", rows.schema)
-
-
-def _run(stream: DataFrame, writer: DataStreamWriter, folder: str) -> None:
-    """Start with defaults for whatever the session leaves unset; the query keeps its own copy of them."""
-    spark = stream.sparkSession
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
+    return StreamJob(aggregate, f"{folder}/checkpoint", table.upsert, table.read, output_mode="update")
+
+
+def append_job(rows: DataFrame, folder: str) -> StreamJob:
+    """Append each row of a stream exactly once to the Parquet folder ``<folder>/output``."""
+    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    read = partial(read_parquet, rows.sparkSession, output, rows.schema)
+    return StreamJob(rows, checkpoint, once_per_batch(append_parquet, output, checkpoint), read)

@@ -9,9 +9,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from changequay.functions.columns import struct_of
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _own_folders: set[str] = set()
@@ -70,6 +72,6 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     It is broadcast if it measures at most ``BROADCAST_LIMIT_BYTES``. Beyond that it joins by shuffle,
     and being checkpointed it arrives as a plain exchange, which adaptive skew splitting requires.
     """
-    rows = checkpoint(rows)
-    n_bytes = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if n_bytes <= BROADCAST_LIMIT_BYTES else rows
+    measured = Observation()
+    rows = checkpoint(rows.observe(measured, F.sum(F.octet_length(F.to_json(struct_of(rows.columns)))).alias("bytes")))
+    return F.broadcast(rows) if (measured.get["bytes"] or 0) <= BROADCAST_LIMIT_BYTES else rows
