@@ -42,12 +42,3 @@ def typed_text(text: Column, type_name: str) -> Column:
         return text
     sql_type = "decimal(38,0)" if type_name == "decimal" else type_name
     return F.when(text.rlike(_SPELLINGS[type_name]), text.try_cast(sql_type))
-
-
-def field_fits(field: Column, type_name: Column) -> Column:
-    """Whether a field from ``split_line`` is empty or spelled as the named type."""
-    text = field_text(field)
-    fits = F.when(type_name == "string", True).when(text.isNull(), True)
-    for name in _SPELLINGS:
-        fits = fits.when(type_name == name, typed_text(text, name).isNotNull())
-    return fits.otherwise(False)

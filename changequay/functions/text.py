@@ -14,6 +14,11 @@ def decode_utf8(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
+def percent_decoded(text: Column) -> Column:
+    """Undo the ``%XX`` escapes of a URI or a partition folder. Text that is not validly escaped stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def is_padded(text: Column) -> Column:
     """Whether the text begins or ends with a space or control character, which plain CSV trims."""
     return (text != "") & (F.least(F.substring(text, 1, 1), F.substring(text, -1, 1)) <= " ")

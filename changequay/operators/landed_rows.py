@@ -5,18 +5,17 @@ The input is the result of ``scan_lines`` or ``describe_lines``. Each line is ju
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.functions.columns import ColumnTypes, column, computed_once, literal
-from changequay.functions.csv_fields import field_fits, field_text, split_line, typed_text
+from changequay.functions.columns import ColumnTypes, column, computed_once
+from changequay.functions.csv_fields import field_text, split_line, typed_text
 from changequay.functions.text import as_plain_csv_keeps
 from changequay.model import CORRUPT_RECORD, DATE, OP, SOURCE_MS, TABLE
 from changequay.operators.messages import is_delete
-from changequay.sources.registry import DeclaredSchema
 
 FOLDER_COLUMNS = ("job_id", TABLE, DATE)
 
@@ -26,9 +25,14 @@ def is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``."""
+    return lines.withColumn("fields", computed_once(split_line(F.col("line_text"))))
+
+
 def split_data_lines(lines: DataFrame) -> DataFrame:
     """The data lines, each with its ``fields``."""
-    return lines.where(is_data_line()).withColumn("fields", computed_once(split_line(F.col("line_text"))))
+    return with_fields(lines.where(is_data_line()))
 
 
 def matches_header() -> Column:
@@ -48,24 +52,32 @@ def rows_by_header(lines: DataFrame, columns: ColumnTypes, keep: Sequence[str] =
     return whole.select(*keep, *(named_field(name, kind) for name, kind in columns.items()))
 
 
-def split_by_schema(lines: DataFrame, declared: Mapping[str, DeclaredSchema]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Read the declared tables by position: each table's sound rows, typed, and all corrupt lines, unchanged.
+def rows_by_position(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
+    """Every data line of one table as typed ``columns``, taken in order whatever its header says.
 
-    A line is corrupt if it has another number of fields than its schema, or a field that is not of its
-    type. Every data line of those tables is in exactly one frame, whichever columns are selected later.
+    A line is corrupt if it has another number of fields, or a field that is not of its type. Then its
+    columns are null and ``_corrupt_record`` holds the line. Unlike in Spark's CSV reader, that verdict
+    does not depend on which columns are selected later, so nothing needs to be cached.
     """
-    types_by_table = {table: list(schema.columns.values()) for table, schema in declared.items()}
-    types = literal(types_by_table, "map<string, array<string>>")[F.col(TABLE)]
-    is_sound = (F.size("fields") == F.size(types)) & F.array_min(F.zip_with("fields", types, field_fits))
-    split = split_data_lines(lines.where(types.isNotNull()))
-
-    def sound_rows(table: str, columns: ColumnTypes) -> DataFrame:
-        texts = (field_text(F.get("fields", n)) for n in range(len(columns)))
-        values = (typed_text(text, kind).alias(name) for text, (name, kind) in zip(texts, columns.items()))
-        return split.where((F.col(TABLE) == table) & is_sound).select(*values, *FOLDER_COLUMNS)
-
-    corrupt = split.where(~is_sound).select(*FOLDER_COLUMNS, F.col("line_text").alias(CORRUPT_RECORD))
-    return {table: sound_rows(table, schema.columns) for table, schema in declared.items()}, corrupt
+    is_sound = F.size("fields") == len(columns)
+    values = []
+    for place, (name, kind) in enumerate(columns.items()):
+        text = field_text(F.get("fields", place))
+        values.append(typed_text(text, kind).alias(name))
+        if kind != "string":
+            is_sound &= text.isNull() | typed_text(text, kind).isNotNull()
+    corrupt_line = F.when(F.col("row").isNull(), F.col("line_text"))
+    return (
+        split_data_lines(lines)
+        .withColumn("row", computed_once(F.when(is_sound, F.struct(*values))))
+        .select("row.*", *FOLDER_COLUMNS, corrupt_line.alias(CORRUPT_RECORD))
+    )
+
+
+def split_corrupt(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound rows and the corrupt lines of ``rows_by_position``."""
+    is_sound = F.col(CORRUPT_RECORD).isNull()
+    return rows.where(is_sound).drop(CORRUPT_RECORD), rows.where(~is_sound).select(*FOLDER_COLUMNS, CORRUPT_RECORD)
 
 
 def current_rows(lines: DataFrame, columns: ColumnTypes) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from changequay.functions.grouping import sums
 from changequay.functions.times import date_literal
 from changequay.model import DATE, TABLE
-from changequay.operators.landed_rows import is_data_line, matches_header, split_data_lines
+from changequay.operators.landed_rows import is_data_line, matches_header, with_fields
 from changequay.sources.landed import list_landed, scan_lines
 from changequay.sources.layout import NULL_FOLDER, LandedFiles
 from changequay.sources.line_files import write_lines
-from changequay.workspace import checkpoint, lookup_side
+from changequay.workspace import checkpoint, lookup_side, require_own
 
 TARGET_FILE_BYTES = 128_000_000
 
@@ -31,8 +32,7 @@ def compact_files(
     Returns each group's files before and after, lines and bytes.
     """
     target = LandedFiles(base, job_id)
-    if not list_landed(spark, target).isEmpty():
-        raise ValueError(f"{base}/{job_id} already holds landed files")
+    _require_unused(spark, target)
     lines = scan_lines(spark, files).where(F.col("header") != "").withColumn("layout", F.struct(*_LAYOUT))
     before = checkpoint(_measure(lines).where(F.col("n_lines") > 0))
 
@@ -81,19 +81,34 @@ def with_expiry(files: DataFrame, registry: DataFrame, today: date) -> DataFrame
     return files.join(retention, TABLE, "left").select(*files.columns, is_expired.alias("is_expired"))
 
 
-def erase_lines(spark: SparkSession, files: LandedFiles, subject: Column, erased_ids: DataFrame) -> DataFrame:
-    """Rewrite in place, without those lines, each file with a line whose ``subject`` is an ``id`` to erase.
+def erase_lines(
+    spark: SparkSession, files: LandedFiles, subject: Column, erased_ids: DataFrame, into: str | None = None
+) -> DataFrame:
+    """Rewrite, without those lines, each file with a line whose ``subject`` is an ``id`` to erase.
 
     ``subject`` is built from ``named_field``. Lines that do not match their header cannot be attributed
     and stay. All other lines keep their text and order, and other files are not touched. Returns
     ``file_path`` and ``n_removed``.
+
+    Files are replaced in place only in a folder that this run created. For any other, ``into`` names a
+    new base that gets the rewritten files at the same paths.
     """
-    line_key = ["file_path", "line_no"]
-    lines = scan_lines(spark, files)
-    subjects = split_data_lines(lines).where(matches_header()).select(*line_key, subject.alias("id"))
-    doomed = checkpoint(subjects.join(lookup_side(erased_ids.select("id")), "id", "left_semi").select(*line_key))
-    affected = lookup_side(doomed.groupBy("file_path").agg(F.count("*").alias("n_removed")))
+    if into is None:
+        require_own(files.base)
+    else:
+        _require_unused(spark, replace(files, base=into))
+    erased_ids = lookup_side(erased_ids.select("id"))
+    lines = with_fields(scan_lines(spark, files)).select(
+        "file_path", "line_no", "line_text", F.when(is_data_line() & matches_header(), subject).alias("id")
+    )
+    erased = lines.join(erased_ids, "id", "left_semi")
+    affected = lookup_side(erased.groupBy("file_path").agg(F.count("*").alias("n_removed")))
+    kept = lines.join(affected, "file_path", "left_semi").join(erased_ids, "id", "left_anti")
     # Saved first: a repeated task must not read a file that has been rewritten meanwhile.
-    kept = lines.select(*line_key, "line_text").join(affected, "file_path", "left_semi").join(doomed, line_key, "anti")
-    write_lines(checkpoint(kept), files.base)
+    write_lines(checkpoint(kept), into or files.base)
     return affected
+
+
+def _require_unused(spark: SparkSession, target: LandedFiles) -> None:
+    if not list_landed(spark, target).isEmpty():
+        raise ValueError(f"{target.pattern} already holds landed files")

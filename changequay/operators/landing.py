@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changequay.execution import collect_bounded, run_concurrently, session_settings
-from changequay.functions.columns import literal, struct_type
+from changequay.functions.columns import ColumnTypes, literal, struct_type
 from changequay.functions.json_values import fits_type, read_keys, top_level_values
-from changequay.model import DATE, METADATA_KEYS, RECORD_SCHEMA, SOURCE_MS, TABLE, TABLE_KEY
+from changequay.model import CAPTURE_KEYS, DATE, METADATA_KEYS, RECORD_SCHEMA, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators.messages import (
     LANDABLE,
     REJECTIONS,
@@ -161,15 +161,17 @@ def _name_settings(key_lists: Collection[Sequence[str]], options: LandingOptions
 
 
 def _table_rows(messages: DataFrame, table: str, keys: Sequence[str], options: LandingOptions) -> DataFrame:
+    """One table's messages as the rows to write. Keys that do not land are not parsed."""
+    source_keys = {level: _SOURCE_KEYS[level] for level in options.outer_levels}
+    routing = {TABLE_KEY: "string", SOURCE_MS: "long", **dict.fromkeys(source_keys.values(), "string")}
     if table in options.declared:
-        rows = _declared_rows(messages, options.declared[table])
+        rows = _declared_rows(messages, options.declared[table], routing)
     else:
         if shadowed := [key for key in keys if key in options.levels]:
             logger.warning("table %s: the keys %s are folder levels and do not land", table, shadowed)
-        names = sorted({*keys, *_SOURCE_KEYS.values()} - {*options.levels})
-        rows = json_to_columns(messages, {name: "long" if name == SOURCE_MS else "string" for name in names})
-    if options.by_source:
-        rows = rows.withColumns({level: _or_unknown(F.col(key)) for level, key in _SOURCE_KEYS.items()})
+        texts = {key: "string" for key in keys if key not in (*CAPTURE_KEYS, *options.levels)}
+        rows = json_to_columns(messages, dict(sorted({**texts, **routing}.items())))
+    rows = rows.withColumns({level: _or_unknown(F.col(key)) for level, key in source_keys.items()})
     return as_landed_rows(rows, options.time_zone)
 
 
@@ -177,8 +179,7 @@ def _or_unknown(name: Column) -> Column:
     return F.when(name != "", name).otherwise("unknown")
 
 
-def _declared_rows(messages: DataFrame, declared: DeclaredSchema) -> DataFrame:
-    routing = {TABLE_KEY: "string", SOURCE_MS: "long", **dict.fromkeys(_SOURCE_KEYS.values(), "string")}
+def _declared_rows(messages: DataFrame, declared: DeclaredSchema, routing: ColumnTypes) -> DataFrame:
     schema = struct_type(dict(sorted({**declared.columns, **routing}.items())))
     types = literal(declared.columns, "map<string, string>")
     misfits = F.map_filter(

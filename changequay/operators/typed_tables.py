@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay.execution import run_concurrently
 from changequay.functions.columns import column, quoted
-from changequay.model import DATE, TABLE
-from changequay.operators.landed_rows import matches_header, rows_by_header, split_data_lines
+from changequay.model import CORRUPT_RECORD, DATE, TABLE
+from changequay.operators.landed_rows import (
+    FOLDER_COLUMNS,
+    matches_header,
+    rows_by_header,
+    rows_by_position,
+    split_data_lines,
+)
 from changequay.sources.csv_folders import balance_files
-from changequay.sources.layout import table_folder
+from changequay.sources.landed import scan_lines
+from changequay.sources.layout import LandedFiles, table_folder
 from changequay.sources.parquet_folders import append_parquet, read_parquet
 from changequay.sources.registry import DeclaredSchema
 
@@ -42,6 +50,25 @@ def load_tables(
     return dict(zip(declared, views))
 
 
+def sort_out_lines(
+    spark: SparkSession, files: LandedFiles, declared: Mapping[str, DeclaredSchema], path: str
+) -> DataFrame:
+    """Store each declared table's sound rows, typed, apart from its corrupt lines, and return the latter.
+
+    A table's files are read once, by position, into the Parquet folders ``is_corrupt=false`` and
+    ``is_corrupt=true`` under ``<path>/tableName=<table>``.
+    """
+
+    def sort_out(table: str) -> None:
+        rows = rows_by_position(scan_lines(spark, replace(files, table=table)), declared[table].columns)
+        judged = rows.drop(TABLE).withColumn("is_corrupt", F.col(CORRUPT_RECORD).isNotNull())
+        append_parquet(judged, f"{path}/{table_folder(table)}", ["is_corrupt"])
+
+    run_concurrently(spark, sort_out, declared)
+    schema = f"job_id string, {DATE} date, {CORRUPT_RECORD} string, {TABLE} string, is_corrupt boolean"
+    return read_parquet(spark, path, schema).where("is_corrupt").select(*FOLDER_COLUMNS, CORRUPT_RECORD)
+
+
 def column_values(rows: DataFrame, schema: DeclaredSchema) -> DataFrame:
     """A typed table as rows of ``column_name`` and ``value``, a text that is equal exactly for equal values."""
     # Adding zero turns -0.0 into 0.0.

@@ -16,7 +16,7 @@ from changequay.model import DATE, OP, SOURCE_MS, TABLE
 from changequay.operators import landed_audit, landed_rows, landed_upkeep
 from changequay.operators.landed_rows import named_field
 from changequay.operators.messages import is_delete
-from changequay.operators.typed_tables import column_values, load_tables
+from changequay.operators.typed_tables import column_values, load_tables, sort_out_lines
 from changequay.operators.versions import last_versions, sent_versions
 from changequay.plans.inputs import FIRST_DAY, Inputs
 from changequay.sources.landed import describe_lines, list_landed, scan_lines
@@ -36,16 +36,15 @@ def read_landed_table(spark: SparkSession, data_dir: str, table: str = "accounts
     """The rows of one landed table that fit its declared schema, taken by position, from all job ids."""
     inputs = Inputs(spark, data_dir)
     lines = scan_lines(spark, LandedFiles(_restore_files(inputs), table=table))
-    sound, _ = landed_rows.split_by_schema(lines, inputs.declared())
-    return sound[table]
+    sound, _ = landed_rows.split_corrupt(landed_rows.rows_by_position(lines, inputs.declared()[table].columns))
+    return sound
 
 
 def split_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate every declared table's sound rows from the lines that do not fit, and return the latter."""
+    """Store every declared table's sound rows apart from the lines that do not fit, and return the latter."""
     inputs = Inputs(spark, data_dir)
-    lines = scan_lines(spark, LandedFiles(_restore_files(inputs)))
-    _, corrupt = landed_rows.split_by_schema(lines, inputs.declared())
-    return corrupt
+    files = LandedFiles(_restore_files(inputs))
+    return sort_out_lines(spark, files, inputs.declared(), new_folder(spark, "sorted-out"))
 
 
 def read_across_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

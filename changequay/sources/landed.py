@@ -1,33 +1,39 @@
 """Reading landed CSV files, each by its own header.
 
 Columns are inferred anew for every batch, so the files of one table need not agree. Spark's CSV
-reader would take them all by position. Here a first pass finds each file's header, and the rows
-are joined to it.
+reader alone would take them all by position and put values in the wrong columns.
 
-``read_landed`` returns whole rows, whose quoted fields may span lines. ``scan_lines`` and
-``describe_lines`` return physical lines, for files that may be damaged, with the columns
-``file_path``, ``line_no``, ``line_text``, ``job_id``, ``tableName``, ``dt``, ``header`` and ``names``.
+``read_landed`` returns whole rows, whose quoted fields may span lines. ``scan_lines``, ``stream_lines``
+and ``describe_lines`` return physical lines, for files that may be damaged, with the ``LINE_COLUMNS``.
+There ``names`` are the fields of the ``header``, and ``line_no`` is 1 for the header and rises along
+the file. It skips ahead where a large file is split among tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changequay import tasks
+from changequay.execution import collect_bounded
 from changequay.functions.columns import ColumnTypes, struct_type
 from changequay.functions.csv_fields import header_names, typed_text
+from changequay.functions.text import percent_decoded
 from changequay.model import DATE, SOURCE_MS, TABLE
 from changequay.sources.csv_folders import csv_reader
+from changequay.sources.filesystem import locate
 from changequay.sources.layout import LandedFiles, folder_values, is_landed, table_folder
 from changequay.workspace import lookup_side
 
 LINE_COLUMNS = ("file_path", "line_no", "line_text", "job_id", TABLE, DATE, "header", "names")
 
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "lineSep": "\n"}
-_TEXT_COLUMNS = ("_metadata.file_path AS uri", "_metadata.file_block_start AS split", "value AS line_text")
+_URI = "_metadata.file_path"
+_FIRST_BYTE = "_metadata.file_block_start"
 
 
 def read_landed(
@@ -36,69 +42,40 @@ def read_landed(
     """The landed rows, with ``job_id``, the folder levels and the wanted ``columns``.
 
     A column is null where a file lacks it or its text is not of the wanted type. ``with_header``
-    adds the ``header`` of each row's file.
+    adds the ``header`` of each row's file. A light first pass finds where each file has the columns.
     """
     levels = ["job_id", *files.outer_levels, TABLE, DATE, *(["header"] if with_header else [])]
-    first_lines = _splits(_text(spark, files).where(f"split = 0 AND contains(line_text, '{SOURCE_MS}')"))
-    headers = _describe_files(
-        first_lines.select("uri", files.relative_path(F.col("uri")).alias("file_path"), "header"), files.outer_levels
-    )
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in (SOURCE_MS, *columns)))
-    headers = lookup_side(headers.select("uri", *levels, F.size("names").alias("width"), places.alias("places")))
-    width = headers.select(F.max("width")).first()[0]
-    if width is None:
-        return headers.select(*levels, *(F.lit(None).cast(f.dataType).alias(f.name) for f in struct_type(columns)))
-
-    # With one column left unread the parser pads the rows of narrower files instead of rejecting them.
-    by_position = struct_type({f"_c{n}": "string" for n in range(width + 1)})
-    rows = csv_reader(spark, by_position, lossless).options(**_CSV_FILES).csv(files.pattern)
-    rows = rows.select(F.col("_metadata.file_path").alias("uri"), F.array(*by_position.names[:-1]).alias("fields"))
+    headers = _file_headers(spark, files).select("uri", *levels, F.size("names").alias("width"), places.alias("places"))
+    headers = lookup_side(headers)
+    layouts = collect_bounded(headers.select("width", "places").distinct(), "different headers")
+    if not layouts:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in struct_type(columns))
+        return headers.select(*levels, *nulls)
+
+    width = max(layout.width for layout in layouts)
+    needed = {place for layout in layouts for place in layout.places}
     source_ms, *texts = (F.get("fields", F.col("places")[n]) for n in range(len(columns) + 1))
-    typed = [typed_text(text, kind).alias(name) for text, (name, kind) in zip(texts, columns.items())]
     is_header = source_ms.eqNullSafe(SOURCE_MS)
+    typed = (typed_text(text, kind).alias(name) for text, (name, kind) in zip(texts, columns.items()))
+    rows = _fields_by_position(spark, files, width, needed, lossless)
     return rows.join(headers, "uri").where(~is_header).select(*levels, *typed)
 
 
 def list_landed(spark: SparkSession, files: LandedFiles) -> DataFrame:
     """The ``file_path`` and folder values of every selected file. No file is opened."""
-    listing = _load(spark, files, "binaryFile")
-    uris = spark.sql("SELECT '' AS uri LIMIT 0") if listing is None else listing.selectExpr(_TEXT_COLUMNS[0])
-    paths = uris.select(files.relative_path(F.col("uri")).alias("file_path"))
-    path = F.col("file_path")
-    return paths.where(is_landed(path, files.outer_levels)).withColumns(folder_values(path, files.outer_levels))
+    paths = _load(spark, files, "binaryFile").select(percent_decoded(files.below_base(F.col(_URI))).alias("file_path"))
+    return _with_folder_values(paths, files.outer_levels)
 
 
 def scan_lines(spark: SparkSession, files: LandedFiles) -> DataFrame:
-    """Every physical line of the selected files, headers and empty lines included."""
-    return number_lines(_text(spark, files), files)
-
-
-def stream_text(spark: SparkSession, files: LandedFiles) -> DataFrame:
-    """The text of the selected files as they appear. Pass each batch to ``number_lines``."""
-    return spark.readStream.options(**_CSV_FILES).text(files.pattern).selectExpr(*_TEXT_COLUMNS)
-
+    """Every physical line of the selected files, headers and empty lines included, in one pass without a shuffle."""
+    return _as_lines(_load(spark, files, "text"), files)
 
-def number_lines(text: DataFrame, files: LandedFiles) -> DataFrame:
-    """Give the lines of a text scan their number and their file's header, without moving them.
 
-    A task reads a split in order, so a line's number follows from its place in the split and the
-    line counts of the file's earlier splits.
-    """
-    in_file = Window.partitionBy("uri").orderBy("split")
-    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    splits = _splits(text).select(
-        "uri",
-        "split",
-        files.relative_path(F.col("uri")).alias("file_path"),
-        F.first("header").over(in_file).alias("header"),
-        (lines_before + 1 - F.col("first_id")).alias("id_to_line_no"),
-    )
-    return (
-        text.withColumn("id", F.monotonically_increasing_id())
-        .join(lookup_side(_describe_files(splits, files.outer_levels)), ["uri", "split"])
-        .withColumn("line_no", F.col("id") + F.col("id_to_line_no"))
-        .select(*LINE_COLUMNS)
-    )
+def stream_lines(spark: SparkSession, files: LandedFiles) -> DataFrame:
+    """What ``scan_lines`` gives, as a stream of the files as they appear."""
+    return _as_lines(spark.readStream.options(**_CSV_FILES).text(files.pattern), files)
 
 
 def describe_lines(lines: DataFrame, table: str | None = None) -> DataFrame:
@@ -112,33 +89,63 @@ def describe_lines(lines: DataFrame, table: str | None = None) -> DataFrame:
     return lines.join(lookup_side(_describe_files(headers)), "file_path").select(*LINE_COLUMNS)
 
 
-def _describe_files(headers: DataFrame, outer_levels: Sequence[str] = ()) -> DataFrame:
-    path = F.col("file_path")
-    described = {**folder_values(path, outer_levels), "names": header_names(F.col("header"))}
-    return headers.where(is_landed(path, outer_levels)).withColumns(described)
+def _as_lines(text: DataFrame, files: LandedFiles) -> DataFrame:
+    """Only the task that reads a split knows the order of its lines, so they are numbered there."""
+    storage, top = locate(text.sparkSession, files.base)
+    split = F.concat_ws(":", _FIRST_BYTE, files.below_base(F.col(_URI)))
+    blocks = text.select(split.alias("split"), F.col("value").cast("binary").alias("line")).mapInArrow(
+        partial(tasks.line_blocks, storage=storage, base=top),
+        "split string, header binary, first_line_no long, lines array<binary>",
+    )
+    file_path = percent_decoded(F.split("split", ":", 2)[1])
+    blocks = blocks.withColumns({"file_path": file_path, "header": F.col("header").cast("string")})
+    return (
+        _describe_files(blocks, files.outer_levels)
+        .select("*", F.posexplode("lines").alias("place", "line"))
+        .withColumns({"line_no": F.col("first_line_no") + F.col("place"), "line_text": F.col("line").cast("string")})
+        .select(*LINE_COLUMNS)
+    )
 
 
-def _splits(text: DataFrame) -> DataFrame:
-    """One row per split of each file; ``header`` is the split's first line."""
-    return (
-        text.withColumn("id", F.monotonically_increasing_id())
-        .groupBy("uri", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("id").alias("first_id"), F.min_by("line_text", "id").alias("header"))
+def _file_headers(spark: SparkSession, files: LandedFiles) -> DataFrame:
+    """The ``uri`` and description of each file. Every header names the source time, and hardly any other line does."""
+    headers = (
+        _load(spark, files, "text")
+        .where((F.col(_FIRST_BYTE) == 0) & F.col("value").contains(SOURCE_MS))
+        .select(F.col(_URI).alias("uri"), "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("uri")
+        .agg(F.min_by("value", "place").alias("header"))
+        .withColumn("file_path", percent_decoded(files.below_base(F.col("uri"))))
     )
+    return _describe_files(headers, files.outer_levels)
 
 
-def _text(spark: SparkSession, files: LandedFiles) -> DataFrame:
-    text = _load(spark, files, "text")
-    if text is None:
-        return spark.sql("SELECT '' AS uri, 0L AS split, '' AS line_text LIMIT 0")
-    return text.selectExpr(*_TEXT_COLUMNS)
+def _fields_by_position(
+    spark: SparkSession, files: LandedFiles, width: int, needed: set[int], lossless: bool
+) -> DataFrame:
+    """The ``uri`` and ``fields`` of every row and header. Only the ``needed`` places are parsed."""
+    # With one column left unread the parser pads the rows of narrower files instead of rejecting them.
+    schema = struct_type({f"_c{place}": "string" for place in range(width + 1)})
+    fields = F.array(*(F.col(f"_c{place}") if place in needed else F.lit(None) for place in range(width)))
+    rows = csv_reader(spark, schema, lossless).options(**_CSV_FILES).csv(files.pattern)
+    return rows.select(F.col(_URI).alias("uri"), fields.alias("fields"))
+
+
+def _describe_files(headers: DataFrame, outer_levels: Sequence[str] = ()) -> DataFrame:
+    return _with_folder_values(headers, outer_levels).withColumn("names", header_names(F.col("header")))
+
+
+def _with_folder_values(paths: DataFrame, outer_levels: Sequence[str]) -> DataFrame:
+    path = F.col("file_path")
+    return paths.where(is_landed(path, outer_levels)).withColumns(folder_values(path, outer_levels))
 
 
-def _load(spark: SparkSession, files: LandedFiles, file_format: str) -> DataFrame | None:
-    """The selected files, or ``None`` if no folder matches, as for a table that was never sent."""
+def _load(spark: SparkSession, files: LandedFiles, file_format: str) -> DataFrame:
+    """A scan of the selected files. It is empty if no folder matches, as for a table that was never sent."""
     try:
         return spark.read.options(**_CSV_FILES).load([files.pattern], file_format)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        no_files = "value string, _metadata struct<file_path: string, file_block_start: long>"
+        return spark.createDataFrame([], no_files).limit(0)

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changequay.functions.text import percent_decoded
 from changequay.model import DATE, TABLE
 
 SOURCE_LEVELS = ("source_name", "source_schema")
@@ -94,9 +95,9 @@ class LandedFiles:
             parts.append(f"{DATE}={{{','.join(map(date.isoformat, days))}}}")
         return "/".join(parts)
 
-    def relative_path(self, uri: Column) -> Column:
-        """A landed file's path from the job id on, given the URI under which Spark read it."""
-        return _percent_decoded(F.substring_index(uri, "/", -(4 + len(self.outer_levels))))
+    def below_base(self, uri: Column) -> Column:
+        """The part of a landed file's URI from the job id on, still percent-encoded."""
+        return F.substring_index(uri, "/", -(4 + len(self.outer_levels)))
 
 
 def is_landed(file_path: Column, outer_levels: Sequence[str] = ()) -> Column:
@@ -112,7 +113,7 @@ def folder_values(file_path: Column, outer_levels: Sequence[str] = ()) -> dict[s
     """
     parts = F.when(is_landed(file_path, outer_levels), F.split(file_path, "/"))
     values = {
-        level: _percent_decoded(F.substr(parts[depth], F.lit(len(level) + 2)))
+        level: percent_decoded(F.substr(parts[depth], F.lit(len(level) + 2)))
         for depth, level in enumerate((*outer_levels, TABLE, DATE), start=1)
     }
     day = F.when(values[DATE].rlike(r"\A\d{4}-\d\d-\d\d\z"), values[DATE].try_cast("date"))
@@ -121,7 +122,3 @@ def folder_values(file_path: Column, outer_levels: Sequence[str] = ()) -> dict[s
 
 def _literal(text: str) -> str:
     return _PATTERN_SIGNS.sub(r"\\\g<0>", text)
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from changequay import tasks
 from changequay.sources.filesystem import locate
 from changequay.workspace import require_own
 
@@ -21,41 +17,14 @@ from changequay.workspace import require_own
 def write_lines(lines: DataFrame, base: str) -> None:
     """Write rows of ``file_path``, ``line_no`` and ``line_text`` as the files that they describe.
 
-    Spark sorts each file's lines and a task streams them out, so no file is held in memory. A file
-    gets its name only when it is complete, which makes repeated tasks harmless and lets a file be
-    rewritten in place. One without a first line gets an empty header.
+    Spark sorts each file's lines and a task streams them out, so no file is held in memory.
     """
-    files, top = locate(lines.sparkSession, base)
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["file_path"])
-            ends = runs.run_ends.to_pylist()
-            for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                yield path, batch.slice(start, end - start)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, file_pieces in groupby(pieces(batches), key=itemgetter(0)):
-            folder, name = posixpath.split(f"{top}/{path}")
-            unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-            files.create_dir(folder)
-            with files.open_output_stream(unfinished, compression=None) as output:
-                for n, (_, piece) in enumerate(file_pieces):
-                    if n == 0 and piece["line_no"][0].as_py() > 1:
-                        output.write(b"\n")
-                    output.write(("\n".join(piece["line_text"].to_pylist()) + "\n").encode())
-            # Hadoop keeps checksums beside local files; it skips an empty one and fails on a stale one.
-            checksums = f"{folder}/.{name}.crc"
-            if files.type_name == "local" and files.get_file_info(checksums).is_file:
-                files.open_output_stream(checksums).close()
-            files.move(unfinished, f"{folder}/{name}")
-        yield from ()
-
+    storage, top = locate(lines.sparkSession, base)
     (
-        lines.select(_inside_base(F.col("file_path")).alias("file_path"), "line_no", "line_text")
+        lines.select(_path_inside_base(), "line_no", F.col("line_text").cast("binary").alias("line"))
         .repartition("file_path")
         .sortWithinPartitions("file_path", "line_no")
-        .mapInArrow(write, "file_path string")
+        .mapInArrow(partial(tasks.write_files, storage=storage, base=top), "file_path string")
         .write.format("noop")
         .mode("append")
         .save()
@@ -68,25 +37,26 @@ def remove_files(paths: DataFrame, base: str) -> None:
     ``base`` must be a folder that this run created. A file that is already gone is no error.
     """
     require_own(base)
-    files, top = locate(paths.sparkSession, base)
-    paths = paths.select(_inside_base(F.col("file_path")).alias("file_path"))
+    storage, top = locate(paths.sparkSession, base)
+    paths = paths.select(_path_inside_base())
 
     def remove_file(row: Row) -> None:
         folder, name = posixpath.split(f"{top}/{row.file_path}")
-        for entry in files.get_file_info([f"{folder}/{name}", f"{folder}/.{name}.crc"]):
+        for entry in storage.get_file_info([f"{folder}/{name}", f"{folder}/.{name}.crc"]):
             if entry.is_file:
-                files.delete_file(entry.path)
+                storage.delete_file(entry.path)
 
     def remove_if_empty(row: Row) -> None:
-        folder = files.get_file_info(f"{top}/{row.folder}")
-        if folder.type == fs.FileType.Directory and not files.get_file_info(fs.FileSelector(folder.path)):
-            files.delete_dir(folder.path)
+        folder = storage.get_file_info(f"{top}/{row.folder}")
+        if folder.type == fs.FileType.Directory and not storage.get_file_info(fs.FileSelector(folder.path)):
+            storage.delete_dir(folder.path)
 
     paths.foreach(remove_file)
     folders = paths.select(F.regexp_extract("file_path", "(?s)(.*)/", 1).alias("folder"))
     folders.where(F.col("folder") != "").distinct().foreach(remove_if_empty)
 
 
-def _inside_base(path: Column) -> Column:
+def _path_inside_base() -> Column:
+    path = F.col("file_path")
     error = F.raise_error(F.concat(F.lit("file path leaves the base folder: "), path))
-    return F.when(F.concat(F.lit("/"), path, F.lit("/")).contains("/../"), error).otherwise(path)
+    return F.when(F.concat(F.lit("/"), path, F.lit("/")).contains("/../"), error).otherwise(path).alias("file_path")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changequay.functions.columns import column, struct_of
+from changequay import tasks
+from changequay.functions.columns import ColumnTypes, column
 from changequay.functions.grouping import source_time_span, sums
 from changequay.functions.times import floor_to
 from changequay.model import LSN, OP, POSITION, SOURCE_MS, TABLE
@@ -19,7 +21,15 @@ CHANGE_IDENTITY = ("topic", TABLE, SOURCE_MS, LSN, "id")
 WINDOW_KEY = (TABLE, "window_start_ms")
 SLOT_KEY = (*ROW_KEY, "slot_ms")
 
-_JOIN_SALTS = 4
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row for each combination of ``keys``.
+
+    On a stream Spark shuffles every copy to the task that holds its key. Thinning them out beforehand
+    keeps a change that is re-sent in bulk from overloading that task.
+    """
+    thinned = rows.mapInArrow(partial(tasks.first_of_each, keys=list(keys)), rows.schema)
+    return thinned.dropDuplicates(list(keys))
 
 
 def without_redeliveries(records: DataFrame, tables: Collection[str]) -> DataFrame:
@@ -27,12 +37,10 @@ def without_redeliveries(records: DataFrame, tables: Collection[str]) -> DataFra
 
     A change without a log sequence number cannot be recognised, so its position keeps it distinct.
     """
-    return (
-        changes(records, tables, {LSN: "long", "id": "long"})
-        .withColumn("own_position", F.when(F.col(LSN).isNull(), struct_of(POSITION)))
-        .dropDuplicates([*CHANGE_IDENTITY, "own_position"])
-        .select(*records.columns, *CHANGE_IDENTITY[1:])
-    )
+    own_position = F.when(F.col(LSN).isNull(), F.concat_ws(":", *POSITION))
+    sent = changes(records, tables, {LSN: "long", "id": "long"})
+    sent = sent.select(*records.columns, *CHANGE_IDENTITY[1:], own_position.alias("own_position"))
+    return drop_copies(sent, [*CHANGE_IDENTITY, "own_position"]).drop("own_position")
 
 
 def window_counts(records: DataFrame, tables: Collection[str], length: str, slide: str) -> DataFrame:
@@ -79,32 +87,29 @@ def merge_bursts(slots: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def created_soon_after(records: DataFrame, link: ForeignKey, within_ms: int) -> DataFrame:
+def created_soon_after(records: DataFrame, link: ForeignKey, within_ms: int, n_salts: int = 4) -> DataFrame:
     """Pair each new row of ``link.target`` with the new rows that refer to it up to ``within_ms`` later.
 
     Gives distinct ``parent_id``, ``parent_ms``, ``child_id`` and ``child_ms``; either side may arrive
     first. Beside the id, the join key has a slot of time, so distant rows are never compared, and a
-    salt, so the children of one parent are shared among tasks.
+    salt, so the children of one parent are shared among ``n_salts`` tasks. A checkpoint fixes that number.
     """
 
-    def creates(table: str, keys: dict[str, str]) -> DataFrame:
-        return row_changes(records, [table], {OP: "string", **keys}).where(F.col(OP) == "c")
+    def creates(table: str, keys: ColumnTypes, **columns: Column) -> DataFrame:
+        created = row_changes(records, [table], {OP: "string", **keys}).where(F.col(OP) == "c")
+        return drop_copies(created.select(*(value.alias(name) for name, value in columns.items())), list(columns))
 
+    row_id, source_ms = F.col("id"), F.col(SOURCE_MS)
     parent_slot = floor_to(F.col("parent_ms"), within_ms)
     parents = (
-        creates(link.target, {})
-        .select(F.col("id").alias("parent_id"), F.col(SOURCE_MS).alias("parent_ms"))
-        .distinct()
+        creates(link.target, {}, parent_id=row_id, parent_ms=source_ms)
         .withColumn("slot", F.explode(F.array(parent_slot, parent_slot + within_ms)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     )
     children = (
-        creates(link.table, {link.column: "long"})
-        .select(column(link.column).alias("parent_id"), F.col("id").alias("child_id"), F.col(SOURCE_MS).alias("child_ms"))
-        .where(F.col("parent_id").isNotNull())
-        .distinct()
+        creates(link.table, {link.column: "long"}, parent_id=column(link.column), child_id=row_id, child_ms=source_ms)
         .withColumn("slot", floor_to(F.col("child_ms"), within_ms))
-        .withColumn("salt", F.pmod(F.hash("child_id", "child_ms"), F.lit(_JOIN_SALTS)))
+        .withColumn("salt", F.pmod(F.hash("child_id", "child_ms"), F.lit(n_salts)))
     )
     return (
         parents.join(children, ["parent_id", "slot", "salt"])

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from changequay.operators.landed_rows import FOLDER_COLUMNS, matches_header, split_data_lines
-from changequay.sources.landed import number_lines, stream_text
+from changequay.sources.landed import stream_lines
 from changequay.sources.layout import LandedFiles
-from changequay.sources.parquet_folders import append_parquet, read_parquet
 from changequay.streaming.job import StreamJob
-from changequay.streaming.sinks import once_per_batch
-
-_LOADED_SCHEMA = (
-    "run_no int, file_path string, line_no long, job_id string, tableName string, dt date, "
-    "names array<string>, fields array<string>"
-)
+from changequay.streaming.state import append_job
 
 
 def loader_job(spark: SparkSession, files: LandedFiles, folder: str, run_no: int) -> StreamJob:
@@ -26,12 +18,6 @@ def loader_job(spark: SparkSession, files: LandedFiles, folder: str, run_no: int
     One output table serves all tables: a row keeps its header's ``names`` and its own ``fields``, to be
     read with ``named_field``. Lines that do not match their header are not loaded.
     """
-
-    def load(text: DataFrame, path: str) -> None:
-        rows = split_data_lines(number_lines(text, files)).where(matches_header())
-        rows = rows.select(F.lit(run_no).alias("run_no"), "file_path", "line_no", *FOLDER_COLUMNS, "names", "fields")
-        append_parquet(rows, path)
-
-    output, checkpoint = f"{folder}/rows", f"{folder}/checkpoint"
-    read = partial(read_parquet, spark, output, _LOADED_SCHEMA)
-    return StreamJob(stream_text(spark, files), checkpoint, once_per_batch(load, output, checkpoint), read)
+    rows = split_data_lines(stream_lines(spark, files)).where(matches_header())
+    loaded = rows.select(F.lit(run_no).alias("run_no"), "file_path", "line_no", *FOLDER_COLUMNS, "names", "fields")
+    return append_job(loaded, folder)
