@@ -25,6 +25,11 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return collected
 
 
+def compute(rows: DataFrame) -> None:
+    """Run a plan to its last row for the sake of its side effects."""
+    rows.write.format("noop").mode("append").save()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """One or more frames as one, matching columns by name and filling absent ones with null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -46,12 +46,12 @@ def mark_ready(spark: SparkSession, folder: str) -> None:
     files.open_output_stream(top + _READY).close()
 
 
-def publish_once(spark: SparkSession, staging: str, target: str, write: Callable[[str], object]) -> None:
+def publish_once(spark: SparkSession, staging: str, target: str, write: Callable[[str], object]) -> bool:
     """Add to ``target`` what ``write`` puts in a folder, once, however often the call fails and is repeated.
 
     ``staging`` identifies the piece of work. Each attempt writes to its own folder there. Once one
     is complete its files move to the same places under ``target``, and later calls only finish those
-    moves.
+    moves. Returns whether this call did the writing.
     """
     complete = ready_folders(spark, staging)
     attempt = f"{staging}/{complete[0] if complete else uuid.uuid4().hex}"
@@ -59,6 +59,7 @@ def publish_once(spark: SparkSession, staging: str, target: str, write: Callable
         write(attempt)
         mark_ready(spark, attempt)
     _move_files(spark, attempt, target)
+    return not complete
 
 
 def _move_files(spark: SparkSession, source: str, target: str) -> None:

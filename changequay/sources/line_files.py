@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changequay import tasks
+from changequay.execution import compute
 from changequay.sources.filesystem import locate
 from changequay.workspace import require_own
 
@@ -20,15 +21,12 @@ def write_lines(lines: DataFrame, base: str) -> None:
     Spark sorts each file's lines and a task streams them out, so no file is held in memory.
     """
     storage, top = locate(lines.sparkSession, base)
-    (
+    in_order = (
         lines.select(_path_inside_base(), "line_no", F.col("line_text").cast("binary").alias("line"))
         .repartition("file_path")
         .sortWithinPartitions("file_path", "line_no")
-        .mapInArrow(partial(tasks.write_files, storage=storage, base=top), "file_path string")
-        .write.format("noop")
-        .mode("append")
-        .save()
     )
+    compute(in_order.mapInArrow(partial(tasks.write_files, storage=storage, base=top), "file_path string"))
 
 
 def remove_files(paths: DataFrame, base: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,11 @@ def once_per_batch(write: Callable[[DataFrame, str], object], target: str, check
 
     Batches are staged inside the checkpoint, so their ids cannot clash with those of another topic,
     and they start afresh when the checkpoint does. Both folders must be on the same file system.
+    The sink returns false for a replayed batch that it did not have to read again.
     """
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        publish_once(batch.sparkSession, f"{checkpoint}/staged/{batch_id}", target, lambda path: write(batch, path))
+    def sink(batch: DataFrame, batch_id: int) -> bool:
+        return publish_once(batch.sparkSession, f"{checkpoint}/staged/{batch_id}", target, partial(write, batch))
 
     return sink
 

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from changequay.execution import compute
 from changequay.sources.keyed_table import KeyedTable
 from changequay.sources.parquet_folders import append_parquet, read_parquet
 from changequay.streaming.job import StreamJob
@@ -26,5 +27,11 @@ def aggregate_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Str
 def append_job(rows: DataFrame, folder: str) -> StreamJob:
     """Append each row of a stream exactly once to the Parquet folder ``<folder>/output``."""
     output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-    read = partial(read_parquet, rows.sparkSession, output, rows.schema)
-    return StreamJob(rows, checkpoint, once_per_batch(append_parquet, output, checkpoint), read)
+    append_once = once_per_batch(append_parquet, output, checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if not append_once(batch, batch_id):
+            # The rows are stored already, but Spark saves a batch's state only while computing it.
+            compute(batch)
+
+    return StreamJob(rows, checkpoint, sink, partial(read_parquet, rows.sparkSession, output, rows.schema))
