@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--table", action="append", default=[], help="a table to land; may be repeated")
     add("--registry", metavar="PATH", help="a Parquet table whose table_name column lists the tables to land")
     add("--declared-columns", metavar="PATH", help="a Parquet table of declared schemas to land with")
+    add("--typed-column", action="append", default=[], help="a column of numbers or booleans; text in it keeps quotes")
     add("--time-zone", default="UTC", help="the zone of the date folders (default: UTC)")
     add("--lossless", action="store_true", help="keep padded and empty strings as they are")
     add("--by-source", action="store_true", help="add folders for the source database and schema")
@@ -81,5 +82,12 @@ def _sink(spark: SparkSession, args: argparse.Namespace, folders: JobFolders) ->
         return message_sink(pkgutil.resolve_name(args.sink))
     registered = registered_tables(spark.read.parquet(args.registry)) if args.registry else []
     declared = declared_schemas(spark.read.parquet(args.declared_columns)) if args.declared_columns else {}
-    options = LandingOptions([*args.table, *registered], declared, args.time_zone, args.lossless, args.by_source)
+    options = LandingOptions(
+        tables=[*args.table, *registered],
+        declared=declared,
+        time_zone=args.time_zone,
+        lossless=args.lossless,
+        by_source=args.by_source,
+        typed_columns=args.typed_column,
+    )
     return csv_sink(folders, options, args.quarantine, args.exactly_once)

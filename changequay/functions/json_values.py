@@ -88,6 +88,17 @@ def fits_type(value: Column, type_name: Column) -> Column:
     )
 
 
+def as_json_text(value: Column, text: Column, key: str) -> Column:
+    """``value``, read as a string from ``key`` of the object ``text``, with its quotes back if it had any.
+
+    The message is parsed again only if it spells the value in quotes or uses escapes.
+    """
+    may_be_string = text.contains(F.concat(F.lit('"'), value, F.lit('"'))) | text.contains("\\")
+    sent = read_keys(text, T.StructType().add(key, T.VariantType()))[key]
+    is_string = F.when(may_be_string, F.schema_of_variant(sent) == "STRING")
+    return F.when(is_string, F.to_json(sent)).otherwise(value)
+
+
 def with_json_value(text: Column, key: str, value: Column) -> Column:
     """The JSON object ``text`` with a top-level ``key`` set to ``value``. Other values keep their type."""
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changequay.execution import collect_bounded, run_concurrently, session_settings
-from changequay.functions.columns import ColumnTypes, literal, struct_type
-from changequay.functions.json_values import fits_type, read_keys, top_level_values
+from changequay.functions.columns import ColumnTypes, computed_once, literal, struct_type
+from changequay.functions.json_values import as_json_text, fits_type, read_keys, top_level_values
 from changequay.model import CAPTURE_KEYS, DATE, METADATA_KEYS, RECORD_SCHEMA, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators.messages import (
     LANDABLE,
@@ -24,7 +24,7 @@ from changequay.operators.messages import (
     filter_table,
     message_text,
 )
-from changequay.operators.schemas import as_landed_rows, is_payload, json_to_columns
+from changequay.operators.schemas import as_landed_rows, is_payload
 from changequay.sources.csv_folders import balance_files, write_csv
 from changequay.sources.file_log import record_columns
 from changequay.sources.layout import SOURCE_LEVELS, table_folder
@@ -53,6 +53,8 @@ class LandingOptions:
         time_zone: The zone that decides the date folders; ``None`` means the session's.
         lossless: Keep the padding of strings; see ``append_csv``.
         by_source: Put folders for the source database and schema above the table.
+        typed_columns: Undeclared columns, of any table, that readers take as numbers or booleans.
+            Text in them lands with its JSON quotes, so that ``"3"`` cannot pass for the number 3.
     """
 
     tables: Collection[str]
@@ -60,6 +62,7 @@ class LandingOptions:
     time_zone: str | None = "UTC"
     lossless: bool = False
     by_source: bool = False
+    typed_columns: Collection[str] = ()
 
     @property
     def outer_levels(self) -> tuple[str, ...]:
@@ -169,8 +172,8 @@ def _table_rows(messages: DataFrame, table: str, keys: Sequence[str], options: L
     else:
         if shadowed := [key for key in keys if key in options.levels]:
             logger.warning("table %s: the keys %s are folder levels and do not land", table, shadowed)
-        texts = {key: "string" for key in keys if key not in (*CAPTURE_KEYS, *options.levels)}
-        rows = json_to_columns(messages, dict(sorted({**texts, **routing}.items())))
+        own_keys = [key for key in keys if key not in (*CAPTURE_KEYS, *options.levels)]
+        rows = _inferred_rows(messages, own_keys, options.typed_columns, routing)
     rows = rows.withColumns({level: _or_unknown(F.col(key)) for level, key in source_keys.items()})
     return as_landed_rows(rows, options.time_zone)
 
@@ -179,6 +182,15 @@ def _or_unknown(name: Column) -> Column:
     return F.when(name != "", name).otherwise("unknown")
 
 
+def _inferred_rows(messages: DataFrame, keys: Sequence[str], typed: Collection[str], routing: ColumnTypes) -> DataFrame:
+    schema = struct_type(dict(sorted({**dict.fromkeys(keys, "string"), **routing}.items())))
+    message, row = F.col("value"), F.col("row")
+    values = {name: row[name] for name in schema.names}
+    values |= {name: as_json_text(row[name], message, name) for name in keys if name in typed and name not in routing}
+    parsed = messages.withColumn("row", computed_once(read_keys(message, schema)))
+    return parsed.select([value.alias(name) for name, value in values.items()])
+
+
 def _declared_rows(messages: DataFrame, declared: DeclaredSchema, routing: ColumnTypes) -> DataFrame:
     schema = struct_type(dict(sorted({**declared.columns, **routing}.items())))
     types = literal(declared.columns, "map<string, string>")

@@ -1,4 +1,4 @@
-"""Putting a landing right afterwards: mending source times, backfilling tables and rebuilding dates."""
+"""Checking a landing and putting it right: mending source times, backfilling tables and rebuilding dates."""
 
 from __future__ import annotations
 
@@ -8,17 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changequay.functions.columns import computed_once
+from changequay.functions.grouping import sums
 from changequay.functions.json_values import json_type, top_level_values, with_json_value
+from changequay.functions.text import as_plain_csv_keeps
 from changequay.functions.times import date_literal, local_date
-from changequay.model import MAX_EPOCH_MS, SOURCE_MS, TABLE
+from changequay.model import DATE, MAX_EPOCH_MS, OP, SOURCE_MS, TABLE
 from changequay.operators.landing import LandingOptions, LandingReport, land_batch
 from changequay.operators.messages import arrival_ms, changes, message_text
-from changequay.sources.landed import list_landed
+from changequay.sources.landed import list_landed, read_landed
 from changequay.sources.layout import JobFolders, LandedFiles
 from changequay.sources.line_files import remove_files
 from changequay.workspace import checkpoint, require_own
 
 
+def compare_with_log(records: DataFrame, base: str, options: LandingOptions) -> DataFrame:
+    """Per table and date, the changes in ``records`` against the rows landed under all job ids of ``base``.
+
+    Rows are matched by operation, source time and id, and repeats are counted. So a lost file shows in
+    ``n_missing`` and a replayed batch in ``n_surplus``, even where the two cancel out in the totals.
+    """
+    keys = {OP: "string", SOURCE_MS: "long", "id": "long"}
+    files = LandedFiles(base, outer_levels=options.outer_levels)
+    sent = changes(records, options.tables, keys).withColumn(DATE, local_date(F.col(SOURCE_MS), options.time_zone))
+    landed = read_landed(records.sparkSession, files, keys, options.lossless)
+
+    def tally(rows: DataFrame, n_sent: int, n_landed: int) -> DataFrame:
+        counts = F.lit(n_sent).alias("n_sent"), F.lit(n_landed).alias("n_landed")
+        return rows.select(TABLE, DATE, as_plain_csv_keeps(F.col(OP)).alias(OP), SOURCE_MS, "id", *counts)
+
+    shortfall = F.col("n_sent") - F.col("n_landed")
+    return (
+        tally(sent, 1, 0)
+        .union(tally(landed, 0, 1))
+        .groupBy(TABLE, DATE, *keys)
+        .agg(*sums("n_sent", "n_landed"))
+        .withColumns({"n_missing": F.greatest(shortfall, F.lit(0)), "n_surplus": F.greatest(-shortfall, F.lit(0))})
+        .groupBy(TABLE, DATE)
+        .agg(*sums("n_sent", "n_landed", "n_missing", "n_surplus"))
+    )
+
+
 def repair_source_times(rejected: DataFrame) -> DataFrame:
     """Rewrite ``__source_ts_ms`` in records rejected for a bad timestamp, and name the rule in ``repair``.
 

@@ -15,7 +15,7 @@ from changequay.functions.text import is_padded
 from changequay.model import DATE, OP, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators.messages import is_delete, message_text
 from changequay.operators.schemas import explode_values, infer_column_types, is_payload
-from changequay.sources.registry import DeclaredSchema
+from changequay.sources.registry import TYPED_KINDS, DeclaredSchema
 
 _COLUMN_KEY = (TABLE, "column_name")
 
@@ -92,6 +92,45 @@ def schema_violations(changes: DataFrame, declared: Mapping[str, DeclaredSchema]
     )
 
 
+def proposed_columns(changes: DataFrame, declared_columns: DataFrame) -> DataFrame:
+    """The least change to ``declared_columns`` under which ``changes`` break no rule, with the ``action`` it takes.
+
+    A column is to ``add``, to ``widen`` to another type, to ``relax`` from required, or to ``keep``. Integers
+    beyond 64 bits call for a string, which keeps every digit. ``changes`` needs ``__op``.
+    """
+    name, kind = F.col("column_name"), F.col("json_type")
+    own_type = (
+        F.when(fits_type(F.col("json_value"), F.lit("long")), "long")
+        .when(kind == "fraction", "double")
+        .when(kind == "boolean", "boolean")
+        .when(kind != "null", "string")
+    )
+    seen = (
+        explode_values(changes, TABLE, OP)
+        .where(is_payload(name) | name.isin(OP, SOURCE_MS))
+        .groupBy(F.col(TABLE).alias("table_name"), name, own_type.alias("own_type"))
+        .agg(F.count_if(~is_delete() & (kind != "null")).alias("n_filled"))
+        .groupBy("table_name", name)
+        .agg(F.collect_list("own_type").alias("own_types"), *sums("n_filled"))
+    )
+
+    was_declared_as = F.when(~F.col("data_type").isin(*TYPED_KINDS), "string").otherwise(F.col("data_type"))
+    types = sorted_list(F.array_append(F.coalesce("own_types", F.array()), was_declared_as))
+    data_type = F.when(types.isin(*TYPED_KINDS), types).when(types == "double,long", "double").otherwise("string")
+    # Every change has a source time, so the best filled column tells how many rows the table sent.
+    n_rows = F.zeroifnull(F.max("n_filled").over(Window.partitionBy("table_name")))
+    is_required = (F.zeroifnull("n_filled") == n_rows) & F.coalesce("is_required", n_rows > 0)
+    action = (
+        F.when(was_declared_as.isNull(), "add")
+        .when(data_type != was_declared_as, "widen")
+        .when(is_required != F.col("is_required"), "relax")
+        .otherwise("keep")
+    )
+    return seen.join(declared_columns, ["table_name", "column_name"], "full").select(
+        "table_name", name, data_type.alias("data_type"), is_required.alias("is_required"), action.alias("action")
+    )
+
+
 def name_clashes(changes: DataFrame) -> DataFrame:
     """The keys that equal a folder level (``reserved``) or another key (``case_twin``) but for ASCII case."""
     folded = F.translate("column_name", string.ascii_uppercase, string.ascii_lowercase)

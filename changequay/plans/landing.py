@@ -5,8 +5,6 @@ A *registered change* is a change of a table in the registry. Identical messages
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,40 +13,17 @@ from changequay.functions.columns import ColumnTypes, sorted_list
 from changequay.functions.grouping import source_time_span
 from changequay.functions.json_values import read_keys
 from changequay.model import DATE, OP, POSITION, SOURCE_MS, TABLE
-from changequay.operators.landing import RESCUED, LandingOptions, read_quarantine
+from changequay.operators.landing import RESCUED, read_quarantine
 from changequay.operators.messages import decode_value
+from changequay.operators.repair import compare_with_log
 from changequay.plans.inputs import Inputs
+from changequay.plans.runs import CHANGE_COLUMNS, land, landed_changes, landing_options, new_job
 from changequay.sources.landed import read_landed
 from changequay.sources.layout import SOURCE_LEVELS, JobFolders, LandedFiles
 from changequay.streaming.job import run_job, start_job
 from changequay.streaming.sinks import csv_sink, read_tallies, tally_sink
 from changequay.workspace import new_folder
 
-WHOLE_LOG = "change_log"
-"""The topic name under which a job keeps its progress when it reads all topics as one."""
-
-CHANGE_COLUMNS = {OP: "string", SOURCE_MS: "long", "id": "long"}
-
-
-def new_job(spark: SparkSession) -> JobFolders:
-    """The folders for a first run over the whole log, under a new base."""
-    return JobFolders(new_folder(spark, "landing"), WHOLE_LOG, "job1")
-
-
-def land(records: DataFrame, folders: JobFolders, options: LandingOptions, quarantine: bool = False) -> int:
-    """Run the job with the standard sink and return the number of batches."""
-    return run_job(records, folders.checkpoint, csv_sink(folders, options, quarantine))
-
-
-def landed_changes(spark: SparkSession, base: str) -> DataFrame:
-    """The table, date, operation, source time and id of every row landed under ``base``."""
-    return read_landed(spark, LandedFiles(base), CHANGE_COLUMNS).select(TABLE, DATE, *CHANGE_COLUMNS)
-
-
-def count_landed(spark: SparkSession, files: LandedFiles, by: Sequence[str]) -> DataFrame:
-    """``n_rows`` of the selected files, by folder levels."""
-    return read_landed(spark, files, {}).groupBy(*by).agg(F.count("*").alias("n_rows"))
-
 
 def _land_and_read(inputs: Inputs, options: LandingOptions, columns: ColumnTypes) -> DataFrame:
     folders = new_job(inputs.spark)
@@ -60,7 +35,7 @@ def _land_and_read(inputs: Inputs, options: LandingOptions, columns: ColumnTypes
 def land_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole log in one run and return the rows as read back, one per registered change."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    land(inputs.stream(), folders, LandingOptions(inputs.registered()))
+    land(inputs.stream(), folders, landing_options(inputs.registered()))
     return landed_changes(spark, folders.base)
 
 
@@ -77,7 +52,7 @@ def land_from_command_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_in_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every topic from its own checkpoint into the same tables, and return the gathered payments."""
     inputs, base = Inputs(spark, data_dir), new_folder(spark, "landing")
-    options = LandingOptions(inputs.registered())
+    options = landing_options(inputs.registered())
     for topic in inputs.topics():
         land(inputs.stream(topic), JobFolders(base, topic, "job1"), options)
     columns = {
@@ -104,7 +79,7 @@ def custom_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land without silent loss, and return every rejected message with its position and the reason."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    land(inputs.stream(), folders, LandingOptions(inputs.registered()), quarantine=True)
+    land(inputs.stream(), folders, landing_options(inputs.registered()), quarantine=True)
     return decode_value(read_quarantine(spark, folders.quarantine), *POSITION, "reason")
 
 
@@ -112,7 +87,7 @@ def land_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the declared tables with stable columns, and return each row with the keys that had to be rescued."""
     inputs = Inputs(spark, data_dir)
     declared = inputs.declared()
-    options = LandingOptions([table for table in inputs.registered() if table in declared], declared)
+    options = landing_options([table for table in inputs.registered() if table in declared], declared=declared)
     rows = _land_and_read(inputs, options, {**CHANGE_COLUMNS, RESCUED: "string"})
     return rows.select(TABLE, DATE, *CHANGE_COLUMNS, sorted_list(F.json_object_keys(RESCUED)).alias("rescued_keys"))
 
@@ -120,7 +95,7 @@ def land_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_nested_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land devices, whose objects and arrays become JSON text in one field, and get the nested values back."""
     columns = {**CHANGE_COLUMNS, "battery": "string", "spot": "string", "tags": "string"}
-    rows = _land_and_read(Inputs(spark, data_dir), LandingOptions(["devices"], lossless=True), columns)
+    rows = _land_and_read(Inputs(spark, data_dir), landing_options(["devices"], lossless=True), columns)
     spot, tags = read_keys(F.col("spot"), "x double, y double"), read_keys(F.col("tags"), "array<string>")
     return rows.select(
         DATE,
@@ -136,14 +111,14 @@ def land_nested_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_lossless_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land shipments so that every free-text note reads back exactly as it was sent."""
     columns = {**CHANGE_COLUMNS, "note": "string"}
-    rows = _land_and_read(Inputs(spark, data_dir), LandingOptions(["shipments"], lossless=True), columns)
+    rows = _land_and_read(Inputs(spark, data_dir), landing_options(["shipments"], lossless=True), columns)
     return rows.select(DATE, *columns)
 
 
 def land_by_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep same-named tables of different databases and schemas apart, and count each folder's rows and ids."""
     inputs = Inputs(spark, data_dir)
-    rows = _land_and_read(inputs, LandingOptions(inputs.registered(), by_source=True), {"id": "long"})
+    rows = _land_and_read(inputs, landing_options(inputs.registered(), by_source=True), {"id": "long"})
     counts = F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids")
     return rows.groupBy(*SOURCE_LEVELS, TABLE, DATE).agg(*counts)
 
@@ -151,8 +126,16 @@ def land_by_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_in_caller_zone(spark: SparkSession, data_dir: str, time_zone: str = "America/New_York") -> DataFrame:
     """Start the job from a program whose own zone decides the dates, and give each folder's span of source time."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    sink = csv_sink(folders, LandingOptions(inputs.registered(), time_zone=time_zone))
+    sink = csv_sink(folders, landing_options(inputs.registered(), time_zone=time_zone))
     running = start_job(inputs.stream(), folders.checkpoint, sink)
     running.awaitTermination()
     rows = read_landed(spark, LandedFiles(folders.base), {SOURCE_MS: "long"})
     return rows.groupBy(TABLE, DATE).agg(F.count("*").alias("n_rows"), *source_time_span())
+
+
+def verify_landing_against_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the log, then check the files against it: per table and date, the rows that are missing or surplus."""
+    inputs, folders = Inputs(spark, data_dir), new_job(spark)
+    options = landing_options(inputs.registered())
+    land(inputs.stream(), folders, options)
+    return compare_with_log(inputs.records(), folders.base, options)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from changequay.execution import spread, union_all
 from changequay.functions.grouping import source_time_span
 from changequay.model import DATE, POSITION, SOURCE_MS, TABLE
-from changequay.operators.landing import LandingOptions, land_batch, read_quarantine
+from changequay.operators.landing import land_batch, read_quarantine
 from changequay.operators.messages import changes
 from changequay.operators.repair import backfill_tables, repair_source_times, replace_dates
 from changequay.plans.inputs import N_BATCHES, Inputs
-from changequay.plans.landing import CHANGE_COLUMNS, count_landed, land, landed_changes, new_job
+from changequay.plans.runs import CHANGE_COLUMNS, count_landed, land, landed_changes, landing_options, new_job
 from changequay.sources.file_log import arrived_between, split_by_arrival
 from changequay.sources.landed import read_landed
 from changequay.sources.layout import JobFolders, LandedFiles
@@ -29,7 +29,7 @@ from changequay.workspace import checkpoint, new_folder
 def resume_under_new_job_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job after each of three waves of a growing topic; each job id gets only its own wave."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    options = LandingOptions(inputs.registered())
+    options = landing_options(inputs.registered())
     waves = split_by_arrival(inputs.log(), date(2025, 3, 12), date(2025, 3, 22))
     for run_no, topic in enumerate(replay(waves), start=1):
         land(topic, replace(folders, job_id=f"job{run_no}"), options)
@@ -43,7 +43,7 @@ def resume_under_new_job_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_with_nothing_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job twice on the same log, and count what every registered table holds and gained after each run."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    options = LandingOptions(inputs.registered())
+    options = landing_options(inputs.registered())
     tables = inputs.table("table_registry").select(F.col("table_name").alias(TABLE))
     after_each_run = []
     for run_no in (1, 2):
@@ -57,7 +57,7 @@ def rerun_with_nothing_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_in_bounded_batches(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Work off the log in limited batches, stopping after the second, and return accounts across their headers."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    sink = csv_sink(folders, LandingOptions(inputs.registered()))
+    sink = csv_sink(folders, landing_options(inputs.registered()))
     backlog = inputs.batches(n_batches)
     run_job(backlog, folders.checkpoint, sink, max_batches=2)
     run_job(backlog, folders.checkpoint, sink)
@@ -68,7 +68,7 @@ def catch_up_in_bounded_batches(spark: SparkSession, data_dir: str, n_batches: i
 def land_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """A failure drill: each topic's run dies between writing and recording progress, and its retry adds no copy."""
     inputs, base = Inputs(spark, data_dir), new_folder(spark, "landing")
-    options = LandingOptions(inputs.registered())
+    options = landing_options(inputs.registered())
     for topic in inputs.topics():
         folders = JobFolders(base, topic, "job1")
         sink = csv_sink(folders, options, exactly_once=True)
@@ -95,7 +95,7 @@ def _die_after_writing(records: DataFrame, folders: JobFolders, sink: Sink) -> N
 def redrive_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the source time of quarantined changes, land them under job id ``redrive``, and list each repair."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    options = LandingOptions(inputs.registered())
+    options = landing_options(inputs.registered())
     land(inputs.stream(), folders, options, quarantine=True)
     rejected = read_quarantine(spark, folders.quarantine).where(F.col("reason") == "bad_timestamp")
     repaired = checkpoint(repair_source_times(rejected))
@@ -111,10 +111,10 @@ def backfill_new_table(
     registered = inputs.registered()
     passed_over, remaining = split_by_arrival(inputs.log(), registered_on)
     topic = replay([passed_over, remaining])
-    land(next(topic), folders, LandingOptions(registered))
-    land(next(topic), replace(folders, job_id="job2"), LandingOptions([*registered, table]))
+    land(next(topic), folders, landing_options(registered))
+    land(next(topic), replace(folders, job_id="job2"), landing_options([*registered, table]))
     if table not in registered:
-        backfill_tables(passed_over, replace(folders, job_id="backfill").output, LandingOptions([table]))
+        backfill_tables(passed_over, replace(folders, job_id="backfill").output, landing_options([table]))
     return count_landed(spark, LandedFiles(folders.base), ["job_id", TABLE, DATE])
 
 
@@ -123,7 +123,7 @@ def reland_date_range(
 ) -> DataFrame:
     """Land what had arrived by the end of a date range, then rebuild that range to take in its late changes."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    options, files = LandingOptions(inputs.registered()), LandedFiles(folders.base)
+    options, files = landing_options(inputs.registered()), LandedFiles(folders.base)
     land_batch(spread(arrived_between(inputs.log(), before=last + date.resolution)), folders.output, options)
     before = checkpoint(count_landed(spark, files, [TABLE, DATE]).withColumnRenamed("n_rows", "n_before"))
     replace_dates(inputs.records(), folders, options, first, last)

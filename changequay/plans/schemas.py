@@ -30,6 +30,13 @@ def declared_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_audit.schema_violations(changes(inputs.records(), list(declared), {OP: "string"}), declared)
 
 
+def propose_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared schemas brought up to date with the feed: which columns to add, widen or make optional."""
+    inputs = Inputs(spark, data_dir)
+    registered = changes(inputs.records(), inputs.registered(), {OP: "string"})
+    return schema_audit.proposed_columns(registered, inputs.table("declared_columns"))
+
+
 def column_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of any table that clash with a folder level or with each other; worth a look before registering."""
     return schema_audit.name_clashes(changes(Inputs(spark, data_dir).records()))

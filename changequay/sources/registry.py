@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from changequay.execution import collect_bounded
 from changequay.functions.columns import ColumnTypes
 
-_TYPED = ("long", "double", "boolean")
+TYPED_KINDS = ("long", "double", "boolean")
+"""The types that can be declared; any other name means a string."""
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class DeclaredSchema:
     required: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
-        in_order = {name: kind if kind in _TYPED else "string" for name, kind in sorted(self.columns.items())}
+        in_order = {name: kind if kind in TYPED_KINDS else "string" for name, kind in sorted(self.columns.items())}
         object.__setattr__(self, "columns", in_order)
 
 
