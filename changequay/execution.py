@@ -35,10 +35,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, by: str = "value") -> DataFrame:
     """Give every core a share of a scan that has too few splits. A larger scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def run_concurrently(

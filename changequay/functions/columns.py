@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating a costly ``value`` once however many branches of ``body`` use it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def literal(value: object, sql_type: str) -> Column:
     """Nested lists and dicts as one constant, however many entries they have."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)

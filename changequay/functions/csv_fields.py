@@ -20,20 +20,19 @@ _SPELLINGS = {
 
 
 def split_line(line: Column) -> Column:
-    """The fields of a line, still in their quotes. An unclosed quote runs to the end of the line."""
+    """The text of each field; null if it is empty, quoted or not. An unclosed quote runs to the end of the line."""
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+    return F.transform(F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")), _field_text)
 
 
-def field_text(field: Column) -> Column:
-    """The text of one field from ``split_line``; null if it is empty, quoted or not."""
+def _field_text(field: Column) -> Column:
     unquoted = F.regexp_replace(F.regexp_replace(field, _QUOTED_PART, "$1"), r'\\(["\\])', "$1")
     return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header line."""
-    return F.transform(split_line(header), lambda field: F.coalesce(field_text(field), F.lit("")))
+    return F.transform(split_line(header), lambda name: F.coalesce(name, F.lit("")))
 
 
 def typed_text(text: Column, type_name: str) -> Column:

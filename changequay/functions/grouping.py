@@ -22,6 +22,11 @@ def source_time_span() -> list[Column]:
     return [F.min(SOURCE_MS).alias("first_ms"), F.max(SOURCE_MS).alias("last_ms")]
 
 
+def joined_time_span() -> list[Column]:
+    """The ``source_time_span`` of a group whose rows have one each."""
+    return [F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")]
+
+
 def sums(*names: str) -> list[Column]:
     """The sum of each column under its own name, 0 if there is nothing to add."""
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]

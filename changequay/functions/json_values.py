@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.functions.columns import computed_once
+from changequay.functions.columns import computed_once, let
 
 _ERROR = "__parse_error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
@@ -35,14 +35,12 @@ def with_json_object(rows: DataFrame, text: Column, schema: T.StructType, name:
         frame = T.StructType().add("objects", T.ArrayType(keys)).add("closed", "boolean").add(_ERROR, "string")
         return read_keys(framed, frame)
 
-    # A value of the wrong type is reported like bad syntax; a parse that reads no key tells them apart.
-    is_sound = F.when(F.isnull(f"__frame.{_ERROR}"), True).otherwise(F.isnull(parse(T.StructType())[_ERROR]))
-    is_object = F.when(F.expr("__frame.closed AND size(__frame.objects) = 1"), is_sound)
-    return (
-        rows.withColumn("__frame", computed_once(parse(schema)))
-        .withColumn(name, computed_once(F.when(is_object, F.expr("__frame.objects[0]"))))
-        .drop("__frame")
-    )
+    def only_object(frame: Column) -> Column:
+        # A value of the wrong type is reported like bad syntax; a parse that reads no key tells them apart.
+        is_sound = frame[_ERROR].isNull() | parse(T.StructType())[_ERROR].isNull()
+        return F.when(frame["closed"] & (F.size(frame["objects"]) == 1), F.when(is_sound, frame["objects"][0]))
+
+    return rows.withColumn(name, computed_once(let(parse(schema), only_object)))
 
 
 def top_level_values(text: Column) -> Column:
@@ -55,16 +53,16 @@ def top_level_texts(text: Column) -> Column:
     return read_keys(text, "map<string,string>")
 
 
-def json_type(value: Column, text: Column, key: Column) -> Column:
-    """The JSON type of ``value``, the variant found under ``key`` in the object ``text``.
+def json_type(held_as: Column, text: Column, key: Column) -> Column:
+    """The JSON type of the value under ``key`` in the object ``text``, given its ``schema_of_variant``.
 
     It is ``integer``, ``fraction``, ``string``, ``boolean``, ``object``, ``array`` or ``null``. A
     variant forgets whether a number beyond 64 bits was written with a point, so only for those is
     the message consulted again.
     """
-    held_as = F.schema_of_variant(value)
     may_be_wide_integer = held_as.rlike(r"^(DOUBLE|DECIMAL\((19|[23]\d),0\))$")
-    spelled_as = F.when(top_level_texts(text)[key].rlike(r"^-?\d+$"), "integer").otherwise("fraction")
+    spelling = F.call_function("get_json_object", text, F.concat(F.lit("$['"), key, F.lit("']")))
+    is_integer = F.coalesce(spelling.rlike(r"^-?\d+$"), held_as != "DOUBLE")
     return (
         F.when(held_as == "BIGINT", "integer")
         .when(held_as == "STRING", "string")
@@ -72,16 +70,27 @@ def json_type(value: Column, text: Column, key: Column) -> Column:
         .when(held_as == "BOOLEAN", "boolean")
         .when(held_as.startswith("OBJECT"), "object")
         .when(held_as.startswith("ARRAY"), "array")
-        .when(may_be_wide_integer, spelled_as)
+        .when(may_be_wide_integer, F.when(is_integer, "integer").otherwise("fraction"))
         .when(held_as.isNotNull(), "fraction")
     )
 
 
-def fits_type(value: Column, type_name: Column) -> Column:
-    """Whether a variant that is not null fits a declared type. Nothing fits a null type."""
-    held_as = F.schema_of_variant(value)
+def narrowest_type(held_as: Column, kind: Column) -> Column:
+    """The column type that one value needs, from its ``schema_of_variant`` and ``json_type``; null for a null."""
+    return (
+        F.when(held_as == "BIGINT", "long")
+        .when((kind == "integer") & held_as.startswith("DECIMAL"), "decimal")
+        .when(kind.isin("integer", "fraction"), "double")
+        .when(kind == "object", "struct")
+        .when(kind != "null", kind)
+    )
+
+
+def fits_type(held_as: Column, type_name: Column) -> Column:
+    """Whether a value with this ``schema_of_variant`` fits a declared type. Only null fits a null type."""
     return (
-        F.when(type_name == "long", held_as == "BIGINT")
+        F.when(held_as == "VOID", True)
+        .when(type_name == "long", held_as == "BIGINT")
         .when(type_name == "double", held_as.isin("BIGINT", "DOUBLE") | held_as.startswith("DECIMAL"))
         .when(type_name == "boolean", held_as == "BOOLEAN")
         .otherwise(type_name.isNotNull())

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.functions.columns import ColumnTypes, column, computed_once
-from changequay.functions.csv_fields import field_text, split_line, typed_text
+from changequay.functions.columns import ColumnTypes, column, computed_once, let
+from changequay.functions.csv_fields import split_line, typed_text
 from changequay.functions.text import as_plain_csv_keeps
 from changequay.model import CORRUPT_RECORD, DATE, OP, SOURCE_MS, TABLE
 from changequay.operators.messages import is_delete
@@ -43,7 +43,7 @@ def matches_header() -> Column:
 def named_field(name: str, type_name: str = "string") -> Column:
     """The field of a split line that its file's header calls ``name``; null if absent, empty or ill-typed."""
     field = F.get("fields", F.array_position("names", name).cast("int") - 1)
-    return typed_text(field_text(field), type_name).alias(name)
+    return typed_text(field, type_name).alias(name)
 
 
 def rows_by_header(lines: DataFrame, columns: ColumnTypes, keep: Sequence[str] = FOLDER_COLUMNS) -> DataFrame:
@@ -59,17 +59,17 @@ def rows_by_position(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
     columns are null and ``_corrupt_record`` holds the line. Unlike in Spark's CSV reader, that verdict
     does not depend on which columns are selected later, so nothing needs to be cached.
     """
-    is_sound = F.size("fields") == len(columns)
-    values = []
-    for place, (name, kind) in enumerate(columns.items()):
-        text = field_text(F.get("fields", place))
-        values.append(typed_text(text, kind).alias(name))
-        if kind != "string":
-            is_sound &= text.isNull() | typed_text(text, kind).isNotNull()
+    texts = {name: F.get("fields", place) for place, name in enumerate(columns)}
+    values = F.struct(*(typed_text(text, columns[name]).alias(name) for name, text in texts.items()))
+
+    def if_all_fit(row: Column) -> Column:
+        fits = (text.isNull() | row[name].isNotNull() for name, text in texts.items())
+        return F.when(F.array_min(F.array(*fits)), row)
+
     corrupt_line = F.when(F.col("row").isNull(), F.col("line_text"))
     return (
         split_data_lines(lines)
-        .withColumn("row", computed_once(F.when(is_sound, F.struct(*values))))
+        .withColumn("row", computed_once(F.when(F.size("fields") == len(columns), let(values, if_all_fit))))
         .select("row.*", *FOLDER_COLUMNS, corrupt_line.alias(CORRUPT_RECORD))
     )
 

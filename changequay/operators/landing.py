@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changequay.execution import collect_bounded, run_concurrently, session_settings
-from changequay.functions.columns import ColumnTypes, computed_once, literal, struct_type
+from changequay.functions.columns import ColumnTypes, computed_once, let, literal, struct_type
 from changequay.functions.json_values import as_json_text, fits_type, read_keys, top_level_values
 from changequay.model import CAPTURE_KEYS, DATE, METADATA_KEYS, RECORD_SCHEMA, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators.messages import (
@@ -24,7 +24,7 @@ from changequay.operators.messages import (
     filter_table,
     message_text,
 )
-from changequay.operators.schemas import as_landed_rows, is_payload
+from changequay.operators.schemas import as_landed_rows
 from changequay.sources.csv_folders import balance_files, write_csv
 from changequay.sources.file_log import record_columns
 from changequay.sources.layout import SOURCE_LEVELS, table_folder
@@ -194,11 +194,14 @@ def _inferred_rows(messages: DataFrame, keys: Sequence[str], typed: Collection[s
 def _declared_rows(messages: DataFrame, declared: DeclaredSchema, routing: ColumnTypes) -> DataFrame:
     schema = struct_type(dict(sorted({**declared.columns, **routing}.items())))
     types = literal(declared.columns, "map<string, string>")
-    misfits = F.map_filter(
-        top_level_values(F.col("value")),
-        lambda key, value: is_payload(key) & ~F.is_variant_null(value) & ~fits_type(value, types[key]),
-    )
-    rescued = F.nullif(F.to_json(misfits), F.lit("{}"))
+    take_anything = [*METADATA_KEYS, *(name for name, kind in declared.columns.items() if kind == "string")]
+
+    def is_misfit(key: Column, value: Column) -> Column:
+        fits = let(F.schema_of_variant(value), lambda held_as: fits_type(held_as, types[key]))
+        return ~key.isin(take_anything) & ~fits
+
+    misfits = F.map_filter(top_level_values(F.col("value")), is_misfit)
+    rescued = let(misfits, lambda values: F.when(F.size(values) > 0, F.to_json(values)))
     return messages.select(F.inline(F.array(read_keys(F.col("value"), schema))), rescued.alias(RESCUED))
 
 

@@ -70,7 +70,7 @@ def repair_source_times(rejected: DataFrame) -> DataFrame:
     repaired = F.col("__repaired")
     return (
         rejected.withColumn("__sent", top_level_values(message_text())[SOURCE_MS])
-        .withColumn("__kind", json_type(sent, message_text(), F.lit(SOURCE_MS)))
+        .withColumn("__kind", json_type(F.schema_of_variant(sent), message_text(), F.lit(SOURCE_MS)))
         .withColumn("__repaired", computed_once(F.coalesce(*outcomes)))
         .withColumn("value", with_json_value(message_text(), SOURCE_MS, repaired["ms"]).cast("binary"))
         .select(*rejected.columns, repaired["rule"].alias("repair"))

@@ -8,10 +8,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changequay.functions.columns import computed_once
+from changequay.functions.columns import computed_once, let
 from changequay.functions.json_values import json_type, top_level_values
 from changequay.functions.text import decode_utf8
 from changequay.model import TABLE, TABLE_KEY
@@ -38,14 +38,12 @@ def payload_shapes(records: DataFrame) -> DataFrame:
     The shape lists each payload key, alone and with its JSON type. No metadata enters it.
     """
     objects = with_keys(records, {TABLE_KEY: "string"}, is_object="is_object").where("is_object")
-    payload = F.filter(F.map_entries(top_level_values(message_text())), lambda entry: is_payload(entry["key"]))
-    features = F.transform(
-        payload,
-        lambda entry: F.array(
-            F.concat(F.lit("any:"), entry["key"]),
-            F.concat_ws(":", json_type(entry["value"], message_text(), entry["key"]), entry["key"]),
-        ),
-    )
+
+    def with_type(key: Column, value: Column) -> Column:
+        kind = let(F.schema_of_variant(value), lambda held_as: json_type(held_as, message_text(), key))
+        return F.when(is_payload(key), F.array(F.concat(F.lit("any:"), key), F.concat_ws(":", kind, key)))
+
+    features = F.array_compact(F.map_values(F.transform_values(top_level_values(message_text()), with_type)))
     shaped = objects.withColumn("shape", computed_once(F.sort_array(F.flatten(features))))
     return shaped.where(F.size("shape") > 0).drop("value", "is_object")
 

@@ -43,7 +43,7 @@ def sampled_column_shares(records: DataFrame, per_table: int) -> DataFrame:
     """The share of each table's changes that has each payload column with each JSON type, from a sample."""
     sample = sample_changes(records, per_table).withColumn("n_sampled", F.count("*").over(Window.partitionBy(TABLE)))
     return (
-        explode_values(sample, TABLE, "n_sampled", payload_only=True)
+        explode_values(sample, TABLE, "n_sampled")
         .groupBy(TABLE, "column_name", "json_type", "n_sampled")
         .agg((F.count("*") / F.col("n_sampled")).alias("est_share"))
     )

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changequay.functions.columns import literal, sorted_list
-from changequay.functions.grouping import source_time_span, sums
-from changequay.functions.json_values import fits_type, top_level_values
+from changequay.functions.grouping import joined_time_span, source_time_span, sums
+from changequay.functions.json_values import fits_type
 from changequay.functions.text import is_padded
-from changequay.model import DATE, OP, SOURCE_MS, TABLE, TABLE_KEY
+from changequay.model import DATE, METADATA_KEYS, OP, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators.messages import is_delete, message_text
 from changequay.operators.schemas import explode_values, infer_column_types, is_payload
 from changequay.sources.registry import TYPED_KINDS, DeclaredSchema
@@ -29,7 +29,7 @@ def table_schemas(changes: DataFrame) -> DataFrame:
 def type_catalog(changes: DataFrame) -> DataFrame:
     """How often and over what span each payload column came with each JSON type. Also works on a stream."""
     return (
-        explode_values(changes, TABLE, SOURCE_MS, payload_only=True)
+        explode_values(changes, TABLE, SOURCE_MS)
         .groupBy(*_COLUMN_KEY, "json_type")
         .agg(F.count("*").alias("n_changes"), *source_time_span())
     )
@@ -40,8 +40,7 @@ def schema_drift(changes: DataFrame) -> DataFrame:
     name = F.col("column_name")
     # The table key is in every change, so it keeps a day without any payload in the sequence.
     types_by_day = (
-        explode_values(changes, TABLE, DATE)
-        .where(is_payload(name) | (name == TABLE_KEY))
+        explode_values(changes, TABLE, DATE, metadata=[TABLE_KEY])
         .select(TABLE, DATE, name, F.nullif("json_type", F.lit("null")).alias("json_type"))
         .distinct()
         .groupBy(TABLE, DATE, name)
@@ -68,27 +67,25 @@ def schema_violations(changes: DataFrame, declared: Mapping[str, DeclaredSchema]
 
     ``changes`` needs ``__op``, because a delete may leave required columns null.
     """
-    rules = literal(
-        {table: {"types": schema.columns, "required": sorted(schema.required)} for table, schema in declared.items()},
-        "map<string, struct<types: map<string, string>, required: array<string>>>",
-    )[F.col(TABLE)]
-    types, sent = rules["types"], F.col("sent")
-    filled = F.map_filter(sent, lambda _, value: ~F.is_variant_null(value))
-    misfits = F.map_filter(filled, lambda key, value: types[key].isNotNull() & ~fits_type(value, types[key]))
-    columns_by_violation = F.create_map(
-        F.lit("missing"),
-        F.when(~is_delete(), F.array_except(rules["required"], F.map_keys(filled))),
-        F.lit("wrong_type"),
-        F.map_keys(misfits),
-        F.lit("undeclared"),
-        F.filter(F.array_except(F.map_keys(sent), F.map_keys(types)), is_payload),
+    name = F.col("column_name")
+    types = literal({table: schema.columns for table, schema in declared.items()}, "map<string, map<string, string>>")
+    required = {table: sorted(schema.required) for table, schema in declared.items()}
+    required = literal(required, "map<string, array<string>>")[F.col(TABLE)]
+    declared_type, held_as = types[F.col(TABLE)][name], F.coalesce("held_as", F.lit("VOID"))
+    violation = (
+        F.when(declared_type.isNull(), F.when(is_payload(name), "undeclared"))
+        .when(~fits_type(held_as, declared_type), "wrong_type")
+        .when((held_as == "VOID") & F.array_contains(required, name) & ~F.col("is_delete"), "missing")
     )
+    declared_metadata = [key for key in METADATA_KEYS if any(key in schema.columns for schema in declared.values())]
+    # Like values are counted first, so the rules are applied to a few rows per column.
     return (
-        changes.select(TABLE, SOURCE_MS, OP, top_level_values(message_text()).alias("sent"))
-        .select(TABLE, SOURCE_MS, F.explode(columns_by_violation).alias("violation", "names"))
-        .withColumn("column_name", F.explode("names"))
-        .groupBy(*_COLUMN_KEY, "violation")
+        explode_values(changes, TABLE, SOURCE_MS, OP, metadata=declared_metadata, expected=required)
+        .groupBy(*_COLUMN_KEY, "held_as", is_delete().alias("is_delete"))
         .agg(F.count("*").alias("n_changes"), *source_time_span())
+        .where(violation.isNotNull())
+        .groupBy(*_COLUMN_KEY, violation.alias("violation"))
+        .agg(*sums("n_changes"), *joined_time_span())
     )
 
 
@@ -100,14 +97,13 @@ def proposed_columns(changes: DataFrame, declared_columns: DataFrame) -> DataFra
     """
     name, kind = F.col("column_name"), F.col("json_type")
     own_type = (
-        F.when(fits_type(F.col("json_value"), F.lit("long")), "long")
+        F.when(F.col("held_as") == "BIGINT", "long")
         .when(kind == "fraction", "double")
         .when(kind == "boolean", "boolean")
         .when(kind != "null", "string")
     )
     seen = (
-        explode_values(changes, TABLE, OP)
-        .where(is_payload(name) | name.isin(OP, SOURCE_MS))
+        explode_values(changes, TABLE, OP, metadata=[OP, SOURCE_MS])
         .groupBy(F.col(TABLE).alias("table_name"), name, own_type.alias("own_type"))
         .agg(F.count_if(~is_delete() & (kind != "null")).alias("n_filled"))
         .groupBy("table_name", name)
@@ -152,8 +148,7 @@ def column_profiles(changes: DataFrame) -> DataFrame:
     name, kind = F.col("column_name"), F.col("json_type")
     number = F.when(kind.isin("integer", "fraction"), F.col("json_value").cast("double"))
     by_string = (
-        explode_values(changes, TABLE)
-        .where(is_payload(name) | (name == TABLE_KEY))
+        explode_values(changes, TABLE, metadata=[TABLE_KEY])
         .select(*_COLUMN_KEY, _string_value().alias("text"), number.alias("number"), (kind == "null").alias("is_null"))
         .groupBy(*_COLUMN_KEY, "text")
         .agg(
@@ -187,7 +182,7 @@ def csv_risks(changes: DataFrame) -> DataFrame:
     }
     risks["n_at_risk"] = F.greatest(*risks.values())
     return (
-        explode_values(changes, TABLE, payload_only=True)
+        explode_values(changes, TABLE)
         .withColumn("text", _string_value())
         .groupBy(*_COLUMN_KEY)
         .agg(*(F.count_if(risk).alias(name) for name, risk in risks.items()))

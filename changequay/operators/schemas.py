@@ -2,29 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changequay.execution import collect_bounded
-from changequay.functions.columns import SCALAR_TYPES, ColumnTypes, require_column, require_only_column, struct_type
-from changequay.functions.json_values import json_type, read_keys, top_level_texts, top_level_values, with_json_object
+from changequay.functions.columns import (
+    SCALAR_TYPES,
+    ColumnTypes,
+    computed_once,
+    require_column,
+    require_only_column,
+    struct_type,
+)
+from changequay.functions.json_values import (
+    json_type,
+    narrowest_type,
+    read_keys,
+    top_level_texts,
+    top_level_values,
+    with_json_object,
+)
 from changequay.functions.times import local_date
 from changequay.model import CAPTURE_KEYS, CORRUPT_RECORD, DATE, METADATA_KEYS, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators.messages import changes, decode_value, message_text
 from changequay.workspace import checkpoint, new_folder
 
 
-def explode_values(messages: DataFrame, *keep: str, payload_only: bool = False) -> DataFrame:
-    """One row per top-level key of each message: ``column_name``, ``json_value`` and ``json_type``."""
-    entries = F.explode(top_level_values(message_text())).alias("column_name", "json_value")
-    values = messages.select(*keep, "value", entries)
-    if payload_only:
-        values = values.where(is_payload(F.col("column_name")))
-    kind = json_type(F.col("json_value"), message_text(), F.col("column_name"))
-    return values.withColumn("json_type", kind).drop("value")
+def explode_values(
+    messages: DataFrame, *keep: str, metadata: Collection[str] = (), expected: Column | None = None
+) -> DataFrame:
+    """One row per payload key of each message, and per key named in ``metadata``.
+
+    Gives ``column_name``, the variant ``json_value``, the SQL type that it is ``held_as``, and its
+    ``json_type``. Keys in the array ``expected`` get a row even where they are absent, with nulls.
+    """
+    names, values = F.map_keys("sent"), F.map_values("sent")
+    if expected is not None:
+        names = F.concat(names, F.array_except(expected, names))
+    name = F.col("column_name")
+    return (
+        messages.select(*keep, "value", computed_once(top_level_values(message_text())).alias("sent"))
+        .select(*keep, "value", F.inline(F.arrays_zip(names, values)).alias("column_name", "json_value"))
+        .where(is_payload(name) | name.isin(*metadata))
+        .withColumn("held_as", computed_once(F.schema_of_variant("json_value")))
+        .withColumn("json_type", computed_once(json_type(F.col("held_as"), message_text(), name)))
+        .drop("value")
+    )
 
 
 def is_payload(key: Column) -> Column:
@@ -38,14 +64,7 @@ def infer_column_types(messages: DataFrame, *by: str) -> DataFrame:
     Integers widen from ``long`` to ``decimal`` and, like fractions, to ``double``. Booleans, objects
     and arrays give ``boolean``, ``struct`` and ``array``. Any other mix, or only nulls, is a ``string``.
     """
-    kind, held_as = F.col("json_type"), F.schema_of_variant("json_value")
-    own_type = (
-        F.when((kind == "integer") & (held_as == "BIGINT"), "long")
-        .when((kind == "integer") & held_as.startswith("DECIMAL"), "decimal")
-        .when(kind.isin("integer", "fraction"), "double")
-        .when(kind == "object", "struct")
-        .when(kind != "null", kind)
-    )
+    own_type = narrowest_type(F.col("held_as"), F.col("json_type"))
     seen = F.collect_set("own_type")
 
     def only(*names: str) -> Column:
@@ -58,7 +77,7 @@ def infer_column_types(messages: DataFrame, *by: str) -> DataFrame:
         .otherwise("string")
     )
     return (
-        explode_values(messages, *by)
+        explode_values(messages, *by, metadata=METADATA_KEYS)
         .select(*by, "column_name", own_type.alias("own_type"))
         .distinct()
         .groupBy(*by, "column_name")

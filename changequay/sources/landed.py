@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay import tasks
-from changequay.execution import collect_bounded
+from changequay.execution import collect_bounded, spread
 from changequay.functions.columns import ColumnTypes, struct_type
 from changequay.functions.csv_fields import header_names, typed_text
 from changequay.functions.text import percent_decoded
@@ -86,7 +86,7 @@ def describe_lines(lines: DataFrame, table: str | None = None) -> DataFrame:
     if table is not None:
         lines = lines.where(F.col("file_path").contains(f"/{table_folder(table)}/"))
     headers = lines.where(F.col("line_no") == 1).select("file_path", F.col("line_text").alias("header"))
-    return lines.join(lookup_side(_describe_files(headers)), "file_path").select(*LINE_COLUMNS)
+    return spread(lines, "line_no").join(lookup_side(_describe_files(headers)), "file_path").select(*LINE_COLUMNS)
 
 
 def _as_lines(text: DataFrame, files: LandedFiles) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changequay import tasks
 from changequay.functions.columns import ColumnTypes, column
-from changequay.functions.grouping import source_time_span, sums
+from changequay.functions.grouping import joined_time_span, source_time_span, sums
 from changequay.functions.times import floor_to
 from changequay.model import LSN, OP, POSITION, SOURCE_MS, TABLE
 from changequay.operators.messages import changes, is_delete, row_changes, total_value_bytes
@@ -77,12 +77,7 @@ def merge_bursts(slots: DataFrame, gap_ms: int) -> DataFrame:
         slots.withColumn("pause_ms", F.col("first_ms") - F.lag("last_ms").over(in_time))
         .withColumn("burst", F.count_if(F.col("pause_ms") > gap_ms).over(in_time))
         .groupBy(*ROW_KEY, "burst")
-        .agg(
-            F.min("first_ms").alias("first_ms"),
-            F.max("last_ms").alias("last_ms"),
-            *sums("n_changes"),
-            F.bool_or("has_delete").alias("has_delete"),
-        )
+        .agg(*joined_time_span(), *sums("n_changes"), F.bool_or("has_delete").alias("has_delete"))
         .drop("burst")
     )
 
@@ -100,15 +95,17 @@ def created_soon_after(records: DataFrame, link: ForeignKey, within_ms: int, n_s
         return drop_copies(created.select(*(value.alias(name) for name, value in columns.items())), list(columns))
 
     row_id, source_ms = F.col("id"), F.col(SOURCE_MS)
-    parent_slot = floor_to(F.col("parent_ms"), within_ms)
+    # Slots are wider than the wait, so that few parents have to be kept in two of them.
+    slot_ms = 4 * within_ms + 1
+    parent_slots = F.array(*(floor_to(F.col("parent_ms") + wait, slot_ms) for wait in (0, within_ms)))
     parents = (
         creates(link.target, {}, parent_id=row_id, parent_ms=source_ms)
-        .withColumn("slot", F.explode(F.array(parent_slot, parent_slot + within_ms)))
+        .withColumn("slot", F.explode(F.array_distinct(parent_slots)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     )
     children = (
         creates(link.table, {link.column: "long"}, parent_id=column(link.column), child_id=row_id, child_ms=source_ms)
-        .withColumn("slot", floor_to(F.col("child_ms"), within_ms))
+        .withColumn("slot", floor_to(F.col("child_ms"), slot_ms))
         .withColumn("salt", F.pmod(F.hash("child_id", "child_ms"), F.lit(n_salts)))
     )
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changequay import LandedFiles
 from changequay.execution import session_settings
-from changequay.functions.csv_fields import field_text, split_line
+from changequay.functions.csv_fields import split_line
 from changequay.operators.landed_rows import named_field, rows_by_position, split_corrupt
 from changequay.operators.landed_upkeep import compact_files, erase_lines, with_expiry
 from changequay.plans.landed_files import compact_landed_files
@@ -32,7 +32,7 @@ def test_lines_split_at_commas_outside_quotes(spark):
         'a"b,c': ['a"b', "c"],
         'a,"never, closed': ["a", "never, closed"],
     }
-    split = messages(spark, *fields).select("value", F.transform(split_line(F.col("value")), field_text))
+    split = messages(spark, *fields).select("value", split_line(F.col("value")))
     assert dict(split.collect()) == fields
 
 
