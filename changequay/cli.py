@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--table", action="append", default=[], help="a table to land; may be repeated")
     add("--registry", metavar="PATH", help="a Parquet table whose table_name column lists the tables to land")
     add("--declared-columns", metavar="PATH", help="a Parquet table of declared schemas to land with")
-    add("--typed-column", action="append", default=[], help="a column of numbers or booleans; text in it keeps quotes")
+    add("--typed-column", action="append", default=[], help="a column not read as text; strings keep their quotes")
     add("--time-zone", default="UTC", help="the zone of the date folders (default: UTC)")
     add("--lossless", action="store_true", help="keep padded and empty strings as they are")
     add("--by-source", action="store_true", help="add folders for the source database and schema")

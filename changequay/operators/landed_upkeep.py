@@ -8,66 +8,81 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changequay.execution import union_all
 from changequay.functions.grouping import sums
 from changequay.functions.times import date_literal
 from changequay.model import DATE, TABLE
 from changequay.operators.landed_rows import is_data_line, matches_header, with_fields
 from changequay.sources.landed import list_landed, scan_lines
-from changequay.sources.layout import NULL_FOLDER, LandedFiles
+from changequay.sources.layout import LandedFiles
 from changequay.sources.line_files import write_lines
 from changequay.workspace import checkpoint, lookup_side, require_own
 
 TARGET_FILE_BYTES = 128_000_000
 
-_LAYOUT = (TABLE, DATE, "header")
+_CONTENT = ("n_lines", "n_bytes", "checksum")
 
 
 def compact_files(
     spark: SparkSession, files: LandedFiles, base: str, job_id: str, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Copy the data lines of ``files``, unchanged, into few files under a new job id in another ``base``.
+    """Merge ``files`` into few files of about ``file_bytes`` under a new job id in another ``base``.
 
-    Lines share a file only if they have the same table, date and header; each such group is dealt out
-    evenly to as many files as its size calls for. The copy is read back and must match the original.
-    Returns each group's files before and after, lines and bytes.
+    Only files of the same table, date and header are merged. Each one's lines stay together and in
+    order, so a quoted field that spans lines survives. The copy is read back and must match the
+    original. Returns each group's files before and after, lines and bytes.
     """
-    target = LandedFiles(base, job_id)
+    target = replace(files, base=base, job_id=job_id)
     _require_unused(spark, target)
-    lines = scan_lines(spark, files).where(F.col("header") != "").withColumn("layout", F.struct(*_LAYOUT))
-    before = checkpoint(_measure(lines).where(F.col("n_lines") > 0))
-
-    n_parts = F.ceil(F.col("n_bytes") / file_bytes)
-    date_folder = F.coalesce(F.col("layout")[DATE].cast("string"), F.lit(NULL_FOLDER))
-    stem = F.format_string(f"%s/%s/{DATE}=%s/part-%s-", F.lit(job_id), "folder", date_folder, F.md5("layout.header"))
-    groups = lookup_side(before.select("layout", stem.alias("stem"), n_parts.alias("n_parts")))
-    headers = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    data = lines.where(is_data_line()).join(groups, "layout")
-    data = data.withColumn("part", F.pmod(F.xxhash64("file_path", "line_no"), "n_parts"))
-    path = F.format_string("%s%05d.csv", "stem", "part").alias("file_path")
-    header_lines = headers.select(path, F.lit(1).alias("line_no"), F.col("layout.header").alias("line_text"))
-    write_lines(header_lines.union(data.select(path, F.lit(2), "line_text")), base)
-
-    after = checkpoint(_measure(scan_lines(spark, target).withColumn("layout", F.struct(*_LAYOUT))))
-    compared = before.select("layout", "n_lines", "n_bytes", "checksum", F.col("n_files").alias("n_files_before")).join(
-        after.withColumnRenamed("n_files", "n_files_after"), ["layout", "n_lines", "n_bytes", "checksum"], "full"
-    )
-    if not compared.where(F.col("n_files_before").isNull() | F.col("n_files_after").isNull()).isEmpty():
+    lines = _grouped_lines(spark, files)
+    sources = checkpoint(_measure_files(lines))
+    before = lookup_side(_measure_groups(sources, "n_files_before").where(F.col("n_lines") > 0))
+
+    part = F.pmod(F.xxhash64("file_path"), F.ceil(F.col("n_bytes") / file_bytes))
+    merged_path = F.format_string("%s/%s/part-%s-%05d.csv", F.lit(job_id), "folder", F.md5("group.header"), part)
+    with_data = sources.where(F.col("n_lines") > 0).select("file_path", "group").join(before, "group")
+    _write_merged(lines, with_data.select("file_path", merged_path.alias("merged_path"), "group.header"), base)
+
+    after = checkpoint(_measure_groups(_measure_files(_grouped_lines(spark, target)), "n_files_after"))
+    compared = before.join(after, ["group", *_CONTENT])
+    if not before.count() == compared.count() == after.count():
         raise RuntimeError(f"the lines compacted under {base}/{job_id} differ from the originals")
-    return compared.select("layout.*", "n_files_before", "n_lines", "n_bytes", "n_files_after")
+    return compared.select("group.*", "n_files_before", "n_lines", "n_bytes", "n_files_after")
+
 
+def _grouped_lines(spark: SparkSession, files: LandedFiles) -> DataFrame:
+    lines = scan_lines(spark, files).where(F.col("header") != "")
+    return lines.withColumn("group", F.struct(*files.outer_levels, TABLE, DATE, "header"))
 
-def _measure(lines: DataFrame) -> DataFrame:
+
+def _measure_files(lines: DataFrame) -> DataFrame:
     text = F.when(is_data_line(), F.col("line_text"))
-    by_file = lines.groupBy("layout", "file_path").agg(
+    return lines.groupBy("group", "file_path").agg(
         F.count(text).alias("n_lines"),
         F.sum(F.octet_length(text)).alias("n_bytes"),
         F.sum(F.crc32(text).cast("decimal(20,0)")).alias("checksum"),
     )
-    return by_file.groupBy("layout").agg(
-        F.count("*").alias("n_files"),
-        *sums("n_lines", "n_bytes", "checksum"),
-        F.min(F.split_part("file_path", F.lit("/"), F.lit(2))).alias("folder"),
+
+
+def _measure_groups(files: DataFrame, n_files: str) -> DataFrame:
+    below_job_id = F.regexp_extract("file_path", "(?s)/(.*)/", 1)
+    folder = F.max(below_job_id).alias("folder")
+    return files.groupBy("group").agg(F.count("*").alias(n_files), *sums(*_CONTENT), folder)
+
+
+def _write_merged(lines: DataFrame, destinations: DataFrame, base: str) -> None:
+    """Write each ``merged_path`` of ``destinations``: its ``header``, then the rest of each ``file_path`` in turn."""
+    headers = destinations.select(
+        F.col("merged_path").alias("file_path"), F.lit(1).alias("line_no"), F.col("header").alias("line_text")
+    )
+    bodies = lines.where(F.col("line_no") > 1).join(lookup_side(destinations.drop("header")), "file_path")
+    bodies = bodies.select(
+        F.col("merged_path").alias("file_path"),
+        F.lit(2).alias("line_no"),
+        "line_text",
+        F.struct("file_path", "line_no").alias("origin"),
     )
+    write_lines(union_all([headers.distinct(), bodies]), base, then_by=["origin"])
 
 
 def with_expiry(files: DataFrame, registry: DataFrame, today: date) -> DataFrame:

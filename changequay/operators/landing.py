@@ -53,7 +53,7 @@ class LandingOptions:
         time_zone: The zone that decides the date folders; ``None`` means the session's.
         lossless: Keep the padding of strings; see ``append_csv``.
         by_source: Put folders for the source database and schema above the table.
-        typed_columns: Undeclared columns, of any table, that readers take as numbers or booleans.
+        typed_columns: Undeclared columns, of any table, that readers take as anything but text.
             Text in them lands with its JSON quotes, so that ``"3"`` cannot pass for the number 3.
     """
 

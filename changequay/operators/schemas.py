@@ -135,9 +135,12 @@ def json_to_columns(messages: DataFrame, schema: T.StructType | ColumnTypes | No
         return messages.select(F.inline(F.array(read_keys(F.col("value"), schema))) if schema.names else [])
 
     keys = T.StructType([field for field in schema if field.name != CORRUPT_RECORD])
+    # Taken by place, because names that differ only in case would be ambiguous.
+    by_place = T.StructType([T.StructField(str(n), key.dataType) for n, key in enumerate(keys)])
     parsed = F.col("parsed")
-    columns = {name: parsed[name] for name in keys.names} | {CORRUPT_RECORD: F.when(parsed.isNull(), F.col("value"))}
-    rows = with_json_object(messages, F.col("value"), keys, "parsed")
+    rows = with_json_object(messages, F.col("value"), keys, "parsed").withColumn("parsed", parsed.cast(by_place))
+    columns = {name: parsed[str(n)] for n, name in enumerate(keys.names)}
+    columns[CORRUPT_RECORD] = F.when(parsed.isNull(), F.col("value"))
     return rows.select([columns[name].alias(name) for name in schema.names])
 
 

@@ -8,8 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changequay.execution import run_concurrently
+from changequay.execution import run_concurrently, union_all
 from changequay.functions.columns import column, quoted
+from changequay.functions.grouping import sums
 from changequay.model import CORRUPT_RECORD, DATE, TABLE
 from changequay.operators.landed_rows import (
     FOLDER_COLUMNS,
@@ -69,9 +70,26 @@ def sort_out_lines(
     return read_parquet(spark, path, schema).where("is_corrupt").select(*FOLDER_COLUMNS, CORRUPT_RECORD)
 
 
-def column_values(rows: DataFrame, schema: DeclaredSchema) -> DataFrame:
-    """A typed table as rows of ``column_name`` and ``value``, a text that is equal exactly for equal values."""
+def column_counts(tables: Mapping[str, DataFrame], declared_columns: DataFrame) -> DataFrame:
+    """For each declared column: its table's ``n_rows``, and its ``n_filled`` and ``n_distinct`` values."""
+    values = (_values_as_text(rows).withColumn(TABLE, F.lit(table)) for table, rows in tables.items())
+    # Without these, the columns of an empty table would get no row.
+    no_values = declared_columns.select(
+        F.col("table_name").alias(TABLE), "column_name", F.lit(None).alias("value"), F.lit(0).alias("n_rows")
+    )
+    n_filled = F.sum(F.when(F.col("value").isNotNull(), F.col("n_rows")).otherwise(0))
+    return (
+        union_all([no_values, *values])
+        .groupBy(TABLE, "column_name", "value")
+        .agg(*sums("n_rows"))
+        .groupBy(TABLE, "column_name")
+        .agg(*sums("n_rows"), n_filled.alias("n_filled"), F.count("value").alias("n_distinct"))
+    )
+
+
+def _values_as_text(rows: DataFrame) -> DataFrame:
+    """One row per row and column, with a ``value`` text that is equal exactly for equal values."""
     # Adding zero turns -0.0 into 0.0.
-    values = (column(name) + 0.0 if kind == "double" else column(name) for name, kind in schema.columns.items())
-    texts = F.array(*(value.cast("string") for value in values))
-    return rows.select(F.inline(F.arrays_zip(F.lit(list(schema.columns)), texts)).alias("column_name", "value"))
+    values = (column(name) + 0.0 if kind == "double" else column(name) for name, kind in rows.dtypes)
+    pairs = F.arrays_zip(F.lit(rows.columns), F.array(*(value.cast("string") for value in values)))
+    return rows.select(F.inline(pairs).alias("column_name", "value"), F.lit(1).alias("n_rows"))

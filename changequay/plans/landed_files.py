@@ -10,13 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changequay.execution import union_all
-from changequay.functions.grouping import sums
 from changequay.model import DATE, OP, SOURCE_MS, TABLE
 from changequay.operators import landed_audit, landed_rows, landed_upkeep
 from changequay.operators.landed_rows import named_field
 from changequay.operators.messages import is_delete
-from changequay.operators.typed_tables import column_values, load_tables, sort_out_lines
+from changequay.operators.typed_tables import column_counts, load_tables, sort_out_lines
 from changequay.operators.versions import last_versions, sent_versions
 from changequay.plans.inputs import FIRST_DAY, Inputs
 from changequay.sources.landed import describe_lines, list_landed, scan_lines
@@ -130,23 +128,9 @@ def purge_deleted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every declared table into Parquet as the view ``landed_<table>``, and profile its columns from there."""
     inputs = Inputs(spark, data_dir)
-    declared = inputs.declared()
-    views = load_tables(describe_lines(inputs.table("landed_lines")), declared, new_folder(spark, "typed"))
-    loaded = (
-        column_values(spark.table(view), declared[table]).withColumns({TABLE: F.lit(table), "n_rows": F.lit(1)})
-        for table, view in views.items()
-    )
-    every_column = inputs.table("declared_columns").select(
-        F.col("table_name").alias(TABLE), "column_name", F.lit(None).alias("value"), F.lit(0).alias("n_rows")
-    )
-    n_filled = F.sum(F.when(F.col("value").isNotNull(), F.col("n_rows")).otherwise(0))
-    return (
-        union_all([every_column, *loaded])
-        .groupBy(TABLE, "column_name", "value")
-        .agg(*sums("n_rows"))
-        .groupBy(TABLE, "column_name")
-        .agg(*sums("n_rows"), n_filled.alias("n_filled"), F.count("value").alias("n_distinct"))
-    )
+    views = load_tables(describe_lines(inputs.table("landed_lines")), inputs.declared(), new_folder(spark, "typed"))
+    loaded = {table: spark.table(view).drop(DATE) for table, view in views.items()}
+    return column_counts(loaded, inputs.table("declared_columns"))
 
 
 def current_rows_from_landed(spark: SparkSession, data_dir: str) -> DataFrame:

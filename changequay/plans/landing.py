@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay import cli
+from changequay.execution import run_concurrently
 from changequay.functions.columns import ColumnTypes, sorted_list
 from changequay.functions.grouping import source_time_span
 from changequay.functions.json_values import read_keys
@@ -43,8 +44,11 @@ def land_from_command_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the job as a scheduler does, once per topic, and list each folder with its rows and header."""
     inputs, base = Inputs(spark, data_dir), new_folder(spark, "landing")
     source, registry = inputs.path("change_log"), inputs.path("table_registry")
-    for topic in inputs.topics():
+
+    def land_topic(topic: str) -> None:
         cli.main([source, topic, base, f"job_{topic}", "csv", "--registry", registry], spark)
+
+    run_concurrently(spark, land_topic, inputs.topics())
     rows = read_landed(spark, LandedFiles(base), {}, with_header=True)
     return rows.groupBy("job_id", TABLE, DATE).agg(F.count("*").alias("n_rows"), F.min("header").alias("header"))
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changequay.execution import spread, union_all
+from changequay.execution import run_concurrently, spread, union_all
 from changequay.functions.grouping import source_time_span
 from changequay.model import DATE, POSITION, SOURCE_MS, TABLE
 from changequay.operators.landing import land_batch, read_quarantine
@@ -69,11 +69,14 @@ def land_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """A failure drill: each topic's run dies between writing and recording progress, and its retry adds no copy."""
     inputs, base = Inputs(spark, data_dir), new_folder(spark, "landing")
     options = landing_options(inputs.registered())
-    for topic in inputs.topics():
+
+    def land_topic(topic: str) -> None:
         folders = JobFolders(base, topic, "job1")
         sink = csv_sink(folders, options, exactly_once=True)
         _die_after_writing(inputs.stream(topic), folders, sink)
         run_job(inputs.stream(topic), folders.checkpoint, sink)
+
+    run_concurrently(spark, land_topic, inputs.topics())
     return landed_changes(spark, base)
 
 

@@ -20,12 +20,12 @@ WHOLE_LOG = "change_log"
 """The topic name under which a job keeps its progress when it reads all topics as one."""
 
 CHANGE_COLUMNS = {OP: "string", SOURCE_MS: "long", "id": "long"}
-_NUMBER_COLUMNS = ("id", "account_id", "shipment_id", "amount_cents", "balance", "bank_ref")
+_TYPED_COLUMNS = ("id", "account_id", "shipment_id", "amount_cents", "balance", "bank_ref", "spot", "tags")
 
 
 def landing_options(tables: Collection[str], **settings: Any) -> LandingOptions:
-    """Options for landing ``tables`` such that the columns read back as numbers take no text for one."""
-    return LandingOptions(tables, typed_columns=_NUMBER_COLUMNS, **settings)
+    """Options for landing ``tables`` such that no text reads back as a number, an object or an array."""
+    return LandingOptions(tables, typed_columns=_TYPED_COLUMNS, **settings)
 
 
 def new_job(spark: SparkSession) -> JobFolders:

@@ -103,7 +103,7 @@ def _as_lines(text: DataFrame, files: LandedFiles) -> DataFrame:
         _describe_files(blocks, files.outer_levels)
         .select("*", F.posexplode("lines").alias("place", "line"))
         .withColumns({"line_no": F.col("first_line_no") + F.col("place"), "line_text": F.col("line").cast("string")})
-        .select(*LINE_COLUMNS)
+        .select(*LINE_COLUMNS, *files.outer_levels)
     )
 
 

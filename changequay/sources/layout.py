@@ -16,8 +16,6 @@ from changequay.model import DATE, TABLE
 SOURCE_LEVELS = ("source_name", "source_schema")
 """Optional folder levels above the table, for the database and its schema."""
 
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 _ESCAPED_BY_SPARK = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _PATTERN_SIGNS = re.compile(r"[\\*?\[\]{},]")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from functools import partial
 
 from pyarrow import fs
@@ -15,16 +16,18 @@ from changequay.sources.filesystem import locate
 from changequay.workspace import require_own
 
 
-def write_lines(lines: DataFrame, base: str) -> None:
+def write_lines(lines: DataFrame, base: str, then_by: Sequence[str] = ()) -> None:
     """Write rows of ``file_path``, ``line_no`` and ``line_text`` as the files that they describe.
 
-    Spark sorts each file's lines and a task streams them out, so no file is held in memory.
+    Spark sorts each file's lines and a task streams them out, so no file is held in memory. The columns
+    in ``then_by`` order lines of the same number.
     """
     storage, top = locate(lines.sparkSession, base)
     in_order = (
-        lines.select(_path_inside_base(), "line_no", F.col("line_text").cast("binary").alias("line"))
+        lines.select(_path_inside_base(), "line_no", *then_by, F.col("line_text").cast("binary").alias("line"))
         .repartition("file_path")
-        .sortWithinPartitions("file_path", "line_no")
+        .sortWithinPartitions("file_path", "line_no", *then_by)
+        .drop(*then_by)
     )
     compute(in_order.mapInArrow(partial(tasks.write_files, storage=storage, base=top), "file_path string"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -16,6 +17,10 @@ Sink = Callable[[DataFrame, int], object]
 """Takes a batch and its id. If it raises, the batch stays unread and the next run gets it again."""
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_job(records: DataFrame, checkpoint: str, sink: Sink) -> StreamingQuery:
@@ -25,7 +30,7 @@ def start_job(records: DataFrame, checkpoint: str, sink: Sink) -> StreamingQuery
     done. Progress is recorded after each batch, and a later run may bring another sink.
     """
     require_column(records, "value", "binary", "string")
-    return _start(records, checkpoint, sink, "append")
+    return _start(records, checkpoint, sink)
 
 
 def run_job(records: DataFrame, checkpoint: str, sink: Sink, max_batches: int | None = None) -> int:
@@ -33,7 +38,7 @@ def run_job(records: DataFrame, checkpoint: str, sink: Sink, max_batches: int |
 
     With ``max_batches`` the run stops after that many, and the next one continues from there.
     """
-    return _run(lambda counting_sink: start_job(records, checkpoint, counting_sink), sink, max_batches)
+    return _run(partial(start_job, records, checkpoint), sink, max_batches)
 
 
 @dataclass(frozen=True)
@@ -47,20 +52,16 @@ class StreamJob:
     output_mode: str = "append"
 
     def run(self, max_batches: int | None = None) -> int:
-        """Catch up from the checkpoint, as ``run_job`` does."""
-        return _run(lambda sink: _start(self.rows, self.checkpoint, sink, self.output_mode), self.sink, max_batches)
+        """Catch up from the checkpoint, as ``run_job`` does. State is kept in RocksDB by default."""
+        spark = self.rows.sparkSession
+        start = partial(_start, self.rows, self.checkpoint, output_mode=self.output_mode)
+        with session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
+            return _run(start, self.sink, max_batches)
 
 
-def _start(rows: DataFrame, checkpoint: str, sink: Sink, output_mode: str) -> StreamingQuery:
-    """Start with state in RocksDB unless the session says otherwise; the query keeps its own copy of the settings."""
-    spark = rows.sparkSession
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+def _start(rows: DataFrame, checkpoint: str, sink: Sink, output_mode: str = "append") -> StreamingQuery:
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    with session_settings(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()}):
-        return writer.trigger(availableNow=True).start()
+    return writer.trigger(availableNow=True).start()
 
 
 def _run(start: Callable[[Sink], StreamingQuery], sink: Sink, max_batches: int | None) -> int:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from changequay.functions.columns import struct_of
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT = "spark.changequay.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _own_folders: set[str] = set()
 
@@ -69,9 +70,10 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join whose other side may have hot keys.
 
-    It is broadcast if it measures at most ``BROADCAST_LIMIT_BYTES``. Beyond that it joins by shuffle,
-    and being checkpointed it arrives as a plain exchange, which adaptive skew splitting requires.
+    It is broadcast if it measures at most the session's ``BROADCAST_LIMIT``. Beyond that it joins by
+    shuffle, and being checkpointed it arrives as a plain exchange, which adaptive skew splitting requires.
     """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
     measured = Observation()
     rows = checkpoint(rows.observe(measured, F.sum(F.octet_length(F.to_json(struct_of(rows.columns)))).alias("bytes")))
-    return F.broadcast(rows) if (measured.get["bytes"] or 0) <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if (measured.get["bytes"] or 0) <= limit else rows

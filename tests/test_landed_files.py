@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from changequay import LandedFiles
+from changequay import LandedFiles, LandingOptions, land_batch, read_landed
 from changequay.execution import session_settings
 from changequay.functions.csv_fields import split_line
 from changequay.operators.landed_rows import named_field, rows_by_position, split_corrupt
@@ -16,7 +16,7 @@ from changequay.plans.landed_files import compact_landed_files
 from changequay.sources.landed import list_landed, scan_lines
 from changequay.sources.line_files import remove_files, write_lines
 from changequay.workspace import checkpoint, new_folder
-from tests.helpers import bag, csv_files, frame, messages, sql_rows, write_files
+from tests.helpers import bag, change, csv_files, frame, messages, records, sql_rows, write_files
 
 MONDAY = "job1/tableName=parcels/dt=2025-03-03/a.csv"
 TUESDAY = "job2/tableName=parcels/dt=2025-03-04/b.csv"
@@ -70,13 +70,14 @@ def test_corrupt_lines_are_found_whichever_columns_are_selected(spark, tmp_path)
     assert bag(corrupt) == bag(("job2", "007", None, line) for line in corrupt_lines)
 
 
-def test_compaction_spreads_a_large_folder_over_files_and_changes_no_byte(spark, tmp_path):
+def test_compaction_sizes_files_by_their_folder_and_changes_no_byte(spark, tmp_path):
     def lines_by_header(base) -> Counter:
         split = ((path.split("/")[1:3], content.split(b"\n")) for path, content in csv_files(base).items())
         return Counter((*folder, header, line) for folder, (header, *lines) in split for line in lines if line)
 
-    many = "".join(f"{n},row\n" for n in range(1000))
-    files = {MONDAY: "id,note\n" + many, MONDAY.replace("job1", "job2"): "id\n1\n1\n", UNDATED: b"id\n\xff\r\n\n"}
+    files = {MONDAY: "id\n1\n1\n", UNDATED: b"id\n\xff\r\n\n"}
+    for run in range(50):
+        files[MONDAY.replace("job1", f"run{run}")] = "id,note\n" + "".join(f"{20 * run + n},row\n" for n in range(20))
     old = write_files(tmp_path / "old", files)
     report = compact_files(spark, LandedFiles(old), f"{tmp_path}/new", "merged", file_bytes=2_000)
     assert lines_by_header(tmp_path / "new") == lines_by_header(old)
@@ -86,6 +87,18 @@ def test_compaction_spreads_a_large_folder_over_files_and_changes_no_byte(spark,
         compact_files(spark, LandedFiles(old), f"{tmp_path}/new", "merged")
 
 
+def test_compaction_keeps_rows_that_span_lines_and_the_source_folders(spark, tmp_path):
+    options = LandingOptions(["parcels"], by_source=True)
+    rows = [(source, f"{n}\n\nmiddle\n{n}") for n in range(30) for source in ("north", "south")]
+    sent = records(spark, *(change("parcels", {"note": note}, source=source) for source, note in rows))
+    for job_id in ("job1", "job2"):
+        land_batch(sent, f"{tmp_path}/old/{job_id}", options)
+    old, new = (LandedFiles(f"{tmp_path}/{base}", outer_levels=options.outer_levels) for base in ("old", "new"))
+    compact_files(spark, old, new.base, "merged")
+    assert len(csv_files(new.base)) == 2
+    assert bag(read_landed(spark, new, {"note": "string"}).select("source_name", "note")) == bag(rows * 2)
+
+
 def test_the_compaction_job_accounts_for_every_line(spark, odd_tables):
     expected = """
         SELECT tableName, dt, header, count(*), sum(n_lines), sum(data_bytes), 1 FROM landed_files

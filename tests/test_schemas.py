@@ -39,6 +39,12 @@ def test_an_unparsable_message_becomes_a_row_of_nulls_with_its_text(spark):
     assert bag(rows) == bag([("parcels", None, None, 1), (None, None, "red", None), (None, cut, None, None)])
 
 
+def test_keys_that_differ_only_in_case_stay_apart(spark):
+    rows = json_to_columns(messages(spark, '{"rate":1,"Rate":"two"}', "{"))
+    assert rows.columns == ["Rate", "_corrupt_record", "rate"]
+    assert bag(rows) == bag([("two", None, 1), (None, "{", None)])
+
+
 def test_no_messages_give_no_columns(spark):
     assert json_to_columns(messages(spark)).columns == []
 

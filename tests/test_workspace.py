@@ -47,9 +47,8 @@ def test_only_folders_of_this_run_count_as_its_own(spark):
 
 
 @pytest.mark.parametrize(("n_rows", "join"), [(10, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch, plan_of, n_rows, join):
-    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", 1_000)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, n_rows, join):
+    with session_settings(spark, {workspace.BROADCAST_LIMIT: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert join in plan_of(spark.range(5_000).join(workspace.lookup_side(spark.range(n_rows)), "id"))
 
 
