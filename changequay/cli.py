@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import pkgutil
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from changequay.streaming.job import Sink, run_job
 from changequay.streaming.offsets import with_offset_ledger
 from changequay.streaming.sinks import csv_sink, message_sink, tally_sink
 
+_BROKER = re.compile(r" *(\w+://)?[^/]+:\d+")
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job as a scheduler starts it, and return when it has ended."""
@@ -69,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if "/" in args.source or ":" not in args.source:
+    if not all(_BROKER.fullmatch(address) for address in args.source.split(",")):
         return stream_log(spark, args.source, args.topic, args.batch_size)
     options = {"failOnDataLoss": str(not args.allow_expired).lower(), **dict(args.kafka_option)}
     return stream_topic(spark, args.source, args.topic, args.batch_size, options)

@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 MAX_COLLECTED_ROWS = 500_000
 
@@ -30,6 +31,11 @@ def compute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimizer know that it is empty, so no task is run for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """One or more frames as one, matching columns by name and filling absent ones with null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

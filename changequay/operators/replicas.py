@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changequay.execution import no_rows
 from changequay.functions.columns import ColumnTypes, column
 from changequay.functions.times import date_literal, utc_date
 from changequay.model import DATE, RECORD_SCHEMA, SOURCE_MS, TABLE
@@ -46,7 +47,7 @@ class Replica:
 
     def __init__(self, spark: SparkSession, path: str, table: str, payload: ColumnTypes) -> None:
         self._table, self._payload = table, payload
-        self._no_versions = sent_versions(spark.createDataFrame([], RECORD_SCHEMA).limit(0), [table], payload)
+        self._no_versions = sent_versions(no_rows(spark, RECORD_SCHEMA), [table], payload)
         self._stored = KeyedTable(spark, path, self._no_versions.schema, ROW_KEY, newest_first())
 
     def load(self, export: DataFrame) -> None:

@@ -59,6 +59,11 @@ class Inputs:
         """The log as a stream of several batches."""
         return stream_in_batches(self.spark, self.path("change_log"), n_batches)
 
+    def state_partitions(self) -> int:
+        """The session's shuffle partitions, or fewer for a small log: Spark cannot merge those that hold state."""
+        needed = max(self.spark.sparkContext.defaultParallelism, self.log().rdd.getNumPartitions())
+        return min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
     def topics(self) -> list[str]:
         """The topics in the log."""
         return sorted(row.topic for row in collect_bounded(self.log().select("topic").distinct(), "topics"))

@@ -20,70 +20,74 @@ from changequay.streaming.state import aggregate_job, append_job
 from changequay.workspace import new_folder
 
 
-def _run(job: StreamJob) -> DataFrame:
-    job.run()
+def _run(job: StreamJob, inputs: Inputs, restart: bool = False) -> DataFrame:
+    """Run a job to the end of the log; with ``restart``, stop halfway and resume from the checkpoint."""
+    n_partitions = inputs.state_partitions()
+    if restart:
+        job.run(max_batches=N_BATCHES // 2, n_partitions=n_partitions)
+    job.run(n_partitions=n_partitions)
     return job.read()
 
 
-def _run_with_restart(job: StreamJob) -> DataFrame:
-    """Stop halfway through the log, then resume from the checkpoint."""
-    job.run(max_batches=N_BATCHES // 2)
-    return _run(job)
-
-
 def stream_upsert_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current rows of every registered table, and list them with their number of filled columns."""
     inputs = Inputs(spark, data_dir)
     job = replication.replicas_job(inputs.batches(), inputs.registered(), new_folder(spark, "replicas"))
     filled = F.map_filter("payload", lambda _, value: ~F.is_variant_null(value))
-    return _run_with_restart(job).withColumn("n_filled", F.size(filled)).drop("payload")
+    return _run(job, inputs, restart=True).withColumn("n_filled", F.size(filled)).drop("payload")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each registered change on to an output log once, and list what was passed on."""
     inputs = Inputs(spark, data_dir)
     survivors = derived.without_redeliveries(inputs.batches(), inputs.registered())
-    return _run_with_restart(append_job(survivors, new_folder(spark, "deduplicated"))).select(*derived.CHANGE_IDENTITY)
+    job = append_job(survivors, new_folder(spark, "deduplicated"))
+    return _run(job, inputs, restart=True).select(*derived.CHANGE_IDENTITY)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes per table in one-hour windows that start every quarter hour; late changes correct their windows."""
     inputs = Inputs(spark, data_dir)
     counts = derived.window_counts(inputs.batches(), inputs.registered(), length="1 hour", slide="15 minutes")
-    return _run(aggregate_job(counts, derived.WINDOW_KEY, new_folder(spark, "window-counts")))
+    return _run(aggregate_job(counts, derived.WINDOW_KEY, new_folder(spark, "window-counts")), inputs)
 
 
 def stream_change_bursts(spark: SparkSession, data_dir: str, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Each row's changes grouped into bursts, so that a downstream refresh runs once per burst."""
     inputs = Inputs(spark, data_dir)
     slots = derived.activity_slots(inputs.batches(), inputs.registered(), gap_ms)
-    return derived.merge_bursts(_run(aggregate_job(slots, derived.SLOT_KEY, new_folder(spark, "activity"))), gap_ms)
+    job = aggregate_job(slots, derived.SLOT_KEY, new_folder(spark, "activity"))
+    return derived.merge_bursts(_run(job, inputs), gap_ms)
 
 
 def stream_join_tables(spark: SparkSession, data_dir: str, within_ms: int = DAY_MS) -> DataFrame:
     """New shipments joined, as they arrive, with the payments made for them within a day."""
-    link = ForeignKey("payments", "shipment_id", "shipments")
-    pairs = derived.created_soon_after(Inputs(spark, data_dir).batches(), link, within_ms)
-    matches = pairs.toDF("shipment_id", "booked_ms", "payment_id", "paid_ms")
-    matches = matches.withColumn("wait_ms", F.col("paid_ms") - F.col("booked_ms"))
-    return _run(append_job(matches, new_folder(spark, "paid-shipments")))
+    inputs = Inputs(spark, data_dir)
+    matches = (
+        derived.created_soon_after(inputs.batches(), ForeignKey("payments", "shipment_id", "shipments"), within_ms)
+        .toDF("shipment_id", "booked_ms", "payment_id", "paid_ms")
+        .withColumn("wait_ms", F.col("paid_ms") - F.col("booked_ms"))
+    )
+    return _run(append_job(matches, new_folder(spark, "paid-shipments")), inputs)
 
 
 def stream_maintained_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and amount of live payments by currency and stage, kept current through updates and deletes."""
-    records, folder = Inputs(spark, data_dir).batches(), new_folder(spark, "totals")
-    job = replication.totals_job(records, "payments", ["currency", "stage"], "amount_cents", folder)
-    return _run_with_restart(job).withColumnsRenamed({"n_rows": "n_payments", "total": "total_cents"})
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "totals")
+    job = replication.totals_job(inputs.batches(), "payments", ["currency", "stage"], "amount_cents", folder)
+    return _run(job, inputs, restart=True).withColumnsRenamed({"n_rows": "n_payments", "total": "total_cents"})
 
 
 def stream_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog, kept across batches and runs, of every column and JSON type that each table has ever sent."""
-    catalog = type_catalog(changes(Inputs(spark, data_dir).batches()))
-    return _run_with_restart(aggregate_job(catalog, [TABLE, "column_name", "json_type"], new_folder(spark, "catalog")))
+    inputs = Inputs(spark, data_dir)
+    catalog = type_catalog(changes(inputs.batches()))
+    job = aggregate_job(catalog, [TABLE, "column_name", "json_type"], new_folder(spark, "catalog"))
+    return _run(job, inputs, restart=True)
 
 
 def stream_split_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the mixed feed into one log per registered table, and list the records found in those logs."""
     inputs = Inputs(spark, data_dir)
     job = replication.split_job(inputs.batches(), inputs.registered(), new_folder(spark, "table-logs"))
-    return _run_with_restart(job).select("target_topic", *POSITION, value_bytes().alias("n_bytes"))
+    return _run(job, inputs, restart=True).select("target_topic", *POSITION, value_bytes().alias("n_bytes"))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from changequay.functions.columns import require_column
 from changequay.functions.times import start_ms
 from changequay.model import RECORD_SCHEMA
+from changequay.sources.parquet_folders import read_parquet
+
+_BROKER_CLOCK = 1
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -47,10 +50,29 @@ def as_records(rows: DataFrame) -> DataFrame:
 
 
 def append_records(rows: DataFrame, path: str) -> None:
-    """Publish records to a log. Values are kept byte for byte, and tombstones stay null."""
+    """Publish records to a log. Values are kept byte for byte, and tombstones stay null.
+
+    Rows without a ``kafka_offset`` column get a position and a time of arrival, as from a broker.
+    """
+    if "kafka_offset" not in rows.columns:
+        rows = _with_new_positions(rows, path)
     as_records(rows).write.mode("append").parquet(path)
 
 
+def _with_new_positions(rows: DataFrame, path: str) -> DataFrame:
+    """Each task fills one partition, with offsets above all that the log holds. They may leave gaps."""
+    last_offset = read_parquet(rows.sparkSession, path, RECORD_SCHEMA).select(F.max("kafka_offset")).first()[0]
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    return rows.withColumns(
+        {
+            "kafka_partition": F.spark_partition_id(),
+            "kafka_offset": row_in_task + (0 if last_offset is None else last_offset + 1),
+            "kafka_ts": F.current_timestamp(),
+            "kafka_ts_type": F.lit(_BROKER_CLOCK),
+        }
+    )
+
+
 def arrived_between(records: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
     """The records that reached the broker from the start of one UTC day until before another."""
     if since is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.functions.columns import column
+from changequay.functions.columns import column, struct_of
 from changequay.functions.grouping import keep_least
 from changequay.sources.filesystem import mark_ready, ready_folders
 from changequay.sources.parquet_folders import append_parquet, read_parquet
@@ -45,13 +45,22 @@ class KeyedTable:
             self.compact(before_batch=batch_id)
         self._append(rows.withColumn(_BATCH, F.lit(batch_id).cast("long")), self._current_generation())
 
-    def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch; ``only`` restricts them to its keys."""
-        return self._resolve(before_batch, only).select(*map(column, self.schema.names))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """What the latest batch stored, whether or not it won. A replayed batch's rows come more than once."""
-        return self._stored().where(F.col(_BATCH) == batch_id).drop(_BATCH)
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before the latest batch if its id is given."""
+        return self._resolve(before_batch).select(*map(column, self.schema.names))
+
+    def changes_in(self, batch_id: int) -> DataFrame:
+        """For each key in the latest batch, its row ``before`` that batch, null if there was none, and ``after`` it."""
+        row, rank = struct_of(self.schema.names), self._rank()
+        stored = self._stored().withColumn("__key", struct_of(self.keys))
+        touched = stored.where(F.col(_BATCH) == batch_id).select("__key")
+        before = F.min_by(row, F.when(F.col(_BATCH) < batch_id, rank))
+        return (
+            stored.join(touched, "__key", "left_semi")
+            .groupBy("__key")
+            .agg(before.alias("before"), F.min_by(row, rank).alias("after"))
+            .drop("__key")
+        )
 
     def compact(self, before_batch: int) -> None:
         """Store the outcome of all batches so far, which must precede ``before_batch``, as one row per key."""
@@ -64,13 +73,14 @@ class KeyedTable:
         stored_schema = T.StructType([*self.schema, T.StructField(_BATCH, T.LongType())])
         return read_parquet(self.spark, f"{self.path}/{self._current_generation()}", stored_schema)
 
-    def _resolve(self, before_batch: int | None, only: DataFrame | None = None) -> DataFrame:
+    def _resolve(self, before_batch: int | None) -> DataFrame:
         rows = self._stored()
         if before_batch is not None:
             rows = rows.where(F.col(_BATCH) < before_batch)
-        if only is not None:
-            rows = rows.join(only.select(*self.keys), list(self.keys), "left_semi")
-        return keep_least(rows, self.keys, -F.col(_BATCH) if self.rank is None else self.rank)
+        return keep_least(rows, self.keys, self._rank())
+
+    def _rank(self) -> Column:
+        return -F.col(_BATCH) if self.rank is None else self.rank
 
     def _append(self, rows: DataFrame, generation: str) -> None:
         append_parquet(rows, f"{self.path}/{generation}", self.partition_by)

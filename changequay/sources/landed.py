@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay import tasks
-from changequay.execution import collect_bounded, spread
+from changequay.execution import collect_bounded, no_rows, spread
 from changequay.functions.columns import ColumnTypes, struct_type
 from changequay.functions.csv_fields import header_names, typed_text
 from changequay.functions.text import percent_decoded
@@ -147,5 +147,4 @@ def _load(spark: SparkSession, files: LandedFiles, file_format: str) -> DataFram
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        no_files = "value string, _metadata struct<file_path: string, file_block_start: long>"
-        return spark.createDataFrame([], no_files).limit(0)
+        return no_rows(spark, "value string, _metadata struct<file_path: string, file_block_start: long>")

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from changequay.execution import no_rows
 from changequay.sources.csv_folders import NO_SUCCESS_MARKER
 
 
@@ -23,4 +24,4 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str) ->
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)

@@ -51,11 +51,18 @@ class StreamJob:
     read: Callable[[], DataFrame]
     output_mode: str = "append"
 
-    def run(self, max_batches: int | None = None) -> int:
-        """Catch up from the checkpoint, as ``run_job`` does. State is kept in RocksDB by default."""
+    def run(self, max_batches: int | None = None, n_partitions: int | None = None) -> int:
+        """Catch up from the checkpoint, as ``run_job`` does.
+
+        State is kept in RocksDB unless the session says otherwise. The first run divides it into
+        ``n_partitions`` for good; the default is the session's number of shuffle partitions.
+        """
         spark = self.rows.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if n_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(n_partitions)
         start = partial(_start, self.rows, self.checkpoint, output_mode=self.output_mode)
-        with session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
+        with session_settings(spark, settings):
             return _run(start, self.sink, max_batches)
 
 

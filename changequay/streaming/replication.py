@@ -8,9 +8,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from changequay.execution import union_all
+from changequay.functions.columns import column
 from changequay.functions.grouping import sums
 from changequay.functions.json_values import top_level_values
 from changequay.model import OP, TABLE
@@ -48,31 +51,31 @@ def replicas_job(records: DataFrame, tables: Collection[str], folder: str) -> St
 def totals_job(records: DataFrame, table: str, by: Sequence[str], amount: str, folder: str) -> StreamJob:
     """Keep ``n_rows`` and the ``total`` of an integer column over a table's live rows, grouped ``by`` text columns.
 
-    Each batch looks up what its rows contributed so far, takes that back and adds their new values.
-    It reads only what earlier batches stored, so a replay computes the same figures again.
+    Each batch takes back what its rows contributed so far and adds their new values. It starts from
+    what earlier batches stored, so a replay computes the same figures again.
     """
 
-    def contributions(versions: DataFrame, sign: int) -> DataFrame:
-        figures = F.lit(sign).cast("long").alias("n_rows"), (sign * F.col(amount)).alias("total")
-        return versions.where(~is_delete()).select(F.struct(*by).alias("group"), *figures)
+    def contribution(version: Column, sign: int) -> Column:
+        group = F.struct(*(version[name].alias(name) for name in by)).alias("group")
+        figures = F.lit(sign).cast("long").alias("n_rows"), (sign * version[amount]).alias("total")
+        return F.when(version.isNotNull() & ~is_delete(version[OP]), F.struct(group, *figures))
 
     spark = records.sparkSession
     sent = sent_versions(records, [table], {**dict.fromkeys(by, "string"), amount: "long"})
     rows = KeyedTable(spark, f"{folder}/rows", sent.schema, ROW_KEY, newest_first())
-    totals = KeyedTable(spark, f"{folder}/totals", contributions(sent, 1).schema, ["group"])
+    totals_schema = T.StructType().add("group", sent.select(*map(column, by)).schema)
+    totals = KeyedTable(spark, f"{folder}/totals", totals_schema.add("n_rows", "long").add("total", "long"), ["group"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows.upsert(last_versions(batch), batch_id)
-        arrived = rows.read_batch(batch_id)
-        old = rows.read(before_batch=batch_id, only=arrived)
-        new = last_versions(old.unionByName(arrived))
-        steps = contributions(old, -1).union(contributions(new, 1)).groupBy("group").agg(*sums("n_rows", "total"))
-        steps.persist()
-        try:
-            updated = totals.read(before_batch=batch_id, only=steps).unionByName(steps)
-            totals.upsert(updated.groupBy("group").agg(*sums("n_rows", "total")), batch_id)
-        finally:
-            steps.unpersist()
+        both = F.array(contribution(F.col("before"), -1), contribution(F.col("after"), 1))
+        steps = rows.changes_in(batch_id).select(F.inline(F.array_compact(both)), F.lit(True).alias("is_step"))
+        updated = (
+            union_all([steps, totals.read(before_batch=batch_id)])
+            .groupBy("group")
+            .agg(*sums("n_rows", "total"), F.bool_or("is_step").alias("has_changed"))
+        )
+        totals.upsert(updated.where("has_changed").drop("has_changed"), batch_id)
 
     def read() -> DataFrame:
         return totals.read().where(F.col("n_rows") > 0).select("group.*", "n_rows", "total")

@@ -5,7 +5,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from changequay import append_records, read_log
 from changequay.operators.encoding import encode_changes
+from changequay.operators.messages import changes
 from changequay.plans.publishing import encode_nested_rows
 from tests.helpers import frame, instant, noon
 
@@ -42,3 +44,11 @@ def test_timestamps_become_utc_text_and_deletes_are_flagged(spark):
 def test_a_column_named_like_metadata_is_refused(spark):
     with pytest.raises(ValueError, match="__lsn"):
         encode_changes(frame(spark, [], "__lsn long"), "north", "parcels", 0)
+
+
+def test_published_records_get_distinct_and_rising_positions(spark, tmp_path):
+    for ms in (1, 2):
+        append_records(encode_changes(spark.range(50), "north", "parcels", ms), f"{tmp_path}/log")
+    in_order = changes(read_log(spark, f"{tmp_path}/log")).orderBy("kafka_offset").collect()
+    assert len({(row.kafka_partition, row.kafka_offset) for row in in_order}) == 100
+    assert [row["__source_ts_ms"] for row in in_order] == [1] * 50 + [2] * 50

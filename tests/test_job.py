@@ -19,7 +19,7 @@ from changequay import (
 )
 from changequay.operators import landing
 from changequay.streaming.offsets import loss_report, with_offset_ledger
-from tests.helpers import bag, change, csv_files, records
+from tests.helpers import bag, change, csv_files, records, write_files
 
 OPTIONS = LandingOptions(["parcels", "crates", "never_sent"])
 WAVE = (change("parcels", {"id": 1}), change("crates", {"id": 2}, op="d"), None)
@@ -72,6 +72,16 @@ def test_a_stream_without_a_value_column_is_refused_before_it_starts(spark, tmp_
         start_job(numbers, f"{tmp_path}/checkpoint", failing_sink)
 
 
+def test_any_stream_of_text_can_be_landed_and_is_read_only_once(spark, topic, tmp_path):
+    lines = write_files(tmp_path / "lines", {"0.jsonl": "\n".join([*WAVE[:2], "no json"])})
+    sink = csv_sink(topic.folders, OPTIONS, quarantine=True, exactly_once=True)
+    running = start_job(spark.readStream.text(lines), topic.folders.checkpoint, sink)
+    running.awaitTermination()
+    assert running.lastProgress["numInputRows"] == 3
+    assert topic.landed() == bag(WAVE_ROWS)
+    assert bag(landing.read_quarantine(spark, topic.folders.quarantine).select("value")) == bag([(b"no json",)])
+
+
 def test_topics_that_share_a_job_id_gather_in_the_same_tables(spark, tmp_path):
     north, south = Topic(spark, tmp_path, "north"), Topic(spark, tmp_path, "south")
     north.publish(*WAVE)

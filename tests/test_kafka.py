@@ -46,7 +46,7 @@ def test_a_topic_is_landed_from_its_earliest_offset(spark, odd_tables, tmp_path,
 
 def test_the_command_line_passes_its_settings_to_the_connector(spark, tmp_path, read_options):
     settings = ["--batch-size", "500", "--allow-expired", "--kafka-option", "kafka.security.protocol", "SSL"]
-    cli.main(["a:9092", "north", f"{tmp_path}/base", "job1", "tally", *settings])
+    cli.main(["SSL://a:9093,SSL://b:9093", "north", f"{tmp_path}/base", "job1", "tally", *settings])
     wanted = {"maxOffsetsPerTrigger": "500", "failOnDataLoss": "false", "kafka.security.protocol": "SSL"}
     assert read_options.items() >= wanted.items()
     assert bag(spark.read.parquet(f"{tmp_path}/base/north/offsets")) == bag([("north", 2, 40, 41, 2, "job1", 0)])

@@ -1,6 +1,7 @@
 """Landing one batch and reading it back. The damaged messages are made up for the tests."""
 
 import json
+from datetime import date
 from itertools import product
 from pathlib import PurePath
 
@@ -54,6 +55,15 @@ def test_files_hold_sorted_columns_under_table_and_date(land, tmp_path):
     assert (report.rejected, report.landed) == ({"unregistered": 1}, {"crates": 1, "parcels": 2})
 
 
+def test_the_plain_csv_reader_takes_a_landed_table_by_position(spark, land, tmp_path):
+    land([change("parcels", {"weight": 2.0, "label": "x", "n": 1}), change("parcels", {"weight": 3, "n": 2}, op="d")])
+    schema = "__op string, __source_ts_ms long, label string, n int, weight double, tableName string, dt date"
+    strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "basePath": f"{tmp_path}/job"}
+    rows = spark.read.schema(schema).options(**strict).csv(f"{tmp_path}/job/tableName=parcels")
+    folder = ("parcels", date(2025, 3, 3))
+    assert bag(rows) == bag([("c", noon(3), "x", 1, 2.0, *folder), ("d", noon(3), None, 2, 3.0, *folder)])
+
+
 def test_rejected_records_reach_the_quarantine_byte_for_byte(spark, land, read, tmp_path):
     late, other = change("parcels", ms="soon"), change("other")
     land([b"\xff{", "{}", other, late, None, change("parcels", {"id": 1})], quarantine=f"{tmp_path}/quarantine")
