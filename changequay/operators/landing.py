@@ -99,7 +99,7 @@ def land_batch(
     that are present are written. No message fails the batch: those that cannot land are counted and,
     if ``quarantine`` names a folder, kept there with their position and the reason.
 
-    CSV holds no types, so values land as they were sent and nested ones as JSON text. One odd
+    CSV holds no types, so each value lands as its own JSON type, and nested ones as JSON text. One odd
     value therefore never changes how the other rows of its column are spelled.
     """
     spark = records.sparkSession

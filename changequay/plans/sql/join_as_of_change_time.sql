@@ -1,6 +1,7 @@
 WITH payments AS (SELECT * FROM versions WHERE tableName = 'payments' AND __op = 'c'),
 accounts AS (
-    SELECT * FROM versions WHERE tableName = 'accounts' QUALIFY __lsn = max(__lsn) OVER (PARTITION BY id, __source_ts_ms)
+    SELECT * FROM versions WHERE tableName = 'accounts'
+    QUALIFY __lsn = max(__lsn) OVER (PARTITION BY id, __source_ts_ms)
 )
 SELECT p.id, p.__source_ts_ms, p.__lsn, p.account_id, p.amount_cents,
        CASE WHEN a.is_delete THEN 'deleted' WHEN NOT a.is_delete THEN 'version'

@@ -22,7 +22,9 @@ WITH judged AS (
     FROM seen FULL JOIN declared_columns AS d USING (table_name, column_name)
 )
 SELECT table_name, column_name,
-       CASE WHEN len(types) = 1 THEN types[1] WHEN types = ['double', 'long'] THEN 'double' ELSE 'string' END AS data_type,
+       CASE WHEN len(types) = 1 THEN types[1]
+            WHEN types = ['double', 'long'] THEN 'double'
+            ELSE 'string' END AS data_type,
        is_always_filled AND coalesce(was_required, n_rows > 0) AS is_required,
        CASE WHEN declared_type IS NULL THEN 'add'
             WHEN data_type <> declared_type THEN 'widen'

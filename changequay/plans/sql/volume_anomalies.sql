@@ -8,6 +8,7 @@ WITH hours AS (
 ), centred AS (SELECT *, median(n_changes) OVER (PARTITION BY table_name, peers) AS usual FROM counts)
 SELECT table_name AS tableName, hour_start_ms, n_changes, usual,
        median(abs(n_changes - usual)) OVER (PARTITION BY table_name, peers) AS spread,
-       CASE WHEN n_changes - usual > 5 * (spread + 1) THEN 'high' WHEN usual - n_changes > 5 * (spread + 1) THEN 'low' END
+       CASE WHEN n_changes - usual > 5 * (spread + 1) THEN 'high'
+            WHEN usual - n_changes > 5 * (spread + 1) THEN 'low' END
            AS anomaly
 FROM centred

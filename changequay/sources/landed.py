@@ -92,8 +92,11 @@ def describe_lines(lines: DataFrame, table: str | None = None) -> DataFrame:
 def _as_lines(text: DataFrame, files: LandedFiles) -> DataFrame:
     """Only the task that reads a split knows the order of its lines, so they are numbered there."""
     storage, top = locate(text.sparkSession, files.base)
-    split = F.concat_ws(":", _FIRST_BYTE, files.below_base(F.col(_URI)))
-    blocks = text.select(split.alias("split"), F.col("value").cast("binary").alias("line")).mapInArrow(
+    below_base = files.below_base(F.col(_URI))
+    lines = text.where(is_landed(below_base, files.outer_levels)).select(
+        F.concat_ws(":", _FIRST_BYTE, below_base).alias("split"), F.col("value").cast("binary").alias("line")
+    )
+    blocks = lines.mapInArrow(
         partial(tasks.line_blocks, storage=storage, base=top),
         "split string, header binary, first_line_no long, lines array<binary>",
     )

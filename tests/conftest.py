@@ -8,8 +8,15 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 # The tests run many short jobs, for which start-up time matters more than peak speed.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseSerialGC",
+    "-XX:MetaspaceSize=512m",
+    "-Xms2g",
+)
 _QUICK_START = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -43,7 +43,8 @@ def test_lines_keep_their_order_and_header_however_files_are_split(spark, tmp_pa
         UNDATED: ["code", *map(str, range(40))],
         TUESDAY: ["only,a,header"],
     }
-    base = write_files(tmp_path, {LEFTOVER: "id\n1\n"} | {path: "\n".join(text) + "\n" for path, text in lines.items()})
+    contents = {path: "\n".join(text) + "\n" for path, text in lines.items()}
+    base = write_files(tmp_path, contents | dict.fromkeys((LEFTOVER, f"{MONDAY}.d/too_deep.csv"), contents[MONDAY]))
     settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with session_settings(spark, settings):
         found = scan_lines(spark, LandedFiles(base)).orderBy("file_path", "line_no").collect()
