@@ -18,15 +18,18 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     """Group the nodes that are joined by chains of shared items.
 
     ``memberships`` has the columns ``node`` and ``item``, neither null. The result has each ``node``
-    with ``least_node`` and ``group_size`` of its group. The nodes of an item are linked to the least
-    among them and not pairwise, so there are no more edges than memberships.
+    with ``least_node`` and ``group_size`` of its group.
+
+    The graph that is searched links items, each to the least item of its node. So nothing is paired,
+    and the many nodes with a single item add no edge, however popular that item is.
     """
-    memberships = store(memberships.select("node", "item").distinct(), "memberships")
-    hubs = store(memberships.groupBy("item").agg(F.min("node").alias("other")), "hubs")
-    labels = _component_labels(memberships.join(hubs, "item").select("node", "other"))
+    memberships = store(memberships.select("node", "item"), "memberships")
+    homes = store(memberships.groupBy("node").agg(F.min("item").alias("home")), "homes")
+    links = memberships.join(homes, "node").select("item", "home")
+    labels = _component_labels(links.toDF("node", "other")).toDF("home", "label")
 
-    nodes = memberships.select("node").distinct().join(labels, "node", "left")
-    nodes = store(nodes.select("node", F.coalesce("label", "node").alias("label")), "nodes")
+    nodes = homes.join(labels, "home", "left").select("node", F.coalesce("label", "home").alias("label"))
+    nodes = store(nodes, "nodes")
     groups = nodes.groupBy("label").agg(F.min("node").alias("least_node"), F.count("*").alias("group_size"))
     return nodes.join(store(groups, "groups"), "label").drop("label")
 

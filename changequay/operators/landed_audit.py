@@ -69,11 +69,11 @@ def header_drift(lines: DataFrame, declared: Mapping[str, DeclaredSchema]) -> Da
 def replayed_files(lines: DataFrame) -> DataFrame:
     """The files that repeat an earlier file of their table and date line for line, each with that original.
 
-    A file's fingerprint is the sum of 120 bits of SHA-256 over each numbered line. It depends on the
-    order of the lines, yet can be added up in any order, so no file is ever gathered in one place.
+    A file's fingerprint is the XOR of 128 bits drawn from the SHA-256 of each numbered line. It depends on
+    the order of the lines, yet can be built up in any order, so no file is ever gathered in one place.
     """
     digest = F.sha2(F.concat_ws(":", "line_no", "line_text"), 256)
-    halves = (F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(28,0)")) for start in (1, 16))
+    halves = (F.bit_xor(F.xxhash64(F.substring("digest", start, 32))) for start in (1, 33))
     files = file_summaries(lines.withColumn("digest", digest), F.array(*halves).alias("fingerprint"))
     files = files.where(F.col(TABLE).isNotNull() & (F.col("n_lines") > 0))
     content = F.struct(TABLE, DATE, "n_lines", "n_bytes", "fingerprint")

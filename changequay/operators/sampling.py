@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +12,8 @@ from changequay.operators.messages import changes, row_changes
 from changequay.operators.schemas import explode_values
 from changequay.workspace import lookup_side
 
+_PILOT_SHARE = 1 / 16
+
 
 def sample_rows(records: DataFrame, tables: Collection[str], fraction: float) -> DataFrame:
     """All records, unchanged, of a ``fraction`` of the source rows. The choice depends only on table and id."""
@@ -22,20 +23,26 @@ def sample_rows(records: DataFrame, tables: Collection[str], fraction: float) ->
 def sample_changes(records: DataFrame, per_table: int) -> DataFrame:
     """A uniform sample of exactly ``per_table`` changes of each table, or all that a smaller table has.
 
-    A first pass counts the tables. The second keeps a little more than is needed, eight standard
-    deviations, so that only those few candidates are shuffled and ranked.
+    The sample is the changes with the least draws. A pilot over the lowest draws finds, for each large
+    table, a limit under which enough of them are known to lie, so only those are shuffled and ranked.
     """
-    all_changes = changes(records)
-    n_candidates = per_table + 8 * math.sqrt(per_table) + 64
-    chances = all_changes.groupBy(TABLE).agg((n_candidates / F.count("*")).alias("chance"))
-    rank = F.row_number().over(Window.partitionBy(TABLE).orderBy("draw", *POSITION))
+    draw, drawn = F.col("draw"), records.withColumn("draw", _draw(*POSITION))
+    limits = (
+        changes(drawn.where(draw < _PILOT_SHARE))
+        .groupBy(TABLE, F.floor(F.log2(draw)))
+        .agg(F.count("*").alias("n_changes"), F.max(draw).alias("limit"))
+        .withColumn("n_up_to_limit", F.sum("n_changes").over(Window.partitionBy(TABLE).orderBy("limit")))
+        .where(F.col("n_up_to_limit") >= per_table)
+        .groupBy(TABLE)
+        .agg(F.min("limit").alias("limit"))
+    )
     return (
-        all_changes.withColumn("draw", _draw(*POSITION))
-        .join(lookup_side(chances), TABLE)
-        .where(F.col("draw") < F.col("chance"))
-        .withColumn("rank", rank)
+        changes(drawn)
+        .join(lookup_side(limits), TABLE, "left")
+        .where(F.col("limit").isNull() | (draw <= F.col("limit")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(TABLE).orderBy(draw, *POSITION)))
         .where(F.col("rank") <= per_table)
-        .select(*all_changes.columns)
+        .drop("draw", "limit", "rank")
     )
 
 

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changequay.execution import spread
 from changequay.model import DATE, OP, SOURCE_MS, TABLE
 from changequay.operators import landed_audit, landed_rows, landed_upkeep
 from changequay.operators.landed_rows import named_field
@@ -88,7 +89,7 @@ def landed_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a replayed batch wrote a second time, each with its original."""
-    return landed_audit.replayed_files(Inputs(spark, data_dir).table("landed_lines"))
+    return landed_audit.replayed_files(spread(Inputs(spark, data_dir).table("landed_lines"), "line_no"))
 
 
 def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def start_job(records: DataFrame, checkpoint: str, sink: Sink) -> StreamingQuery
 def run_job(records: DataFrame, checkpoint: str, sink: Sink, max_batches: int | None = None) -> int:
     """Run ``start_job`` to its end and return the number of batches. A sink's error is passed on.
 
-    With ``max_batches`` the run stops after that many, and the next one continues from there.
+    With ``max_batches`` the run stops after that many, and the next one continues from there. Spark
+    logs that stop as an error, but nothing is lost or repeated.
     """
     return _run(partial(start_job, records, checkpoint), sink, max_batches)
 

@@ -103,6 +103,14 @@ def test_the_choice_of_rows_depends_on_nothing_but_table_and_id(spark):
     assert chosen and chosen == again
 
 
+def test_a_sample_has_the_exact_size_and_is_spread_evenly(spark):
+    sizes = {"large": 6_000, "middling": 300, "small": 7}
+    log = records(spark, *(change(table) for table, size in sizes.items() for _ in range(size)))
+    sample = sampling.sample_changes(log, per_table=100).collect()
+    assert Counter(row.tableName for row in sample) == {"large": 100, "middling": 100, "small": 7}
+    assert fmean(row.kafka_offset for row in sample if row.tableName == "large") == pytest.approx(3_000, abs=600)
+
+
 def test_sampled_column_shares_are_close_and_exact_for_small_tables(spark, tables):
     n_changes = dict(sql_rows(tables, "SELECT tableName, count(*) FROM changes GROUP BY ALL"))
     sent = "SELECT tableName, column_name, json_type, count(*) FROM sent_values WHERE is_payload GROUP BY ALL"

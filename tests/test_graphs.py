@@ -26,8 +26,9 @@ def test_groups_follow_long_chains_hubs_and_random_links(spark):
     draw = random.Random(5)
     chain = [(node, f"chain {node + step}") for node in range(300) for step in (0, 1)]
     hub = [(node, "hub") for node in range(1_000, 1_500)]
+    bulk = [(1_000, f"bulk {n}") for n in range(500)] + [(3_000 + n, f"bulk {n}") for n in range(0, 600, 7)]
     scattered = [(draw.randrange(1_490, 2_000), f"item {draw.randrange(600)}") for _ in range(600)]
-    memberships = chain + hub + hub[:9] + scattered + [(-1, "alone")]
+    memberships = chain + hub + hub[:9] + bulk + scattered + [(-1, "alone")]
     found = linked_groups(frame(spark, memberships, "node long, item string"))
     assert bag(found) == bag(groups_by_search(memberships))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changequay import LandedFiles, LandingOptions, land_batch, read_landed
 from changequay.execution import session_settings
 from changequay.functions.csv_fields import split_line
+from changequay.operators.landed_audit import replayed_files
 from changequay.operators.landed_rows import named_field, rows_by_position, split_corrupt
 from changequay.operators.landed_upkeep import compact_files, erase_lines, with_expiry
 from changequay.plans.landed_files import compact_landed_files
@@ -22,6 +23,7 @@ MONDAY = "job1/tableName=parcels/dt=2025-03-03/a.csv"
 TUESDAY = "job2/tableName=parcels/dt=2025-03-04/b.csv"
 UNDATED = "job2/tableName=007/dt=__HIVE_DEFAULT_PARTITION__/c d%.csv"
 LEFTOVER = "job2/tableName=parcels/_temporary/0/dt=2025-03-03/e.csv"
+ARCHIVE_SCHEMA = "file_path string, line_no long, line_text string"
 
 
 def test_lines_split_at_commas_outside_quotes(spark):
@@ -71,6 +73,22 @@ def test_corrupt_lines_are_found_whichever_columns_are_selected(spark, tmp_path)
     assert bag(corrupt) == bag(("job2", "007", None, line) for line in corrupt_lines)
 
 
+def test_only_the_same_lines_in_the_same_order_make_a_replayed_file(spark):
+    contents = {
+        "job1": ["id", "1", "2"],
+        "job2": ["id", "1", "2"],
+        "job3": ["id", "1", "2"],
+        "reordered": ["id", "2", "1"],
+        "longer": ["id", "1", "2", ""],
+        "renamed": ["ID", "1", "2"],
+        "bare1": ["id"],
+        "bare2": ["id"],
+    }
+    rows = [(MONDAY.replace("job1", job), n, line) for job in contents for n, line in enumerate(contents[job], start=1)]
+    found = replayed_files(frame(spark, rows, ARCHIVE_SCHEMA)).select("file_path", "original_path")
+    assert bag(found) == bag((MONDAY.replace("job1", job), MONDAY) for job in ("job2", "job3"))
+
+
 def test_compaction_sizes_files_by_their_folder_and_changes_no_byte(spark, tmp_path):
     def lines_by_header(base) -> Counter:
         split = ((path.split("/")[1:3], content.split(b"\n")) for path, content in csv_files(base).items())
@@ -140,7 +158,7 @@ def test_files_that_this_run_did_not_make_are_neither_removed_nor_replaced(spark
 
 
 def test_a_path_cannot_leave_the_base_folder(spark, tmp_path):
-    lines = frame(spark, [("a/../../escaped.csv", 1, "id")], "file_path string, line_no long, line_text string")
+    lines = frame(spark, [("a/../../escaped.csv", 1, "id")], ARCHIVE_SCHEMA)
     with pytest.raises(PySparkException, match="leaves the base folder"):
         write_lines(lines, f"{tmp_path}/base")
     assert not csv_files(tmp_path)
