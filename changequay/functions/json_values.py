@@ -53,16 +53,19 @@ def top_level_texts(text: Column) -> Column:
     return read_keys(text, "map<string,string>")
 
 
-def json_type(held_as: Column, text: Column, key: Column) -> Column:
-    """The JSON type of the value under ``key`` in the object ``text``, given its ``schema_of_variant``.
+def wide_spellings(text: Column) -> Column:
+    """The ``top_level_texts`` that ``json_type`` needs; null, without parsing, if no number can exceed 64 bits."""
+    return F.when(text.rlike(r":\s*+-?\d{19}"), top_level_texts(text))
+
+
+def json_type(held_as: Column, spelling: Column) -> Column:
+    """The JSON type of a value, from its ``schema_of_variant`` and its entry in ``wide_spellings``.
 
     It is ``integer``, ``fraction``, ``string``, ``boolean``, ``object``, ``array`` or ``null``. A
     variant forgets whether a number beyond 64 bits was written with a point, so only for those is
-    the message consulted again.
+    the spelling consulted.
     """
     may_be_wide_integer = held_as.rlike(r"^(DOUBLE|DECIMAL\((19|[23]\d),0\))$")
-    spelling = F.call_function("get_json_object", text, F.concat(F.lit("$['"), key, F.lit("']")))
-    is_integer = F.coalesce(spelling.rlike(r"^-?\d+$"), held_as != "DOUBLE")
     return (
         F.when(held_as == "BIGINT", "integer")
         .when(held_as == "STRING", "string")
@@ -70,7 +73,7 @@ def json_type(held_as: Column, text: Column, key: Column) -> Column:
         .when(held_as == "BOOLEAN", "boolean")
         .when(held_as.startswith("OBJECT"), "object")
         .when(held_as.startswith("ARRAY"), "array")
-        .when(may_be_wide_integer, F.when(is_integer, "integer").otherwise("fraction"))
+        .when(may_be_wide_integer & spelling.rlike(r"^-?\d+$"), "integer")
         .when(held_as.isNotNull(), "fraction")
     )
 

@@ -120,7 +120,7 @@ def erase_lines(
     affected = lookup_side(erased.groupBy("file_path").agg(F.count("*").alias("n_removed")))
     kept = lines.join(affected, "file_path", "left_semi").join(erased_ids, "id", "left_anti")
     # Saved first: a repeated task must not read a file that has been rewritten meanwhile.
-    write_lines(checkpoint(kept), into or files.base)
+    write_lines(checkpoint(kept), into or files.base, replace=into is None)
     return affected
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changequay.functions.columns import computed_once
 from changequay.functions.grouping import sums
-from changequay.functions.json_values import json_type, top_level_values, with_json_value
+from changequay.functions.json_values import json_type, top_level_values, wide_spellings, with_json_value
 from changequay.functions.text import as_plain_csv_keeps
 from changequay.functions.times import date_literal, local_date
 from changequay.model import DATE, MAX_EPOCH_MS, OP, SOURCE_MS, TABLE
@@ -70,7 +70,7 @@ def repair_source_times(rejected: DataFrame) -> DataFrame:
     repaired = F.col("__repaired")
     return (
         rejected.withColumn("__sent", top_level_values(message_text())[SOURCE_MS])
-        .withColumn("__kind", json_type(F.schema_of_variant(sent), message_text(), F.lit(SOURCE_MS)))
+        .withColumn("__kind", json_type(F.schema_of_variant(sent), wide_spellings(message_text())[SOURCE_MS]))
         .withColumn("__repaired", computed_once(F.coalesce(*outcomes)))
         .withColumn("value", with_json_value(message_text(), SOURCE_MS, repaired["ms"]).cast("binary"))
         .select(*rejected.columns, repaired["rule"].alias("repair"))

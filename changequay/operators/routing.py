@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changequay.functions.columns import computed_once, let
-from changequay.functions.json_values import json_type, top_level_values
+from changequay.functions.json_values import json_type, top_level_values, wide_spellings
 from changequay.functions.text import decode_utf8
 from changequay.model import TABLE, TABLE_KEY
 from changequay.operators.messages import message_text, with_keys
@@ -40,7 +40,7 @@ def payload_shapes(records: DataFrame) -> DataFrame:
     objects = with_keys(records, {TABLE_KEY: "string"}, is_object="is_object").where("is_object")
 
     def with_type(key: Column, value: Column) -> Column:
-        kind = let(F.schema_of_variant(value), lambda held_as: json_type(held_as, message_text(), key))
+        kind = let(F.schema_of_variant(value), lambda held_as: json_type(held_as, wide_spellings(message_text())[key]))
         return F.when(is_payload(key), F.array(F.concat(F.lit("any:"), key), F.concat_ws(":", kind, key)))
 
     features = F.array_compact(F.map_values(F.transform_values(top_level_values(message_text()), with_type)))

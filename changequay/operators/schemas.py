@@ -23,6 +23,7 @@ from changequay.functions.json_values import (
     read_keys,
     top_level_texts,
     top_level_values,
+    wide_spellings,
     with_json_object,
 )
 from changequay.functions.times import local_date
@@ -42,14 +43,15 @@ def explode_values(
     names, values = F.map_keys("sent"), F.map_values("sent")
     if expected is not None:
         names = F.concat(names, F.array_except(expected, names))
-    name = F.col("column_name")
+    name, text = F.col("column_name"), message_text()
+    parsed = F.inline(F.array(F.struct(top_level_values(text), wide_spellings(text))))
     return (
-        messages.select(*keep, "value", computed_once(top_level_values(message_text())).alias("sent"))
-        .select(*keep, "value", F.inline(F.arrays_zip(names, values)).alias("column_name", "json_value"))
+        messages.select(*keep, parsed.alias("sent", "spellings"))
+        .select(*keep, "spellings", F.inline(F.arrays_zip(names, values)).alias("column_name", "json_value"))
         .where(is_payload(name) | name.isin(*metadata))
         .withColumn("held_as", computed_once(F.schema_of_variant("json_value")))
-        .withColumn("json_type", computed_once(json_type(F.col("held_as"), message_text(), name)))
-        .drop("value")
+        .withColumn("json_type", computed_once(json_type(F.col("held_as"), F.col("spellings")[name])))
+        .drop("spellings")
     )
 
 

@@ -16,12 +16,15 @@ from changequay.sources.filesystem import locate
 from changequay.workspace import require_own
 
 
-def write_lines(lines: DataFrame, base: str, then_by: Sequence[str] = ()) -> None:
+def write_lines(lines: DataFrame, base: str, then_by: Sequence[str] = (), replace: bool = False) -> None:
     """Write rows of ``file_path``, ``line_no`` and ``line_text`` as the files that they describe.
 
     Spark sorts each file's lines and a task streams them out, so no file is held in memory. The columns
-    in ``then_by`` order lines of the same number.
+    in ``then_by`` order lines of the same number. A file that exists is left as it is, unless ``replace``
+    is set, which is allowed only in a folder that this run created.
     """
+    if replace:
+        require_own(base)
     storage, top = locate(lines.sparkSession, base)
     in_order = (
         lines.select(_path_inside_base(), "line_no", *then_by, F.col("line_text").cast("binary").alias("line"))
@@ -29,7 +32,8 @@ def write_lines(lines: DataFrame, base: str, then_by: Sequence[str] = ()) -> Non
         .sortWithinPartitions("file_path", "line_no", *then_by)
         .drop(*then_by)
     )
-    compute(in_order.mapInArrow(partial(tasks.write_files, storage=storage, base=top), "file_path string"))
+    write = partial(tasks.write_files, storage=storage, base=top, replace=replace)
+    compute(in_order.mapInArrow(write, "file_path string"))
 
 
 def remove_files(paths: DataFrame, base: str) -> None:

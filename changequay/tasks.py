@@ -59,13 +59,15 @@ def line_blocks(batches: Batches, storage: fs.FileSystem, base: str) -> Batches:
             line_no += len(lines)
 
 
-def write_files(batches: Batches, storage: fs.FileSystem, base: str) -> Batches:
+def write_files(batches: Batches, storage: fs.FileSystem, base: str, replace: bool) -> Batches:
     """Stream rows of ``file_path``, ``line_no`` and ``line``, sorted by the first two, out as files.
 
     A file gets its name only when it is complete, so a repeated task does no harm. One without a
-    first line gets an empty header. Yields the ``file_path`` of each file.
+    first line gets an empty header. Yields the ``file_path`` of each file written.
     """
     for path, runs in groupby(_runs(batches, "file_path"), key=itemgetter(0)):
+        if not replace and storage.get_file_info(f"{base}/{path}").is_file:
+            continue
         folder, name = posixpath.split(f"{base}/{path}")
         unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
         storage.create_dir(folder)

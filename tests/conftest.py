@@ -13,7 +13,6 @@ _JVM_OPTIONS = (
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseSerialGC",
     "-XX:MetaspaceSize=512m",
-    "-Xms2g",
 )
 _QUICK_START = {
     "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),

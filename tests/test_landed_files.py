@@ -154,6 +154,7 @@ def test_files_that_this_run_did_not_make_are_neither_removed_nor_replaced(spark
         remove_files(list_landed(spark, files), files.base)
     with pytest.raises(ValueError, match="did not create"):
         erase_lines(spark, files, named_field("id", "long"), frame(spark, [(1,)], "id long"))
+    write_lines(frame(spark, [(MONDAY, 1, "other")], ARCHIVE_SCHEMA), files.base)
     assert csv_files(tmp_path) == {MONDAY: b"id\n1\n"}
 
 
