@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changequay.operators.joins import Lookup
 from changequay.workspace import store
 
 
@@ -26,20 +27,23 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     memberships = store(memberships.select("node", "item"), "memberships")
     homes = store(memberships.groupBy("node").agg(F.min("item").alias("home")), "homes")
     links = memberships.join(homes, "node").select("item", "home")
-    labels = _component_labels(links.toDF("node", "other")).toDF("home", "label")
+    labels = Lookup.of(component_labels(links.toDF("node", "other")).toDF("home", "label"))
 
-    nodes = homes.join(labels, "home", "left").select("node", F.coalesce("label", "home").alias("label"))
-    nodes = store(nodes, "nodes")
-    groups = nodes.groupBy("label").agg(F.min("node").alias("least_node"), F.count("*").alias("group_size"))
-    return nodes.join(store(groups, "groups"), "label").drop("label")
+    nodes = labels.join_to(homes, "home", "left").select("node", F.coalesce("label", "home").alias("label"))
+    return _describe_groups(nodes)
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that ``edges`` link to some ``other``, with ``least_node`` and ``group_size`` of its component."""
+    return _describe_groups(component_labels(edges))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` with an edge, equal exactly within a connected component.
 
     This is local contraction (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
     Contractions", 2018): every node merges into the first, in a random order, of the nodes within two
-    steps of it. The graph shrinks with each pass.
+    steps of it. The graph shrinks with each pass. The label is one of the component's nodes.
     """
     merges = []
     edges = _simple_edges(edges)
@@ -48,20 +52,27 @@ def _component_labels(edges: DataFrame) -> DataFrame:
             break
         both_ways = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         first = F.min(F.least(_shuffled("node", seed), _shuffled("other", seed)))
-        near = store(both_ways.groupBy("other").agg(first.alias("first")), "nearest")
+        near = Lookup.of(both_ways.groupBy("other").agg(first.alias("first")))
         # A neighbour's first already accounts for the node itself and for that neighbour.
-        merge = both_ways.join(near, "other").groupBy("node").agg(F.min("first")["node"].alias("label"))
-        merges.append(merge := store(merge, "merges"))
-        relabelled = edges.join(merge, "node").join(merge.toDF("other", "other_label"), "other")
-        edges = _simple_edges(relabelled.select(F.col("label").alias("node"), F.col("other_label").alias("other")))
+        merge = Lookup.of(near.join_to(both_ways, "other").groupBy("node").agg(F.min("first")["node"].alias("label")))
+        merges.append(merge.table)
+        half_done = merge.join_to(edges, "node").select(F.col("other").alias("node"), F.col("label").alias("other"))
+        relabelled = merge.join_to(half_done if merge.is_small else store(half_done, "edges"), "node")
+        edges = _simple_edges(relabelled.select(F.col("label").alias("node"), "other"))
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("label", "final"), "label", "left")
+        labels = Lookup.of(labels.toDF("label", "final")).join_to(merge, "label", "left")
         labels = labels.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
+def _describe_groups(labels: DataFrame) -> DataFrame:
+    labels = store(labels, "nodes")
+    groups = labels.groupBy("label").agg(F.min("node").alias("least_node"), F.count("*").alias("group_size"))
+    return Lookup.of(groups).join_to(labels, "label").drop("label")
+
+
 def _shuffled(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
 

@@ -67,13 +67,19 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint ``rows``, and tell whether they measure at most the session's ``BROADCAST_LIMIT``."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    measured = Observation()
+    rows = checkpoint(rows.observe(measured, F.sum(F.octet_length(F.to_json(struct_of(rows.columns)))).alias("bytes")))
+    return rows, (measured.get["bytes"] or 0) <= limit
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join whose other side may have hot keys.
 
     It is broadcast if it measures at most the session's ``BROADCAST_LIMIT``. Beyond that it joins by
     shuffle, and being checkpointed it arrives as a plain exchange, which adaptive skew splitting requires.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    measured = Observation()
-    rows = checkpoint(rows.observe(measured, F.sum(F.octet_length(F.to_json(struct_of(rows.columns)))).alias("bytes")))
-    return F.broadcast(rows) if (measured.get["bytes"] or 0) <= limit else rows
+    rows, is_small = checkpoint_measured(rows)
+    return F.broadcast(rows) if is_small else rows
