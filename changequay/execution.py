@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 MAX_COLLECTED_ROWS = 500_000
+CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -36,6 +36,12 @@ def struct_of(names: Iterable[str]) -> Column:
     return F.struct(*map(quoted, names))
 
 
+def select_exactly(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns with exactly these names, even if others differ from them only in case."""
+    by_place = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    return by_place.select([F.col(f"_{rows.columns.index(name)}").alias(name) for name in names])
+
+
 def struct_type(columns: ColumnTypes) -> T.StructType:
     """The Spark schema for a mapping of column names to type names."""
     return T.StructType([T.StructField(name, SCALAR_TYPES[kind]) for name, kind in columns.items()])

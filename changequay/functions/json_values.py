@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+import secrets
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changequay.functions.columns import computed_once, let
 
-_ERROR = "__parse_error"
+# Drawn at random, so that no message can have or forge these keys.
+_ERROR, _FRAME, _SEAL = (f"_{secrets.token_hex(8)}" for _ in range(3))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 
@@ -24,33 +26,52 @@ def read_keys(text: Column, schema: T.DataType | str) -> Column:
 
 
 def with_json_object(rows: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
-    """Add the struct ``name``: the keys in ``schema``, or null unless ``text`` is exactly one JSON object.
+    """Add the struct ``name``: the keys in ``schema`` and one more, or null unless ``text`` is exactly one JSON object.
 
-    Spark ignores whatever follows a top-level object, so the text is parsed as the content of an array
-    that must have one element.
+    Spark ignores whatever follows a top-level object, so the text is parsed inside an array, where a
+    sealing object must come second and last. A text that closes the array itself cuts that seal off.
     """
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
     def parse(keys: T.StructType) -> Column:
-        frame = T.StructType().add("objects", T.ArrayType(keys)).add("closed", "boolean").add(_ERROR, "string")
-        return read_keys(framed, frame)
+        elements = T.ArrayType(T.StructType(list(keys)).add(_SEAL, "boolean"))
+        return read_keys(framed, T.StructType().add(_FRAME, elements).add(_ERROR, "string"))
 
     def only_object(frame: Column) -> Column:
         # A value of the wrong type is reported like bad syntax; a parse that reads no key tells them apart.
         is_sound = frame[_ERROR].isNull() | parse(T.StructType())[_ERROR].isNull()
-        return F.when(frame["closed"] & (F.size(frame["objects"]) == 1), F.when(is_sound, frame["objects"][0]))
+        is_sealed = (F.size(frame[_FRAME]) == 2) & F.get(frame[_FRAME], 1)[_SEAL]
+        return F.when(is_sealed, F.when(is_sound, frame[_FRAME][0]))
 
     return rows.withColumn(name, computed_once(let(parse(schema), only_object)))
 
 
-def top_level_values(text: Column) -> Column:
-    """Every top-level key of a JSON object with its value as a variant. Keys keep their case."""
-    return read_keys(text, "map<string,variant>")
+def top_level_values(spark: SparkSession, text: Column) -> Column:
+    """Every top-level key of a JSON object with its value as a variant. Keys keep their case.
+
+    Of a repeated key the last value counts, at every level. Spark offers that for variants only as a
+    setting that is read while a query runs, so this turns it on in the session and leaves it on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return let(read_keys(text, "map<string,variant>"), _last_of_each_key)
 
 
 def top_level_texts(text: Column) -> Column:
-    """Every top-level key of a JSON object with its value as text."""
-    return read_keys(text, "map<string,string>")
+    """Every top-level key of a JSON object with its last value as text."""
+    return let(read_keys(text, "map<string,string>"), _last_of_each_key)
+
+
+def _last_of_each_key(parsed: Column) -> Column:
+    """The JSON parser leaves a repeated key in its map several times."""
+
+    def last_entries(backwards: Column) -> Column:
+        def is_last(entry: Column, place: Column) -> Column:
+            return F.array_position(backwards, entry["key"]) + place == F.size(backwards)
+
+        return F.map_from_entries(F.filter(F.map_entries(parsed), is_last))
+
+    keys = F.map_keys(parsed)
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), let(F.reverse(keys), last_entries)).otherwise(parsed)
 
 
 def wide_spellings(text: Column) -> Column:
@@ -111,7 +132,7 @@ def as_json_text(value: Column, text: Column, key: str) -> Column:
     return F.when(is_string, F.to_json(sent)).otherwise(value)
 
 
-def with_json_value(text: Column, key: str, value: Column) -> Column:
+def with_json_value(spark: SparkSession, text: Column, key: str, value: Column) -> Column:
     """The JSON object ``text`` with a top-level ``key`` set to ``value``. Other values keep their type."""
 
     def member(name: Column, parsed: Column, spelled: Column) -> Column:
@@ -119,6 +140,6 @@ def with_json_value(text: Column, key: str, value: Column) -> Column:
         json_text = F.when(is_exact, F.to_json(parsed)).otherwise(spelled)
         return F.when(name != key, F.concat(F.to_json(name.cast("variant")), F.lit(":"), json_text))
 
-    others = F.map_values(F.map_zip_with(top_level_values(text), top_level_texts(text), member))
+    others = F.map_values(F.map_zip_with(top_level_values(spark, text), top_level_texts(text), member))
     changed = F.concat(F.lit(f"{json.dumps(key)}:"), F.to_json(value.cast("variant")))
     return F.concat(F.lit("{"), F.concat_ws(",", others, changed), F.lit("}"))

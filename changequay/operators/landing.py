@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.execution import collect_bounded, run_concurrently, session_settings
+from changequay.execution import CASE_SENSITIVE, collect_bounded, run_concurrently, session_settings
 from changequay.functions.columns import ColumnTypes, computed_once, let, literal, struct_type
 from changequay.functions.json_values import as_json_text, fits_type, read_keys, top_level_values
 from changequay.model import CAPTURE_KEYS, DATE, METADATA_KEYS, RECORD_SCHEMA, SOURCE_MS, TABLE, TABLE_KEY
@@ -160,7 +160,7 @@ def _name_settings(key_lists: Collection[Sequence[str]], options: LandingOptions
     """Keys that differ only in case are separate columns, which Spark allows only on request."""
     spellings = ({*keys, *METADATA_KEYS, *options.levels} for keys in key_lists)
     has_twins = any(len(names) > len({name.lower() for name in names}) for names in spellings)
-    return {"spark.sql.caseSensitive": "true"} if has_twins else {}
+    return CASE_SENSITIVE if has_twins else {}
 
 
 def _table_rows(messages: DataFrame, table: str, keys: Sequence[str], options: LandingOptions) -> DataFrame:
@@ -200,7 +200,7 @@ def _declared_rows(messages: DataFrame, declared: DeclaredSchema, routing: Colum
         fits = let(F.schema_of_variant(value), lambda held_as: fits_type(held_as, types[key]))
         return ~key.isin(take_anything) & ~fits
 
-    misfits = F.map_filter(top_level_values(F.col("value")), is_misfit)
+    misfits = F.map_filter(top_level_values(messages.sparkSession, F.col("value")), is_misfit)
     rescued = let(misfits, lambda values: F.when(F.size(values) > 0, F.to_json(values)))
     return messages.select(F.inline(F.array(read_keys(F.col("value"), schema))), rescued.alias(RESCUED))
 

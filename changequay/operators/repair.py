@@ -67,12 +67,12 @@ def repair_source_times(rejected: DataFrame) -> DataFrame:
         F.when(ms.isNotNull(), F.struct(F.lit(rule).alias("rule"), ms.cast("long").alias("ms")))
         for rule, ms in rules.items()
     )
-    repaired = F.col("__repaired")
+    spark, repaired = rejected.sparkSession, F.col("__repaired")
     return (
-        rejected.withColumn("__sent", top_level_values(message_text())[SOURCE_MS])
+        rejected.withColumn("__sent", top_level_values(spark, message_text())[SOURCE_MS])
         .withColumn("__kind", json_type(F.schema_of_variant(sent), wide_spellings(message_text())[SOURCE_MS]))
         .withColumn("__repaired", computed_once(F.coalesce(*outcomes)))
-        .withColumn("value", with_json_value(message_text(), SOURCE_MS, repaired["ms"]).cast("binary"))
+        .withColumn("value", with_json_value(spark, message_text(), SOURCE_MS, repaired["ms"]).cast("binary"))
         .select(*rejected.columns, repaired["rule"].alias("repair"))
     )
 

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changequay.functions.columns import computed_once, let
 from changequay.functions.json_values import json_type, top_level_values, wide_spellings
 from changequay.functions.text import decode_utf8
 from changequay.model import TABLE, TABLE_KEY
+from changequay.operators.joins import Lookup
 from changequay.operators.messages import message_text, with_keys
 from changequay.operators.schemas import is_payload
 from changequay.workspace import checkpoint
 
-_MAX_FEATURES = 2**16
 _SMOOTHING = 0.1
 
 
@@ -43,34 +40,59 @@ def payload_shapes(records: DataFrame) -> DataFrame:
         kind = let(F.schema_of_variant(value), lambda held_as: json_type(held_as, wide_spellings(message_text())[key]))
         return F.when(is_payload(key), F.array(F.concat(F.lit("any:"), key), F.concat_ws(":", kind, key)))
 
-    features = F.array_compact(F.map_values(F.transform_values(top_level_values(message_text()), with_type)))
+    values = top_level_values(records.sparkSession, message_text())
+    features = F.array_compact(F.map_values(F.transform_values(values, with_type)))
     shaped = objects.withColumn("shape", computed_once(F.sort_array(F.flatten(features))))
     return shaped.where(F.size("shape") > 0).drop("value", "is_object")
 
 
-def train_table_classifier(shapes: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes to the tagged ``payload_shapes``; ``None`` if there are none.
+@dataclass(frozen=True)
+class TableClassifier:
+    """Naive Bayes as a table: for every ``feature``, the ``tables`` that have sent it, with their log weights.
 
-    Equal shapes are counted first, so the learner sees a few weighted rows per table.
+    A shape without any known feature goes to the ``commonest`` table, with that table's ``share`` as confidence.
     """
+
+    evidence: Lookup
+    commonest: str | None
+    share: float
+
+
+def train_table_classifier(shapes: DataFrame) -> TableClassifier:
+    """Fit naive Bayes to the tagged ``payload_shapes``. Equal shapes are counted first, and every feature is kept."""
     counted = checkpoint(shapes.where(F.col(TABLE_KEY).isNotNull()).groupBy(TABLE_KEY, "shape").count())
-    if counted.isEmpty():
-        return None
-    stages = [
-        StringIndexer(inputCol=TABLE_KEY, outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
-        CountVectorizer(inputCol="shape", outputCol="features", vocabSize=_MAX_FEATURES),
-        NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
-    ]
-    return Pipeline(stages=stages).fit(counted)
-
-
-def predict_tables(shapes: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the ``predicted_table`` of each shape and its probability as ``confidence``."""
-    if model is None:
-        return shapes.withColumns({"predicted_table": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
-    labels = F.lit(list(model.stages[0].labelsArray[0]))
-    return model.transform(shapes).select(
-        *shapes.columns,
-        labels[F.col("prediction").cast("int")].alias("predicted_table"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    features = counted.select(TABLE_KEY, F.explode("shape").alias("feature"), "count")
+    features = features.groupBy(TABLE_KEY, "feature").agg(F.sum("count").alias("n"))
+    n_features = features.select("feature").distinct().count()
+
+    if_unseen = F.log(_SMOOTHING / (F.sum(F.col("count") * F.size("shape")) + _SMOOTHING * n_features))
+    tables = Lookup.of(counted.groupBy(TABLE_KEY).agg(F.sum("count").alias("n_sent"), if_unseen.alias("if_unseen")))
+    weights = F.struct(TABLE_KEY, "n_sent", "if_unseen", F.log1p(F.col("n") / _SMOOTHING).alias("gain"))
+    evidence = tables.join_to(features, TABLE_KEY).groupBy("feature").agg(F.collect_list(weights).alias("tables"))
+    commonest = F.min_by(TABLE_KEY, F.struct(-F.col("n_sent"), TABLE_KEY))
+    share = F.zeroifnull(F.max("n_sent") / F.sum("n_sent"))
+    return TableClassifier(Lookup.of(evidence), *tables.table.agg(commonest, share).first())
+
+
+def predict_tables(shapes: DataFrame, model: TableClassifier) -> DataFrame:
+    """Add the ``predicted_table`` of each shape, among those that share a feature with it, and its ``confidence``."""
+    shapes = checkpoint(shapes.withColumn("__shape_id", F.sha2(F.to_json("shape"), 256)))
+    features = shapes.select("__shape_id", "shape").distinct().select("__shape_id", F.explode("shape").alias("feature"))
+    same_shape = Window.partitionBy("__shape_id")
+    score = F.log(F.max("n_sent")) + F.max("n_known") * F.max("if_unseen") + F.sum("gain")
+    verdicts = (
+        model.evidence.join_to(features, "feature")
+        .select("__shape_id", "tables", F.count("*").over(same_shape).alias("n_known"))
+        .select("__shape_id", "n_known", F.inline("tables"))
+        .groupBy("__shape_id", TABLE_KEY)
+        .agg(score.alias("score"))
+        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(same_shape)))
+        .groupBy("__shape_id")
+        .agg(
+            F.min_by(TABLE_KEY, F.struct(-F.col("score"), TABLE_KEY)).alias("predicted_table"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
     )
+    defaults = {"predicted_table": model.commonest, "confidence": model.share}
+    predicted = Lookup.of(verdicts).join_to(shapes, "__shape_id", "left").drop("__shape_id")
+    return predicted.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})

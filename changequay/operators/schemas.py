@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.execution import collect_bounded
+from changequay.execution import CASE_SENSITIVE, collect_bounded, session_settings
 from changequay.functions.columns import (
     SCALAR_TYPES,
     ColumnTypes,
@@ -44,7 +44,7 @@ def explode_values(
     if expected is not None:
         names = F.concat(names, F.array_except(expected, names))
     name, text = F.col("column_name"), message_text()
-    parsed = F.inline(F.array(F.struct(top_level_values(text), wide_spellings(text))))
+    parsed = F.inline(F.array(F.struct(top_level_values(messages.sparkSession, text), wide_spellings(text))))
     return (
         messages.select(*keep, parsed.alias("sent", "spellings"))
         .select(*keep, "spellings", F.inline(F.arrays_zip(names, values)).alias("column_name", "json_value"))
@@ -117,7 +117,8 @@ def _nested_types(objects: DataFrame, keys: Sequence[str]) -> dict[str, T.DataTy
         .select(F.format_string('{"%d":%s}', place, "value"))
         .write.text(folder)
     )
-    inferred = {field.name: field.dataType for field in spark.read.json(folder).schema}
+    with session_settings(spark, CASE_SENSITIVE):
+        inferred = {field.name: field.dataType for field in spark.read.json(folder).schema}
     return {key: inferred.get(str(n), T.StringType()) for n, key in enumerate(keys, start=1)}
 
 
@@ -137,10 +138,10 @@ def json_to_columns(messages: DataFrame, schema: T.StructType | ColumnTypes | No
         return messages.select(F.inline(F.array(read_keys(F.col("value"), schema))) if schema.names else [])
 
     keys = T.StructType([field for field in schema if field.name != CORRUPT_RECORD])
+    parsed, rows = F.col("parsed"), with_json_object(messages, F.col("value"), keys, "parsed")
     # Taken by place, because names that differ only in case would be ambiguous.
-    by_place = T.StructType([T.StructField(str(n), key.dataType) for n, key in enumerate(keys)])
-    parsed = F.col("parsed")
-    rows = with_json_object(messages, F.col("value"), keys, "parsed").withColumn("parsed", parsed.cast(by_place))
+    by_place = [T.StructField(str(n), key.dataType) for n, key in enumerate(rows.schema["parsed"].dataType)]
+    rows = rows.withColumn("parsed", parsed.cast(T.StructType(by_place)))
     columns = {name: parsed[str(n)] for n, name in enumerate(keys.names)}
     columns[CORRUPT_RECORD] = F.when(parsed.isNull(), F.col("value"))
     return rows.select([columns[name].alias(name) for name in schema.names])
@@ -173,7 +174,8 @@ def as_landed_rows(rows: DataFrame, time_zone: str | None = "UTC") -> DataFrame:
 
 
 def table_changes(records: DataFrame, table: str, hints: ColumnTypes | None = None) -> DataFrame:
-    """The changes of one table in a batch of records, as typed rows with inferred columns."""
+    """The changes of one table in a batch of records, as typed rows with inferred columns. Case matters."""
     messages = checkpoint(decode_value(changes(records, [table])))
     schema = infer_schema(messages, {TABLE_KEY: "string", SOURCE_MS: "long", **(hints or {})})
-    return as_landed_rows(json_to_columns(messages, schema))
+    with session_settings(records.sparkSession, CASE_SENSITIVE):
+        return as_landed_rows(json_to_columns(messages, schema))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay.execution import union_all
+from changequay.functions.columns import select_exactly
 from changequay.functions.grouping import sums
 from changequay.functions.times import start_ms
 from changequay.model import CORRUPT_RECORD, DATE, OP, SOURCE_MS, TABLE, TABLE_KEY
@@ -99,7 +100,7 @@ def extract_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "tier": "string",
     }
     rows = table_changes(Inputs(spark, data_dir).records(), "accounts", hints={OP: "string", **payload})
-    return rows.select(OP, SOURCE_MS, TABLE, *payload, DATE)
+    return select_exactly(rows, [OP, SOURCE_MS, TABLE, *payload, DATE])
 
 
 def append_table_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,9 @@ def redrive_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     land(inputs.stream(), folders, options, quarantine=True)
     rejected = read_quarantine(spark, folders.quarantine).where(F.col("reason") == "bad_timestamp")
     repaired = checkpoint(repair_source_times(rejected))
-    land_batch(repaired, replace(folders, job_id="redrive").output, options)
+    report = land_batch(repaired, replace(folders, job_id="redrive").output, options)
+    if sum(report.landed.values()) != report.n_records:
+        raise RuntimeError(f"not every repaired message has landed: {report}")
     return changes(repaired).select(*POSITION, TABLE, "repair", SOURCE_MS, DATE)
 
 

@@ -42,7 +42,7 @@ def replicas_job(records: DataFrame, tables: Collection[str], folder: str) -> St
         replicas.upsert(last_versions(batch), batch_id)
 
     def read() -> DataFrame:
-        payload = F.map_filter(top_level_values(message_text()), lambda key, _: is_payload(key))
+        payload = F.map_filter(top_level_values(records.sparkSession, message_text()), lambda key, _: is_payload(key))
         return replicas.read().where(~is_delete()).select(*ROW_KEY, OP, *VERSION_ORDER, payload.alias("payload"))
 
     return StreamJob(sent, f"{folder}/checkpoint", upsert, read)
