@@ -7,11 +7,12 @@ from changequay.sources.landed import read_landed
 from changequay.sources.layout import JobFolders, LandedFiles
 from changequay.sources.registry import DeclaredSchema
 from changequay.streaming.job import run_job, start_job
-from changequay.streaming.sinks import csv_sink, message_sink
+from changequay.streaming.sinks import JobSettings, csv_sink, message_sink
 
 __all__ = [
     "DeclaredSchema",
     "JobFolders",
+    "JobSettings",
     "LandedFiles",
     "LandingOptions",
     "LandingReport",

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import pkgutil
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changequay.functions.csv_fields import READABLE_TYPES
 from changequay.operators.landing import LandingOptions
 from changequay.sources.file_log import stream_log
 from changequay.sources.kafka import stream_topic
@@ -17,7 +20,7 @@ from changequay.sources.layout import JobFolders
 from changequay.sources.registry import declared_schemas, registered_tables
 from changequay.streaming.job import Sink, run_job
 from changequay.streaming.offsets import with_offset_ledger
-from changequay.streaming.sinks import csv_sink, message_sink, tally_sink
+from changequay.streaming.sinks import JobSettings, csv_sink, message_sink, tally_sink
 
 _BROKER = re.compile(r" *(\w+://)?[^/]+:\d+")
 
@@ -32,6 +35,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(str(error))
     if args.sink == "csv" and not (args.table or args.registry):
         parser.error("the csv sink needs --table or --registry")
+    if any(kind not in READABLE_TYPES for *_, kind in args.typed_column):
+        parser.error(f"the type of a --typed-column is one of {', '.join(READABLE_TYPES)}")
 
     spark = spark or SparkSession.builder.appName(f"changequay {args.topic} {args.job_id}").getOrCreate()
     sink = _sink(spark, args, folders)
@@ -54,11 +59,18 @@ def _parser() -> argparse.ArgumentParser:
     add("topic", help="the topic to read; progress is kept in BASE/TOPIC/checkpoint")
     add("base", help="the folder for data and progress")
     add("job_id", help="data goes to BASE/JOB_ID")
-    add("sink", help="csv, tally, or module:function, which is called with each batch of messages and its id")
+    add("sink", help="csv, tally, or module:function, which gets each batch, its id and, if it asks for them, settings")
     add("--table", action="append", default=[], help="a table to land; may be repeated")
     add("--registry", metavar="PATH", help="a Parquet table whose table_name column lists the tables to land")
     add("--declared-columns", metavar="PATH", help="a Parquet table of declared schemas to land with")
-    add("--typed-column", action="append", default=[], help="a column not read as text; strings keep their quotes")
+    add(
+        "--typed-column",
+        action="append",
+        default=[],
+        nargs=3,
+        metavar=("TABLE", "NAME", "TYPE"),
+        help="a text in this column keeps its quotes if it would pass for that type",
+    )
     add("--time-zone", default="UTC", help="the zone of the date folders (default: UTC)")
     add("--lossless", action="store_true", help="keep padded and empty strings as they are")
     add("--by-source", action="store_true", help="add folders for the source database and schema")
@@ -81,16 +93,24 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sink(spark: SparkSession, args: argparse.Namespace, folders: JobFolders) -> Sink:
     if args.sink == "tally":
         return tally_sink(f"{folders.output}/tallies/{folders.topic}")
-    if args.sink != "csv":
-        return message_sink(pkgutil.resolve_name(args.sink))
-    registered = registered_tables(spark.read.parquet(args.registry)) if args.registry else []
-    declared = declared_schemas(spark.read.parquet(args.declared_columns)) if args.declared_columns else {}
-    options = LandingOptions(
-        tables=[*args.table, *registered],
-        declared=declared,
+    options = _landing_options(spark, args)
+    if args.sink == "csv":
+        return csv_sink(folders, options, args.quarantine, args.exactly_once)
+    handle = pkgutil.resolve_name(args.sink)
+    if "settings" in inspect.signature(handle).parameters:
+        handle = partial(handle, settings=JobSettings(args.source, folders, options))
+    return message_sink(handle)
+
+
+def _landing_options(spark: SparkSession, args: argparse.Namespace) -> LandingOptions:
+    typed_columns: dict[str, dict[str, str]] = {}
+    for table, name, kind in args.typed_column:
+        typed_columns.setdefault(table, {})[name] = kind
+    return LandingOptions(
+        tables=[*args.table, *(registered_tables(spark.read.parquet(args.registry)) if args.registry else [])],
+        declared=declared_schemas(spark.read.parquet(args.declared_columns)) if args.declared_columns else {},
         time_zone=args.time_zone,
         lossless=args.lossless,
         by_source=args.by_source,
-        typed_columns=args.typed_column,
+        typed_columns=typed_columns,
     )
-    return csv_sink(folders, options, args.quarantine, args.exactly_once)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changequay.functions.text import as_plain_csv_keeps
+
 _COMMA_AND_FIELD = r'(?s),((?:"(?:[^"\\]++|\\.?)*+)?[^,]*+)'
 _QUOTED_PART = r'(?s)\A"((?:[^"\\]++|\\.?)*+)"?'
 _SPELLINGS = {
@@ -16,7 +18,10 @@ _SPELLINGS = {
     "decimal": r"\A-?\d+\z",
     "double": r"\A[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z",
     "boolean": r"\A(true|false)\z",
+    "nested": r"\A[\[{]",
 }
+READABLE_TYPES = tuple(_SPELLINGS)
+"""What a reader can take a field for besides text. ``nested`` is a JSON object or array."""
 
 
 def split_line(line: Column) -> Column:
@@ -41,3 +46,8 @@ def typed_text(text: Column, type_name: str) -> Column:
         return text
     sql_type = "decimal(38,0)" if type_name == "decimal" else type_name
     return F.when(text.rlike(_SPELLINGS[type_name]), text.try_cast(sql_type))
+
+
+def passes_for(text: Column, type_name: str) -> Column:
+    """Whether ``text``, once in a CSV field, could be read as a value of one of the ``READABLE_TYPES``."""
+    return as_plain_csv_keeps(text).rlike(_SPELLINGS[type_name])

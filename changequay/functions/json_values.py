@@ -121,12 +121,12 @@ def fits_type(held_as: Column, type_name: Column) -> Column:
     )
 
 
-def as_json_text(value: Column, text: Column, key: str) -> Column:
-    """``value``, read as a string from ``key`` of the object ``text``, with its quotes back if it had any.
+def as_json_text(value: Column, text: Column, key: str, only_if: Column) -> Column:
+    """``value``, read as a string from ``key`` of the object ``text``, with any quotes back where ``only_if`` holds.
 
     The message is parsed again only if it spells the value in quotes or uses escapes.
     """
-    may_be_string = text.contains(F.concat(F.lit('"'), value, F.lit('"'))) | text.contains("\\")
+    may_be_string = (text.contains(F.concat(F.lit('"'), value, F.lit('"'))) | text.contains("\\")) & only_if
     sent = read_keys(text, T.StructType().add(key, T.VariantType()))[key]
     is_string = F.when(may_be_string, F.schema_of_variant(sent) == "STRING")
     return F.when(is_string, F.to_json(sent)).otherwise(value)

@@ -5,15 +5,17 @@ from __future__ import annotations
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changequay.execution import CASE_SENSITIVE, collect_bounded, run_concurrently, session_settings
-from changequay.functions.columns import ColumnTypes, computed_once, let, literal, struct_type
+from changequay.functions.columns import ColumnTypes, column, computed_once, let, literal, struct_type
+from changequay.functions.csv_fields import passes_for
 from changequay.functions.json_values import as_json_text, fits_type, read_keys, top_level_values
+from changequay.functions.text import as_plain_csv_keeps
 from changequay.model import CAPTURE_KEYS, DATE, METADATA_KEYS, RECORD_SCHEMA, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators.messages import (
     LANDABLE,
@@ -27,11 +29,15 @@ from changequay.operators.messages import (
 from changequay.operators.schemas import as_landed_rows
 from changequay.sources.csv_folders import balance_files, write_csv
 from changequay.sources.file_log import record_columns
-from changequay.sources.layout import SOURCE_LEVELS, table_folder
+from changequay.sources.layout import SOURCE_LEVELS, level_folder, table_folder
 from changequay.sources.parquet_folders import append_parquet
 from changequay.sources.registry import DeclaredSchema
+from changequay.workspace import lookup_side
 
 RESCUED = "__rescued"
+TOO_WIDE = "too_many_columns"
+SET_ASIDE = "_set_aside"
+"""The quarantine, under the job id, for changes that are ``TOO_WIDE`` when the job has no other."""
 QUARANTINE_SCHEMA = T.StructType([*RECORD_SCHEMA, T.StructField("reason", T.StringType())])
 
 _SOURCE_KEYS = dict(zip(SOURCE_LEVELS, ("__name", "__source_schema")))
@@ -53,8 +59,12 @@ class LandingOptions:
         time_zone: The zone that decides the date folders; ``None`` means the session's.
         lossless: Keep the padding of strings; see ``append_csv``.
         by_source: Put folders for the source database and schema above the table.
-        typed_columns: Undeclared columns, of any table, that readers take as anything but text.
-            Text in them lands with its JSON quotes, so that ``"3"`` cannot pass for the number 3.
+        typed_columns: By table, the types as which readers take its undeclared columns. Only a text
+            that would pass for such a type keeps its JSON quotes, so that ``"3"`` is not read as 3.
+            Every other text lands as it was sent.
+        single_line: Write line breaks as ``\\n`` and ``\\r``, for readers that take each line alone.
+        max_columns: The most keys that a table may have in one batch. Messages that would take it
+            beyond are kept whole in the quarantine, those with the rarest keys first.
     """
 
     tables: Collection[str]
@@ -62,7 +72,9 @@ class LandingOptions:
     time_zone: str | None = "UTC"
     lossless: bool = False
     by_source: bool = False
-    typed_columns: Collection[str] = ()
+    typed_columns: Mapping[str, ColumnTypes] = field(default_factory=dict)
+    single_line: bool = False
+    max_columns: int = 10_000
 
     @property
     def outer_levels(self) -> tuple[str, ...]:
@@ -103,26 +115,31 @@ def land_batch(
     value therefore never changes how the other rows of its column are spelled.
     """
     spark = records.sparkSession
+    classified = _reject_wide_messages(classify(records, options.tables), options.max_columns)
     # Sorted by table, the cached blocks of other tables are skipped by their statistics.
-    batch = classify(records, options.tables).sortWithinPartitions(TABLE_KEY)
-    batch = (batch if quarantine else batch.select("value", TABLE_KEY, "outcome")).persist()
+    cached = classified.sortWithinPartitions(TABLE_KEY).select(*record_columns(records), TABLE_KEY, "outcome").persist()
     try:
-        outcomes, keys = _count_outcomes_and_keys(batch)
+        batch = cached
+        while (found := _count_outcomes_and_keys(batch, options)) is None:
+            batch = _reject_rare_keys(batch, options.max_columns)
+        outcomes, keys = found
         landable = batch.where(F.col("outcome") == LANDABLE)
 
         def land_table(table: str) -> int:
-            messages = decode_value(filter_table(landable, table))
-            return _write_table(_table_rows(messages, table, keys[table], options), table, output, options)
+            return _land_table(decode_value(filter_table(landable, table)), table, keys[table], output, options)
 
         with session_settings(spark, _MANY_SMALL_FOLDERS | _name_settings(keys.values(), options)):
             # Writes under one root share a temporary folder, so those that sort by source take turns.
             written = run_concurrently(spark, land_table, keys, at_once=1 if options.by_source else 8)
         if quarantine:
-            _write_quarantine(batch, quarantine)
+            _write_quarantine(batch, quarantine, (*REJECTIONS, TOO_WIDE))
+        elif outcomes[TOO_WIDE]:
+            logger.warning("%d changes with too many columns go to %s/%s", outcomes[TOO_WIDE], output, SET_ASIDE)
+            _write_quarantine(batch, f"{output}/{SET_ASIDE}", [TOO_WIDE])
     finally:
-        batch.unpersist()
+        cached.unpersist()
 
-    rejected = {reason: outcomes[reason] for reason in REJECTIONS if outcomes[reason]}
+    rejected = {reason: outcomes[reason] for reason in (*REJECTIONS, TOO_WIDE) if outcomes[reason]}
     report = LandingReport(outcomes.total(), outcomes[TOMBSTONE], rejected, dict(zip(keys, written)))
     if not report.is_balanced:
         raise RuntimeError(f"the records read and written under {output} do not add up: {report}")
@@ -135,27 +152,54 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
-def _count_outcomes_and_keys(batch: DataFrame) -> tuple[Counter[str], dict[str, list[str]]]:
-    """The number of records per outcome, and the sorted keys of each table that has changes to land."""
-    lands = F.col("outcome") == LANDABLE
-    own_keys = F.when(lands, F.json_object_keys(message_text()))
-    counts = (
-        batch.groupBy("outcome", F.when(lands, F.col(TABLE_KEY)).alias("table"), own_keys.alias("keys"))
+def _own_keys() -> Column:
+    return F.when(F.col("outcome") == LANDABLE, F.json_object_keys(message_text()))
+
+
+def _key_counts(batch: DataFrame) -> DataFrame:
+    """``n_records`` per ``outcome`` and, for the changes to land, per ``table`` and ``key``."""
+    table = F.when(F.col("outcome") == LANDABLE, F.col(TABLE_KEY))
+    return (
+        batch.groupBy("outcome", table.alias("table"), _own_keys().alias("keys"))
         .count()
         .select("outcome", "table", F.explode_outer(F.array_distinct("keys")).alias("key"), "count")
         .groupBy("outcome", "table", "key")
-        .sum("count")
+        .agg(F.sum("count").alias("n_records"))
     )
+
+
+def _count_outcomes_and_keys(
+    batch: DataFrame, options: LandingOptions
+) -> tuple[Counter[str], dict[str, list[str]]] | None:
+    """The records per outcome and the sorted keys of each table to land; ``None`` if a table has too many."""
     outcomes: Counter[str] = Counter()
     keys = defaultdict(list)
-    for outcome, table, key, n_records in collect_bounded(counts, "columns in one batch"):
+    n_rows_if_too_many = len(options.tables) * options.max_columns + len((TOMBSTONE, TOO_WIDE, *REJECTIONS)) + 1
+    for outcome, table, key, n_records in _key_counts(batch).limit(n_rows_if_too_many).collect():
         if key is not None:
             keys[table].append(key)
         if key in (None, TABLE_KEY):
             outcomes[outcome] += n_records
+    if any(len(names) > options.max_columns for names in keys.values()):
+        return None
     return outcomes, {table: sorted(names) for table, names in sorted(keys.items())}
 
 
+def _reject_wide_messages(batch: DataFrame, max_columns: int) -> DataFrame:
+    """A key takes at least five bytes, so only very long messages have theirs counted."""
+    n_keys = F.when(F.octet_length("value") > 5 * max_columns, F.size(F.array_distinct(_own_keys())))
+    return batch.withColumn("outcome", F.when(n_keys > max_columns, TOO_WIDE).otherwise(F.col("outcome")))
+
+
+def _reject_rare_keys(batch: DataFrame, max_columns: int) -> DataFrame:
+    """Reject the messages that have a key beyond the ``max_columns`` commonest of their table."""
+    rank = F.row_number().over(Window.partitionBy("table").orderBy(F.desc("n_records"), "key"))
+    commonest = _key_counts(batch).dropna().withColumn("rank", rank).where(F.col("rank") <= max_columns)
+    allowed = commonest.groupBy(F.col("table").alias(TABLE_KEY)).agg(F.collect_list("key").alias("allowed"))
+    outcome = F.when(F.size(F.array_except(_own_keys(), "allowed")) > 0, TOO_WIDE).otherwise(F.col("outcome"))
+    return batch.join(lookup_side(allowed), TABLE_KEY, "left").withColumn("outcome", outcome).drop("allowed")
+
+
 def _name_settings(key_lists: Collection[Sequence[str]], options: LandingOptions) -> dict[str, str]:
     """Keys that differ only in case are separate columns, which Spark allows only on request."""
     spellings = ({*keys, *METADATA_KEYS, *options.levels} for keys in key_lists)
@@ -163,6 +207,23 @@ def _name_settings(key_lists: Collection[Sequence[str]], options: LandingOptions
     return CASE_SENSITIVE if has_twins else {}
 
 
+def _land_table(messages: DataFrame, table: str, keys: Sequence[str], output: str, options: LandingOptions) -> int:
+    """Append one table's messages and return their number."""
+    columns = options.declared[table].columns if table in options.declared else keys
+    if not any(level in columns for level in options.outer_levels):
+        return _write_table(_table_rows(messages, table, keys, options), table, output, options)
+
+    # Spark cannot write a column that is named like a partition level, so these folders are named here.
+    sent = read_keys(F.col("value"), struct_type(dict.fromkeys(_SOURCE_KEYS.values(), "string")))
+    source = F.array(*(_or_unknown(sent[key]) for key in _SOURCE_KEYS.values()))
+    n_rows = 0
+    for (names,) in collect_bounded(messages.select(source).distinct(), "sources of one table"):
+        folder = "/".join([output, *map(level_folder, SOURCE_LEVELS, names)])
+        own = messages.where(source == F.lit(names))
+        n_rows += _land_table(own, table, keys, folder, replace(options, by_source=False))
+    return n_rows
+
+
 def _table_rows(messages: DataFrame, table: str, keys: Sequence[str], options: LandingOptions) -> DataFrame:
     """One table's messages as the rows to write. Keys that do not land are not parsed."""
     source_keys = {level: _SOURCE_KEYS[level] for level in options.outer_levels}
@@ -173,20 +234,34 @@ def _table_rows(messages: DataFrame, table: str, keys: Sequence[str], options: L
         if shadowed := [key for key in keys if key in options.levels]:
             logger.warning("table %s: the keys %s are folder levels and do not land", table, shadowed)
         own_keys = [key for key in keys if key not in (*CAPTURE_KEYS, *options.levels)]
-        rows = _inferred_rows(messages, own_keys, options.typed_columns, routing)
+        rows = _inferred_rows(messages, own_keys, options.typed_columns.get(table, {}), routing)
     rows = rows.withColumns({level: _or_unknown(F.col(key)) for level, key in source_keys.items()})
-    return as_landed_rows(rows, options.time_zone)
+    rows = as_landed_rows(rows, options.time_zone)
+    return _on_one_line(rows, options) if options.single_line else rows
+
+
+def _on_one_line(rows: DataFrame, options: LandingOptions) -> DataFrame:
+    def escaped(name: str) -> Column:
+        value = column(name) if options.lossless else as_plain_csv_keeps(column(name))
+        for line_break, escape in (("\n", "\\n"), ("\r", "\\r")):
+            value, name = F.replace(value, F.lit(line_break), F.lit(escape)), name.replace(line_break, escape)
+        return value.alias(name)
+
+    is_text = {name: kind == "string" and name not in options.levels for name, kind in rows.dtypes}
+    return rows.select([escaped(name) if is_text[name] else column(name) for name in rows.columns])
 
 
 def _or_unknown(name: Column) -> Column:
     return F.when(name != "", name).otherwise("unknown")
 
 
-def _inferred_rows(messages: DataFrame, keys: Sequence[str], typed: Collection[str], routing: ColumnTypes) -> DataFrame:
+def _inferred_rows(messages: DataFrame, keys: Sequence[str], typed: ColumnTypes, routing: ColumnTypes) -> DataFrame:
     schema = struct_type(dict(sorted({**dict.fromkeys(keys, "string"), **routing}.items())))
     message, row = F.col("value"), F.col("row")
     values = {name: row[name] for name in schema.names}
-    values |= {name: as_json_text(row[name], message, name) for name in keys if name in typed and name not in routing}
+    for name in keys:
+        if typed.get(name, "string") != "string" and name not in routing:
+            values[name] = as_json_text(row[name], message, name, only_if=passes_for(row[name], typed[name]))
     parsed = messages.withColumn("row", computed_once(read_keys(message, schema)))
     return parsed.select([value.alias(name) for name, value in values.items()])
 
@@ -218,7 +293,7 @@ def _write_table(rows: DataFrame, table: str, output: str, options: LandingOptio
     return written.get["n_rows"]
 
 
-def _write_quarantine(batch: DataFrame, path: str) -> None:
-    rejected = batch.where(F.col("outcome").isin(*REJECTIONS))
+def _write_quarantine(batch: DataFrame, path: str, reasons: Collection[str]) -> None:
+    rejected = batch.where(F.col("outcome").isin(*reasons))
     rejected = rejected.select(*record_columns(batch), F.col("outcome").alias("reason"))
     append_parquet(rejected.hint("rebalance"), path)

@@ -5,23 +5,30 @@ A *registered change* is a change of a table in the registry. Identical messages
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay import cli
-from changequay.execution import run_concurrently
+from changequay.execution import run_concurrently, session_settings
 from changequay.functions.columns import ColumnTypes, sorted_list
 from changequay.functions.grouping import source_time_span
 from changequay.functions.json_values import read_keys
+from changequay.functions.times import utc_date
 from changequay.model import DATE, OP, POSITION, SOURCE_MS, TABLE
 from changequay.operators.landing import RESCUED, LandingOptions, read_quarantine
 from changequay.operators.messages import decode_value
 from changequay.operators.repair import compare_with_log
 from changequay.plans.inputs import Inputs
 from changequay.plans.runs import CHANGE_COLUMNS, land, landed_changes, landing_options, new_job
+from changequay.sources.file_log import split_by_arrival
 from changequay.sources.landed import read_landed
 from changequay.sources.layout import SOURCE_LEVELS, JobFolders, LandedFiles
+from changequay.streaming.archive import archive_messages, archive_report
 from changequay.streaming.job import run_job, start_job
+from changequay.streaming.replay import replay
 from changequay.streaming.sinks import csv_sink, read_tallies, tally_sink
 from changequay.workspace import new_folder
 
@@ -56,9 +63,6 @@ def land_from_command_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_in_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every topic from its own checkpoint into the same tables, and return the gathered payments."""
     inputs, base = Inputs(spark, data_dir), new_folder(spark, "landing")
-    options = landing_options(inputs.registered())
-    for topic in inputs.topics():
-        land(inputs.stream(topic), JobFolders(base, topic, "job1"), options)
     columns = {
         OP: "string",
         SOURCE_MS: "long",
@@ -70,6 +74,9 @@ def fan_in_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         "shipment_id": "long",
         "stage": "string",
     }
+    options = LandingOptions(inputs.registered(), typed_columns={"payments": columns})
+    for topic in inputs.topics():
+        land(inputs.stream(topic), JobFolders(base, topic, "job1"), options)
     return read_landed(spark, LandedFiles(base, table="payments"), columns).select(*columns, TABLE, DATE)
 
 
@@ -80,10 +87,24 @@ def custom_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tallies(spark, folders.output)
 
 
+def sink_with_job_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive each topic's raw messages by table with a sink named on the command line, and report what it was told."""
+    inputs, base = Inputs(spark, data_dir), new_folder(spark, "archive")
+    source, registry = inputs.path("change_log"), inputs.path("table_registry")
+    sink = f"{archive_messages.__module__}:{archive_messages.__name__}"
+
+    def archive_topic(topic: str) -> None:
+        cli.main([source, topic, base, f"job_{topic}", sink, "--registry", registry], spark)
+
+    run_concurrently(spark, archive_topic, inputs.topics())
+    folders = {name: F.substr(name, F.lit(len(base) + 2)) for name in ("data_folder", "checkpoint_folder")}
+    return archive_report(spark, base).withColumns(folders)
+
+
 def land_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land without silent loss, and return every rejected message with its position and the reason."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    land(inputs.stream(), folders, landing_options(inputs.registered()), quarantine=True)
+    land(inputs.stream(), folders, LandingOptions(inputs.registered()), quarantine=True)
     return decode_value(read_quarantine(spark, folders.quarantine), *POSITION, "reason")
 
 
@@ -91,7 +112,7 @@ def land_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the declared tables with stable columns, and return each row with the keys that had to be rescued."""
     inputs = Inputs(spark, data_dir)
     declared = inputs.declared()
-    options = landing_options([table for table in inputs.registered() if table in declared], declared=declared)
+    options = LandingOptions([table for table in inputs.registered() if table in declared], declared=declared)
     rows = _land_and_read(inputs, options, {**CHANGE_COLUMNS, RESCUED: "string"})
     return rows.select(TABLE, DATE, *CHANGE_COLUMNS, sorted_list(F.json_object_keys(RESCUED)).alias("rescued_keys"))
 
@@ -99,7 +120,8 @@ def land_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_nested_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land devices, whose objects and arrays become JSON text in one field, and get the nested values back."""
     columns = {**CHANGE_COLUMNS, "battery": "string", "spot": "string", "tags": "string"}
-    rows = _land_and_read(Inputs(spark, data_dir), landing_options(["devices"], lossless=True), columns)
+    options = landing_options(["devices"], {**columns, "spot": "nested", "tags": "nested"}, lossless=True)
+    rows = _land_and_read(Inputs(spark, data_dir), options, columns)
     spot, tags = read_keys(F.col("spot"), "x double, y double"), read_keys(F.col("tags"), "array<string>")
     return rows.select(
         DATE,
@@ -130,16 +152,32 @@ def land_by_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_in_caller_zone(spark: SparkSession, data_dir: str, time_zone: str = "America/New_York") -> DataFrame:
     """Start the job from a program whose own zone decides the dates, and give each folder's span of source time."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    sink = csv_sink(folders, landing_options(inputs.registered(), time_zone=time_zone))
+    sink = csv_sink(folders, LandingOptions(inputs.registered(), time_zone=time_zone))
     running = start_job(inputs.stream(), folders.checkpoint, sink)
     running.awaitTermination()
     rows = read_landed(spark, LandedFiles(folders.base), {SOURCE_MS: "long"})
     return rows.groupBy(TABLE, DATE).agg(F.count("*").alias("n_rows"), *source_time_span())
 
 
-def verify_landing_against_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the log, then check the files against it: per table and date, the rows that are missing or surplus."""
+def land_under_session_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land three waves of one topic without naming a zone, each from a session in another, and count shifted dates."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
+    options = LandingOptions(inputs.registered(), time_zone=None)
+    waves = replay(split_by_arrival(inputs.log(), date(2025, 3, 12), date(2025, 3, 22)))
+    for run_no, zone in enumerate(("America/Los_Angeles", "Asia/Kolkata", "Europe/Berlin"), start=1):
+        topic = next(waves)
+        with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+            land(topic, replace(folders, job_id=f"job{run_no}"), options)
+    n_shifted = F.count_if(utc_date(F.col(SOURCE_MS)) != F.col(DATE)).alias("n_shifted")
+    rows = read_landed(spark, LandedFiles(folders.base), {SOURCE_MS: "long"})
+    return rows.groupBy("job_id", TABLE, DATE).agg(F.count("*").alias("n_rows"), n_shifted, *source_time_span())
+
+
+def verify_landing_against_log(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Check the files under a base, or else a new landing, against the log: rows missing or surplus per table and date."""
+    inputs = Inputs(spark, data_dir)
     options = landing_options(inputs.registered())
-    land(inputs.stream(), folders, options)
-    return compare_with_log(inputs.records(), folders.base, options)
+    if base is None:
+        land(inputs.stream(), folders := new_job(spark), options)
+        base = folders.base
+    return compare_with_log(inputs.records(), base, options)

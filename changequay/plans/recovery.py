@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from changequay.execution import run_concurrently, spread, union_all
 from changequay.functions.grouping import source_time_span
 from changequay.model import DATE, POSITION, SOURCE_MS, TABLE
-from changequay.operators.landing import land_batch, read_quarantine
+from changequay.operators.landing import LandingOptions, land_batch, read_quarantine
 from changequay.operators.messages import changes
 from changequay.operators.repair import backfill_tables, repair_source_times, replace_dates
 from changequay.plans.inputs import N_BATCHES, Inputs
@@ -43,7 +43,7 @@ def resume_under_new_job_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_with_nothing_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job twice on the same log, and count what every registered table holds and gained after each run."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    options = landing_options(inputs.registered())
+    options = LandingOptions(inputs.registered())
     tables = inputs.table("table_registry").select(F.col("table_name").alias(TABLE))
     after_each_run = []
     for run_no in (1, 2):
@@ -57,11 +57,11 @@ def rerun_with_nothing_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_in_bounded_batches(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Work off the log in limited batches, stopping after the second, and return accounts across their headers."""
     inputs, folders = Inputs(spark, data_dir), new_job(spark)
-    sink = csv_sink(folders, landing_options(inputs.registered()))
+    columns = {**CHANGE_COLUMNS, "balance": "double", **dict.fromkeys(("fax", "locale", "name", "tier"), "string")}
+    sink = csv_sink(folders, LandingOptions(inputs.registered(), typed_columns={"accounts": columns}))
     backlog = inputs.batches(n_batches)
     run_job(backlog, folders.checkpoint, sink, max_batches=2)
     run_job(backlog, folders.checkpoint, sink)
-    columns = {**CHANGE_COLUMNS, "balance": "double", **dict.fromkeys(("fax", "locale", "name", "tier"), "string")}
     return read_landed(spark, LandedFiles(folders.base, table="accounts"), columns).select(DATE, *columns)
 
 
@@ -116,10 +116,10 @@ def backfill_new_table(
     registered = inputs.registered()
     passed_over, remaining = split_by_arrival(inputs.log(), registered_on)
     topic = replay([passed_over, remaining])
-    land(next(topic), folders, landing_options(registered))
-    land(next(topic), replace(folders, job_id="job2"), landing_options([*registered, table]))
+    land(next(topic), folders, LandingOptions(registered))
+    land(next(topic), replace(folders, job_id="job2"), LandingOptions([*registered, table]))
     if table not in registered:
-        backfill_tables(passed_over, replace(folders, job_id="backfill").output, landing_options([table]))
+        backfill_tables(passed_over, replace(folders, job_id="backfill").output, LandingOptions([table]))
     return count_landed(spark, LandedFiles(folders.base), ["job_id", TABLE, DATE])
 
 

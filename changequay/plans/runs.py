@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changequay.functions.columns import ColumnTypes
 from changequay.model import DATE, OP, SOURCE_MS, TABLE
 from changequay.operators.landing import LandingOptions
 from changequay.sources.landed import read_landed
@@ -20,12 +21,11 @@ WHOLE_LOG = "change_log"
 """The topic name under which a job keeps its progress when it reads all topics as one."""
 
 CHANGE_COLUMNS = {OP: "string", SOURCE_MS: "long", "id": "long"}
-_TYPED_COLUMNS = ("id", "account_id", "shipment_id", "amount_cents", "balance", "bank_ref", "spot", "tags")
 
 
-def landing_options(tables: Collection[str], **settings: Any) -> LandingOptions:
-    """Options for landing ``tables`` such that no text reads back as a number, an object or an array."""
-    return LandingOptions(tables, typed_columns=_TYPED_COLUMNS, **settings)
+def landing_options(tables: Collection[str], read_as: ColumnTypes = CHANGE_COLUMNS, **settings: Any) -> LandingOptions:
+    """Options for landing ``tables`` for a reader that takes the columns ``read_as`` from each of them."""
+    return LandingOptions(tables, typed_columns=dict.fromkeys(tables, read_as), **settings)
 
 
 def new_job(spark: SparkSession) -> JobFolders:

@@ -59,9 +59,14 @@ class JobFolders:
         return f"{self.base}/{self.topic}/offsets"
 
 
+def level_folder(level: str, value: str) -> str:
+    """The name of a folder at one level, escaped as Spark escapes partition values."""
+    return f"{level}=" + _ESCAPED_BY_SPARK.sub(lambda sign: f"%{ord(sign[0]):02X}", value)
+
+
 def table_folder(table: str) -> str:
-    """The name of a table's folder, escaped as Spark escapes partition values."""
-    return f"{TABLE}=" + _ESCAPED_BY_SPARK.sub(lambda sign: f"%{ord(sign[0]):02X}", table)
+    """The name of a table's folder."""
+    return level_folder(TABLE, table)
 
 
 @dataclass(frozen=True)

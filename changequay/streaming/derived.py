@@ -1,4 +1,4 @@
-"""Streams derived from the feed. Run them with ``maintain_aggregate`` or ``append_output``, or use them on a batch."""
+"""Streams derived from the feed. Run them with ``aggregate_job`` or ``append_job``, or use them on a batch."""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ from changequay.functions.columns import require_column
 Sink = Callable[[DataFrame, int], object]
 """Takes a batch and its id. If it raises, the batch stays unread and the next run gets it again."""
 
+_POLL_SECONDS = 0.1
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -36,8 +37,7 @@ def start_job(records: DataFrame, checkpoint: str, sink: Sink) -> StreamingQuery
 def run_job(records: DataFrame, checkpoint: str, sink: Sink, max_batches: int | None = None) -> int:
     """Run ``start_job`` to its end and return the number of batches. A sink's error is passed on.
 
-    With ``max_batches`` the run stops after that many, and the next one continues from there. Spark
-    logs that stop as an error, but nothing is lost or repeated.
+    With ``max_batches`` the run stops after that many, and the next one continues from there.
     """
     return _run(partial(start_job, records, checkpoint), sink, max_batches)
 
@@ -79,14 +79,19 @@ def _run(start: Callable[[Sink], StreamingQuery], sink: Sink, max_batches: int |
     def counting_sink(batch: DataFrame, batch_id: int) -> None:
         nonlocal n_batches, stopped
         if n_batches == max_batches:
-            # Stopping from outside could interrupt a write; refusing the next batch cannot.
+            # A stop at any other moment could interrupt a write. So the next batch waits here to be
+            # interrupted: its session is a copy in which no query runs, and so none ends.
             stopped = True
+            batch.sparkSession.streams.awaitAnyTermination()
             raise InterruptedError(f"stopping as asked after {max_batches} batches")
         sink(batch, batch_id)
         n_batches += 1
 
+    query = start(counting_sink)
     try:
-        start(counting_sink).awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS):
+            if stopped:
+                query.stop()
     except StreamingQueryException:
         if not stopped:
             raise

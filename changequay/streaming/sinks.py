@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,15 @@ from changequay.streaming.job import Sink
 _TALLY_SCHEMA = f"{TABLE_KEY} string, n_messages long, n_chars long, batch_id long"
 
 
+@dataclass(frozen=True)
+class JobSettings:
+    """What a job was started with: its ``source``, its topic, job id and ``folders``, and its tables and ``options``."""
+
+    source: str
+    folders: JobFolders
+    options: LandingOptions
+
+
 def csv_sink(
     folders: JobFolders, options: LandingOptions, quarantine: bool = False, exactly_once: bool = False
 ) -> Sink:
