@@ -25,27 +25,41 @@ READABLE_TYPES = tuple(_SPELLINGS)
 
 
 def split_line(line: Column) -> Column:
-    """The text of each field; null if it is empty, quoted or not. An unclosed quote runs to the end of the line."""
+    """The text of each field, without its quotes. An unclosed quote runs to the end of the line.
+
+    Only a line with a quote needs a regular expression. Read the result with ``field_at``.
+    """
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.transform(F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")), _field_text)
+    return F.when(line.contains('"'), F.transform(around_quotes, _field_text)).otherwise(F.split(line, ","))
+
+
+def field_at(fields: Column, place: Column | int) -> Column:
+    """One of the fields of ``split_line``; null if it is absent or empty, quoted or not."""
+    field = F.get(fields, place)
+    return F.when(field != "", field)
 
 
 def _field_text(field: Column) -> Column:
     unquoted = F.regexp_replace(F.regexp_replace(field, _QUOTED_PART, "$1"), r'\\(["\\])', "$1")
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header line."""
-    return F.transform(split_line(header), lambda name: F.coalesce(name, F.lit("")))
+    return split_line(header)
 
 
 def typed_text(text: Column, type_name: str) -> Column:
     """A field's text as a value of the named type; null if it is not spelled as one."""
     if type_name == "string":
         return text
-    sql_type = "decimal(38,0)" if type_name == "decimal" else type_name
-    return F.when(text.rlike(_SPELLINGS[type_name]), text.try_cast(sql_type))
+    if type_name == "boolean":
+        return F.when(text == "true", True).when(text == "false", False)
+    value = text.try_cast("decimal(38,0)" if type_name == "decimal" else type_name)
+    is_spelled_right = text.rlike(_SPELLINGS[type_name])
+    if type_name == "long":
+        is_spelled_right = (value.cast("string") == text) | is_spelled_right
+    return F.when(is_spelled_right, value)
 
 
 def passes_for(text: Column, type_name: str) -> Column:

@@ -29,6 +29,11 @@ def as_plain_csv_keeps(text: Column) -> Column:
     return F.nullif(F.regexp_replace(text, _OUTER_BLANKS, ""), F.lit(""))
 
 
+def without_line_breaks(text: Column) -> Column:
+    """The text with each line break spelled as a backslash and a letter."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
 def display_text(value: Column, data_type: T.DataType) -> Column:
     """A value as an audit trail shows it: doubles with two decimals, halves away from zero."""
     if isinstance(data_type, T.DoubleType):

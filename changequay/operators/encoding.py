@@ -1,14 +1,20 @@
-"""Turning the rows of any table into change events, for bootstrapping a feed."""
+"""Turning the rows of any table, or landed lines, into change events, for bootstrapping a feed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changequay.functions.columns import column
-from changequay.model import METADATA_KEYS
+from changequay.functions.columns import column, literal
+from changequay.functions.csv_fields import typed_text
+from changequay.model import METADATA_KEYS, SOURCE_MS, TABLE, TABLE_KEY
+from changequay.operators.landed_rows import field_called, matches_header, named_field, split_data_lines
+from changequay.operators.messages import is_epoch_ms
+from changequay.sources.registry import TYPED_KINDS, DeclaredSchema
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 
@@ -50,3 +56,34 @@ def encode_changes(
 ) -> DataFrame:
     """One ``topic`` and ``value`` record per row, ready to publish, with the whole row as payload."""
     return rows.select(F.lit(topic).alias("topic"), change_event(rows.columns, table, source_ms, op).alias("value"))
+
+
+def record_key(table: Column | str, row_id: Column) -> Column:
+    """``<table>:<id>``, the key that keeps a row's changes in one partition; null without an id."""
+    return F.concat(F.lit(table), F.lit(":"), row_id.cast("string"))
+
+
+def landed_events(lines: DataFrame, declared: Mapping[str, DeclaredSchema]) -> DataFrame:
+    """``kafka_key``, ``value``, source time, file and line of each landed line that fits its header and has a time.
+
+    Every header name becomes a key of its declared type. Undeclared ones are strings, except for ``id`` and
+    the source time. A field that is empty, or that its type cannot hold, is a JSON null.
+    """
+    types = literal({table: schema.columns for table, schema in declared.items()}, "map<string, map<string, string>>")
+
+    def value_of(name: Column) -> Column:
+        kind = F.coalesce(types[F.col(TABLE)][name], F.when(name.isin("id", SOURCE_MS), "long"))
+        text = field_called(name)
+        number = typed_text(text, "double")
+        typed = {own: typed_text(text, own) for own in TYPED_KINDS} | {"double": F.when(F.abs(number) < math.inf, number)}
+        value = F.when(kind.isNull() | (kind == "string"), text.cast("variant"))
+        return reduce(lambda cases, own: cases.when(kind == own, typed[own].cast("variant")), TYPED_KINDS, value)
+
+    def member(name: Column, value: Column) -> Column:
+        return F.concat(F.to_json(name.cast("variant")), F.lit(":"), F.coalesce(F.to_json(value), F.lit("null")))
+
+    members = F.transform(F.array_except("names", F.lit([TABLE_KEY])), lambda name: member(name, value_of(name)))
+    event = F.format_string("{%s}", F.concat_ws(",", member(F.lit(TABLE_KEY), F.col(TABLE).cast("variant")), members))
+    usable = split_data_lines(lines).where(matches_header() & is_epoch_ms(named_field(SOURCE_MS, "long")))
+    key = record_key(F.col(TABLE), value_of(F.lit("id"))).alias("kafka_key")
+    return usable.select(key, event.alias("value"), named_field(SOURCE_MS, "long"), "file_path", "line_no")

@@ -6,13 +6,15 @@ The input is the result of ``scan_lines`` or ``describe_lines``. Each line is ju
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.functions.columns import ColumnTypes, column, computed_once, let
-from changequay.functions.csv_fields import split_line, typed_text
+from changequay.functions.columns import ColumnTypes, column, computed_once
+from changequay.functions.csv_fields import field_at, split_line, typed_text
 from changequay.functions.text import as_plain_csv_keeps
 from changequay.model import CORRUPT_RECORD, DATE, OP, SOURCE_MS, TABLE
 from changequay.operators.messages import is_delete
@@ -40,10 +42,14 @@ def matches_header() -> Column:
     return F.size("fields") == F.size("names")
 
 
+def field_called(name: Column | str) -> Column:
+    """The text of the field of a split line that its file's header calls ``name``; null if absent or empty."""
+    return field_at(F.col("fields"), F.array_position("names", name).cast("int") - 1)
+
+
 def named_field(name: str, type_name: str = "string") -> Column:
-    """The field of a split line that its file's header calls ``name``; null if absent, empty or ill-typed."""
-    field = F.get("fields", F.array_position("names", name).cast("int") - 1)
-    return typed_text(field, type_name).alias(name)
+    """The ``field_called`` so, as a column of that name and type; null if it is ill-typed."""
+    return typed_text(field_called(name), type_name).alias(name)
 
 
 def rows_by_header(lines: DataFrame, columns: ColumnTypes, keep: Sequence[str] = FOLDER_COLUMNS) -> DataFrame:
@@ -59,18 +65,19 @@ def rows_by_position(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
     columns are null and ``_corrupt_record`` holds the line. Unlike in Spark's CSV reader, that verdict
     does not depend on which columns are selected later, so nothing needs to be cached.
     """
-    texts = {name: F.get("fields", place) for place, name in enumerate(columns)}
+    texts = {name: field_at(F.col("fields"), place) for place, name in enumerate(columns)}
     values = F.struct(*(typed_text(text, columns[name]).alias(name) for name, text in texts.items()))
-
-    def if_all_fit(row: Column) -> Column:
-        fits = (text.isNull() | row[name].isNotNull() for name, text in texts.items())
-        return F.when(F.array_min(F.array(*fits)), row)
-
-    corrupt_line = F.when(F.col("row").isNull(), F.col("line_text"))
+    fits = (text.isNull() | F.col("row")[name].isNotNull() for name, text in texts.items() if columns[name] != "string")
+    is_sound = F.col("is_sound")
     return (
         split_data_lines(lines)
-        .withColumn("row", computed_once(F.when(F.size("fields") == len(columns), let(values, if_all_fit))))
-        .select("row.*", *FOLDER_COLUMNS, corrupt_line.alias(CORRUPT_RECORD))
+        .withColumn("row", computed_once(values))
+        .withColumn("is_sound", computed_once(reduce(and_, fits, F.size("fields") == len(columns))))
+        .select(
+            *(F.when(is_sound, F.col("row")[name]).alias(name) for name in columns),
+            *FOLDER_COLUMNS,
+            F.when(~is_sound, F.col("line_text")).alias(CORRUPT_RECORD),
+        )
     )
 
 

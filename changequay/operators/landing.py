@@ -15,7 +15,7 @@ from changequay.execution import CASE_SENSITIVE, collect_bounded, run_concurrent
 from changequay.functions.columns import ColumnTypes, column, computed_once, let, literal, struct_type
 from changequay.functions.csv_fields import passes_for
 from changequay.functions.json_values import as_json_text, fits_type, read_keys, top_level_values
-from changequay.functions.text import as_plain_csv_keeps
+from changequay.functions.text import as_plain_csv_keeps, without_line_breaks
 from changequay.model import CAPTURE_KEYS, DATE, METADATA_KEYS, RECORD_SCHEMA, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators.messages import (
     LANDABLE,
@@ -36,7 +36,7 @@ from changequay.workspace import lookup_side
 
 RESCUED = "__rescued"
 TOO_WIDE = "too_many_columns"
-SET_ASIDE = "_set_aside"
+SET_ASIDE = "set-aside"
 """The quarantine, under the job id, for changes that are ``TOO_WIDE`` when the job has no other."""
 QUARANTINE_SCHEMA = T.StructType([*RECORD_SCHEMA, T.StructField("reason", T.StringType())])
 
@@ -243,9 +243,7 @@ def _table_rows(messages: DataFrame, table: str, keys: Sequence[str], options: L
 def _on_one_line(rows: DataFrame, options: LandingOptions) -> DataFrame:
     def escaped(name: str) -> Column:
         value = column(name) if options.lossless else as_plain_csv_keeps(column(name))
-        for line_break, escape in (("\n", "\\n"), ("\r", "\\r")):
-            value, name = F.replace(value, F.lit(line_break), F.lit(escape)), name.replace(line_break, escape)
-        return value.alias(name)
+        return without_line_breaks(value).alias(name.replace("\n", "\\n").replace("\r", "\\r"))
 
     is_text = {name: kind == "string" and name not in options.levels for name, kind in rows.dtypes}
     return rows.select([escaped(name) if is_text[name] else column(name) for name in rows.columns])

@@ -5,25 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changequay.execution import union_all
 from changequay.functions.grouping import keep_least, sums
 from changequay.functions.text import decode_utf8
 from changequay.functions.times import DAY_MS, floor_to
 from changequay.model import OP, POSITION, SOURCE_MS, TABLE_KEY
 from changequay.operators.messages import arrival_ms, is_delete, is_epoch_ms, total_value_bytes, with_keys
-from changequay.operators.sequences import first_after, last_before, with_running
+from changequay.operators.sequences import count_before, first_after, last_before, with_running
 from changequay.workspace import checkpoint, lookup_side
 
 PARTITION = ("topic", "kafka_partition")
 _KEY_IN_PARTITION = (*PARTITION, "kafka_key")
 
 
-def missing_offsets(records: DataFrame) -> DataFrame:
-    """The ranges of offsets absent between a partition's records, with the arrival of both neighbours."""
-    offsets = records.select(*POSITION, arrival_ms().alias("arrival_ms"))
-    neighbour = last_before(F.struct("kafka_offset", "arrival_ms"))
+def missing_offsets(records: DataFrame, range_size: int = 1 << 16) -> DataFrame:
+    """The ranges of offsets absent between a partition's records, with the arrival of both neighbours.
+
+    The log is read once and cut at multiples of ``range_size``, so a large partition is shared among tasks.
+    Only the first record of each range is left to be compared with the last of the range before.
+    """
+    own = F.struct("kafka_offset", "arrival_ms")
+    in_range = Window.partitionBy(*PARTITION, "range").orderBy("kafka_offset")
+    last = F.last(own).over(in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     low, high = F.col("before.kafka_offset"), F.col("kafka_offset")
+    found = checkpoint(
+        records.select(*POSITION, arrival_ms().alias("arrival_ms"), floor_to(high, range_size).alias("range"))
+        .withColumns({"before": F.lag(own).over(in_range), "last": last})
+        .where(F.col("before").isNull() | (high - low > 1))
+    )
+    across = F.lag("last").over(Window.partitionBy(*PARTITION).orderBy("range"))
     return (
-        with_running(offsets, PARTITION, ["kafka_offset"], before=neighbour)
+        found.where(F.col("before").isNull())
+        .withColumn("before", across)
+        .union(found.where(F.col("before").isNotNull()))
         .where(high - low > 1)
         .select(
             *PARTITION,
@@ -36,6 +50,13 @@ def missing_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def with_rank_in_key(records: DataFrame) -> DataFrame:
+    """Add ``seq``, each stored record's rank by offset among those of its key and partition; null without a key."""
+    has_key = F.col("kafka_key").isNotNull()
+    ranked = with_running(records.where(has_key), _KEY_IN_PARTITION, ["kafka_offset"], seq=count_before())
+    return union_all([ranked.withColumn("seq", F.col("seq") + 1), records.where(~has_key)])
+
+
 def unpaired_deletes(records: DataFrame) -> DataFrame:
     """Tombstones that follow no delete of their key, and deletes that no tombstone follows.
 

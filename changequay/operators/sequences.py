@@ -8,7 +8,7 @@ row per piece carries the running values across the cuts. The result is exact wh
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,9 +48,14 @@ def least_after(value: Column) -> Running:
     return Running(value, True, F.min, F.least)
 
 
+def count_before() -> Running:
+    """The number of earlier rows."""
+    return Running(F.lit(1), False, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+
 def count_after() -> Running:
     """The number of later rows."""
-    return Running(F.lit(1), True, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return replace(count_before(), backwards=True)
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay.execution import run_concurrently, union_all
-from changequay.functions.columns import column, quoted
+from changequay.functions.columns import column, literal, quoted
+from changequay.functions.csv_fields import typed_text
 from changequay.functions.grouping import sums
 from changequay.model import CORRUPT_RECORD, DATE, TABLE
 from changequay.operators.landed_rows import (
     FOLDER_COLUMNS,
+    field_called,
     matches_header,
-    rows_by_header,
     rows_by_position,
     split_data_lines,
 )
@@ -24,6 +25,7 @@ from changequay.sources.landed import scan_lines
 from changequay.sources.layout import LandedFiles, table_folder
 from changequay.sources.parquet_folders import append_parquet, read_parquet
 from changequay.sources.registry import DeclaredSchema
+from changequay.workspace import new_folder
 
 
 def load_tables(
@@ -35,19 +37,26 @@ def load_tables(
     empty one, becomes a view of the session; returns the view names by table.
     """
     spark = lines.sparkSession
+    split = split_data_lines(lines.where(F.col(TABLE).isin(*declared)))
+    # The lines are split once, into the declared fields of their table, and each table reads only its own.
+    wanted = literal({table: list(schema.columns) for table, schema in declared.items()}, "map<string, array<string>>")
+    texts = F.when(matches_header(), F.transform(wanted[F.col(TABLE)], field_called))
+    misfit = F.when(~matches_header(), F.struct("file_path", "line_no", "line_text"))
+    split = split.select(DATE, texts.alias("texts"), misfit.alias("misfit"), TABLE, matches_header().alias("fits"))
+    append_parquet(split, staged := new_folder(spark, "split-lines"), [TABLE, "fits"])
+    split = read_parquet(spark, staged, split.schema)
 
     def load(table: str) -> str:
-        folder = table_folder(table)
-        own_lines = lines.where(F.col("file_path").contains(f"/{folder}/"))
-        rows = rows_by_header(own_lines, declared[table].columns, keep=[DATE])
+        folder, columns = table_folder(table), declared[table].columns
+        typed = (typed_text(F.col("texts")[place], columns[name]).alias(name) for place, name in enumerate(columns))
+        rows = split.where((F.col(TABLE) == table) & F.col("fits")).select(DATE, *typed)
         append_parquet(balance_files(rows, [DATE]), f"{path}/{folder}", [DATE])
         view = quoted(view_prefix + table)
         read_parquet(spark, f"{path}/{folder}", rows.schema).createOrReplaceTempView(view)
         return view
 
     views = run_concurrently(spark, load, declared)
-    misshapen = split_data_lines(lines.where(F.col(TABLE).isin(*declared))).where(~matches_header())
-    append_parquet(misshapen.select("file_path", "line_no", "line_text", TABLE, DATE), f"{path}/misshapen")
+    append_parquet(split.where("not fits").select("misfit.*", TABLE, DATE), f"{path}/misshapen")
     return dict(zip(declared, views))
 
 

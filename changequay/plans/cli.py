@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,7 @@ from changequay.plans import (
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (landing, recovery, publishing, schemas, landed_files, replicas, monitoring, streams, estimates)
+_PARSERS = {str: str, type(None): str, int: int, float: float, date: date.fromisoformat, dict: json.loads}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -36,7 +39,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names. ``--help`` lists all of them with their purpose."""
+    """Run the job that ``argv`` names. ``--help`` lists all of them, and after a name that job's options."""
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="changequay.plans", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -44,6 +47,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("output", help="a new folder for the result")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"changequay {args.job}").getOrCreate()
-    jobs[args.job](spark, args.data_dir).write.parquet(args.output)
+        for option in list(inspect.signature(job).parameters.values())[2:]:
+            flag, parse = "--" + option.name.replace("_", "-"), _PARSERS[type(option.default)]
+            command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+    options = vars(parser.parse_args(argv))
+    name, output = options.pop("job"), options.pop("output")
+    spark = SparkSession.builder.appName(f"changequay {name}").getOrCreate()
+    jobs[name](spark, **options).write.parquet(output)

@@ -16,6 +16,7 @@ FIRST_DAY = date(2025, 3, 3)
 """The day on which the extracts were taken and the log begins."""
 LAST_DAY = date(2025, 3, 30)
 N_BATCHES = 4
+STATE_PARTITIONS = "spark.changequay.statePartitions"
 
 _EXTRACTS = {"accounts": "account_extract", "shipments": "shipment_extract", "devices": "device_extract"}
 
@@ -29,6 +30,7 @@ class Inputs:
     - ``declared_columns``: the schemas that readers declare.
     - ``account_extract``, ``shipment_extract``, ``device_extract``: exports of source tables.
     - ``landed_lines``: files landed before the log begins, one row per physical line.
+    - ``recent_landed_lines``: the same for files landed from the log.
     - ``job_runs``: the scheduler's log.
     """
 
@@ -60,9 +62,8 @@ class Inputs:
         return stream_in_batches(self.spark, self.path("change_log"), n_batches)
 
     def state_partitions(self) -> int:
-        """The session's shuffle partitions, or fewer for a small log: Spark cannot merge those that hold state."""
-        needed = max(self.spark.sparkContext.defaultParallelism, self.log().rdd.getNumPartitions())
-        return min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        """The setting ``STATE_PARTITIONS``, by default one per core. A checkpoint keeps the number of its first run."""
+        return int(self.spark.conf.get(STATE_PARTITIONS, str(self.spark.sparkContext.defaultParallelism)))
 
     def topics(self) -> list[str]:
         """The topics in the log."""

@@ -1,6 +1,7 @@
 """Reading, auditing and maintaining the CSV files that earlier runs landed.
 
-They are archived line by line in ``landed_lines``; jobs that need real files restore them first.
+They are archived line by line in ``landed_lines``; jobs that need real files restore them first. Those
+with a ``base`` can work on an existing tree instead, which they never change.
 """
 
 from __future__ import annotations
@@ -11,23 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay.execution import spread
-from changequay.model import DATE, OP, SOURCE_MS, TABLE
+from changequay.functions.json_values import top_level_values
+from changequay.model import DATE, OP, SOURCE_MS, TABLE, TABLE_KEY
 from changequay.operators import landed_audit, landed_rows, landed_upkeep
+from changequay.operators.encoding import landed_events
+from changequay.operators.landed_repair import repair_landed_files
 from changequay.operators.landed_rows import named_field
-from changequay.operators.messages import is_delete
+from changequay.operators.log_audit import with_rank_in_key
+from changequay.operators.messages import decode_value, is_delete, with_keys
 from changequay.operators.typed_tables import column_counts, load_tables, sort_out_lines
 from changequay.operators.versions import last_versions, sent_versions
 from changequay.plans.inputs import FIRST_DAY, Inputs
+from changequay.sources.file_log import append_in_key_order, read_log
 from changequay.sources.landed import describe_lines, list_landed, scan_lines
 from changequay.sources.layout import LandedFiles
 from changequay.sources.line_files import remove_files, write_lines
 from changequay.streaming.landed_loader import loader_job
 from changequay.workspace import checkpoint, new_folder
 
+_EVENT_KEYS = {TABLE_KEY: "string", OP: "string", SOURCE_MS: "long"}
 
-def _restore_files(inputs: Inputs) -> str:
+
+def _restore_files(inputs: Inputs, archive: str = "landed_lines") -> str:
     base = new_folder(inputs.spark, "landed")
-    write_lines(inputs.table("landed_lines"), base)
+    write_lines(inputs.table(archive), base)
     return base
 
 
@@ -92,10 +100,21 @@ def find_replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_audit.replayed_files(spread(Inputs(spark, data_dir).table("landed_lines"), "line_no"))
 
 
-def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_landed_files(
+    spark: SparkSession, data_dir: str, base: str | None = None, into: str | None = None
+) -> DataFrame:
     """Merge the small files of all job ids into one tree, and report files, lines and bytes per folder and header."""
-    files = LandedFiles(_restore_files(Inputs(spark, data_dir)))
-    return landed_upkeep.compact_files(spark, files, new_folder(spark, "landed"), "compacted")
+    files = LandedFiles(base or _restore_files(Inputs(spark, data_dir)))
+    return landed_upkeep.compact_files(spark, files, into or new_folder(spark, "landed"), "compacted")
+
+
+def list_expired_files(
+    spark: SparkSession, data_dir: str, base: str | None = None, today: date = FIRST_DAY
+) -> DataFrame:
+    """The files that are past their table's retention, for the storage's own tooling to remove."""
+    inputs = Inputs(spark, data_dir)
+    listed = list_landed(spark, LandedFiles(base or _restore_files(inputs)))
+    return landed_upkeep.with_expiry(listed, inputs.table("table_registry"), today).where("is_expired").drop("is_expired")
 
 
 def expire_old_dates(spark: SparkSession, data_dir: str, today: date = FIRST_DAY) -> DataFrame:
@@ -114,16 +133,44 @@ def expire_old_dates(spark: SparkSession, data_dir: str, today: date = FIRST_DAY
     return before.join(after, F.struct(TABLE, DATE) == F.col("folder"), "left").drop("folder").fillna(0)
 
 
-def purge_deleted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_deleted_accounts(
+    spark: SparkSession, data_dir: str, base: str | None = None, into: str | None = None
+) -> DataFrame:
     """Erase every landed row of the accounts that the source has since deleted, and list the rewritten files."""
     inputs = Inputs(spark, data_dir)
-    files = LandedFiles(_restore_files(inputs))
+    files = LandedFiles(base or _restore_files(inputs))
     gone = last_versions(sent_versions(inputs.records(), ["accounts"])).where(is_delete())
     is_account = F.col(TABLE) == "accounts"
     account = F.when(is_account, named_field("id", "long")).otherwise(named_field("account_id", "long"))
-    rewritten = landed_upkeep.erase_lines(spark, files, account, gone)
-    kept = landed_audit.file_summaries(scan_lines(spark, files)).withColumnRenamed("n_lines", "n_kept")
-    return kept.join(rewritten, "file_path").select("file_path", "n_removed", "n_kept")
+    rewritten = landed_upkeep.erase_lines(spark, files, account, gone, into)
+    kept = landed_audit.file_summaries(scan_lines(spark, LandedFiles(into or files.base)))
+    return kept.join(rewritten, "file_path").select("file_path", "n_removed", F.col("n_lines").alias("n_kept"))
+
+
+def repair_landing_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the recently landed files agree with the log, and count each folder's lines before, set aside and after."""
+    inputs = Inputs(spark, data_dir)
+    return repair_landed_files(inputs.records(), _restore_files(inputs, "recent_landed_lines"), inputs.registered())
+
+
+def replay_landed_as_feed(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Publish the landed history as a keyed and ordered feed, and list its records with their rank in their key."""
+    inputs, log = Inputs(spark, data_dir), new_folder(spark, "log")
+    lines = scan_lines(spark, LandedFiles(base or _restore_files(inputs)))
+    events = landed_events(lines, inputs.declared()).withColumn("topic", F.lit("cdc_archive"))
+    append_in_key_order(events, log, [SOURCE_MS, "file_path", "line_no"])
+
+    values = F.map_values(top_level_values(spark, F.col("value")))
+    published = with_keys(decode_value(with_rank_in_key(read_log(spark, log)), "kafka_key", "seq"), _EVENT_KEYS)
+    return published.withColumn("types", F.transform(values, F.schema_of_variant)).select(
+        F.col("kafka_key").cast("string").alias("key_text"),
+        "seq",
+        "value",
+        *_EVENT_KEYS,
+        F.size("types").alias("n_keys"),
+        F.size(F.filter("types", lambda held_as: held_as == "VOID")).alias("n_nulls"),
+        F.size(F.filter("types", lambda held_as: held_as == "STRING")).alias("n_strings"),
+    )
 
 
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:

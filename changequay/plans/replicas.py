@@ -10,36 +10,55 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changequay.functions.times import start_ms
+from changequay.functions.columns import ColumnTypes
+from changequay.functions.times import HOUR_MS, start_ms
 from changequay.model import OP, TABLE, TX_ID
-from changequay.operators import graphs, history, replicas
+from changequay.operators import graphs, history, replicas, undo
 from changequay.operators.messages import is_delete, row_changes
 from changequay.operators.replicas import ForeignKey, Replica
-from changequay.operators.versions import ARRIVAL_MS, ROW_KEY, versions
+from changequay.operators.versions import ARRIVAL_MS, ROW_KEY, VERSION_ORDER, versions
 from changequay.plans.inputs import FIRST_DAY, LAST_DAY, Inputs
-from changequay.sources.file_log import split_by_arrival
+from changequay.sources.file_log import append_records, split_by_arrival
 from changequay.workspace import new_folder, store
 
+_EXPORTED_ACCOUNT = {
+    "parent_id": "long",
+    "name": "string",
+    "email": "string",
+    "tier": "string",
+    "balance": "double",
+    "active": "boolean",
+}
+_FAULTY_DAY_MS = start_ms(date(2025, 3, 19))
+
 
 def merge_changes_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored copy of accounts current through three deliveries, which also bring the new column ``locale``."""
     inputs, path = Inputs(spark, data_dir), new_folder(spark, "accounts")
-    exported = {
-        "parent_id": "long",
-        "name": "string",
-        "email": "string",
-        "tier": "string",
-        "balance": "double",
-        "active": "boolean",
-    }
-    Replica(spark, path, "accounts", exported).load(inputs.export("accounts"))
-    accounts = Replica(spark, path, "accounts", {**exported, "locale": "string"})
+    Replica(spark, path, "accounts", _EXPORTED_ACCOUNT).load(inputs.export("accounts"))
+    accounts = Replica(spark, path, "accounts", {**_EXPORTED_ACCOUNT, "locale": "string"})
     deliveries = split_by_arrival(inputs.log(), date(2025, 3, 12), date(2025, 3, 22))
     for number, delivery in enumerate(deliveries, start=1):
         accounts.merge(delivery, number)
     return accounts.read()
 
 
+def undo_source_changes(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "accounts",
+    since_ms: int = _FAULTY_DAY_MS + 3 * HOUR_MS,
+    before_ms: int = _FAULTY_DAY_MS + 18 * HOUR_MS,
+    payload: ColumnTypes = _EXPORTED_ACCOUNT,
+    log: str | None = None,
+) -> DataFrame:
+    """Publish the changes that take back a faulty period and keep later edits, and list every row that it touched."""
+    inputs = Inputs(spark, data_dir)
+    undone = store(undo.undo_period(inputs.records(), table, payload, inputs.export(table), since_ms, before_ms), "undo")
+    append_records(undo.compensating_records(undone, "cdc_undo", table), log or new_folder(spark, "log"))
+    return undone.drop(*VERSION_ORDER)
+
+
 def snapshot_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 24)) -> DataFrame:
     """Shipments as they stood when a UTC day began, from their export and the changes made before it."""
     inputs = Inputs(spark, data_dir)

@@ -1,4 +1,4 @@
--- One row per top-level key of every change.
+-- One row per top-level key of every change, with its last value.
 SELECT c.topic, c.kafka_partition, c.kafka_offset, c.tableName, c.dt, c.__source_ts_ms, c.is_delete,
        c.tableName IN (SELECT table_name FROM table_registry) AS is_registered,
        e.key AS column_name,
@@ -13,3 +13,4 @@ SELECT c.topic, c.kafka_partition, c.kafka_offset, c.tableName, c.dt, c.__source
            ELSE 'fraction'
        END AS json_type
 FROM changes AS c, json_each(c.message) AS e
+QUALIFY row_number() OVER (PARTITION BY c.topic, c.kafka_partition, c.kafka_offset, e.key ORDER BY e.id DESC) = 1

@@ -78,6 +78,16 @@ def stream_maintained_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(job, inputs, restart=True).withColumnsRenamed({"n_rows": "n_payments", "total": "total_cents"})
 
 
+def stream_maintained_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live shipments with the current values of their accounts, kept up to date as both tables change."""
+    inputs, link = Inputs(spark, data_dir), ForeignKey("shipments", "account_id", "accounts")
+    of_account = {"name": "string", "tier": "string", "balance": "double"}
+    exports, folder = inputs.exports(link.table, link.target), new_folder(spark, "shipment-view")
+    job = replication.join_job(inputs.batches(), link, {"status": "string"}, of_account, exports, folder)
+    view = _run(job, inputs, restart=True)
+    return view.select("id", "status", "account_id", F.col("is_joined").alias("has_account"), *of_account)
+
+
 def stream_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog, kept across batches and runs, of every column and JSON type that each table has ever sent."""
     inputs = Inputs(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from changequay.functions.columns import require_column
 from changequay.functions.times import start_ms
 from changequay.model import RECORD_SCHEMA
+from changequay.sources.filesystem import ANY_FILE_AGE
 from changequay.sources.parquet_folders import read_parquet
+from changequay.workspace import checkpoint
 
 _BROKER_CLOCK = 1
 
@@ -25,7 +28,7 @@ def stream_log(
     spark: SparkSession, path: str, topic: str | None = None, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The records of a log as a stream, optionally of one topic and in batches of limited size."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).options(**ANY_FILE_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
@@ -59,14 +62,28 @@ def append_records(rows: DataFrame, path: str) -> None:
     as_records(rows).write.mode("append").parquet(path)
 
 
+def append_in_key_order(rows: DataFrame, path: str, order: Sequence[str], n_partitions: int = 8) -> None:
+    """Publish records so that those of one ``kafka_key`` share a partition, with offsets that rise by ``order``.
+
+    The order must be unique. It is sorted by ranges, so even the records of one key are shared among tasks.
+    """
+    partition = F.pmod(F.when(F.col("kafka_key").isNull(), F.hash(*order)).otherwise(F.hash("kafka_key")), n_partitions)
+    in_order = checkpoint(rows.withColumn("kafka_partition", partition)).orderBy("kafka_partition", *order)
+    append_records(_as_arrivals(in_order, path, F.monotonically_increasing_id()), path)
+
+
 def _with_new_positions(rows: DataFrame, path: str) -> DataFrame:
-    """Each task fills one partition, with offsets above all that the log holds. They may leave gaps."""
-    last_offset = read_parquet(rows.sparkSession, path, RECORD_SCHEMA).select(F.max("kafka_offset")).first()[0]
+    """Each task fills one partition."""
     row_in_task = F.monotonically_increasing_id() % 2**33
+    return _as_arrivals(rows.withColumn("kafka_partition", F.spark_partition_id()), path, row_in_task)
+
+
+def _as_arrivals(rows: DataFrame, path: str, number: Column) -> DataFrame:
+    """Give rows a time of arrival, and offsets above all that the log holds. They may leave gaps."""
+    last_offset = read_parquet(rows.sparkSession, path, RECORD_SCHEMA).select(F.max("kafka_offset")).first()[0]
     return rows.withColumns(
         {
-            "kafka_partition": F.spark_partition_id(),
-            "kafka_offset": row_in_task + (0 if last_offset is None else last_offset + 1),
+            "kafka_offset": number + (0 if last_offset is None else last_offset + 1),
             "kafka_ts": F.current_timestamp(),
             "kafka_ts_type": F.lit(_BROKER_CLOCK),
         }

@@ -6,16 +6,24 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from changequay import tasks
+from changequay.execution import compute
+from changequay.functions.columns import literal
+
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+"""By default a file stream silently skips new files whose time lies a week back, as after a restore."""
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READY = ".ready"
-_MOVES_AT_ONCE = 16
 
 
 def locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
@@ -32,6 +40,24 @@ def locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     return files, top.rstrip("/") + inner.rstrip("/")
 
 
+def list_files(spark: SparkSession, base: str, levels: Sequence[str] = ()) -> DataFrame:
+    """The relative ``file_path`` and the ``n_bytes`` of every file under ``base``, whatever its name.
+
+    ``levels`` has a regular expression for the folders to enter at each depth. Those of the first are
+    shared among tasks. The listing is made anew each time that the result is computed.
+    """
+    storage, top = locate(spark, base)
+    folders = [""]
+    if levels:
+        entries = storage.get_file_info(fs.FileSelector(top, allow_not_found=True))
+        folders = [entry.base_name for entry in entries if not entry.is_file]
+        folders = [name for name in folders if re.fullmatch(levels[0], name, re.DOTALL)]
+    n_tasks = max(1, min(len(folders), spark.sparkContext.defaultParallelism))
+    to_list = spark.range(0, len(folders), 1, n_tasks).select(literal(folders, "array<string>")[F.col("id")])
+    walk = partial(tasks.list_files, storage=storage, base=top, levels=levels[1:])
+    return to_list.toDF("folder").mapInArrow(walk, "file_path string, n_bytes long")
+
+
 def ready_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that ``mark_ready`` has declared complete, in order."""
     files, top = locate(spark, parent)
@@ -63,10 +89,11 @@ def publish_once(spark: SparkSession, staging: str, target: str, write: Callable
 
 
 def _move_files(spark: SparkSession, source: str, target: str) -> None:
-    files, source_top = locate(spark, source)
-    _, target_top = locate(spark, target)
-    entries = files.get_file_info(fs.FileSelector(source_top, recursive=True, allow_not_found=True))
-    moves = {entry.path: target_top + entry.path.removeprefix(source_top) for entry in entries if entry.is_file}
-    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        list(pool.map(files.create_dir, set(map(posixpath.dirname, moves.values()))))
-        list(pool.map(files.move, moves, moves.values()))
+    """On an object store a move is a copy, so the files are shared among tasks."""
+    storage, source_top = locate(spark, source)
+    move = partial(tasks.move_files, storage=storage, source=source_top, target=locate(spark, target)[1])
+    files = list_files(spark, source).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    try:
+        compute(files.mapInArrow(move, files.schema))
+    except PythonException as error:
+        raise OSError(f"cannot move the files of {source} to {target}: {error}") from error

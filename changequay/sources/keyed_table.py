@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.functions.columns import column, struct_of
+from changequay.functions.columns import column
 from changequay.functions.grouping import keep_least
 from changequay.sources.filesystem import mark_ready, ready_folders
 from changequay.sources.parquet_folders import append_parquet, read_parquet
@@ -49,18 +49,9 @@ class KeyedTable:
         """The current rows, or those that were current before the latest batch if its id is given."""
         return self._resolve(before_batch).select(*map(column, self.schema.names))
 
-    def changes_in(self, batch_id: int) -> DataFrame:
-        """For each key in the latest batch, its row ``before`` that batch, null if there was none, and ``after`` it."""
-        row, rank = struct_of(self.schema.names), self._rank()
-        stored = self._stored().withColumn("__key", struct_of(self.keys))
-        touched = stored.where(F.col(_BATCH) == batch_id).select("__key")
-        before = F.min_by(row, F.when(F.col(_BATCH) < batch_id, rank))
-        return (
-            stored.join(touched, "__key", "left_semi")
-            .groupBy("__key")
-            .agg(before.alias("before"), F.min_by(row, rank).alias("after"))
-            .drop("__key")
-        )
+    def history(self) -> DataFrame:
+        """The current rows and some that they have replaced, as a plain scan, for narrowing down before a shuffle."""
+        return self._stored().drop(_BATCH)
 
     def compact(self, before_batch: int) -> None:
         """Store the outcome of all batches so far, which must precede ``before_batch``, as one row per key."""

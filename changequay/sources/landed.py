@@ -7,33 +7,42 @@ reader alone would take them all by position and put values in the wrong columns
 and ``describe_lines`` return physical lines, for files that may be damaged, with the ``LINE_COLUMNS``.
 There ``names`` are the fields of the ``header``, and ``line_no`` is 1 for the header and rises along
 the file. It skips ahead where a large file is split among tasks.
+
+Spark's readers skip every file whose name starts with ``_`` or ``.``. Such a file is read from a copy in
+the shared folder, under a name that they accept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changequay import tasks
-from changequay.execution import collect_bounded, no_rows, spread
-from changequay.functions.columns import ColumnTypes, struct_type
+from changequay.execution import collect_bounded, compute, no_rows, spread
+from changequay.functions.columns import ColumnTypes, computed_once, struct_type
 from changequay.functions.csv_fields import header_names, typed_text
 from changequay.functions.text import percent_decoded
 from changequay.model import DATE, SOURCE_MS, TABLE
 from changequay.sources.csv_folders import csv_reader
-from changequay.sources.filesystem import locate
+from changequay.sources.filesystem import ANY_FILE_AGE, list_files, locate
 from changequay.sources.layout import LandedFiles, folder_values, is_landed, table_folder
-from changequay.workspace import lookup_side
+from changequay.workspace import lookup_side, new_folder
 
 LINE_COLUMNS = ("file_path", "line_no", "line_text", "job_id", TABLE, DATE, "header", "names")
 
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "lineSep": "\n"}
 _URI = "_metadata.file_path"
 _FIRST_BYTE = "_metadata.file_block_start"
+_SIZE = "_metadata.file_size"
+_COPY_PREFIX = "changequay-visible-copy-"
+_HIDDEN_NAME = r"/(\.[^/]*|_[^/=]*)\z"
+
+WHOLE_FILE_BYTES = 32 << 20
 
 
 def read_landed(
@@ -46,9 +55,10 @@ def read_landed(
     """
     levels = ["job_id", *files.outer_levels, TABLE, DATE, *(["header"] if with_header else [])]
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in (SOURCE_MS, *columns)))
-    headers = _file_headers(spark, files).select("uri", *levels, F.size("names").alias("width"), places.alias("places"))
-    headers = lookup_side(headers)
-    layouts = collect_bounded(headers.select("width", "places").distinct(), "different headers")
+    headers = _file_headers(spark, files).withColumns({"width": F.size("names"), "places": places})
+    headers = lookup_side(headers.select("file_path", *levels, "width", "places"))
+    layouts = headers.select("width", "places", _is_hidden().alias("is_hidden")).distinct()
+    layouts = collect_bounded(layouts, "different headers")
     if not layouts:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in struct_type(columns))
         return headers.select(*levels, *nulls)
@@ -58,24 +68,41 @@ def read_landed(
     source_ms, *texts = (F.get("fields", F.col("places")[n]) for n in range(len(columns) + 1))
     is_header = source_ms.eqNullSafe(SOURCE_MS)
     typed = (typed_text(text, kind).alias(name) for text, (name, kind) in zip(texts, columns.items()))
-    rows = _fields_by_position(spark, files, width, needed, lossless)
-    return rows.join(headers, "uri").where(~is_header).select(*levels, *typed)
+    patterns = _patterns(files, headers, any(layout.is_hidden for layout in layouts))
+    rows = _fields_by_position(spark, patterns, width, needed, lossless).withColumn("file_path", _file_path(files))
+    return rows.join(headers, "file_path").where(~is_header).select(*levels, *typed)
 
 
 def list_landed(spark: SparkSession, files: LandedFiles) -> DataFrame:
     """The ``file_path`` and folder values of every selected file. No file is opened."""
-    paths = _load(spark, files, "binaryFile").select(percent_decoded(files.below_base(F.col(_URI))).alias("file_path"))
-    return _with_folder_values(paths, files.outer_levels)
+    return _with_folder_values(_listing(spark, files).select("file_path"), files.outer_levels)
 
 
-def scan_lines(spark: SparkSession, files: LandedFiles) -> DataFrame:
-    """Every physical line of the selected files, headers and empty lines included, in one pass without a shuffle."""
-    return _as_lines(_load(spark, files, "text"), files)
+def scan_lines(spark: SparkSession, files: LandedFiles, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Every physical line of the selected files, headers and empty lines included, in one pass without a shuffle.
 
+    A file of up to ``whole_file_bytes`` is cut into lines by a column expression. A larger one is streamed
+    in splits, whose lines Python has to number; that step is planned only if there is such a file.
+    """
+    listing = _listing(spark, files)
+    has_hidden, most_bytes = listing.agg(F.bool_or(_is_hidden()), F.zeroifnull(F.max("n_bytes"))).first()
+    patterns = _patterns(files, listing, has_hidden)
+    is_small = F.col(_SIZE) <= whole_file_bytes
+    lines = _lines_of_whole_files(_load_text(spark, patterns, wholetext=True).where(is_small), files)
+    if most_bytes > whole_file_bytes:
+        lines = lines.union(_lines_of_splits(_load_text(spark, patterns).where(~is_small), files))
+    return lines
 
-def stream_lines(spark: SparkSession, files: LandedFiles) -> DataFrame:
-    """What ``scan_lines`` gives, as a stream of the files as they appear."""
-    return _as_lines(spark.readStream.options(**_CSV_FILES).text(files.pattern), files)
+
+def stream_lines(spark: SparkSession, files: LandedFiles, copies: str) -> DataFrame:
+    """What ``scan_lines`` gives, as a stream of the files as they appear, however old they seem.
+
+    ``copies`` is a folder for this stream alone, the same in every run, for the files that Spark would skip.
+    """
+    _copy_hidden(_listing(spark, files), files.base, copies)
+    reader = spark.readStream.options(**_CSV_FILES, **ANY_FILE_AGE)
+    own, copied = (reader.text(source.pattern) for source in (files, replace(files, base=copies)))
+    return _lines_of_splits(own.select("value", "_metadata").union(copied.select("value", "_metadata")), files)
 
 
 def describe_lines(lines: DataFrame, table: str | None = None) -> DataFrame:
@@ -89,10 +116,67 @@ def describe_lines(lines: DataFrame, table: str | None = None) -> DataFrame:
     return spread(lines, "line_no").join(lookup_side(_describe_files(headers)), "file_path").select(*LINE_COLUMNS)
 
 
-def _as_lines(text: DataFrame, files: LandedFiles) -> DataFrame:
+def _listing(spark: SparkSession, files: LandedFiles) -> DataFrame:
+    return list_files(spark, files.base, files.levels).where(is_landed(F.col("file_path"), files.outer_levels))
+
+
+def _is_hidden() -> Column:
+    return F.col("file_path").rlike(_HIDDEN_NAME)
+
+
+def _patterns(files: LandedFiles, listing: DataFrame, has_hidden: bool) -> list[str]:
+    """The path patterns under which Spark finds all selected files."""
+    if not has_hidden:
+        return [files.pattern]
+    copies = new_folder(listing.sparkSession, "visible-copies")
+    _copy_hidden(listing, files.base, copies)
+    return [files.pattern, replace(files, base=copies).pattern]
+
+
+def _copy_hidden(listing: DataFrame, base: str, copies: str) -> None:
+    spark = listing.sparkSession
+    copy_path = F.regexp_replace("file_path", _HIDDEN_NAME, f"/{_COPY_PREFIX}$1").alias("copy_path")
+    hidden = spread(listing.where(_is_hidden()).select("file_path", copy_path), "file_path")
+    copy = partial(tasks.copy_files, source=locate(spark, base), target=locate(spark, copies))
+    compute(hidden.mapInArrow(copy, hidden.schema))
+
+
+def _encoded_path(files: LandedFiles) -> Column:
+    """The path of a scanned file under the base, still percent-encoded; for a copy, that of the original."""
+    return F.replace(files.below_base(F.col(_URI)), F.lit(f"/{_COPY_PREFIX}"), F.lit("/"))
+
+
+def _file_path(files: LandedFiles) -> Column:
+    path = _encoded_path(files)
+    return F.when(F.col(_URI).contains("%"), percent_decoded(path)).otherwise(path)
+
+
+def _lines_of_whole_files(text: DataFrame, files: LandedFiles) -> DataFrame:
+    content = F.col("value")
+    # Splitting would mend invalid UTF-8, so such a file goes through an encoding in which all bytes are valid.
+    byte_lines = F.split(F.decode(content.cast("binary"), "ISO-8859-1"), "\n")
+    lines = F.when(F.is_valid_utf8(content), F.split(content, "\n")).otherwise(
+        F.transform(byte_lines, lambda line: F.encode(line, "ISO-8859-1").cast("string"))
+    )
+    is_ended = (content.endswith("\n") | (content == "")).cast("int").alias("is_ended")
+    cut = text.select(_file_path(files).alias("file_path"), is_ended, computed_once(lines).alias("lines"))
+    cut = cut.withColumns({"header": F.col("lines")[0], "n_lines": F.size("lines") - F.col("is_ended")})
+    described = _describe_files(cut, files.outer_levels)
+    # Behind a generator, what describes a file is computed once and not for each of its lines.
+    about = F.inline(F.array(F.struct(*described.drop("lines").columns)))
+    return (
+        described.select("lines", about)
+        .select("*", F.posexplode("lines").alias("place", "line_text"))
+        .where(F.col("place") < F.col("n_lines"))
+        .withColumn("line_no", F.col("place").cast("long") + 1)
+        .select(*LINE_COLUMNS, *files.outer_levels)
+    )
+
+
+def _lines_of_splits(text: DataFrame, files: LandedFiles) -> DataFrame:
     """Only the task that reads a split knows the order of its lines, so they are numbered there."""
     storage, top = locate(text.sparkSession, files.base)
-    below_base = files.below_base(F.col(_URI))
+    below_base = _encoded_path(files)
     lines = text.where(is_landed(below_base, files.outer_levels)).select(
         F.concat_ws(":", _FIRST_BYTE, below_base).alias("split"), F.col("value").cast("binary").alias("line")
     )
@@ -111,27 +195,23 @@ def _as_lines(text: DataFrame, files: LandedFiles) -> DataFrame:
 
 
 def _file_headers(spark: SparkSession, files: LandedFiles) -> DataFrame:
-    """The ``uri`` and description of each file. Every header names the source time, and hardly any other line does."""
-    headers = (
-        _load(spark, files, "text")
-        .where((F.col(_FIRST_BYTE) == 0) & F.col("value").contains(SOURCE_MS))
-        .select(F.col(_URI).alias("uri"), "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("uri")
-        .agg(F.min_by("value", "place").alias("header"))
-        .withColumn("file_path", percent_decoded(files.below_base(F.col("uri"))))
-    )
-    return _describe_files(headers, files.outer_levels)
+    """The description of each file whose header names the source time. Only the start of each is read."""
+    storage, top = locate(spark, files.base)
+    paths = _listing(spark, files).select("file_path").repartition(spark.sparkContext.defaultParallelism, "file_path")
+    headers = paths.mapInArrow(partial(tasks.read_headers, storage=storage, base=top), "file_path string, header binary")
+    described = _describe_files(headers.withColumn("header", F.col("header").cast("string")), files.outer_levels)
+    return described.where(F.col("header").contains(SOURCE_MS))
 
 
 def _fields_by_position(
-    spark: SparkSession, files: LandedFiles, width: int, needed: set[int], lossless: bool
+    spark: SparkSession, patterns: list[str], width: int, needed: set[int], lossless: bool
 ) -> DataFrame:
-    """The ``uri`` and ``fields`` of every row and header. Only the ``needed`` places are parsed."""
+    """The ``fields`` of every row and header, with its file's metadata. Only the ``needed`` places are parsed."""
     # With one column left unread the parser pads the rows of narrower files instead of rejecting them.
     schema = struct_type({f"_c{place}": "string" for place in range(width + 1)})
     fields = F.array(*(F.col(f"_c{place}") if place in needed else F.lit(None) for place in range(width)))
-    rows = csv_reader(spark, schema, lossless).options(**_CSV_FILES).csv(files.pattern)
-    return rows.select(F.col(_URI).alias("uri"), fields.alias("fields"))
+    rows = csv_reader(spark, schema, lossless).options(**_CSV_FILES).csv(patterns)
+    return rows.select("_metadata", fields.alias("fields"))
 
 
 def _describe_files(headers: DataFrame, outer_levels: Sequence[str] = ()) -> DataFrame:
@@ -143,11 +223,12 @@ def _with_folder_values(paths: DataFrame, outer_levels: Sequence[str]) -> DataFr
     return paths.where(is_landed(path, outer_levels)).withColumns(folder_values(path, outer_levels))
 
 
-def _load(spark: SparkSession, files: LandedFiles, file_format: str) -> DataFrame:
+def _load_text(spark: SparkSession, patterns: list[str], wholetext: bool = False) -> DataFrame:
     """A scan of the selected files. It is empty if no folder matches, as for a table that was never sent."""
     try:
-        return spark.read.options(**_CSV_FILES).load([files.pattern], file_format)
+        return spark.read.options(**_CSV_FILES).text(patterns, wholetext)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return no_rows(spark, "value string, _metadata struct<file_path: string, file_block_start: long>")
+        metadata = "file_path: string, file_size: long, file_block_start: long"
+        return no_rows(spark, f"value string, _metadata struct<{metadata}>")

@@ -93,11 +93,23 @@ class LandedFiles:
             f"{TABLE}=*" if self.table is None else _literal(table_folder(self.table)),
         ]
         if self.dates is not None:
-            first, last = self.dates
-            days = (first + timedelta(days=n) for n in range((last - first).days + 1))
-            parts.append(f"{DATE}={{{','.join(map(date.isoformat, days))}}}")
+            parts.append(f"{DATE}={{{','.join(self._days())}}}")
         return "/".join(parts)
 
+    @property
+    def levels(self) -> list[str]:
+        """The same selection as a regular expression for each depth under the base."""
+        return [
+            ".*" if self.job_id is None else re.escape(self.job_id),
+            *(f"{level}=.*" for level in self.outer_levels),
+            f"{TABLE}=.*" if self.table is None else re.escape(table_folder(self.table)),
+            *([] if self.dates is None else [f"{DATE}=({'|'.join(self._days())})"]),
+        ]
+
+    def _days(self) -> list[str]:
+        first, last = self.dates
+        return [(first + timedelta(days=n)).isoformat() for n in range((last - first).days + 1)]
+
     def below_base(self, uri: Column) -> Column:
         """The part of a landed file's URI from the job id on, still percent-encoded."""
         return F.substring_index(uri, "/", -(4 + len(self.outer_levels)))

@@ -18,6 +18,6 @@ def loader_job(spark: SparkSession, files: LandedFiles, folder: str, run_no: int
     One output table serves all tables: a row keeps its header's ``names`` and its own ``fields``, to be
     read with ``named_field``. Lines that do not match their header are not loaded.
     """
-    rows = split_data_lines(stream_lines(spark, files)).where(matches_header())
+    rows = split_data_lines(stream_lines(spark, files, f"{folder}/visible-copies")).where(matches_header())
     loaded = rows.select(F.lit(run_no).alias("run_no"), "file_path", "line_no", *FOLDER_COLUMNS, "names", "fields")
     return append_job(loaded, folder)

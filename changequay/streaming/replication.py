@@ -1,4 +1,4 @@
-"""Streaming jobs that keep copies: current rows, totals over them, and one log per table.
+"""Streaming jobs that keep copies: current rows, totals and joins over them, and one log per table.
 
 Each takes a stream of records and a folder for its checkpoint and output.
 """
@@ -12,20 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.execution import union_all
-from changequay.functions.columns import column
+from changequay import tasks
+from changequay.execution import no_rows, union_all
+from changequay.functions.columns import ColumnTypes, column, struct_of
 from changequay.functions.grouping import sums
 from changequay.functions.json_values import top_level_values
-from changequay.model import OP, TABLE
+from changequay.model import OP, POSITION, TABLE
+from changequay.operators.joins import Lookup
 from changequay.operators.messages import is_delete, message_text
+from changequay.operators.replicas import ForeignKey
 from changequay.operators.routing import route_records
 from changequay.operators.schemas import is_payload
-from changequay.operators.versions import ROW_KEY, VERSION_ORDER, last_versions, newest_first, sent_versions
+from changequay.operators.versions import (
+    ROW_KEY,
+    SENT_AT,
+    VERSION_ORDER,
+    Exports,
+    last_versions,
+    newest_first,
+    sent_versions,
+    with_exports,
+)
 from changequay.sources.csv_folders import balance_files
+from changequay.sources.filesystem import mark_ready, ready_folders
 from changequay.sources.keyed_table import KeyedTable
 from changequay.sources.parquet_folders import append_parquet, read_parquet
 from changequay.streaming.job import StreamJob
 from changequay.streaming.sinks import once_per_batch
+from changequay.workspace import checkpoint
+
+_IDS_PER_STATE_BITS = 6
 
 
 def replicas_job(records: DataFrame, tables: Collection[str], folder: str) -> StreamJob:
@@ -48,6 +64,30 @@ def replicas_job(records: DataFrame, tables: Collection[str], folder: str) -> St
     return StreamJob(sent, f"{folder}/checkpoint", upsert, read)
 
 
+def replacements(sent: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From a stream of ``sent_versions``: the ``columns`` of each row ``before`` and ``after`` a batch replaces it.
+
+    The last version of every row is kept in Spark's state store, up to 64 neighbouring ids to an entry, so
+    a batch costs what it holds. A busy row's versions are thinned out before they are shuffled.
+    """
+
+    def sortable(number: Column) -> Column:
+        return F.lpad(F.hex(number.cast("long").bitwiseXOR(-(2**63))), 16, "0")
+
+    topic, partition, offset = (F.col(SENT_AT)[name] for name in POSITION)
+    newest = (sortable(F.bitwise_not(name)) for name in VERSION_ORDER)
+    rank = F.concat_ws("\x00", *newest, topic, sortable(partition), sortable(offset))
+    entry = F.shiftright("id", _IDS_PER_STATE_BITS).alias("entry")
+    ranked = sent.select(*ROW_KEY, entry, rank.alias("rank"), F.to_json(struct_of(columns)).alias("row"))
+    replaced = (
+        ranked.mapInArrow(partial(tasks.first_of_each, keys=list(ROW_KEY), order="rank"), ranked.schema)
+        .groupBy(TABLE, "entry")
+        .applyInPandasWithState(tasks.replace_rows, "before string, after string", "rows string", "append", "NoTimeout")
+    )
+    schema = sent.select(*map(column, columns)).schema
+    return replaced.select(*(F.from_json(side, schema).alias(side) for side in replaced.columns))
+
+
 def totals_job(records: DataFrame, table: str, by: Sequence[str], amount: str, folder: str) -> StreamJob:
     """Keep ``n_rows`` and the ``total`` of an integer column over a table's live rows, grouped ``by`` text columns.
 
@@ -62,14 +102,12 @@ def totals_job(records: DataFrame, table: str, by: Sequence[str], amount: str, f
 
     spark = records.sparkSession
     sent = sent_versions(records, [table], {**dict.fromkeys(by, "string"), amount: "long"})
-    rows = KeyedTable(spark, f"{folder}/rows", sent.schema, ROW_KEY, newest_first())
     totals_schema = T.StructType().add("group", sent.select(*map(column, by)).schema)
     totals = KeyedTable(spark, f"{folder}/totals", totals_schema.add("n_rows", "long").add("total", "long"), ["group"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows.upsert(last_versions(batch), batch_id)
         both = F.array(contribution(F.col("before"), -1), contribution(F.col("after"), 1))
-        steps = rows.changes_in(batch_id).select(F.inline(F.array_compact(both)), F.lit(True).alias("is_step"))
+        steps = batch.select(F.inline(F.array_compact(both)), F.lit(True).alias("is_step"))
         updated = (
             union_all([steps, totals.read(before_batch=batch_id)])
             .groupBy("group")
@@ -80,7 +118,47 @@ def totals_job(records: DataFrame, table: str, by: Sequence[str], amount: str, f
     def read() -> DataFrame:
         return totals.read().where(F.col("n_rows") > 0).select("group.*", "n_rows", "total")
 
-    return StreamJob(sent, f"{folder}/checkpoint", apply_batch, read)
+    return StreamJob(replacements(sent, [OP, *by, amount]), f"{folder}/checkpoint", apply_batch, read)
+
+
+def join_job(
+    records: DataFrame, link: ForeignKey, own: ColumnTypes, joined: ColumnTypes, exports: Exports, folder: str
+) -> StreamJob:
+    """Keep a view of the live rows of ``link.table``: their ``own`` columns, ``is_joined``, and the ``joined`` ones.
+
+    Both tables start from their ``exports``. A batch rewrites the view only for the rows that it changes
+    and for those whose target it changes. It scans the stored rows for these, and shuffles no others.
+    """
+    spark = records.sparkSession
+    sent = sent_versions(records, [link.table, link.target], {link.column: "long", **own, **joined})
+    rows = KeyedTable(spark, f"{folder}/rows", sent.schema, ROW_KEY, newest_first(), [TABLE])
+    is_child, is_target = F.col(TABLE) == link.table, F.col(TABLE) == link.target
+
+    def view_rows(children: DataFrame, targets: DataFrame) -> DataFrame:
+        live = targets.where(~is_delete()).withColumn("is_joined", F.lit(True))
+        live = live.select(F.col("id").alias(link.column), *map(column, joined), "is_joined")
+        children = children.select("id", *map(column, [*own, link.column]), (~is_delete()).alias("is_live"))
+        return Lookup.of(live).join_to(children, link.column, "left").fillna(False, "is_joined")
+
+    def current(table: Column, ids: DataFrame) -> DataFrame:
+        wanted = Lookup.of(ids.toDF("id").distinct())
+        return last_versions(wanted.join_to(rows.history().where(table), "id", "semi"))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(last_versions(batch))
+        rows.upsert(changed, batch_id)
+        new_targets = Lookup.of(changed.where(is_target).select(F.col("id").alias(link.column)))
+        reached = new_targets.join_to(rows.history().where(is_child), link.column, "semi")
+        children = checkpoint(current(is_child, reached.select("id").union(changed.where(is_child).select("id"))))
+        view.upsert(view_rows(children, current(is_target, children.select(column(link.column)))), batch_id)
+
+    flags = [T.StructField(name, T.BooleanType()) for name in ("is_joined", "is_live")]
+    view_schema = T.StructType([*sent.select("id", *map(column, [*own, link.column, *joined])).schema, *flags])
+    view = KeyedTable(spark, f"{folder}/view", view_schema, ["id"])
+    if "exports" not in ready_folders(spark, folder):
+        apply_batch(with_exports(no_rows(spark, sent.schema), exports), -1)
+        mark_ready(spark, f"{folder}/exports")
+    return StreamJob(sent, f"{folder}/checkpoint", apply_batch, lambda: view.read().where("is_live").drop("is_live"))
 
 
 def split_job(records: DataFrame, tables: Collection[str], folder: str, prefix: str = "table_") -> StreamJob:

@@ -6,33 +6,123 @@ This module is sent along with each job, so executors need PyArrow but no copy o
 from __future__ import annotations
 
 import io
+import json
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import unquote
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+_FILES_AT_ONCE = 8
+_MAX_HEADER_BYTES = 1 << 20
+_CLOSED_QUOTES = re.compile(rb'"(?:[^"\\]|\\.)*"', re.DOTALL)
+_LISTING = pa.schema({"file_path": pa.string(), "n_bytes": pa.int64()})
 
-def first_of_each(batches: Batches, keys: Sequence[str]) -> Batches:
-    """Within each batch, keep only the first row of every combination of ``keys``."""
+
+def first_of_each(batches: Batches, keys: Sequence[str], order: str | None = None) -> Batches:
+    """Within each batch, keep only the first row of every combination of ``keys``, or the least by ``order``."""
     for batch in batches:
+        batch = batch.sort_by(order) if order else batch
         numbered = pa.Table.from_batches([batch.select(keys)]).append_column("__row", [np.arange(batch.num_rows)])
         firsts = numbered.group_by(keys, use_threads=False).aggregate([("__row", "min")])
         yield batch.take(firsts["__row_min"].combine_chunks())
 
 
+def replace_rows(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the ``row`` of least ``rank`` for each of a few ids, and give each replaced one ``before`` and ``after``."""
+    before = json.loads(state.get[0]) if state.exists else {}
+    after = dict(before)
+    for rows in arrivals:
+        for row_id, *ranked in zip(map(str, rows["id"]), rows["rank"], rows["row"]):
+            after[row_id] = min(ranked, after.get(row_id, ranked))
+    if changed := [row_id for row_id in after if after[row_id] != before.get(row_id)]:
+        state.update((json.dumps(after),))
+        pairs = [(before.get(row_id, [None, None])[1], after[row_id][1]) for row_id in changed]
+        yield pd.DataFrame(pairs, columns=["before", "after"])
+
+
+def list_files(batches: Batches, storage: fs.FileSystem, base: str, levels: Sequence[str]) -> Batches:
+    """The ``file_path`` and ``n_bytes`` of the files under each ``folder``, both relative to ``base``.
+
+    Only subfolders that match the regular expressions in ``levels``, one for each depth, are entered.
+    """
+
+    def walk(folder: str, patterns: Sequence[str]) -> Batches:
+        entries = storage.get_file_info(fs.FileSelector(folder, recursive=not patterns, allow_not_found=True))
+        for entry in entries if patterns else ():
+            if not entry.is_file and re.fullmatch(patterns[0], entry.base_name, re.DOTALL):
+                yield from walk(entry.path, patterns[1:])
+        if not patterns and (files := [entry for entry in entries if entry.is_file]):
+            paths = [entry.path.removeprefix(base).lstrip("/") for entry in files]
+            yield pa.record_batch([paths, [entry.size for entry in files]], _LISTING)
+
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            yield from walk(f"{base}/{folder}".rstrip("/"), levels)
+
+
+def move_files(batches: Batches, storage: fs.FileSystem, source: str, target: str) -> Batches:
+    """Move each ``file_path`` from one folder to another. One that an earlier attempt has moved is no error."""
+
+    def move(path: str) -> None:
+        if storage.get_file_info(f"{source}/{path}").is_file or not storage.get_file_info(f"{target}/{path}").is_file:
+            storage.create_dir(posixpath.dirname(f"{target}/{path}"))
+            storage.move(f"{source}/{path}", f"{target}/{path}")
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for batch in batches:
+            list(pool.map(move, batch["file_path"].to_pylist()))
+            yield batch
+
+
+def copy_files(batches: Batches, source: tuple[fs.FileSystem, str], target: tuple[fs.FileSystem, str]) -> Batches:
+    """Copy each ``file_path`` under one folder to its ``copy_path`` under another, unless that exists."""
+    (own, base), (other, copies) = source, target
+    for batch in batches:
+        for row in batch.to_pylist():
+            if not other.get_file_info(copy := f"{copies}/{row['copy_path']}").is_file:
+                other.create_dir(posixpath.dirname(copy))
+                unfinished = f"{posixpath.dirname(copy)}/.{uuid.uuid4().hex}.unfinished"
+                original = f"{base}/{row['file_path']}"
+                fs.copy_files(original, unfinished, source_filesystem=own, destination_filesystem=other)
+                other.move(unfinished, copy)
+        yield batch
+
+
+def read_headers(batches: Batches, storage: fs.FileSystem, base: str) -> Batches:
+    """Add the ``header`` of each ``file_path``: its first CSV record, or its first line if a quote stays open."""
+
+    def first_record(path: str) -> bytes:
+        with io.BufferedReader(storage.open_input_stream(f"{base}/{path}", compression=None)) as stream:
+            record = first_line = stream.readline()
+            while b'"' in _CLOSED_QUOTES.sub(b"", record):
+                if len(record) > _MAX_HEADER_BYTES or not (line := stream.readline()):
+                    return first_line.removesuffix(b"\n")
+                record += line
+            return record.removesuffix(b"\n")
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for batch in batches:
+            headers = list(pool.map(first_record, batch["file_path"].to_pylist()))
+            yield batch.append_column("header", pa.array(headers, pa.binary()))
+
+
 def line_blocks(batches: Batches, storage: fs.FileSystem, base: str) -> Batches:
     """Pack consecutive lines of a text scan into blocks that know their file's header.
 

@@ -66,6 +66,8 @@ _DAMAGED = [
     '[{"__table":"accounts","__source_ts_ms":1}]',
     '{"__table":"accounts","__source_ts_ms":1,"id":1',
     '{"__table":"accounts","__source_ts_ms":1} and more',
+    '{"__table":"accounts","__source_ts_ms":1}],"x":[1',
+    '{"__table":"accounts","__source_ts_ms":1}],"closed":true} junk',
     "{'__table':'accounts','__source_ts_ms':1}",
     '{"beat":1}',
     '{"__table":null,"id":7}',
@@ -73,6 +75,10 @@ _DAMAGED = [
     b"\xff\xfe",
     b'{"__table":"accounts","__source_ts_ms":5,"__lsn":1,"id":3,"name":"a\xffb"}',
     '{ "__t\\u0061ble" : "\\u0061ccounts", "__source_ts_ms" : -1, "__lsn" : 2, "id" : 4 }',
+    '{"__table":"accounts","__source_ts_ms":7,"__lsn":1,"id":21,"extra":{"a":1,"a":2},"name":" x"}',
+    '{"__table":"accounts","__source_ts_ms":"8","__lsn":1,"id":22,"extra":{"a":1,"a":2}}',
+    '{"__table":"accounts","__source_ts_ms":9,"__lsn":1,"id":23,"twice":"first","twice":2}',
+    '{"__table":"accounts","__source_ts_ms":9,"__lsn":1,"id":24,"Name":"N","name":"n","o":{"a":1,"A":2}}',
 ]
 _BAD_TIMES = [None, str(noon(13)), noon(13) + 0.5, noon(13) * 10**3, noon(13) * 10**6, "soon", -2.5, True]
 
@@ -212,6 +218,6 @@ def _landed_lines(draw: random.Random) -> list[tuple]:
                 rows = [",".join(pick(spellings.get(name, numbers)) for name in header) for _ in range(pick([0, 9, 9]))]
                 damaged = ["", " ", 'u,1,"open', ",".join(header), f"{rows[0]},extra"] if rows else []
                 lines = [",".join(header), *draw.sample(rows + damaged, len(rows + damaged))]
-                for part in range(pick([1, 1, 2])):
-                    files[f"{job}/tableName={table}/dt={day}/part-{part}.csv"] = lines
+                for name in ["part-0", "_copy" if job.endswith("4") else ".copy"][: pick([1, 1, 2])]:
+                    files[f"{job}/tableName={table}/dt={day}/{name}.csv"] = lines
     return [(path, line_no, line) for path, lines in files.items() for line_no, line in enumerate(lines, start=1)]

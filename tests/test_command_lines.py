@@ -2,9 +2,10 @@
 
 import pytest
 
-from changequay import append_records, cli
+from changequay import JobFolders, append_records, cli, stream_log
 from changequay.plans import cli as jobs_cli
 from changequay.plans import sql
+from changequay.plans.runs import land, landing_options
 from tests.helpers import assert_matches_sql, change, csv_files, records
 
 RECEIVED = []
@@ -34,6 +35,13 @@ def test_the_sink_may_name_a_function(log, tmp_path):
     assert RECEIVED == ["parcels"]
 
 
+def test_a_table_with_text_ids_lands_the_same_bytes_from_a_job_and_from_the_command_line(spark, tmp_path):
+    append_records(records(spark, change("parcels", {"id": "a1b2", "tags": "red"}, ms=5)), log := f"{tmp_path}/log")
+    cli.main([log, "main", f"{tmp_path}/one", "job1", "csv", "--table", "parcels"])
+    land(stream_log(spark, log), JobFolders(f"{tmp_path}/other", "main", "job1"), landing_options(["parcels"]))
+    assert list(csv_files(tmp_path).values()) == [b"__op,__source_ts_ms,id,tags\nc,5,a1b2,red\n"] * 2
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -1,5 +1,7 @@
 """The run-once job across runs: resuming, failing, retrying and sharing a job id."""
 
+import os
+import time
 from dataclasses import replace
 
 import pytest
@@ -18,7 +20,11 @@ from changequay import (
     stream_log,
 )
 from changequay.operators import landing
+from changequay.operators.encoding import encode_changes
+from changequay.streaming import job
+from changequay.streaming.landed_loader import loader_job
 from changequay.streaming.offsets import loss_report, with_offset_ledger
+from changequay.streaming.replay import stream_in_batches
 from tests.helpers import bag, change, csv_files, records, write_files
 
 OPTIONS = LandingOptions(["parcels", "crates", "never_sent"])
@@ -150,3 +156,45 @@ def test_a_restart_reports_the_offsets_that_it_never_got(spark, topic):
         topic.publish(*WAVE, first_offset=first_offset)
         topic.run(with_offset_ledger(lambda batch, batch_id: None, folders))
     assert bag(loss_report(spark, second_run)) == bag([("main", 0, 2, 10, 7, 3)])
+
+
+def backdate(paths) -> None:
+    for path in paths:
+        os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
+def test_a_log_file_that_seems_a_month_old_lands_on_resume(topic, tmp_path):
+    topic.publish(*WAVE)
+    topic.run()
+    known = set(tmp_path.glob("log/*.parquet"))
+    topic.publish(*WAVE, first_offset=3)
+    backdate(set(tmp_path.glob("log/*.parquet")) - known)
+    assert topic.run() == 1
+    assert topic.landed() == bag(WAVE_ROWS * 2)
+
+
+def test_the_loader_takes_old_and_hidden_files_once(spark, tmp_path):
+    for run_no, names in enumerate([("a", "_b"), ("old", ".old")]):
+        base = write_files(tmp_path / "base", {f"j/tableName=t/dt=2025-03-03/{name}.csv": "id\n1\n" for name in names})
+        backdate(tmp_path.rglob("*old.csv"))
+        (loader := loader_job(spark, LandedFiles(base), f"{tmp_path}/loader", run_no)).run()
+    loaded = loader.read().selectExpr("run_no", "substring_index(file_path, '/', -1)")
+    assert bag(loaded) == bag([(0, "a.csv"), (0, "_b.csv"), (1, "old.csv"), (1, ".old.csv")])
+
+
+def test_a_log_of_many_files_is_batched_in_place_and_a_stop_is_no_failure(spark, topic, monkeypatch):
+    started, start, sizes = [], job._start, []
+    monkeypatch.setattr(job, "_start", lambda *args: started.append(start(*args)) or started[-1])
+    append_records(records(spark, *WAVE * 8).coalesce(1).repartition(8), topic.log)
+    for limit in (1, None):
+        run_job(stream_in_batches(spark, topic.log, 4), topic.folders.checkpoint, lambda rows, _: sizes.append(rows.count()), limit)
+    assert sizes == [6] * 4
+    assert [query.exception() for query in started] == [None, None]
+
+
+def test_a_table_comes_back_from_encoding_publishing_and_landing(spark, topic):
+    table = spark.range(50).selectExpr("id", "id / 4 AS weight", "if(id % 2 = 0, 'a,\"b', NULL) AS note")
+    append_records(encode_changes(table, "main", "parcels", source_ms=0), topic.log)
+    topic.run()
+    landed = read_landed(spark, LandedFiles(topic.folders.base), {"id": "long", "weight": "double", "note": "string"})
+    assert bag(landed.select(table.columns)) == bag(table)

@@ -42,7 +42,9 @@ def texts() -> list[str]:
         text = "{" + ", ".join(f'"{key}":{draw.choice(SPELLINGS)}' for key in keys) + "}"
         at, sign = draw.randrange(len(text) + 1), draw.choice("{}[],:\"\\' \n0.e-x")
         made.append(draw.choice([text, text[:at], text[:at] + text[at + 1 :], text[:at] + sign + text[at:]]))
-    return made
+    fragments = [*"[]{},", '],"x":[', '],"closed":true}', "]}", ",{}", ',{"id":2}]}', "1", " junk", ',"a":', '"']
+    made += ['{"id":1}' + "".join(draw.choices(fragments, k=draw.randint(1, 4))) for _ in range(2_000)]
+    return [*made, '{"note":1,"id":2,"note":"last"}', '{"note":[{"a":1,"a":2}],"id":3}', '{"__parse_error":1,"id":4}']
 
 
 def test_exactly_the_well_formed_objects_are_read_with_their_well_typed_keys(spark, texts):
@@ -66,3 +68,8 @@ def test_every_value_gets_the_type_that_it_was_written_as(spark, texts):
     values = explode_values(frame(spark, [(text, text) for text in objects], "text string, value string"), "text")
     wanted = [(text, key, TYPE_NAMES[type(value)]) for text in objects for key, value in objects[text].items()]
     assert bag(values.select("text", "column_name", "json_type")) == bag(wanted)
+
+
+def test_the_last_value_of_a_repeated_key_wins_at_every_level(spark):
+    values = explode_values(frame(spark, [('{"a":1,"b":[{"c":1,"c":2}],"a":"x"}',)], "value string"))
+    assert bag(values.selectExpr("column_name", "to_json(json_value)")) == bag([("a", '"x"'), ("b", '[{"c":2}]')])

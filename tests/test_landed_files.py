@@ -23,13 +23,14 @@ MONDAY = "job1/tableName=parcels/dt=2025-03-03/a.csv"
 TUESDAY = "job2/tableName=parcels/dt=2025-03-04/b.csv"
 UNDATED = "job2/tableName=007/dt=__HIVE_DEFAULT_PARTITION__/c d%.csv"
 LEFTOVER = "job2/tableName=parcels/_temporary/0/dt=2025-03-03/e.csv"
+HIDDEN = [MONDAY.replace("a.csv", name) for name in ("_b.csv", ".c.csv", "_metadata.csv", "_a=1.csv")]
 ARCHIVE_SCHEMA = "file_path string, line_no long, line_text string"
 
 
 def test_lines_split_at_commas_outside_quotes(spark):
     fields = {
         "a,b": ["a", "b"],
-        ',"", c ,': [None, None, " c ", None],
+        ',"", c ,': ["", "", " c ", ""],
         r'"a,b","say \"hi\"","\\",x\y': ["a,b", 'say "hi"', "\\", "x\\y"],
         'a"b,c': ['a"b', "c"],
         'a,"never, closed': ["a", "never, closed"],
@@ -38,18 +39,19 @@ def test_lines_split_at_commas_outside_quotes(spark):
     assert dict(split.collect()) == fields
 
 
-@pytest.mark.parametrize("split_bytes", ["64", "128m"])
-def test_lines_keep_their_order_and_header_however_files_are_split(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "whole_bytes"), [("64", 0), ("128m", 200), ("64", 1 << 20)])
+def test_lines_keep_their_order_and_header_however_files_are_split(spark, tmp_path, split_bytes, whole_bytes):
     lines = {
         MONDAY: ["id,note", *(f"{n},{'x' * (n % 7)}" for n in range(60)), "", "id,note", " "],
         UNDATED: ["code", *map(str, range(40))],
         TUESDAY: ["only,a,header"],
+        **dict.fromkeys(HIDDEN, ["id", *map(str, range(90))]),
     }
     contents = {path: "\n".join(text) + "\n" for path, text in lines.items()}
     base = write_files(tmp_path, contents | dict.fromkeys((LEFTOVER, f"{MONDAY}.d/too_deep.csv"), contents[MONDAY]))
     settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with session_settings(spark, settings):
-        found = scan_lines(spark, LandedFiles(base)).orderBy("file_path", "line_no").collect()
+        found = scan_lines(spark, LandedFiles(base), whole_bytes).orderBy("file_path", "line_no").collect()
     assert [(row.file_path, row.header, row.line_text, row.line_no == 1) for row in found] == [
         (path, lines[path][0], line, n == 0) for path in sorted(lines) for n, line in enumerate(lines[path])
     ]
@@ -58,8 +60,9 @@ def test_lines_keep_their_order_and_header_however_files_are_split(spark, tmp_pa
 
 def test_a_selection_lists_no_file_of_another_table_or_date(spark, tmp_path):
     base = write_files(tmp_path, dict.fromkeys((MONDAY, TUESDAY, UNDATED, LEFTOVER), "id\n1\n"))
-    chosen = list_landed(spark, LandedFiles(base, table="parcels", dates=(date(2025, 3, 4), date(2025, 3, 9))))
-    assert [uri.endswith(TUESDAY) for uri in chosen.inputFiles()] == [True]
+    chosen = LandedFiles(base, table="parcels", dates=(date(2025, 3, 4), date(2025, 3, 9)))
+    assert [row.file_path for row in list_landed(spark, chosen).collect()] == [TUESDAY]
+    assert [uri.endswith(TUESDAY) for uri in scan_lines(spark, chosen).inputFiles()] == [True]
     assert scan_lines(spark, LandedFiles(base, table="never_sent")).isEmpty()
 
 
@@ -163,3 +166,13 @@ def test_a_path_cannot_leave_the_base_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="leaves the base folder"):
         write_lines(lines, f"{tmp_path}/base")
     assert not csv_files(tmp_path)
+
+
+def test_files_that_spark_would_skip_are_read_compacted_and_purged(spark, tmp_path):
+    content = b"__source_ts_ms,id\n5,1\n\xff,2\n"
+    files = LandedFiles(write_files(tmp_path / "base", dict.fromkeys([MONDAY, *HIDDEN], content)))
+    assert bag(read_landed(spark, files, {"id": "long"}).select("id")) == {(1,): 5, (2,): 5}
+    compact_files(spark, files, f"{tmp_path}/compacted", "job")
+    assert list(csv_files(tmp_path / "compacted").values()) == [content + b"5,1\n\xff,2\n" * 4]
+    erase_lines(spark, files, named_field("id", "long"), spark.range(2, 3), into=f"{tmp_path}/purged")
+    assert csv_files(tmp_path / "purged") == dict.fromkeys([MONDAY, *HIDDEN], b"__source_ts_ms,id\n5,1\n")

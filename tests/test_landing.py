@@ -9,7 +9,7 @@ import pytest
 
 from changequay import DeclaredSchema, LandedFiles, LandingOptions, land_batch, read_landed
 from changequay.execution import session_settings
-from changequay.operators.landing import read_quarantine
+from changequay.operators.landing import SET_ASIDE, read_quarantine
 from tests.helpers import bag, change, csv_files, noon, records
 
 
@@ -102,10 +102,38 @@ def test_nested_values_land_as_json_text(land, read):
     assert list(map(json.loads, row)) == [spot, tags]
 
 
-def test_text_in_a_typed_column_is_kept_but_does_not_pass_for_a_number(land, read):
-    land([change("parcels", {"id": sent, "other": "3"}) for sent in (3, "3", "3\n", 3.0)], typed_columns=["id"])
-    assert read(id="string") == bag([("3",), ('"3"',), ('"3\\n"',), ("3.0",)])
-    assert read(id="long", other="long") == {(3, 3): 1, (None, 3): 3}
+def test_only_text_that_would_pass_for_its_columns_type_keeps_its_quotes(land, read):
+    sent = [change("parcels", {"id": sent, "other": "3"}) for sent in (3, "3", "3\n", 3.0, "a1b2")]
+    land([*sent, change("crates", {"id": "4"})], ["parcels", "crates"], typed_columns={"parcels": {"id": "long"}})
+    assert read(id="string") == bag(zip(["3", '"3"', '"3\\n"', "3.0", "a1b2", "4"]))
+    assert read(id="long", other="long") == {(3, 3): 1, (None, 3): 4, (4, None): 1}
+
+
+def test_keys_with_the_names_of_source_levels_keep_their_values(spark, land, tmp_path):
+    payload = {"source_name": "own", "source_schema": "too", "__parse_error": "none"}
+    land([change("parcels", payload, source="a/b"), change("crates")], ["parcels", "crates"], by_source=True)
+    folder = "job/source_name=a%2Fb/source_schema=public/tableName=parcels/dt=2025-03-03"
+    header = "__op,__parse_error,__source_ts_ms,source_name,source_schema"
+    assert contents_by_folder(tmp_path)[folder] == f"{header}\nc,none,{noon(3)},own,too\n"
+
+
+def test_a_line_break_in_a_key_hides_no_column(land, read):
+    land([change("parcels", {"id": 1, "a\nb": 5, 'A"\n': 6}), change("parcels", {"id": 2})])
+    assert read(**{"id": "long", "a\nb": "long"}) == bag([(1, 5), (2, None)])
+
+
+def test_a_very_wide_message_is_kept_whole_and_stops_no_other(spark, land, read, tmp_path):
+    wide = change("parcels", {f"k{n}": n for n in range(500_001)})
+    report = land([wide, change("parcels", {"id": 1}), change("crates", {"id": 2})], ["parcels", "crates"])
+    assert (report.rejected, read(id="long")) == ({"too_many_columns": 1}, bag([(1,), (2,)]))
+    assert read_quarantine(spark, f"{tmp_path}/job/{SET_ASIDE}").first().value == wide.encode()
+
+
+def test_a_table_with_too_many_keys_loses_only_the_messages_with_the_rarest(spark, land, read, tmp_path):
+    sent = [change("parcels", {"id": n, f"k{n}": n} if n < 5 else {"id": n}) for n in range(8)]
+    land(sent, quarantine=f"{tmp_path}/quarantine", max_columns=12)
+    assert read(id="long") == bag(zip([0, 1, 5, 6, 7]))
+    assert bag(read_quarantine(spark, f"{tmp_path}/quarantine").select("kafka_offset")) == bag(zip([2, 3, 4]))
 
 
 def test_a_declared_table_keeps_its_header_and_rescues_what_does_not_fit(land, read, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from changequay.execution import session_settings
-from changequay.operators.replicas import Replica
+from changequay.operators.replicas import ForeignKey, Replica
 from changequay.sources.filesystem import publish_once
 from changequay.sources.keyed_table import KeyedTable
 from changequay.streaming import derived, replication
@@ -92,6 +92,24 @@ def test_totals_take_back_what_an_update_replaces_once(run_with_a_crash):
     assert bag(totals) == bag([("held", 2, 35)])
 
 
+def test_a_batch_of_totals_holds_only_the_rows_that_it_replaces(run_with_a_crash):
+    def replaced_rows(log, folder):
+        return append_job(replication.totals_job(log, "payments", ["stage"], "cents", folder).rows, folder)
+
+    replaced = run_with_a_crash(replaced_rows).select("before.cents", "after.cents")
+    assert bag(replaced) == bag([(None, 10), (None, 20), (None, None), (10, 15)])
+
+
+def test_a_maintained_join_survives_a_replayed_batch(spark, run_with_a_crash):
+    exports = {
+        "payments": frame(spark, [(3, 15), (4, 20), (4, 20)], "id long, cents long"),
+        "coins": frame(spark, [(10, "dime"), (20, "score")], "id long, name string"),
+    }
+    link, columns = ForeignKey("payments", "cents", "coins"), ({"stage": "string"}, {"name": "string"})
+    view = run_with_a_crash(lambda log, folder: replication.join_job(log, link, *columns, exports, folder))
+    assert bag(view) == bag([(1, "held", 15, None, False), (2, "held", 20, "score", True), (4, None, 20, "score", True)])
+
+
 def test_a_replayed_batch_is_not_counted_twice(run_with_a_crash):
     def counting_job(log, folder):
         return aggregate_job(derived.window_counts(log, ["payments"], "1 hour", "1 hour"), derived.WINDOW_KEY, folder)

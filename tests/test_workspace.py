@@ -80,4 +80,4 @@ def test_a_time_range_and_the_needed_columns_reach_the_scan(spark, odd_tables, p
 def test_landed_lines_are_read_in_one_pass_without_moving(spark, tmp_path, plan_of):
     base = write_files(tmp_path, {"job1/tableName=parcels/dt=2025-03-03/a.csv": "id\n1\n"})
     plan = plan_of(scan_lines(spark, LandedFiles(base)))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Arrow")) == (1, 0, 0)
