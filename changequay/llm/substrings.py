@@ -16,7 +16,7 @@ Both levels settle repeats within a slice on the spot and salt them, so no passa
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -25,16 +25,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from changequay.functions.columns import struct_of
-from changequay.llm.batches import map_rows, run_starts
+from changequay.llm.batches import lists, map_rows, run_starts
 from changequay.llm.frames import text_of, unpack
 from changequay.llm.words import Words, as_bytes, is_in, run_hashes
 
 Factor = tuple[int, int, int]
 """The first word of a match, the word after its last, and the id of the document that it is found in."""
 
+_BUCKETS_PER_PARTITION = 4
 _FACTORS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source_id", pa.int64())]))
 _RESULT = "text string, n_words long, n_removed long, factors array<struct<start: long, end: long, source_id: long>>"
 
@@ -73,22 +74,25 @@ def remove_repeated_passages(docs: DataFrame, options: PassageOptions = PassageO
     compared with none. A text of any length is parsed whole, in memory proportional to that length.
     """
     others = struct_of(name for name in docs.columns if name.lower() != "text")
-    rows = docs.select(F.col("doc_id").cast("long"), text_of(), others.alias("row"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), text_of(), others.alias("row"))
     # Every step below takes all these columns and rows, so that they share one shuffle of the texts.
-    corpus = rows.where(F.col("doc_id").isNotNull()).repartition("doc_id")
+    corpus = rows.where("id is not null").repartition("id").withColumnRenamed("id", "doc_id")
 
     def with_texts(by_doc: DataFrame) -> DataFrame:
         return corpus.join(by_doc.hint("merge"), "doc_id", "left")
 
     matches = _matching_blocks(with_texts(_shared_anchors(corpus, options)), options)
-    wanted = matches.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
-    blocks = map_rows(with_texts(wanted), partial(_cut_blocks, options), "source_id long, block long, words binary")
+    # Were the requests not counted, Spark would optimise this use of the matches apart and compute them twice.
+    requests = matches.groupBy(F.col("source_id").alias("doc_id"), "block").count()
+    wanted = requests.groupBy("doc_id").agg(F.collect_list(F.struct("block", "count")).alias("blocks"))
+    blocks = map_rows(with_texts(wanted), partial(_cut_blocks, options), "source_id long, block int, words binary")
     references = (
         matches.join(blocks.hint("merge"), ["source_id", "block"])
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("source_id", "block", "words")), asc=False).alias("reference"))
     )
-    to_parse = with_texts(references).unionByName(rows.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    no_reference = F.lit(None).cast(references.schema["reference"].dataType)
+    to_parse = with_texts(references).union(rows.where("id is null").withColumn("reference", no_reference))
     result = StructType.fromDDL(_RESULT)
     parsed = map_rows(to_parse, partial(_cut_factors, options), StructType([rows.schema["row"], *result]))
     return unpack(parsed, **{name: F.col(name) for name in result.names})
@@ -117,19 +121,38 @@ def long_factors(words: Sequence[bytes], blocks: Sequence[tuple[int, list[bytes]
         start = max(start, end - min_words) + 1
 
 
+def _index(docs: DataFrame, kernel: Callable[[pa.RecordBatch], dict], columns: str) -> DataFrame:
+    """The entries that ``kernel`` makes, partitioned by a ``bucket`` that goes by their ``key`` and ``salt``.
+
+    A slice's entries for one bucket travel as one row of arrays, which halves the bytes of the shuffle.
+    """
+    n_buckets = _BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def bundle(batch: pa.RecordBatch) -> dict:
+        entries = kernel(batch)
+        buckets = (entries["key"] + entries["salt"]) % n_buckets
+        order = np.argsort(buckets, kind="stable")
+        bounds = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+        arrays = {name: lists(pa.array(values).take(order), bounds) for name, values in entries.items()}
+        return {**arrays, "bucket": buckets[order[bounds[:-1]]]}
+
+    entry = StructType.fromDDL(f"key long, salt long, doc_id long, {columns}")
+    schema = StructType([StructField(field.name, ArrayType(field.dataType)) for field in entry]).add("bucket", "long")
+    return map_rows(docs, bundle, schema).repartition("bucket").select("bucket", F.inline(F.arrays_zip(*entry.names)))
+
+
 def _shared_anchors(corpus: DataFrame, options: PassageOptions) -> DataFrame:
     """For each ``doc_id``, those of its ``anchors`` that another document has too."""
-    entries = map_rows(corpus, partial(_anchor_entries, options), "anchor long, doc_id long, salt long, repeats boolean")
-    is_shared = F.col("repeats") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
+    entries = _index(corpus, partial(_anchor_entries, options), "repeats boolean")
+    is_shared = F.col("repeats") | (F.count("*").over(Window.partitionBy("key", "salt", "bucket")) > 1)
     shared = entries.withColumn("is_shared", is_shared).where("is_shared")
-    return shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    return shared.groupBy("doc_id").agg(F.collect_set("key").alias("anchors"))
 
 
 def _matching_blocks(anchored: DataFrame, options: PassageOptions) -> DataFrame:
     """The ``source_id`` and ``block`` of earlier blocks that between them have every repeated window of ``doc_id``."""
-    schema = "window long, doc_id long, block long, salt long, nearby_id long"
-    entries = map_rows(anchored, partial(_window_entries, options), schema)
-    holders = Window.partitionBy("window", "salt").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    entries = _index(anchored, partial(_window_entries, options), "block int, nearby_id long")
+    holders = Window.partitionBy("key", "salt", "bucket").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
     is_settled = F.col("nearby_id").isNotNull()
     matches = entries.select(
         "doc_id",
@@ -149,22 +172,24 @@ def _anchors(hashes: np.ndarray, options: PassageOptions) -> np.ndarray:
     return least.view(np.int64)
 
 
-def _holders(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place for each key and document, sorted by both, and the rank of that document among the key's."""
+def _holders(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One place per key and document, in text order; the document's rank among the key's; and the first one's place."""
     places = np.flatnonzero(run_starts(keys, doc_ids))
     places = places[np.lexsort((doc_ids[places], keys[places]))]
     places = places[run_starts(keys[places], doc_ids[places])]
-    numbers = np.arange(len(places))
-    return places, numbers - np.maximum.accumulate(numbers * run_starts(keys[places]))
+    leaders = np.maximum.accumulate(np.arange(len(places)) * run_starts(keys[places]))
+    order = np.argsort(places)
+    return places[order], order - leaders[order], places[leaders[order]]
 
 
 def _anchor_entries(options: PassageOptions, batch: pa.RecordBatch) -> dict:
+    """The anchors, and whether each ``repeats`` within the slice."""
     words = Words.of(batch["text"])
     firsts, owners = words.windows(options.min_words)
     anchors, doc_ids = _anchors(words.hashes(), options)[firsts], batch["doc_id"].to_numpy()[owners]
-    places, ranks = _holders(anchors, doc_ids)
-    repeats = (ranks > 0) | (np.roll(ranks, -1) > 0)
-    return {"anchor": anchors[places], "doc_id": doc_ids[places], "salt": ranks, "repeats": repeats}
+    places, ranks, leaders = _holders(anchors, doc_ids)
+    repeats = np.bincount(leaders)[leaders] > 1
+    return {"key": anchors[places], "salt": ranks, "doc_id": doc_ids[places], "repeats": repeats}
 
 
 def _window_entries(options: PassageOptions, batch: pa.RecordBatch) -> dict:
@@ -175,15 +200,12 @@ def _window_entries(options: PassageOptions, batch: pa.RecordBatch) -> dict:
     is_shared = is_in(_anchors(hashes, options)[firsts], batch["anchors"].flatten().to_numpy())
     firsts, owners = firsts[is_shared], owners[is_shared]
     windows, doc_ids = run_hashes(hashes, options.min_words).view(np.int64)[firsts], batch["doc_id"].to_numpy()[owners]
-    places, ranks = _holders(windows, doc_ids)
-    leaders = places[np.arange(len(places)) - ranks]
-    in_text_order = np.argsort(places)
-    places, ranks, leaders = places[in_text_order], ranks[in_text_order], leaders[in_text_order]
+    places, ranks, leaders = _holders(windows, doc_ids)
     return {
-        "window": windows[places],
-        "doc_id": doc_ids[places],
-        "block": (firsts - words.bounds[owners])[leaders] // options.block_words,
+        "key": windows[places],
         "salt": ranks,
+        "doc_id": doc_ids[places],
+        "block": ((firsts - words.bounds[owners])[leaders] // options.block_words).astype(np.int32),
         "nearby_id": pa.array(doc_ids[leaders], mask=ranks == 0),
     }
 
@@ -192,7 +214,8 @@ def _cut_blocks(options: PassageOptions, batch: pa.RecordBatch) -> dict:
     """The wanted blocks. Each runs on into the next, so that it has the whole of every window that starts in it."""
     batch = batch.select(["doc_id", "text", "blocks"]).filter(batch["blocks"].is_valid())
     words = Words.of(batch["text"])
-    owners, blocks = batch["blocks"].value_parent_indices().to_numpy(), batch["blocks"].flatten().to_numpy()
+    owners = batch["blocks"].value_parent_indices().to_numpy()
+    blocks = batch["blocks"].flatten().field("block").to_numpy()
     exists = blocks * options.block_words < words.counts()[owners]
     owners, blocks = owners[exists], blocks[exists]
     firsts = words.bounds[owners] + blocks * options.block_words
