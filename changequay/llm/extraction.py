@@ -12,7 +12,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +32,6 @@ _FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
-_CONTENT_TAGS = frozenset(["article", "main"])
 # Elements that divide a page into regions, as opposed to those that structure running text.
 _REGION_TAGS = frozenset(["article", "div", "main", "section", "td"])
 
@@ -40,6 +40,7 @@ _NAME_WORD = re.compile("[a-z0-9]+")
 _MARKED_CONTENT_WEIGHT = 8
 _DECAY_PER_REGION = 0.5
 _MAX_LINK_SHARE = 0.7
+_MINOR_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame, markup: str = "html", threshold: float = THRESHOLD) -> DataFrame:
@@ -61,29 +62,45 @@ def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     Paths that tie for the best score all count as the best.
     """
     page = parse_page(markup)
-    marked = _within(page, {element for element in page.elements if element.tag in _CONTENT_TAGS})
+    marked = _inside_tags(page, ["article", "main"])
     furniture = _furniture(page, marked)
     blocks = [block for block in page.blocks if block.element not in furniture]
 
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.element.path].append(block)
-    scores = {
-        path: _fused_ratios(own) * (_MARKED_CONTENT_WEIGHT if own[0].element in marked else 1)
-        for path, own in by_path.items()
-    }
+    scores = {}
+    for own in _by_path(blocks):
+        weight = _MARKED_CONTENT_WEIGHT if own[0].element in marked else 1
+        scores |= dict.fromkeys((block.element for block in own), weight * _fused_ratios(own))
     if not (best := max(scores.values(), default=0)):
         return ""
-    distances = _regions_apart(page, [block.element for block in blocks if scores[block.element.path] == best])
+    distances = _regions_apart(page, [element for element, score in scores.items() if score == best])
 
     def smoothed(element: Element) -> float:
         # A headline is short and bare by nature, so only its place counts.
-        own = best if element.tag == "h1" else scores[element.path]
+        own = best if element.tag == "h1" else scores[element]
         return own and (own + best) / 2 * _DECAY_PER_REGION ** distances[element]
 
     return "\n".join(block.text for block in blocks if smoothed(block.element) >= threshold * best)
 
 
+def _by_path(blocks: Sequence[Block]) -> Iterator[list[Block]]:
+    """The blocks of each tag path.
+
+    Divisions without a name give unrelated regions one path. So those at either end of a path that hold
+    little of its text count as paths of their own.
+    """
+    paths = defaultdict(list)
+    for block in blocks:
+        paths[block.element.path].append(block)
+    for own in paths.values():
+        runs = [(parent, list(run)) for parent, run in groupby(own, lambda block: block.element.parent)]
+        lengths = [sum(len(block.text) for block in run) for _, run in runs]
+        little = _MINOR_SHARE * max(lengths)
+        is_minor = [n < little and parent.tag in ("div", "td") and not parent.names for (parent, _), n in zip(runs, lengths)]
+        first, end = is_minor.index(False), len(runs) - is_minor[::-1].index(False)
+        yield [block for _, run in runs[first:end] for block in run]
+        yield from (run for _, run in runs[:first] + runs[end:])
+
+
 def _fused_ratios(blocks: Sequence[Block]) -> float:
     """The geometric mean of a path's text and punctuation, per node and per parent; 0 for a path of links.
 
@@ -102,13 +119,13 @@ def _regions_apart(page: Page, strongest: Sequence[Element]) -> dict[Element, fl
 
     An ``article`` is one region, whatever is inside it. A table cell is one only if it holds the strongest.
     """
-    articles = _within(page, {element for element in page.elements if element.tag == "article"})
+    articles = _inside_tags(page, ["article"])
 
     def border(element: Element) -> bool:
         return element.tag in _REGION_TAGS and (element.parent not in articles or element.tag == "article")
 
     distances = defaultdict(lambda: math.inf, dict.fromkeys(strongest, 0))
-    n_strongest = Counter(element.parent for element in set(strongest))
+    n_strongest = Counter(element.parent for element in strongest)
     distances.update((parent, 0) for parent, n_children in n_strongest.items() if n_children > 1)
     for element in reversed(page.elements[1:]):
         distances[element.parent] = min(distances[element.parent], distances[element] + border(element))
@@ -122,7 +139,9 @@ def _furniture(page: Page, marked: set[Element]) -> set[Element]:
     """The elements that the page itself marks as menus, adverts, comments and the like, with all inside them.
 
     A wrapper such as ``<div class="with-sidebar">`` is none: it holds ``main``, or the headline and most text.
+    An article inside an article is, by the HTML standard, a comment on it.
     """
+    articles = _inside_tags(page, ["article"])
     n_chars: Counter[Element] = Counter()
     landmarks = defaultdict(set)
     for block in page.blocks:
@@ -134,6 +153,8 @@ def _furniture(page: Page, marked: set[Element]) -> set[Element]:
 
     def is_furniture(element: Element) -> bool:
         signs = _FURNITURE_WORDS.intersection(_NAME_WORD.findall(element.names)) | (_FURNITURE_TAGS & {element.tag})
+        if element.tag == "article" and element.parent in articles:
+            signs |= {"comment"}
         if not signs or element.tag == "main" or (signs == {"header"} and element in marked):
             return False
         may_wrap = element.tag not in _FURNITURE_TAGS or element.tag == "form"
@@ -144,6 +165,10 @@ def _furniture(page: Page, marked: set[Element]) -> set[Element]:
     return _within(page, set(filter(is_furniture, named)))
 
 
+def _inside_tags(page: Page, tags: Sequence[str]) -> set[Element]:
+    return _within(page, {element for element in page.elements if element.tag in tags})
+
+
 def _within(page: Page, roots: set[Element]) -> set[Element]:
     """The ``roots`` and all elements inside them."""
     found = set(roots)
