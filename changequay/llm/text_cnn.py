@@ -1,8 +1,8 @@
 """A convolutional text classifier in NumPy (Kim, "Convolutional Neural Networks for Sentence Classification", 2014).
 
-A word is the sum of two embeddings, found by the hashes of the word and of its stem, so that inflected
+A word is the sum of the embeddings that the hashes of the word and of its stems find, so that inflected
 forms share what was learned. Filters of several widths slide over the whole text, each keeps its maximum,
-and a logistic unit weighs those. One abusive phrase therefore counts alike in a short and a long text.
+and a logistic unit weighs those. So one abusive phrase is not averaged away in a long text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from changequay.llm.batches import bounds_of, owners_of, run_starts, slices
 from changequay.llm.words import Words, index_in
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
 _TRIGGER_PASSES = 8
 _TRIGGER_PRIOR_TEXTS = 2
 _FREQUENT_SHARE = 0.01
@@ -30,10 +30,10 @@ class CnnOptions:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    n_steps: int = 600
+    n_steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.1
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.01
     seed: int = 0
 
 
@@ -53,7 +53,7 @@ class TextCnn:
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the probability of label 1."""
         hashes, bounds = _hashed_words(texts)
-        rows, bounds = self.padded(index_in(hashes.ravel(), self.hashes).reshape(-1, 2), bounds)
+        rows, bounds = self.padded(index_in(hashes.ravel(), self.hashes).reshape(hashes.shape), bounds)
         pooled = np.maximum.reduceat(self.convolve(self.embed(rows), bounds[-1]), bounds[:-1], axis=1)
         return self.classify(pooled.T)[1]
 
@@ -65,7 +65,7 @@ class TextCnn:
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
         """The vector of each word."""
-        return self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        return sum(self.embeddings.take(own, axis=0) for own in rows.T)
 
     def convolve(self, vectors: np.ndarray, n_places: int) -> np.ndarray:
         """The response of every filter (rows) at every place (columns)."""
@@ -86,18 +86,25 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, options: CnnOptions = CnnOpti
     """
     random = np.random.default_rng(options.seed)
     if len(set(labels.tolist())) < 2:
-        network = _initial_network(np.zeros(0, np.uint32), np.zeros(0), np.zeros(0, bool), options, random)
+        network = _initial_network(np.zeros(0, np.uint32), np.zeros(0, bool), options, random)
         network.output[:-1], network.output[-1] = 0, np.log((labels.sum() + 0.25) / ((1 - labels).sum() + 0.75))
         return network
 
     hashes, examples = _numbered_words(texts)
-    strengths, n_holders = _trigger_strengths(examples, labels, len(hashes))
-    network = _initial_network(hashes, strengths, n_holders > max(_FREQUENT_SHARE * len(labels), 10), options, random)
+    held = [_distinct(example) for example in examples]
+    n_holders = np.bincount(np.concatenate(held))
+    is_frequent = n_holders > max(_FREQUENT_SHARE * len(labels), 10)
+    network = _initial_network(hashes, is_frequent, options, random)
+    network.embeddings[:-1, 0] = 2 * np.sqrt(_trigger_strengths(held, labels, n_holders))
     dense = (*network.filters, network.filter_bias, network.output)
     squares, row_squares = [np.full_like(part, 1e-3) for part in dense], np.full((len(hashes), 1), 1e-3, np.float32)
     for _ in range(options.n_steps):
         chosen = random.integers(len(labels), size=options.batch_size)
-        gradients, rows, row_gradients = loss_gradients(network, [examples[n] for n in chosen], labels[chosen])
+        batch = [examples[n].copy() for n in chosen]
+        # Some texts show only their stems, so that a stem learns to speak for forms never seen.
+        for example in batch[::4]:
+            example[:, 0] = len(hashes)
+        gradients, rows, row_gradients = loss_gradients(network, batch, labels[chosen])
         for part, square, gradient in zip(dense, squares, gradients):
             square += gradient**2
             part -= options.learning_rate * gradient / np.sqrt(square)
@@ -111,7 +118,7 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, options: CnnOptions = CnnOpti
 def loss_gradients(
     network: TextCnn, examples: Sequence[np.ndarray], labels: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Back-propagate the summed log loss of ``examples``, each an array of two embedding rows per word.
+    """Back-propagate the summed log loss of ``examples``, each an array with the embedding rows of every word.
 
     Returns the gradients of the filters, their bias and the output; the embedding rows reached; and theirs.
     """
@@ -133,16 +140,17 @@ def loss_gradients(
 
     reached, slots = np.unique(rows[np.concatenate(places)].ravel(), return_inverse=True)
     at_rows = np.zeros((len(reached), vectors.shape[1]))
-    np.add.at(at_rows, slots, np.repeat(np.concatenate(at_places), 2, axis=0))
+    np.add.at(at_rows, slots, np.repeat(np.concatenate(at_places), rows.shape[1], axis=0))
     is_word = reached < len(network.hashes)
     gradients += [at_peaks.sum(axis=0), np.append(errors @ features, errors.sum())]
     return gradients, reached[is_word], at_rows[is_word]
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of each word and of its stem, and the bounds of each text's words."""
+    """The 32-bit hashes of each word and of its stems, and the bounds of each text's words."""
     words = Words.of(texts, letters_only=True)
-    return np.stack([words.hashes(), ~words.hashes(_STEM_BYTES)], axis=1).astype(np.uint32), words.bounds
+    stems = (words.hashes(n_bytes) + np.uint64(n_bytes) for n_bytes in _STEM_BYTES)
+    return np.stack([words.hashes(), *stems], axis=1).astype(np.uint32), words.bounds
 
 
 def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -161,34 +169,31 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return in_order[run_starts(in_order)]
 
 
-def _trigger_strengths(examples: Sequence[np.ndarray], labels: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each embedding row, how likely its word alone is to cause label 1, and the number of texts that have it.
+def _trigger_strengths(held: Sequence[np.ndarray], labels: np.ndarray, n_holders: np.ndarray) -> np.ndarray:
+    """For each embedding row, how likely its word alone is to cause label 1, given the rows that each text holds.
 
     Max pooling passes gradients to one place per filter, so from a random start a rare word in long texts
     is hardly ever found. A few passes of expectation-maximisation on a noisy-OR model point such words out.
     """
-    held = [_distinct(example) for example in examples]
-    n_holders = np.bincount(np.concatenate(held), minlength=n_rows)
     positive = [own for own, label in zip(held, labels) if label]
     rows, owners = np.concatenate(positive), owners_of(bounds_of([len(own) for own in positive]))
-    strengths = np.full(n_rows, 0.5)
+    strengths = np.full(len(n_holders), 0.5)
     for _ in range(_TRIGGER_PASSES):
         explained = -np.expm1(np.bincount(owners, np.log1p(-strengths)[rows]) - 1e-3)
-        strengths = strengths * np.bincount(rows, (1 / explained)[owners], n_rows) / (n_holders + _TRIGGER_PRIOR_TEXTS)
-    return strengths.round(2), n_holders
+        strengths *= np.bincount(rows, (1 / explained)[owners], len(strengths)) / (n_holders + _TRIGGER_PRIOR_TEXTS)
+    return strengths.round(2)
 
 
 def _initial_network(
-    hashes: np.ndarray, strengths: np.ndarray, is_frequent: np.ndarray, options: CnnOptions, random: np.random.Generator
+    hashes: np.ndarray, is_frequent: np.ndarray, options: CnnOptions, random: np.random.Generator
 ) -> TextCnn:
-    """The first dimension starts as the trigger strength. Frequent words start apart, so that phrases can be learned."""
+    """Rare words start blank, and frequent ones apart, so that phrases can be learned."""
 
     def noise(scale: float, *shape: int) -> np.ndarray:
         return random.normal(0, scale, shape).astype(np.float32)
 
     embeddings = np.zeros((len(hashes) + 1, options.dimensions), np.float32)
     embeddings[np.flatnonzero(is_frequent)] = noise(0.02, is_frequent.sum(), options.dimensions)
-    embeddings[:-1, 0] = 2 * np.sqrt(strengths)
     filters = tuple(noise(0.3, width, options.filters_per_width, options.dimensions) for width in options.widths)
     n_filters = len(options.widths) * options.filters_per_width
     return TextCnn(hashes, embeddings, filters, np.zeros(n_filters, np.float32), np.abs(noise(0.1, n_filters + 1)))

@@ -30,8 +30,8 @@ _STEPS = 100
 class SampleBounds:
     """The most that is collected for training: documents per label, and bytes of whole texts per label."""
 
-    max_docs: int = 4000
-    max_bytes: int = 16 << 20
+    max_docs: int = 3000
+    max_bytes: int = 8 << 20
 
 
 def fit_toxicity_model(
