@@ -74,8 +74,8 @@ def landed_events(lines: DataFrame, declared: Mapping[str, DeclaredSchema]) -> D
     def value_of(name: Column) -> Column:
         kind = F.coalesce(types[F.col(TABLE)][name], F.when(name.isin("id", SOURCE_MS), "long"))
         text = field_called(name)
-        number = typed_text(text, "double")
-        typed = {own: typed_text(text, own) for own in TYPED_KINDS} | {"double": F.when(F.abs(number) < math.inf, number)}
+        typed = {own: typed_text(text, own) for own in TYPED_KINDS}
+        typed["double"] = F.when(F.abs(typed["double"]) < math.inf, typed["double"])
         value = F.when(kind.isNull() | (kind == "string"), text.cast("variant"))
         return reduce(lambda cases, own: cases.when(kind == own, typed[own].cast("variant")), TYPED_KINDS, value)
 

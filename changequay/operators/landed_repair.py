@@ -73,7 +73,8 @@ def _signature(op: Column, source_ms: Column, row_id: Column) -> Column:
 
 def _signed_lines(spark: SparkSession, base: str, tables: Collection[str]) -> DataFrame:
     """Every line of the files that have a header, with a ``signature`` if it is a data line that fits."""
-    lines = with_fields(scan_lines(spark, LandedFiles(base)).where(F.col(TABLE).isin(*tables) & (F.col("header") != "")))
+    lines = scan_lines(spark, LandedFiles(base))
+    lines = with_fields(lines.where(F.col(TABLE).isin(*tables) & (F.col("header") != "")))
     signature = F.when(is_data_line() & matches_header(), _signature(*(named_field(*key) for key in _SIGNED.items())))
     return lines.select("file_path", "line_no", "line_text", *FOLDER_COLUMNS, signature.alias("signature"))
 

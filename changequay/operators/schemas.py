@@ -111,10 +111,14 @@ def _nested_types(objects: DataFrame, keys: Sequence[str]) -> dict[str, T.DataTy
     spark = objects.sparkSession
     folder = new_folder(spark, "nested-values")
     place = F.array_position(F.lit(list(keys)), F.col("key"))
+    # The reader refuses repeated keys. Only a value that has some is respelled, since that turns 7.0 into 7.
+    sent = F.col("value")
+    respelled = F.to_json(top_level_values(spark, F.format_string('{"v":%s}', sent))["v"])
+    n_sent, n_distinct = (F.regexp_count(text, F.lit(r'"\s*:')) for text in (sent, respelled))
     (
-        objects.select(F.explode(top_level_texts(F.col("value"))))
-        .where((place > 0) & F.col("value").isNotNull())
-        .select(F.format_string('{"%d":%s}', place, "value"))
+        objects.select(F.explode(top_level_texts(sent)))
+        .where((place > 0) & sent.isNotNull())
+        .select(F.format_string('{"%d":%s}', place, F.when(n_distinct < n_sent, respelled).otherwise(sent)))
         .write.text(folder)
     )
     with session_settings(spark, CASE_SENSITIVE):

@@ -114,7 +114,8 @@ def list_expired_files(
     """The files that are past their table's retention, for the storage's own tooling to remove."""
     inputs = Inputs(spark, data_dir)
     listed = list_landed(spark, LandedFiles(base or _restore_files(inputs)))
-    return landed_upkeep.with_expiry(listed, inputs.table("table_registry"), today).where("is_expired").drop("is_expired")
+    judged = landed_upkeep.with_expiry(listed, inputs.table("table_registry"), today)
+    return judged.where("is_expired").drop("is_expired")
 
 
 def expire_old_dates(spark: SparkSession, data_dir: str, today: date = FIRST_DAY) -> DataFrame:

@@ -174,7 +174,7 @@ def land_under_session_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_landing_against_log(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Check the files under a base, or else a new landing, against the log: rows missing or surplus per table and date."""
+    """Check the files under a base, or a new landing, against the log: rows missing or surplus by table and date."""
     inputs = Inputs(spark, data_dir)
     options = landing_options(inputs.registered())
     if base is None:

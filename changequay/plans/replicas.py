@@ -54,7 +54,8 @@ def undo_source_changes(
 ) -> DataFrame:
     """Publish the changes that take back a faulty period and keep later edits, and list every row that it touched."""
     inputs = Inputs(spark, data_dir)
-    undone = store(undo.undo_period(inputs.records(), table, payload, inputs.export(table), since_ms, before_ms), "undo")
+    undone = undo.undo_period(inputs.records(), table, payload, inputs.export(table), since_ms, before_ms)
+    undone = store(undone, "undone")
     append_records(undo.compensating_records(undone, "cdc_undo", table), log or new_folder(spark, "log"))
     return undone.drop(*VERSION_ORDER)
 

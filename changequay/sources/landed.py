@@ -198,7 +198,8 @@ def _file_headers(spark: SparkSession, files: LandedFiles) -> DataFrame:
     """The description of each file whose header names the source time. Only the start of each is read."""
     storage, top = locate(spark, files.base)
     paths = _listing(spark, files).select("file_path").repartition(spark.sparkContext.defaultParallelism, "file_path")
-    headers = paths.mapInArrow(partial(tasks.read_headers, storage=storage, base=top), "file_path string, header binary")
+    read = partial(tasks.read_headers, storage=storage, base=top)
+    headers = paths.mapInArrow(read, "file_path string, header binary")
     described = _describe_files(headers.withColumn("header", F.col("header").cast("string")), files.outer_levels)
     return described.where(F.col("header").contains(SOURCE_MS))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import traceback
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from changequay.execution import session_settings
@@ -79,11 +81,9 @@ def _run(start: Callable[[Sink], StreamingQuery], sink: Sink, max_batches: int |
     def counting_sink(batch: DataFrame, batch_id: int) -> None:
         nonlocal n_batches, stopped
         if n_batches == max_batches:
-            # A stop at any other moment could interrupt a write. So the next batch waits here to be
-            # interrupted: its session is a copy in which no query runs, and so none ends.
+            # A stop at any other moment could interrupt a write.
             stopped = True
-            batch.sparkSession.streams.awaitAnyTermination()
-            raise InterruptedError(f"stopping as asked after {max_batches} batches")
+            _wait_for_stop(batch.sparkSession)
         sink(batch, batch_id)
         n_batches += 1
 
@@ -96,3 +96,14 @@ def _run(start: Callable[[Sink], StreamingQuery], sink: Sink, max_batches: int |
         if not stopped:
             raise
     return n_batches
+
+
+def _wait_for_stop(batch_session: SparkSession) -> None:
+    """Hold a batch until its query is stopped, and leave it unread. Its session has no query that could end."""
+    cause = ""
+    try:
+        batch_session.streams.awaitAnyTermination()
+    except Py4JJavaError as interruption:
+        # Spark knows its own interruption by these two lines, and overflows its stack on a longer message.
+        cause = "\n".join(traceback.format_exception_only(interruption)[0].splitlines()[:2])
+    raise InterruptedError(cause)

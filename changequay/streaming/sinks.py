@@ -23,7 +23,7 @@ _TALLY_SCHEMA = f"{TABLE_KEY} string, n_messages long, n_chars long, batch_id lo
 
 @dataclass(frozen=True)
 class JobSettings:
-    """What a job was started with: its ``source``, its topic, job id and ``folders``, and its tables and ``options``."""
+    """What a job was started with. ``folders`` has its topic and job id, and ``options`` its tables."""
 
     source: str
     folders: JobFolders

@@ -185,9 +185,11 @@ def test_the_loader_takes_old_and_hidden_files_once(spark, tmp_path):
 def test_a_log_of_many_files_is_batched_in_place_and_a_stop_is_no_failure(spark, topic, monkeypatch):
     started, start, sizes = [], job._start, []
     monkeypatch.setattr(job, "_start", lambda *args: started.append(start(*args)) or started[-1])
-    append_records(records(spark, *WAVE * 8).coalesce(1).repartition(8), topic.log)
+    for n in range(8):
+        topic.publish(*WAVE, first_offset=3 * n)
     for limit in (1, None):
-        run_job(stream_in_batches(spark, topic.log, 4), topic.folders.checkpoint, lambda rows, _: sizes.append(rows.count()), limit)
+        batches = stream_in_batches(spark, topic.log, 4)
+        run_job(batches, topic.folders.checkpoint, lambda rows, _: sizes.append(rows.count()), limit)
     assert sizes == [6] * 4
     assert [query.exception() for query in started] == [None, None]
 

@@ -25,9 +25,11 @@ def test_each_run_dates_its_rows_by_its_sessions_zone(spark, odd_tables):
     zones = {"job1": "America/Los_Angeles", "job2": "Asia/Kolkata", "job3": "Europe/Berlin"}
     wave = "1 + (kafka_ts >= '2025-03-12')::INT + (kafka_ts >= '2025-03-22')::INT"
     times = defaultdict(list)
-    for job_id, table, ms in sql_rows(odd_tables, f"SELECT 'job' || ({wave}), tableName, __source_ts_ms FROM registered_changes"):
+    sent = sql_rows(odd_tables, f"SELECT 'job' || ({wave}), tableName, __source_ts_ms FROM registered_changes")
+    for job_id, table, ms in sent:
         times[job_id, table, instant(ms).astimezone(ZoneInfo(zones[job_id])).date()].append(ms)
-    wanted = [(*key, len(own), sum(instant(ms).date() != key[2] for ms in own), min(own), max(own)) for key, own in times.items()]
+    n_shifted = {key: sum(instant(ms).date() != key[2] for ms in own) for key, own in times.items()}
+    wanted = [(*key, len(own), n_shifted[key], min(own), max(own)) for key, own in times.items()]
     assert bag(landing.land_under_session_zones(spark, odd_tables)) == bag(wanted)
     assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
 
@@ -38,7 +40,8 @@ def test_a_command_line_sink_is_told_the_jobs_settings(spark, odd_tables):
     for topic in {row[0] for row in sent}:
         for table in Inputs(spark, odd_tables).registered():
             lengths = [n_chars for *key, n_chars in sent if key == [topic, table]]
-            wanted.append((topic, table, f"job_{topic}", f"job_{topic}", f"{topic}/checkpoint", len(lengths), sum(lengths)))
+            told = f"job_{topic}", f"job_{topic}", f"{topic}/checkpoint"
+            wanted.append((topic, table, *told, len(lengths), sum(lengths)))
     assert bag(landing.sink_with_job_settings(spark, odd_tables)) == bag(wanted)
 
 
@@ -76,7 +79,8 @@ def test_undoing_a_period_is_a_three_way_merge_that_its_changes_bring_about(spar
 
     undone = replicas.undo_source_changes(spark, odd_tables, "accounts", since, before, log=f"{tmp_path}/log")
     assert bag(undone) == bag((*row[:3], *(row[3] or [None] * 6)) for row in wanted)
-    inputs, payload = Inputs(spark, odd_tables), {name: kind.replace("bigint", "long") for name, kind in undone.dtypes[3:]}
+    inputs = Inputs(spark, odd_tables)
+    payload = {name: kind.replace("bigint", "long") for name, kind in undone.dtypes[3:]}
     both_logs = inputs.log().union(read_log(spark, f"{tmp_path}/log"))
     afterwards = live_rows(row_states(both_logs, ["accounts"], payload, inputs.exports("accounts")), list(payload))
     current = {row.id: row[1:-1] for row in afterwards.collect()}
@@ -88,11 +92,13 @@ def test_landed_history_becomes_typed_events_in_the_order_of_their_key(spark, od
     doubles, booleans = {"1.5": 1.5, "-0.0": 0.0, "0": 0.0, "1e3": 1000.0}, {"true": True, "false": False}
     columns = "tableName, map_keys(texts), map_values(texts), map_values(longs), longs['__source_ts_ms'] AS ms"
     wanted = defaultdict(list)
-    for table, *fields, _ in sql_rows(odd_tables, f"SELECT {columns} FROM landed_rows WHERE ms NOTNULL ORDER BY ms, file_path, line_no"):
+    in_order = "FROM landed_rows WHERE ms IS NOT NULL ORDER BY ms, file_path, line_no"
+    for table, *fields, _ in sql_rows(odd_tables, f"SELECT {columns} {in_order}"):
         types = {"id": "long", "__source_ts_ms": "long", **(declared[table].columns if table in declared else {})}
         event = {"__table": table}
         for name, text, number in zip(*fields):
-            event[name] = {"long": number, "double": doubles.get(text), "boolean": booleans.get(text)}.get(types.get(name), text)
+            typed = {"long": number, "double": doubles.get(text), "boolean": booleans.get(text)}
+            event[name] = typed.get(types.get(name), text)
         wanted[None if event.get("id") is None else f"{table}:{event['id']}"].append(event)
 
     found = landed_files.replay_landed_as_feed(spark, odd_tables).collect()
@@ -101,12 +107,14 @@ def test_landed_history_becomes_typed_events_in_the_order_of_their_key(spark, od
         event = json.loads(row.value)
         assert event == wanted[row.key_text][row.seq - 1] if row.key_text else event in wanted[None] and row.seq is None
         kinds = Counter(map(type, event.values()))
-        assert row[3:] == (event["__table"], event["__op"], event["__source_ts_ms"], len(event), kinds[type(None)], kinds[str])
+        assert row[3:6] == (event["__table"], event["__op"], event["__source_ts_ms"])
+        assert row[6:] == (len(event), kinds[type(None)], kinds[str])
 
 
 def test_a_repair_sets_aside_faulty_lines_relands_their_changes_and_touches_nothing_else(spark, tmp_path):
     notes = ["two\nlines", 'a "b", c\\', " x "]
-    log = records(spark, *(change("t", {"id": row_id, "note": notes[n % 3]}, ms=5) for n, row_id in enumerate([1, 2, 2, 3, "4", 5])))
+    payloads = ({"id": row_id, "note": note} for row_id, note in zip([1, 2, 2, 3, "4", 5], notes * 2))
+    log = records(spark, *(change("t", payload, ms=5) for payload in payloads))
     header, folder = "__op,__source_ts_ms,id\n", "night/tableName=t/dt=1970-01-01"
     untouched = {
         f"{folder}/sound.csv": f"{header} c ,5,5\n",
@@ -114,9 +122,13 @@ def test_a_repair_sets_aside_faulty_lines_relands_their_changes_and_touches_noth
         "night/tableName=other/dt=1970-01-01/a.csv": f"{header}x\n",
         f"night/_temporary/{folder}/a.csv": f"{header}c,5,1\n",
     }
-    damaged = {f"{folder}/_a.csv": f"{header}c,5,2\n\nc,5,3\nc,5\n", "night/tableName=t/dt=none/a.csv": f"{header}c,5,1\n"}
-    lines = [(path, n, line) for path, text in (untouched | damaged).items() for n, line in enumerate(text.splitlines(), 1)]
-    archive = frame(spark, [line for line in lines if line[1:] != (1, "")], "file_path string, line_no long, line_text string")
+    damaged = {
+        f"{folder}/_a.csv": f"{header}c,5,2\n\nc,5,3\nc,5\n",
+        "night/tableName=t/dt=none/a.csv": f"{header}c,5,1\n",
+    }
+    files = (untouched | damaged).items()
+    lines = [(path, *line) for path, text in files for line in enumerate(text.splitlines(), 1) if line != (1, "")]
+    archive = frame(spark, lines, "file_path string, line_no long, line_text string")
     write_lines(archive, own := new_folder(spark, "damaged"))
     base, day = own.removeprefix("file:"), instant(5).date()
 
@@ -130,7 +142,8 @@ def test_a_repair_sets_aside_faulty_lines_relands_their_changes_and_touches_noth
     assert {row.n_quarantined for row in repair_landed_files(log, own, ["t"]).collect()} == {0}
     assert csv_files(base) == repaired
 
-    tables = {"change_log": log, "recent_landed_lines": archive, "table_registry": frame(spark, [("t",)], "table_name string")}
+    registry = frame(spark, [("t",)], "table_name string")
+    tables = {"change_log": log, "recent_landed_lines": archive, "table_registry": registry}
     for name, table in tables.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     assert bag(landed_files.repair_landing_from_log(spark, str(tmp_path))) == bag(counts)
@@ -144,7 +157,8 @@ def test_an_existing_tree_with_a_replayed_and_a_lost_file_fails_verification(spa
     shutil.copy(replayed, replayed.with_name("again.csv"))
     lost.unlink()
     cli.main(["verify_landing_against_log", odd_tables, f"{tmp_path}/report", "--base", f"{tmp_path}/base"])
-    assert spark.read.parquet(f"{tmp_path}/report").groupBy().sum("n_surplus", "n_missing").first() == (n_surplus, n_missing)
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert report.groupBy().sum("n_surplus", "n_missing").first() == (n_surplus, n_missing)
 
 
 def test_upkeep_jobs_take_an_existing_tree_and_leave_it_as_it_is(spark, odd_tables, tmp_path):
@@ -154,7 +168,8 @@ def test_upkeep_jobs_take_an_existing_tree_and_leave_it_as_it_is(spark, odd_tabl
     assert_matches_sql(purged, odd_tables, sql.statement("purge_deleted_accounts"))
     with pytest.raises(ValueError, match="did not create"):
         landed_files.purge_deleted_accounts(spark, odd_tables, base)
-    expired = "FROM landed_files JOIN table_registry ON table_name = tableName WHERE DATE '2025-03-03' - dt > retention_days"
+    expired = "FROM landed_files JOIN table_registry ON table_name = tableName"
+    expired += " WHERE DATE '2025-03-03' - dt > retention_days"
     listed = landed_files.list_expired_files(spark, odd_tables, base).select("file_path")
     assert bag(listed) == bag(sql_rows(odd_tables, f"SELECT file_path {expired}"))
     assert csv_files(base) == before

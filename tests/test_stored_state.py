@@ -107,7 +107,8 @@ def test_a_maintained_join_survives_a_replayed_batch(spark, run_with_a_crash):
     }
     link, columns = ForeignKey("payments", "cents", "coins"), ({"stage": "string"}, {"name": "string"})
     view = run_with_a_crash(lambda log, folder: replication.join_job(log, link, *columns, exports, folder))
-    assert bag(view) == bag([(1, "held", 15, None, False), (2, "held", 20, "score", True), (4, None, 20, "score", True)])
+    wanted = [(1, "held", 15, None, False), (2, "held", 20, "score", True), (4, None, 20, "score", True)]
+    assert bag(view) == bag(wanted)
 
 
 def test_a_replayed_batch_is_not_counted_twice(run_with_a_crash):
