@@ -8,12 +8,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 6 << 20
 SLICE_BYTES = 1 << 20
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int = BATCH_BYTES) -> None:
+    """Have the session send Python at most about ``n_bytes`` at a time, unless it has a limit of its own.
+
+    By default Spark sends 10,000 documents at once, and both sides keep buffers of that size outside the
+    heap. The setting is read while a query runs, so it stays.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(n_bytes)))
+
+
 def slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice has at most ``n_bytes`` of ``text`` besides its last row."""
     for batch in batches:
@@ -31,6 +42,8 @@ def map_column(
     def run(arguments: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in slices(map(pa.RecordBatch.from_struct_array, arguments), n_bytes):
             yield kernel(*batch.columns)
+            # A worker outlives its task, and Arrow would keep its largest need for good.
+            pa.default_memory_pool().release_unused()
 
     fields = text.alias("text"), *(other.alias(f"argument{n}") for n, other in enumerate(others))
     return F.arrow_udf(run, result_type)(F.struct(*fields))

@@ -18,20 +18,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changequay.functions.columns import column
-from changequay.llm.batches import bounds_of, lists, map_column, run_starts, structs
+from changequay.llm.batches import BATCH_BYTES, bounds_of, lists, map_column, run_starts, structs
 from changequay.llm.frames import text_of
+from changequay.llm.pieces import SPLIT_PATTERN, split_pieces
 from changequay.llm.words import flat_bytes
 
-# The split pattern that goes with the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SHARD_BYTES = 6 << 20
-
 _NONE = -1
+_PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -82,7 +79,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     A null or empty text has no tokens. A text longer than a shard is a shard of its own. Rows are
     independent, so repeated rows encode alike, and an empty table stays empty.
     """
-    ids = map_column(partial(encode_shard, vocabulary), "array<int>", text_of(text), n_bytes=SHARD_BYTES)
+    ids = map_column(partial(encode_shard, vocabulary), "array<int>", text_of(text), n_bytes=BATCH_BYTES)
     return docs.withColumn("token_ids", ids)
 
 
@@ -102,16 +99,14 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
         ids = encode_shard(vocabulary, texts)
         return structs(token_ids=ids, decoded=decode_lists(vocabulary, ids))
 
-    both = map_column(round_trip, "token_ids array<int>, decoded binary", text_of(text), n_bytes=SHARD_BYTES)
+    both = map_column(round_trip, "token_ids array<int>, decoded binary", text_of(text), n_bytes=BATCH_BYTES)
     return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})
 
 
 def encode_shard(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     """The token ids of each text, from one replay over the distinct pieces of them all."""
-    split = regex.compile(vocabulary.pattern).findall
-    pieces = [pa.array(split(text.as_py()), pa.string()) for text in texts]
-    piece_bounds = bounds_of([len(own) for own in pieces])
-    pieces = pa.concat_arrays(pieces).dictionary_encode()
+    pieces, piece_bounds = split_pieces(texts, vocabulary.pattern)
+    pieces = pieces.dictionary_encode()
     encoded = _Replay(vocabulary, pieces.dictionary).run().take(pieces.indices)
     return lists(encoded.values, encoded.offsets.to_numpy()[piece_bounds])
 
@@ -145,7 +140,9 @@ class _Replay:
 
     def run(self) -> pa.ListArray:
         """Apply every merge, and return the tokens of each piece."""
-        self._index_pairs(np.flatnonzero(self.after != _NONE).astype(np.int32))
+        followed = np.flatnonzero(self.after != _NONE).astype(np.int32)
+        for start in range(0, len(followed), _PAIRS_AT_ONCE):
+            self._index_pairs(followed[start : start + _PAIRS_AT_ONCE])
         while self.ranks:
             rank = heapq.heappop(self.ranks)
             places = np.concatenate(self.index.pop(rank))

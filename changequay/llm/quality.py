@@ -25,7 +25,7 @@ from changequay.execution import collect_bounded
 from changequay.functions.columns import column, let, literal
 from changequay.llm.batches import bounds_of, map_column, row_lists, run_starts, slices, structs
 from changequay.llm.frames import text_of, total
-from changequay.llm.words import Words, as_bytes, flat_bytes, index_in, is_in, run_hashes
+from changequay.llm.words import Words, as_bytes, classified_characters, index_in, is_in, run_hashes
 from changequay.operators.joins import Lookup
 from changequay.workspace import store
 
@@ -154,11 +154,13 @@ def _class_references(profiles: DataFrame, rules: QualityRules) -> Lookup:
     rough = Lookup.of(sound.groupBy("language").agg(classes.alias("rough")))
     is_typical = js_distance(F.col("classes"), F.col("rough")) <= rules.max_char_distance
     typical = rough.join_to(sound, "language").withColumn("classes", F.when(is_typical, F.col("classes")))
-    refined = store(typical.groupBy("language").agg(classes.alias("classes"), F.sum("n_words").alias("size")), "classes")
+    refined = typical.groupBy("language").agg(classes.alias("classes"), F.sum("n_words").alias("size"))
+    refined = store(refined, "classes")
 
     pooled = literal(refined.agg(classes).first()[0], "array<long>")
     has_own = (F.col("size") >= rules.min_reference_words) & F.col("classes")[0].isNotNull()
-    return Lookup.of(refined.select("language", F.when(has_own, F.col("classes")).otherwise(pooled).alias("usual_classes")))
+    usual = F.when(has_own, F.col("classes")).otherwise(pooled)
+    return Lookup.of(refined.select("language", usual.alias("usual_classes")))
 
 
 def _with_rest(counts: Column, n_words: Column) -> Column:
@@ -189,7 +191,8 @@ def _profiles(frequent: dict[str, np.ndarray], texts: pa.Array, languages: pa.Ar
     common = np.zeros((len(texts), max(map(len, frequent.values()), default=0)), np.int64)
     for language, rows, words in _words_by_language(texts, languages):
         if (known := frequent.get(language)) is not None:
-            common[rows, : len(known)] = _histograms(index_in(words.hashes(), known), words.bounds, len(known) + 1)[:, :-1]
+            with_others = _histograms(index_in(words.hashes(), known), words.bounds, len(known) + 1)
+            common[rows, : len(known)] = with_others[:, :-1]
     words, classes = Words.of(texts), _class_histograms(texts)
     lines = ([line for line in text.split(b"\n") if line.strip()] for text in as_bytes(texts))
     return structs(
@@ -210,11 +213,8 @@ def _histograms(bins: np.ndarray, bounds: np.ndarray, n_bins: int) -> np.ndarray
 
 
 def _class_histograms(texts: pa.Array) -> np.ndarray:
-    points = np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.intp)
-    class_of = np.bincount(points)
-    present = np.flatnonzero(class_of)
-    class_of[present] = [CLASSES.index(_class_name(chr(point))) for point in present]
-    return _histograms(class_of[points], bounds_of(pc.utf8_length(texts)), len(CLASSES))
+    _, classes = classified_characters(texts, lambda character: CLASSES.index(_class_name(character)))
+    return _histograms(classes, bounds_of(pc.utf8_length(texts)), len(CLASSES))
 
 
 def _class_name(character: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +42,16 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def classified_characters(texts: pa.Array, classify: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and the class of each. Each distinct character is classified once."""
+    points = np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    class_of = np.zeros(points.max(initial=0) + 1, np.uint8)
+    class_of[points] = 1
+    present = np.flatnonzero(class_of)
+    class_of[present] = [classify(chr(point)) for point in present]
+    return points, class_of[points]
+
+
 def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``flat_bytes``, with a space at the start of each text and one more after the last."""
     data, bounds = flat_bytes(texts)
