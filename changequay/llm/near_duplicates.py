@@ -16,7 +16,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changequay.functions.columns import computed_once
 from changequay.llm.batches import map_column
 from changequay.llm.frames import text_of
 from changequay.llm.sketching import PARITY_WORDS, Similarity, are_similar, band_texts, list_shingles
@@ -48,10 +47,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     followers = members.where("doc_id != centre")
     labels = Lookup.of(component_labels(_verify(followers.select("doc_id", "centre"), candidates, similarity)))
-    undecided = _undecided_members(followers, labels).join_to(candidates, "doc_id")
-    further_links = _verify(_pairs_across_components(undecided, similarity), candidates, similarity)
+    links, undecided = copy_links.union(labels.table), _undecided_members(followers, labels)
+    if not undecided.table.isEmpty():
+        pairs = _pairs_across_components(undecided.join_to(candidates, "doc_id"), similarity)
+        links = links.union(_verify(pairs, candidates, similarity))
 
-    components = connected_components(copy_links.union(labels.table).union(further_links))
+    components = connected_components(links)
     least = Lookup.of(components.where("node != least_node").select(F.col("node").alias("doc_id"), "least_node"))
     return least.join_to(sketches, "doc_id", "left").select(
         "doc_id",
@@ -152,7 +153,7 @@ def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     (prefix and positional filtering; Xiao, Wang, Lin and Yu, "Efficient Similarity Joins", 2008).
     """
     listed = map_column(partial(list_shingles, similarity), "shingles array<long>, parity array<long>", F.col("text"))
-    sets = docs.select("doc_id", "label", F.xxhash64("text").alias("version"), computed_once(listed).alias("set"))
+    sets = store(docs.select("doc_id", "label", F.xxhash64("text").alias("version"), listed.alias("set")), "shingles")
     held = sets.select("doc_id", "version", "label", F.explode("set.shingles").alias("shingle"))
     spans_components = (F.min("label") < F.max("label")).alias("spans")
     shared = held.groupBy("shingle").agg(F.count("*").alias("n"), spans_components).where("spans").drop("spans")
