@@ -51,4 +51,5 @@ def _masks(key: str) -> list[Column]:
     """One bit for each word, chosen by six bits of a second hash."""
     draw = F.xxhash64(F.lit("bits"), key)
     one = F.lit(1).cast("long")
-    return [F.call_function("shiftleft", one, F.shiftright(draw, 6 * n).bitwiseAND(63).cast("int")) for n in range(_WORDS)]
+    places = (F.shiftright(draw, 6 * n).bitwiseAND(63).cast("int") for n in range(_WORDS))
+    return [F.call_function("shiftleft", one, place) for place in places]

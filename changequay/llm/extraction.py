@@ -36,8 +36,11 @@ _FURNITURE_WORDS = frozenset(
 _REGION_TAGS = frozenset(["article", "div", "main", "section", "td"])
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，！？；：،؟।]")
-_NAME_WORD = re.compile("[a-z0-9]+")
+# Class names that state a fact about an element, and not what it is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*[-_](?:enabled|disabled|allowed)\b)")
+_NAME_WORDS = re.compile(r"\b[A-Za-z]+(?=\d?\b)"), re.compile("[A-Za-z][a-z]{4,}")
 _MARKED_CONTENT_WEIGHT = 8
+_HEADLINE_WEIGHT = 4
 _DECAY_PER_REGION = 0.5
 _MAX_LINK_SHARE = 0.7
 _MINOR_SHARE = 0.25
@@ -59,16 +62,19 @@ def extract_main_text(pages: DataFrame, markup: str = "html", threshold: float =
 def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     """The blocks whose smoothed score reaches ``threshold`` times the best path's, one per line, in page order.
 
-    Paths that tie for the best score all count as the best.
+    A path weighs more near a headline, and inside ``article`` or ``main``. Paths that tie for the best
+    score all count as the best.
     """
     page = parse_page(markup)
     marked = _inside_tags(page, ["article", "main"])
     furniture = _furniture(page, marked)
     blocks = [block for block in page.blocks if block.element not in furniture]
 
+    from_headline = _regions_apart(page, [block.element for block in blocks if block.element.tag == "h1"])
     scores = {}
     for own in _by_path(blocks):
-        weight = _MARKED_CONTENT_WEIGHT if own[0].element in marked else 1
+        weight = max(1, _HEADLINE_WEIGHT * _DECAY_PER_REGION ** from_headline[own[0].element])
+        weight *= _MARKED_CONTENT_WEIGHT if own[0].element in marked else 1
         scores |= dict.fromkeys((block.element for block in own), weight * _fused_ratios(own))
     if not (best := max(scores.values(), default=0)):
         return ""
@@ -95,7 +101,8 @@ def _by_path(blocks: Sequence[Block]) -> Iterator[list[Block]]:
         runs = [(parent, list(run)) for parent, run in groupby(own, lambda block: block.element.parent)]
         lengths = [sum(len(block.text) for block in run) for _, run in runs]
         little = _MINOR_SHARE * max(lengths)
-        is_minor = [n < little and parent.tag in ("div", "td") and not parent.names for (parent, _), n in zip(runs, lengths)]
+        is_nameless = (parent and parent.tag in ("div", "td") and not parent.names for parent, _ in runs)
+        is_minor = [bool(nameless) and length < little for nameless, length in zip(is_nameless, lengths)]
         first, end = is_minor.index(False), len(runs) - is_minor[::-1].index(False)
         yield [block for _, run in runs[first:end] for block in run]
         yield from (run for _, run in runs[:first] + runs[end:])
@@ -138,7 +145,7 @@ def _regions_apart(page: Page, strongest: Sequence[Element]) -> dict[Element, fl
 def _furniture(page: Page, marked: set[Element]) -> set[Element]:
     """The elements that the page itself marks as menus, adverts, comments and the like, with all inside them.
 
-    A wrapper such as ``<div class="with-sidebar">`` is none: it holds ``main``, or the headline and most text.
+    A wrapper such as ``<div class="sidebar-layout">`` is none: it holds ``main``, or the headline and most text.
     An article inside an article is, by the HTML standard, a comment on it.
     """
     articles = _inside_tags(page, ["article"])
@@ -152,7 +159,7 @@ def _furniture(page: Page, marked: set[Element]) -> set[Element]:
             landmarks[element.parent] |= {element.tag} & {"h1", "main"} | landmarks[element]
 
     def is_furniture(element: Element) -> bool:
-        signs = _FURNITURE_WORDS.intersection(_NAME_WORD.findall(element.names)) | (_FURNITURE_TAGS & {element.tag})
+        signs = _furniture_words(element.names) | (_FURNITURE_TAGS & {element.tag})
         if element.tag == "article" and element.parent in articles:
             signs |= {"comment"}
         if not signs or element.tag == "main" or (signs == {"header"} and element in marked):
@@ -165,6 +172,12 @@ def _furniture(page: Page, marked: set[Element]) -> set[Element]:
     return _within(page, set(filter(is_furniture, named)))
 
 
+def _furniture_words(names: str) -> frozenset[str]:
+    """Short words must stand alone, or generated names would spell them by chance. Long ones may be in camel case."""
+    names = _STATE_NAME.sub("", names).replace("_", " ")
+    return _FURNITURE_WORDS.intersection(word.lower() for pattern in _NAME_WORDS for word in pattern.findall(names))
+
+
 def _inside_tags(page: Page, tags: Sequence[str]) -> set[Element]:
     return _within(page, {element for element in page.elements if element.tag in tags})
 

@@ -40,13 +40,13 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``path`` numbers its tag path, which goes by tags and classes; ``names`` says what it is for."""
+    """A block element. ``path`` numbers its path of tags and classes, and ``names`` has its class, id and role."""
 
     tag: str
     names: str
@@ -120,7 +120,7 @@ class _Parser:
             self.end_block()
         if tag in _NEVER_OPEN or (tag not in _BLOCKS and tag != "a" and spelled.endswith("/")):
             return
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(spelled.lower())}
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(spelled)}
         if tag == "a":
             self.close("a")
             if "href" not in attributes:

@@ -63,7 +63,7 @@ def likeness(tree: Column, other: Column) -> Column:
 
 
 def compare_versions(docs: DataFrame, versions: Sequence[str], text: str = "text") -> DataFrame:
-    """Add the ``fingerprint`` (root) of ``text``, and ``<name>_fingerprint`` and ``near_<name>`` for other ``versions``.
+    """Add the root of ``text`` as ``fingerprint``, and ``<name>_fingerprint`` and ``near_<name>`` for each version.
 
     The ``versions`` name further text columns, and ``near_<name>`` is their ``likeness`` to the text. Null
     texts are empty. Rows are independent, so repeated ones agree, and an empty table stays empty.

@@ -20,6 +20,7 @@ from changequay.llm.words import Words, index_in
 _STEM_BYTES = (4, 6)
 _TRIGGER_PASSES = 8
 _TRIGGER_PRIOR_TEXTS = 2
+_UNEXPLAINED_RATE = 0.01
 _FREQUENT_SHARE = 0.01
 
 
@@ -177,9 +178,9 @@ def _trigger_strengths(held: Sequence[np.ndarray], labels: np.ndarray, n_holders
     """
     positive = [own for own, label in zip(held, labels) if label]
     rows, owners = np.concatenate(positive), owners_of(bounds_of([len(own) for own in positive]))
-    strengths = np.full(len(n_holders), 0.5)
+    strengths = np.where(n_holders > _TRIGGER_PRIOR_TEXTS, 0.5, 0.0)
     for _ in range(_TRIGGER_PASSES):
-        explained = -np.expm1(np.bincount(owners, np.log1p(-strengths)[rows]) - 1e-3)
+        explained = -np.expm1(np.bincount(owners, np.log1p(-strengths)[rows]) - _UNEXPLAINED_RATE)
         strengths *= np.bincount(rows, (1 / explained)[owners], len(strengths)) / (n_holders + _TRIGGER_PRIOR_TEXTS)
     return strengths.round(2)
 

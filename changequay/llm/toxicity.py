@@ -66,10 +66,13 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
 
     Rows are independent, so repeated ones agree, and an empty table stays empty.
     """
-    return docs.withColumn("score", map_column(lambda texts: pa.array(model.score(texts).round(6)), "double", text_of()))
+    score = map_column(lambda texts: pa.array(model.score(texts).round(6)), "double", text_of())
+    return docs.withColumn("score", score)
 
 
-def calibrate_thresholds(scored: DataFrame, labels: DataFrame, language: str = "lang", min_toxic: int = 10) -> DataFrame:
+def calibrate_thresholds(
+    scored: DataFrame, labels: DataFrame, language: str = "lang", min_toxic: int = 10
+) -> DataFrame:
     """For each ``language`` with at least ``min_toxic`` toxic rows, the ``threshold`` with the best ``f1``.
 
     Thresholds are multiples of 0.01; of equally good ones, the nearest to the default wins, then the lower.

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import tiktoken
 
-from changequay.llm.bpe import SPLIT_PATTERN
+from changequay.llm.pieces import SPLIT_PATTERN
 
 
 def sha256(content: str | bytes) -> str:
@@ -107,3 +107,19 @@ def seats_one_by_one(votes: dict, n_seats: int) -> dict:
     for _ in range(n_seats if any(votes.values()) else 0):
         seats[min(votes, key=lambda party: (-Fraction(votes[party], 2 * seats[party] + 1), party))] += 1
     return seats
+
+
+def merkle_root(text: str | None) -> str:
+    sections = [""]
+    for paragraph in (text or "").split("\n"):
+        sections[-1] += (leaf := sha256(f"paragraph:{paragraph}"))
+        if not paragraph or leaf[0] in "01":
+            sections.append("")
+    return sha256("root:" + "".join(sha256(f"section:{leaves}") for leaves in sections if leaves))
+
+
+def paragraph_likeness(text: str | None, other: str | None) -> float:
+    if (text or "") == (other or ""):
+        return 1.0
+    own, theirs = (set((version or "").split("\n")) for version in (text, other))
+    return 2 * len("".join(own & theirs)) / max(len("".join([*own, *theirs])), 1)
