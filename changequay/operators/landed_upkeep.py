@@ -33,7 +33,7 @@ def compact_files(
     original. Returns each group's files before and after, lines and bytes.
     """
     target = replace(files, base=base, job_id=job_id)
-    _require_unused(spark, target)
+    require_unused(spark, target)
     lines = _grouped_lines(spark, files)
     sources = checkpoint(_measure_files(lines))
     before = lookup_side(_measure_groups(sources, "n_files_before").where(F.col("n_lines") > 0))
@@ -111,7 +111,7 @@ def erase_lines(
     if into is None:
         require_own(files.base)
     else:
-        _require_unused(spark, replace(files, base=into))
+        require_unused(spark, replace(files, base=into))
     erased_ids = lookup_side(erased_ids.select("id"))
     lines = with_fields(scan_lines(spark, files)).select(
         "file_path", "line_no", "line_text", F.when(is_data_line() & matches_header(), subject).alias("id")
@@ -124,6 +124,7 @@ def erase_lines(
     return affected
 
 
-def _require_unused(spark: SparkSession, target: LandedFiles) -> None:
+def require_unused(spark: SparkSession, target: LandedFiles) -> None:
+    """Raise ``ValueError`` if there are landed files where new ones are to go."""
     if not list_landed(spark, target).isEmpty():
         raise ValueError(f"{target.pattern} already holds landed files")

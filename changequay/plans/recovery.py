@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 from changequay.execution import run_concurrently, spread, union_all
 from changequay.functions.grouping import source_time_span
 from changequay.model import DATE, POSITION, SOURCE_MS, TABLE
+from changequay.operators.landed_upkeep import require_unused
 from changequay.operators.landing import LandingOptions, land_batch, read_quarantine
 from changequay.operators.messages import changes
-from changequay.operators.repair import backfill_tables, repair_source_times, replace_dates
+from changequay.operators.repair import backfill_tables, land_dates, repair_source_times, replace_dates
 from changequay.plans.inputs import N_BATCHES, Inputs
-from changequay.plans.runs import CHANGE_COLUMNS, count_landed, land, landed_changes, landing_options, new_job
+from changequay.plans.runs import (
+    CHANGE_COLUMNS,
+    WHOLE_LOG,
+    count_landed,
+    land,
+    landed_changes,
+    landing_options,
+    new_job,
+)
 from changequay.sources.file_log import arrived_between, split_by_arrival
 from changequay.sources.landed import read_landed
 from changequay.sources.layout import JobFolders, LandedFiles
@@ -123,6 +132,22 @@ def backfill_new_table(
     return count_landed(spark, LandedFiles(folders.base), ["job_id", TABLE, DATE])
 
 
+def land_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    base: str | None = None,
+    job_id: str = "relanded",
+    first: date = date(2025, 3, 13),
+    last: date = date(2025, 3, 14),
+) -> DataFrame:
+    """Land a range of dates from the whole log under an unused job id, beside what a base already holds."""
+    inputs = Inputs(spark, data_dir)
+    folders = JobFolders(base or new_folder(spark, "landing"), WHOLE_LOG, job_id)
+    require_unused(spark, files := LandedFiles(folders.base, job_id))
+    land_dates(inputs.records(), folders.output, LandingOptions(inputs.registered()), first, last)
+    return count_landed(spark, files, ["job_id", TABLE, DATE])
+
+
 def reland_date_range(
     spark: SparkSession, data_dir: str, first: date = date(2025, 3, 13), last: date = date(2025, 3, 14)
 ) -> DataFrame:

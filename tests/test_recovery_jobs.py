@@ -11,7 +11,7 @@ from changequay import land_batch, read_log
 from changequay.operators.landed_repair import QUARANTINE, repair_landed_files
 from changequay.operators.replicas import live_rows, row_states
 from changequay.operators.routing import payload_shapes, predict_tables, train_table_classifier
-from changequay.plans import cli, landed_files, landing, replicas, sql, streams
+from changequay.plans import cli, landed_files, landing, recovery, replicas, sql, streams
 from changequay.plans.inputs import Inputs
 from changequay.plans.runs import landing_options
 from changequay.sources.line_files import write_lines
@@ -174,6 +174,11 @@ def test_upkeep_jobs_take_an_existing_tree_and_leave_it_as_it_is(spark, odd_tabl
     assert bag(listed) == bag(sql_rows(odd_tables, f"SELECT file_path {expired}"))
     assert csv_files(base) == before
 
+    in_range = "FROM registered_changes WHERE dt BETWEEN '2025-03-13' AND '2025-03-14' GROUP BY ALL"
+    wanted = sql_rows(odd_tables, f"SELECT 'relanded', tableName, dt, count(*) {in_range}")
+    assert bag(recovery.land_date_range(spark, odd_tables, base)) == bag(wanted)
+    assert before.items() < csv_files(base).items()
+
 
 def test_the_rarest_of_very_many_features_still_decides_a_table(spark):
     common = [change("wide", {f"k{1_000 * n + key}": 1 for key in range(1_000)}) for n in range(35)] * 2
