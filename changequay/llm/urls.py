@@ -134,4 +134,6 @@ def _without_dot_segments(path: Column) -> Column:
         parent = F.regexp_replace(so_far, r"/[^/]*+\z", "")
         return F.when(segment == "..", parent).otherwise(F.concat(so_far, F.lit("/"), segment))
 
-    return F.aggregate(F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", ".")), F.lit(""), follow)
+    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
+    straight = F.concat_ws("/", F.lit(""), segments)
+    return F.when(path.contains("/.."), F.aggregate(segments, F.lit(""), follow)).otherwise(straight)
