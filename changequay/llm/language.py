@@ -127,12 +127,12 @@ def identify_languages(
     def name_or_empty(name: Column | None) -> Column:
         return F.lit("") if name is None else F.lower(F.coalesce(name.cast("string"), F.lit("")))
 
-    evidence = pack(
-        rows,
-        host=name_or_empty(host),
-        declared=F.regexp_extract(name_or_empty(declared), "[a-z]+", 0),
-        vote=text_likelihoods(text_of(), model) if likelihoods is None else likelihoods,
-    )
+    given = {
+        "host": name_or_empty(host),
+        "declared": F.regexp_extract(name_or_empty(declared), "[a-z]+", 0),
+        "vote": text_likelihoods(text_of(), model) if likelihoods is None else likelihoods,
+    }
+    evidence = pack(rows, **{name: computed_once(value) for name, value in given.items()})
     evidence, overall = _with_group_votes(evidence, len(model.languages))
     fused = evidence.withColumn("posterior", computed_once(_posterior(overall, model.languages, options)))
 
@@ -175,7 +175,7 @@ def _posterior(overall: Column, languages: tuple[str, ...], options: FusionOptio
         return normalised(F.zip_with(names, overall, share))
 
     def smoothed(level: str, above: Column) -> Column:
-        others = F.zip_with(F.coalesce(f"{level}_votes", vote), vote, lambda cast, own: F.greatest(cast - own, F.lit(0)))
+        others = F.zip_with(F.coalesce(f"{level}_votes", vote), vote, lambda cast, own: F.abs(cast - own))
         return normalised(F.zip_with(others, above, lambda cast, share: cast + options.strength * share))
 
     prior = leaning(literal(_SUFFIX_LANGUAGES, "map<string, string>")[F.col("suffix")], options.suffix_trust)

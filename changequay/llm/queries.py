@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from changequay.execution import spread
 from changequay.llm import bpe, language, toxicity
+from changequay.llm.batches import limit_arrow_batches
 from changequay.llm.extraction import extract_main_text
 from changequay.llm.frames import text_of
 from changequay.llm.mixing import MixOptions, plan_mix
@@ -80,7 +81,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in 13-word runs of an earlier one, and a digest of the other words."""
-    docs = Inputs(spark, folder).table("documents").select("doc_id", "text")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     kept_words = F.trim(F.regexp_replace("text", _IRREGULAR_SPACE, " "))
     cut = remove_repeated_passages(docs, PassageOptions(min_words=13))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
@@ -93,7 +94,7 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = _documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = Inputs(spark, folder).table("labels").where(~held_out)
+    labels = _table(spark, folder, "labels").where(~held_out)
     model = toxicity.fit_toxicity_model(docs, labels)
     scored = toxicity.score_toxicity(docs, model).select("doc_id", F.col("lang").cast("string"), "score")
     scored = store(scored, "toxicity-scores")
@@ -104,7 +105,7 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of 1.5 times the corpus, in which none comes more than twice."""
-    weights = cyclic_weights(Inputs(spark, folder).table("documents"))
+    weights = cyclic_weights(_table(spark, folder, "documents"))
     plan = plan_mix(_documents(spark, folder), weights, TRAINING_MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
@@ -120,9 +121,14 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
+    return Inputs(spark, folder).table(name)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(Inputs(spark, folder).table("documents"), "doc_id")
+    return spread(_table(spark, folder, "documents"), "doc_id")
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(Inputs(spark, folder).table("pages"), "page_id")
+    return spread(_table(spark, folder, "pages"), "page_id")
