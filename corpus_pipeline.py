@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from changequay.execution import spread
 from changequay.functions.columns import column
 from changequay.llm import bpe
+from changequay.llm.batches import limit_arrow_batches
 from changequay.llm.frames import pack, text_of, unpack
 from changequay.llm.language import fit_language_model, identify_languages
 from changequay.llm.mixing import mix_sources
@@ -25,28 +26,34 @@ from changequay.workspace import store
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, in no language that ``lang`` has examples of, or in an uncertain one."""
+    limit_arrow_batches(spark)
     rows = pack(spread(docs, "doc_id"), text=F.col("text"), lang=F.col("lang"), source=F.col("source"))
     return unpack(identify_languages(rows, fit_language_model(rows), host=F.col("source")).where("kept"))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of documents that are linked by 80 % of their five-word shingles."""
+    limit_arrow_batches(spark)
     return _like(docs, drop_near_duplicates(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 50 words or more that an earlier document has, and drop the documents of which nothing is left."""
+    limit_arrow_batches(spark)
     cut = remove_repeated_passages(_with_text_apart(docs, "doc_id"))
     return _with_new_text(docs, cut.where("n_removed = 0 or n_removed < n_words"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix. A document that is taken twice has two rows."""
-    return _with_new_text(docs, mix_sources(_with_text_apart(docs, "doc_id", "source"), cyclic_weights(docs), TRAINING_MIX))
+    limit_arrow_batches(spark)
+    mixed = mix_sources(_with_text_apart(docs, "doc_id", "source"), cyclic_weights(docs), TRAINING_MIX)
+    return _with_new_text(docs, mixed)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and tell whether they decode to it again."""
+    limit_arrow_batches(spark)
     return bpe.encode_and_decode(spread(docs, "doc_id"), standard_vocabulary()).select(
         "doc_id",
         "lang",
@@ -79,7 +86,7 @@ def _like(docs: DataFrame, result: DataFrame) -> DataFrame:
 
 
 def _with_text_apart(docs: DataFrame, *needed: str) -> DataFrame:
-    """``text`` and the ``needed`` columns, with all but the text also in ``row``, where no added column replaces them."""
+    """``text``, the ``needed`` columns, and all but the text in ``row``, where no added column replaces them."""
     return docs.select("text", *needed, F.struct(*map(column, docs.drop("text").columns)).alias("row"))
 
 
