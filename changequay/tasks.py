@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _FILES_AT_ONCE = 8
-_MAX_HEADER_BYTES = 1 << 20
+_MAX_HEADER_LINES = 10_000
 _CLOSED_QUOTES = re.compile(rb'"(?:[^"\\]|\\.)*"', re.DOTALL)
 _LISTING = pa.schema({"file_path": pa.string(), "n_bytes": pa.int64()})
 
@@ -110,12 +110,13 @@ def read_headers(batches: Batches, storage: fs.FileSystem, base: str) -> Batches
 
     def first_record(path: str) -> bytes:
         with io.BufferedReader(storage.open_input_stream(f"{base}/{path}", compression=None)) as stream:
-            record = first_line = stream.readline()
-            while b'"' in _CLOSED_QUOTES.sub(b"", record):
-                if len(record) > _MAX_HEADER_BYTES or not (line := stream.readline()):
-                    return first_line.removesuffix(b"\n")
-                record += line
-            return record.removesuffix(b"\n")
+            lines = [rest := stream.readline()]
+            while b'"' in _CLOSED_QUOTES.sub(b"", rest):
+                if len(lines) > _MAX_HEADER_LINES or not (line := stream.readline()):
+                    return lines[0].removesuffix(b"\n")
+                lines.append(line)
+                rest = b'"' + line
+            return b"".join(lines).removesuffix(b"\n")
 
     with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
         for batch in batches:
