@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from changequay.functions.columns import struct_of
 
 BROADCAST_LIMIT = "spark.changequay.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 
 _own_folders: set[str] = set()
 
