@@ -201,11 +201,15 @@ def _window_entries(options: PassageOptions, batch: pa.RecordBatch) -> dict:
     firsts, owners = firsts[is_shared], owners[is_shared]
     windows, doc_ids = run_hashes(hashes, options.min_words).view(np.int64)[firsts], batch["doc_id"].to_numpy()[owners]
     places, ranks, leaders = _holders(windows, doc_ids)
+    blocks = ((firsts - words.bounds[owners])[leaders] // options.block_words).astype(np.int32)
+    # Of the windows that lead a later holder to the same block, one is enough.
+    is_needed = (ranks == 0) | run_starts(doc_ids[places], doc_ids[leaders], blocks)
+    places, ranks, leaders = places[is_needed], ranks[is_needed], leaders[is_needed]
     return {
         "key": windows[places],
         "salt": ranks,
         "doc_id": doc_ids[places],
-        "block": ((firsts - words.bounds[owners])[leaders] // options.block_words).astype(np.int32),
+        "block": blocks[is_needed],
         "nearby_id": pa.array(doc_ids[leaders], mask=ranks == 0),
     }
 
