@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changequay.execution import CASE_SENSITIVE, collect_bounded, run_concurrently, session_settings
+from changequay.execution import CASE_SENSITIVE, collect_bounded, run_concurrently, session_settings, size_setting
 from changequay.functions.columns import ColumnTypes, column, computed_once, let, literal, struct_type
 from changequay.functions.csv_fields import passes_for
 from changequay.functions.json_values import as_json_text, fits_type, read_keys, top_level_values
@@ -40,9 +40,12 @@ SET_ASIDE = "set-aside"
 """The quarantine, under the job id, for changes that are ``TOO_WIDE`` when the job has no other."""
 QUARANTINE_SCHEMA = T.StructType([*RECORD_SCHEMA, T.StructField("reason", T.StringType())])
 
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MINIMUM_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_MAX_PIECE_BYTES = 16 << 20
 _SOURCE_KEYS = dict(zip(SOURCE_LEVELS, ("__name", "__source_schema")))
 # Creating a folder and a file costs more than filling a small one, so even little data uses all cores.
-_MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_MANY_SMALL_FOLDERS = {_MINIMUM_SIZE: "16k"}
 
 logger = logging.getLogger(__name__)
 
@@ -115,9 +118,7 @@ def land_batch(
     value therefore never changes how the other rows of its column are spelled.
     """
     spark = records.sparkSession
-    classified = _reject_wide_messages(classify(records, options.tables), options.max_columns)
-    # Sorted by table, the cached blocks of other tables are skipped by their statistics.
-    cached = classified.sortWithinPartitions(TABLE_KEY).select(*record_columns(records), TABLE_KEY, "outcome").persist()
+    cached = _cache_classified(records, options)
     try:
         batch = cached
         while (found := _count_outcomes_and_keys(batch, options)) is None:
@@ -152,6 +153,26 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
+def _cache_classified(records: DataFrame, options: LandingOptions) -> DataFrame:
+    """The records with their table and ``outcome``, cached in pieces whose compressed size is limited.
+
+    A source's own partitions grow with the backlog, and a cached one is read whole for every table.
+    """
+    spark = records.sparkSession
+    classified = _reject_wide_messages(classify(records.hint("rebalance"), options.tables), options.max_columns)
+    piece_bytes = min(size_setting(spark, _ADVISORY_SIZE), _MAX_PIECE_BYTES)
+    settings = {
+        _ADVISORY_SIZE: str(piece_bytes),
+        _MINIMUM_SIZE: str(min(size_setting(spark, _MINIMUM_SIZE), piece_bytes)),
+        # Without this Spark neither splits nor merges the partitions of a plan that is cached.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    kept = classified.select(*record_columns(records), TABLE_KEY, "outcome")
+    with session_settings(spark, settings):
+        # Sorted by table, the cached blocks of other tables are skipped by their statistics.
+        return kept.sortWithinPartitions(TABLE_KEY, "kafka_offset").persist()
+
+
 def _own_keys() -> Column:
     return F.when(F.col("outcome") == LANDABLE, F.json_object_keys(message_text()))
 
