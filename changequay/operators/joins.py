@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changequay.workspace import checkpoint_measured, lookup_side
+from changequay.workspace import checkpoint_measured, lookup_side, store
 
 HOT_SHARE = 0.002
 
+_BITMAP_WORDS = 1 << 19
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -42,3 +44,34 @@ def join_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
     is_hot = code.isin(rows.select(code.alias("code")).freqItems(["code"], HOT_SHARE).first()[0])
     hot = rows.where(is_hot).join(lookup_side(table.where(is_hot)), key, how)
     return hot.union(rows.where(~is_hot).join(table, key, how))
+
+
+@dataclass(frozen=True)
+class KeyBitmap:
+    """The keys of a table as a bitmap of limited size, to thin out the other side of a join before it is shuffled."""
+
+    words: DataFrame
+    key: str
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> KeyBitmap:
+        """Set one bit for each ``key`` of ``table``."""
+        word, bit = _place_in_bitmap(key)
+        return cls(store(table.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits")), "key-bitmap"), key)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is null or may be in the table, and those whose key surely is not.
+
+        The key must have the same type as in the table.
+        """
+        word, bit = _place_in_bitmap(self.key)
+        marked = rows.join(F.broadcast(self.words), word == F.col("__word"), "left")
+        is_absent = F.col(self.key).isNotNull() & (F.zeroifnull("__bits").bitwiseAND(bit) == 0)
+        return marked.where(~is_absent).drop("__word", "__bits"), marked.where(is_absent).drop("__word", "__bits")
+
+
+def _place_in_bitmap(key: str) -> tuple[Column, Column]:
+    """The number of a key's 64-bit word, and its bit in that word."""
+    code = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
+    return F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS)), bit

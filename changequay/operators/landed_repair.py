@@ -12,24 +12,28 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changequay.execution import union_all
+from changequay.execution import session_settings, union_all
+from changequay.functions.columns import computed_once
+from changequay.functions.csv_fields import typed_text
 from changequay.functions.grouping import sums
 from changequay.functions.text import as_plain_csv_keeps, without_line_breaks
 from changequay.model import DATE, OP, SOURCE_MS, TABLE
-from changequay.operators.joins import Lookup
-from changequay.operators.landed_rows import FOLDER_COLUMNS, is_data_line, matches_header, named_field, with_fields
+from changequay.operators.joins import KeyBitmap, Lookup
+from changequay.operators.landed_rows import FOLDER_COLUMNS, field_called, is_data_line, matches_header, with_fields
 from changequay.operators.landing import LandingOptions, land_batch
 from changequay.operators.messages import changes
 from changequay.sources.landed import scan_lines
 from changequay.sources.layout import LandedFiles
 from changequay.sources.line_files import write_lines
 from changequay.sources.parquet_folders import append_parquet
-from changequay.workspace import checkpoint, require_own, store
+from changequay.workspace import require_own, store
 
 QUARANTINE = "quarantined-lines"
 """The Parquet folder, under the base, for the lines that were set aside."""
 
 _SIGNED = {OP: "string", SOURCE_MS: "long", "id": "long"}
+# By default a task takes at most 32 files, however small, and then spends much of its time starting and ending.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "512k"}
 
 
 def repair_landed_files(records: DataFrame, base: str, tables: Collection[str], job_id: str = "repair") -> DataFrame:
@@ -44,20 +48,29 @@ def repair_landed_files(records: DataFrame, base: str, tables: Collection[str],
     spark = records.sparkSession
     sent = store(changes(records, tables, _SIGNED).select(_signature(*map(F.col, _SIGNED)), "value"), "changes")
     # Stored, because a repeated task must not read a file that has been rewritten meanwhile.
-    before = store(_signed_lines(spark, base, tables), "landed-lines")
+    with session_settings(spark, _MANY_SMALL_FILES):
+        before = store(_signed_lines(spark, base, tables), "landed-lines")
     faulty = Lookup.of(_faulty_signatures(sent, before))
+    # Only the lines and changes that may have a faulty signature are shuffled to find out.
+    bitmap = KeyBitmap.of(faulty.table, "signature")
+    (doubtful_lines, sound_lines), (doubtful_changes, _) = bitmap.split(before), bitmap.split(sent)
 
     is_bad = is_data_line() & (F.col("signature").isNull() | F.col("surplus").isNotNull())
-    judged = faulty.join_to(before, "signature", "left")
-    bad = checkpoint(judged.where(is_bad).drop("signature", "surplus"))
+    judged = faulty.join_to(store(doubtful_lines, "doubtful-lines"), "signature", "left")
+    judged = store(judged.withColumn("is_bad", is_bad).drop("signature", "surplus"), "judged-lines")
+    bad = judged.where("is_bad").drop("is_bad")
     if not bad.isEmpty():
         append_parquet(bad, f"{base}/{QUARANTINE}")
         affected = Lookup.of(bad.select("file_path").distinct())
-        write_lines(affected.join_to(judged.where(~is_bad), "file_path", "semi"), base, replace=True)
+        kept = union_all([sound_lines, judged.where(~F.col("is_bad"))])
+        write_lines(affected.join_to(kept, "file_path", "semi"), base, replace=True)
     options = LandingOptions(tables, typed_columns=dict.fromkeys(tables, _SIGNED), single_line=True)
-    land_batch(faulty.join_to(sent, "signature", "semi").select("value"), f"{base}/{job_id}", options)
+    to_land = faulty.join_to(store(doubtful_changes, "doubtful-changes"), "signature", "semi")
+    land_batch(to_land.select("value"), f"{base}/{job_id}", options)
 
-    after = store(_signed_lines(spark, base, tables).where(is_data_line()).drop("line_text"), "repaired-lines")
+    with session_settings(spark, _MANY_SMALL_FILES):
+        after = _signed_lines(spark, base, tables).where(is_data_line())
+        after = store(after.select(*FOLDER_COLUMNS, "signature"), "repaired-lines")
     if still_faulty := _faulty_signatures(sent, after).first():
         raise RuntimeError(f"the files under {base} still differ from the log, for one in {still_faulty.signature}")
     stages = {"n_before": before.where(is_data_line()), "n_quarantined": bad, "n_after": after}
@@ -75,7 +88,11 @@ def _signed_lines(spark: SparkSession, base: str, tables: Collection[str]) -> Da
     """Every line of the files that have a header, with a ``signature`` if it is a data line that fits."""
     lines = scan_lines(spark, LandedFiles(base))
     lines = with_fields(lines.where(F.col(TABLE).isin(*tables) & (F.col("header") != "")))
-    signature = F.when(is_data_line() & matches_header(), _signature(*(named_field(*key) for key in _SIGNED.items())))
+    # Typing uses each text several times, so the fields are looked up in the header once beforehand.
+    texts = F.when(is_data_line() & matches_header(), F.struct(*(field_called(name).alias(name) for name in _SIGNED)))
+    lines = lines.withColumn("texts", computed_once(texts))
+    values = (typed_text(F.col("texts")[name], kind) for name, kind in _SIGNED.items())
+    signature = F.when(F.col("texts").isNotNull(), _signature(*values))
     return lines.select("file_path", "line_no", "line_text", *FOLDER_COLUMNS, signature.alias("signature"))
 
 

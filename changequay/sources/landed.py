@@ -226,8 +226,13 @@ def _with_folder_values(paths: DataFrame, outer_levels: Sequence[str]) -> DataFr
 
 def _load_text(spark: SparkSession, patterns: list[str], wholetext: bool = False) -> DataFrame:
     """A scan of the selected files. It is empty if no folder matches, as for a table that was never sent."""
+    reader = spark.read.options(**_CSV_FILES)
     try:
-        return spark.read.options(**_CSV_FILES).text(patterns, wholetext)
+        if not wholetext:
+            return reader.text(patterns)
+        # The text reader gives the same whole files, but takes longer to open a small one than to read it.
+        files = reader.format("binaryFile").load(patterns)
+        return files.select(F.col("content").cast("string").alias("value"), "_metadata")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
