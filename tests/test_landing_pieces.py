@@ -51,6 +51,7 @@ def assert_lands_in_small_pieces(spark, job, folder, monkeypatch):
     "job",
     [
         "land_under_session_zones",
+        "resume_under_new_job_id",
     ],
 )
 def test_a_job_lands_its_backlog_in_small_pieces(spark, tmp_path, monkeypatch, job):
