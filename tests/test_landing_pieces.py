@@ -53,6 +53,7 @@ def assert_lands_in_small_pieces(spark, job, folder, monkeypatch):
         "land_under_session_zones",
         "resume_under_new_job_id",
         "backfill_new_table",
+        "land_by_source_schema",
     ],
 )
 def test_a_job_lands_its_backlog_in_small_pieces(spark, tmp_path, monkeypatch, job):
