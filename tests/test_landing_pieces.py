@@ -54,6 +54,7 @@ def assert_lands_in_small_pieces(spark, job, folder, monkeypatch):
         "resume_under_new_job_id",
         "backfill_new_table",
         "land_by_source_schema",
+        "land_change_log",
     ],
 )
 def test_a_job_lands_its_backlog_in_small_pieces(spark, tmp_path, monkeypatch, job):
