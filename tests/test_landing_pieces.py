@@ -55,6 +55,7 @@ def assert_lands_in_small_pieces(spark, job, folder, monkeypatch):
         "backfill_new_table",
         "land_by_source_schema",
         "land_change_log",
+        "land_in_caller_zone",
     ],
 )
 def test_a_job_lands_its_backlog_in_small_pieces(spark, tmp_path, monkeypatch, job):
