@@ -58,6 +58,7 @@ def assert_lands_in_small_pieces(spark, job, folder, monkeypatch):
         "land_in_caller_zone",
         "land_with_quarantine",
         "verify_landing_against_log",
+        "redrive_bad_timestamps",
     ],
 )
 def test_a_job_lands_its_backlog_in_small_pieces(spark, tmp_path, monkeypatch, job):
