@@ -60,6 +60,7 @@ def assert_lands_in_small_pieces(spark, job, folder, monkeypatch):
         "verify_landing_against_log",
         "redrive_bad_timestamps",
         "rerun_with_nothing_new",
+        "land_declared_schema",
     ],
 )
 def test_a_job_lands_its_backlog_in_small_pieces(spark, tmp_path, monkeypatch, job):
