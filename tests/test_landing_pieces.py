@@ -62,6 +62,7 @@ def assert_lands_in_small_pieces(spark, job, folder, monkeypatch):
         "rerun_with_nothing_new",
         "land_declared_schema",
         "land_lossless_text",
+        "land_nested_payload",
     ],
 )
 def test_a_job_lands_its_backlog_in_small_pieces(spark, tmp_path, monkeypatch, job):
