@@ -63,6 +63,7 @@ def assert_lands_in_small_pieces(spark, job, folder, monkeypatch):
         "land_declared_schema",
         "land_lossless_text",
         "land_nested_payload",
+        "reland_date_range",
     ],
 )
 def test_a_job_lands_its_backlog_in_small_pieces(spark, tmp_path, monkeypatch, job):
